@@ -1,0 +1,181 @@
+"""Matching streamed payments with the top-up outcomes that follow within a quarter of an hour.
+
+Either side may arrive first and any time later, so a stream-stream join could never drop state nor
+report a payment as unanswered. What has been seen is kept in tables split by day instead, and a
+batch reads only the days that it touches. Joins go by order id and quarter-hour slot, after copies
+have been counted into one row, so a busy id neither lands in one task nor meets its whole history.
+"""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from airtally.functions.times import DAY, bucket_of, compact_time, millis_between, slot_start
+from airtally.operators.common import add_up, repeat_rows
+from airtally.operators.messages import IS_ORDER, IS_PAYMENT, check_messages, parse_messages
+from airtally.session import cached, run_together
+from airtally.sinks.table import Change, Table
+from airtally.streaming.run import Run
+
+WAIT_SECONDS = 900
+_WAIT = f"INTERVAL '{WAIT_SECONDS}' SECOND"
+
+
+def payment_events(records: DataFrame) -> DataFrame:
+    """Every record with the ``time`` at which it was paid or answered; null if it is neither."""
+    paid = F.expr(f"{IS_PAYMENT} AND order_id IS NOT NULL")
+    time = F.when(F.expr(IS_ORDER), F.col("notify_time")).when(paid, compact_time("request_id"))
+    return (
+        check_messages(parse_messages(records))
+        .withColumn("time", time)
+        .selectExpr(
+            "broker_time",
+            "order_id",
+            "time",
+            f"NOT {IS_ORDER} AS is_payment",
+            f"if({IS_ORDER}, request_id, NULL) AS request_id",
+            f"if({IS_ORDER}, succeeded, NULL) AS succeeded",
+            "1L AS copies",
+        )
+    )
+
+
+class PaymentWaits:
+    """Appends every pair of a payment and an outcome once, with the customer's wait."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        outcome = "request_id string, succeeded int"
+        self._pairs = Table(spark, f"{folder}/pairs", f"order_id string, pay_time timestamp_ntz, {outcome}, wait_ms bigint")
+        self._seen = Table(
+            spark,
+            f"{folder}/seen",
+            f"order_id string, time timestamp_ntz, is_payment boolean, {outcome}, copies bigint, day string",
+            "day",
+        )
+
+    def start(self, records: DataFrame, run: Run) -> StreamingQuery:
+        return run.each_batch(payment_events(records).drop("broker_time"), self._match)
+
+    def read(self) -> DataFrame:
+        return self._pairs.read()
+
+    def _match(self, events: DataFrame, change: Change) -> None:
+        keys = ["order_id", "time", "is_payment", "request_id", "succeeded"]
+        counted = add_up(events.where("time IS NOT NULL"), keys, "copies")
+        with cached(counted.withColumn("day", bucket_of("time", DAY))) as new:
+            old = self._seen.read(_days_within_reach(new))
+            # A pair belongs to the batch that brings its later half. The pairs are written first,
+            # so that a repeated batch never finds itself among the old events.
+            found = _pairs(new, old.unionByName(new)).union(_pairs(old, new))
+            self._pairs.append(repeat_rows(found, "pairs"), change)
+            self._seen.append(new, change)
+
+
+def _pairs(with_payments: DataFrame, with_outcomes: DataFrame) -> DataFrame:
+    payments = (
+        with_payments.where("is_payment")
+        .select("order_id", F.col("time").alias("pay_time"), "copies", slot_start("time", WAIT_SECONDS).alias("own"))
+        .selectExpr("*", f"explode(array(own, own + {_WAIT})) AS slot")
+    )
+    outcomes = (
+        with_outcomes.where("NOT is_payment")
+        .withColumn("slot", slot_start("time", WAIT_SECONDS))
+        .withColumnRenamed("copies", "outcomes")
+    )
+    return (
+        payments.join(outcomes, ["order_id", "slot"])
+        .where(f"time BETWEEN pay_time AND pay_time + {_WAIT}")
+        .withColumn("wait_ms", millis_between("pay_time", "time"))
+        .selectExpr("order_id", "pay_time", "request_id", "succeeded", "wait_ms", "copies * outcomes AS pairs")
+    )
+
+
+class UnansweredPayments:
+    """Keeps the list of payments whose deadline has passed without an outcome.
+
+    Payments that are still within their time wait in a part of their own. The clock is the latest
+    ``broker_time`` of any record, so a replay gives the same list as the live stream did.
+    """
+
+    _PENDING = "pending"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._clock = Table(spark, f"{folder}/clock", "broker_time timestamp_ntz")
+        self._answers = Table(
+            spark,
+            f"{folder}/answers",
+            "order_id string, slot timestamp_ntz, earliest timestamp_ntz, latest timestamp_ntz, day string",
+            "day",
+        )
+        self._open = Table(
+            spark,
+            f"{folder}/open",
+            "order_id string, pay_time timestamp_ntz, deadline timestamp_ntz, copies bigint, part string",
+            "part",
+        )
+
+    def start(self, records: DataFrame, run: Run) -> StreamingQuery:
+        return run.each_batch(payment_events(records).drop("request_id", "succeeded"), self._update)
+
+    def read(self) -> DataFrame:
+        return self._open.read().where(F.col("part") != self._PENDING).drop("part")
+
+    def read_pending(self) -> DataFrame:
+        return self._open.read([self._PENDING]).drop("part")
+
+    def _update(self, records: DataFrame, change: Change) -> None:
+        events = records.where("time IS NOT NULL")
+        answers = (
+            events.where("NOT is_payment")
+            .groupBy("order_id", slot_start("time", WAIT_SECONDS).alias("slot"))
+            .agg(F.expr("min(time) AS earliest"), F.expr("max(time) AS latest"))
+            .withColumn("day", bucket_of("slot", DAY))
+        )
+        run_together(
+            records.sparkSession,
+            partial(self._answers.append, answers, change),
+            partial(self._clock.merge, records.select("broker_time"), _latest_arrival, change),
+        )
+        days = _days_within_reach(events)
+        payments = events.where("is_payment").selectExpr("order_id", "time AS pay_time", "copies")
+
+        def settle(listed: DataFrame) -> DataFrame:
+            candidates = add_up(listed.select(payments.columns).union(payments), ["order_id", "pay_time"], "copies")
+            overdue = F.col("deadline") < self._clock.read().scalar()
+            return _without_answer(candidates, self._answers.read(days)).withColumn(
+                "part", F.when(overdue, bucket_of("pay_time", DAY)).otherwise(self._PENDING)
+            )
+
+        self._open.rewrite(settle, change, [self._PENDING, *days])
+
+
+def _latest_arrival(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("max(broker_time) AS broker_time")
+
+
+def _without_answer(payments: DataFrame, answers: DataFrame) -> DataFrame:
+    """Drop the answered payments without pairing them with single outcomes.
+
+    A payment's time runs through the rest of its own slot and the start of the next. It is answered
+    if the latest outcome of the former is not before it, or the earliest of the latter is in time.
+    """
+    reach = (
+        answers.selectExpr(
+            "order_id", f"stack(2, slot, latest, NULL, slot - {_WAIT}, NULL, earliest) AS (slot, own, next)"
+        )
+        .groupBy("order_id", "slot")
+        .agg(F.expr("max(own) AS own"), F.expr("min(next) AS next"))
+    )
+    return (
+        payments.withColumns({"slot": slot_start("pay_time", WAIT_SECONDS), "deadline": F.expr(f"pay_time + {_WAIT}")})
+        .join(reach, ["order_id", "slot"], "left")
+        .where("(own >= pay_time OR next <= deadline) IS NOT TRUE")
+    )
+
+
+def _days_within_reach(events: DataFrame) -> list[str]:
+    """The days on which a counterpart of one of these events can lie."""
+    edges = events.selectExpr(f"explode(array(date(time - {_WAIT}), date(time + {_WAIT}))) AS edge").distinct()
+    return [day for (day,) in edges.select(bucket_of("edge", DAY)).collect()]
