@@ -6,7 +6,7 @@ shuffled and a duration shared by millions of orders is one row.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.operators.common import add_up
@@ -72,69 +72,50 @@ def clipped_baseline(orders: DataFrame, passes: int = CLIP_PASSES) -> DataFrame:
     """Each province's mean duration after repeatedly dropping what lies over three deviations out.
 
     What remains is always one range of durations. A pass therefore only narrows a pair of bounds
-    per province and reads the same histogram again.
+    per province, and reads the same histogram again.
     """
-    histogram = written(add_up(orders, ["province", "duration_ms"], "orders").withColumnRenamed("orders", "n"))
-    bounds = histogram.groupBy("province").agg(
-        F.expr("sum(n) AS orders"),
-        F.expr("0 AS rounds"),
-        F.expr("min(duration_ms) AS low"),
-        F.expr("max(duration_ms) AS high"),
-        F.expr("CAST(sum(CAST(duration_ms AS double) * n) / sum(n) AS bigint) AS pivot"),
-    )
-    state = written(_describe_within(histogram, bounds))
+    histogram = written(add_up(orders, ["province", "duration_ms"], "orders"))
+    state = written(_describe(histogram.selectExpr("*", "orders AS kept", "0 AS rounds")))
     for _ in range(passes):
         if state.where("drops").isEmpty():
             break
-        bounds = state.selectExpr(
-            "province", "orders", "rounds + int(drops) AS rounds", "low", "high", "bigint(mean_ms) AS pivot"
-        )
-        state = written(_describe_within(histogram, bounds))
-    return state.select("province", "orders", "kept", "rounds", "mean_ms", "stddev_ms")
+        bounds = state.selectExpr("province", "low", "high", "rounds + int(drops) AS rounds")
+        kept = F.expr("if(duration_ms BETWEEN low AND high, orders, 0)")
+        state = written(_describe(histogram.join(bounds, "province").withColumn("kept", kept)))
+    return state.drop("low", "high", "drops")
 
 
-def _describe_within(histogram: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Mean and deviation of the durations within each province's bounds, and the next bounds.
+def _describe(histogram: DataFrame) -> DataFrame:
+    """Per province, the mean and deviation of the ``kept`` durations, and the bounds that follow.
 
-    Durations are measured from a whole number near their mean, and the limits are compared before
-    dividing by the count. Sums of small groups then stay whole numbers, so that a duration lying
-    exactly three deviations out is not dropped by a rounding error.
+    With n durations that add up to s, one stays if n * duration is within 3 * n * deviation of s.
+    That test needs whole numbers only, so no rounding error drops a duration that lies on the limit.
     """
-    sums = (
-        histogram.join(bounds, "province")
-        .where("duration_ms BETWEEN low AND high")
-        .selectExpr("*", "CAST(duration_ms - pivot AS decimal(15,0)) AS shift")
-        .groupBy("province", "orders", "rounds", "pivot")
-        .agg(
-            F.expr("sum(n) AS kept"),
-            F.expr("min(duration_ms) AS shortest"),
-            F.expr("max(duration_ms) AS longest"),
-            F.expr("sum(n * shift) AS shifts"),
-            _scaled_variance().alias("scaled_variance"),
-        )
+    exact = "CAST(duration_ms AS decimal(15,0))"
+    sums = histogram.groupBy("province", "rounds").agg(
+        F.expr("sum(orders) AS orders"),
+        F.expr("sum(kept) AS n"),
+        F.expr(f"sum(kept * {exact}) AS s"),
+        F.expr(f"sum(kept * {exact} * {exact}) AS squares"),
+        F.expr("min(if(kept > 0, duration_ms, NULL)) AS shortest"),
+        F.expr("max(if(kept > 0, duration_ms, NULL)) AS longest"),
     )
-    reach = f"CAST(floor(sqrt({CLIP_DEVIATIONS**2} * scaled_variance), 0) AS decimal(30,0))"
+    # n * squares - s * s, arranged so that the large terms cancel before they are multiplied by n.
+    around_mean, rest = "(squares - (s div n) * (s + s % n))", "(s % n) * (s % n)"
+    spread = f"coalesce(try_multiply(n, {around_mean}) - {rest}, n * double({around_mean}))"
+    whole_reach = "CAST(reach - reach % 1 AS decimal(30,0))"
     return (
-        sums.selectExpr("*", f"shifts - {reach} AS least", f"shifts + {reach} AS most")
+        sums.selectExpr("*", f"sqrt({spread}) / n AS stddev_ms", f"{CLIP_DEVIATIONS} * sqrt({spread}) AS reach")
+        .selectExpr("*", f"s - {whole_reach} AS least", f"s + {whole_reach} AS most")
         .selectExpr(
-            "*",
-            "pivot + double(shifts) / kept AS mean_ms",
-            "sqrt(scaled_variance) / kept AS stddev_ms",
-            "greatest(shortest, pivot + (least + pmod(-least, kept)) div kept) AS low",
-            "least(longest, pivot + (most - pmod(most, kept)) div kept) AS high",
+            "province",
+            "orders",
+            "n AS kept",
+            "rounds",
+            "double(s) / n AS mean_ms",
+            "stddev_ms",
+            "greatest(shortest, (least + pmod(-least, n)) div n) AS low",
+            "least(longest, (most - pmod(most, n)) div n) AS high",
+            "low > shortest OR high < longest AS drops",
         )
-        .selectExpr("*", "low > shortest OR high < longest AS drops")
-    )
-
-
-def _scaled_variance() -> Column:
-    """The variance times the squared count: exact while it fits 38 digits, else in doubles."""
-    return F.expr(
-        """
-        coalesce(
-            CASE WHEN count(try_multiply(n, shift * shift)) = count(*) THEN double(try_subtract(
-                try_multiply(sum(n), try_sum(try_multiply(n, shift * shift))),
-                try_multiply(sum(n * shift), sum(n * shift)))) END,
-            greatest(0D, sum(n) * sum(n * pow(shift, 2)) - pow(sum(n * shift), 2)))
-        """
     )

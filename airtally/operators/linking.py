@@ -1,73 +1,127 @@
-"""Grouping the order ids that retries and rebookings tie together."""
+"""Grouping the order ids that retries and rebookings tie together.
 
+Lookups on keys that may be hot are joined with written tables: Spark splits a skewed join only if
+both sides come straight from a shuffle, which the output of a running aggregation does not.
+"""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.operators.common import with_group_figures
 from airtally.operators.reconciliation import attempts
 from airtally.workspace import written
 
+SALTS = 1024
+
 
 def linked_groups(orders: DataFrame) -> DataFrame:
     """Per order id, the group of all ids that shared request ids connect it with.
 
-    Each request belongs to its smallest order id, and its other ids link to that one, so a request
-    with n ids gives n - 1 links. Most ids have no link and never enter the graph.
+    The ids of a shared request link to the smallest of them, so n ids give n - 1 links. Most ids
+    have no link and never enter the graph.
     """
     tried = written(attempts(orders.where("order_id != ''")))
-    owned = with_group_figures(tried, "request_id", "order_id", {"owner": ("min", "order_id")})
-    links = written(owned.where("order_id != owner").selectExpr("order_id AS node", "owner AS parent"))
+    requests = tried.groupBy("request_id").agg(F.expr("min(order_id) AS parent"), F.expr("count(*) AS ids"))
+    shared = written(requests.where("ids > 1"))
+    links = tried.join(shared, "request_id").where("order_id != parent").selectExpr("order_id AS node", "parent")
+    members = connected_components(links).toDF("order_id", "group_id")
 
-    # A shared request is counted for its owner alone, hence once in its group.
-    ids = (
-        tried.selectExpr("order_id", "1 AS owned", "succeeded")
-        .union(links.selectExpr("node", "-1", "0"))
-        .groupBy("order_id")
-        .agg(F.expr("sum(owned) AS own_requests"), F.expr("max(succeeded) AS own_success"))
-    )
-    members = connected_components(links).toDF("order_id", "group_id").join(ids, "order_id")
-    groups = with_group_figures(
-        members,
-        "group_id",
-        "order_id",
-        {"order_ids": ("sum", "1"), "requests": ("sum", "own_requests"), "succeeded": ("max", "own_success")},
+    groups = written(
+        tried.join(members, "order_id")
+        .groupBy("group_id")
+        .agg(
+            F.expr("count(DISTINCT order_id) AS order_ids"),
+            F.expr("count(DISTINCT request_id) AS requests"),
+            F.expr("max(succeeded) AS succeeded"),
+        )
     )
-    return ids.join(groups.drop("own_requests", "own_success"), "order_id", "left").selectExpr(
-        "order_id",
-        "coalesce(group_id, order_id) AS group_id",
-        "coalesce(order_ids, 1) AS order_ids",
-        "coalesce(requests, own_requests) AS requests",
-        "coalesce(succeeded, own_success) AS succeeded",
+    loners = (
+        tried.join(members, "order_id", "left_anti")
+        .groupBy("order_id")
+        .agg(F.expr("count(*) AS requests"), F.expr("max(succeeded) AS succeeded"))
+        .selectExpr("order_id", "order_id AS group_id", "1L AS order_ids", "requests", "succeeded")
     )
+    return loners.unionByName(members.join(groups, "group_id"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Pair every node with the smallest node of its component.
+    """From (node, parent) links, one row per ``node`` with the smallest of its component as ``parent``.
 
-    ``links`` lead from a ``node`` to a smaller ``parent``. Large-star and small-star steps (Kiveris
-    et al., "Connected Components in MapReduce and Beyond", 2014) alternate until only stars are
-    left. Each pass roughly halves the longest chain and never adds links.
+    Linked ids are mostly close in value, so sorted links have most components within one batch,
+    where they are solved on the spot. The pieces of the others form a much smaller graph.
+    """
+    pieces = written(_solve_batches(links.distinct().sort("parent", "node")).distinct())
+    if _only_stars(pieces):
+        return pieces
+    ties = _with_smallest(pieces).where("parent != smallest").selectExpr("parent AS node", "smallest AS parent")
+    roots = _into_stars(written(ties.distinct())).toDF("parent", "root")
+    joined = pieces.join(roots, "parent", "left")
+    return written(joined.selectExpr("node", "coalesce(root, parent) AS parent").distinct())
+
+
+def _solve_batches(links: DataFrame) -> DataFrame:
+    """Label the nodes of each Arrow batch, which has a bounded size, by union-find on its own links."""
+
+    # Nested, so that it travels with the task and executors need not have this package.
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def root_of(node: str, above: dict[str, str]) -> str:
+            while above.setdefault(node, node) != node:
+                above[node] = above[above[node]]
+                node = above[node]
+            return node
+
+        for batch in batches:
+            above: dict[str, str] = {}
+            for ends in zip(batch["node"].to_pylist(), batch["parent"].to_pylist(), strict=True):
+                smaller, larger = sorted(root_of(end, above) for end in ends)
+                above[larger] = smaller
+            nodes = list(above)
+            yield pa.record_batch([nodes, [root_of(node, above) for node in nodes]], schema=batch.schema)
+
+    return links.mapInArrow(solve, "node string, parent string")
+
+
+def _into_stars(links: DataFrame) -> DataFrame:
+    """Rewire links, each to a smaller parent, until every node points at the smallest it can reach.
+
+    Large-star and small-star steps alternate (Kiveris et al., "Connected Components in MapReduce
+    and Beyond", 2014). A pass about halves the longest chain, and never adds links.
     """
     while not _only_stars(links):
         links = written(_small_star(_large_star(links)))
-    return links.union(links.select("parent", "parent")).distinct()
+    return links
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Move every link on to its parent's own smallest parent, if that has one."""
-    ends = links.selectExpr("node AS centre", "parent AS other").union(links.select("parent", "node"))
-    around = with_group_figures(ends, "centre", "other", {"smallest": ("min", "least(centre, other)")})
-    return around.where("other > centre").selectExpr("other AS node", "smallest AS parent")
+    """Move every link on to its parent's smallest parent, if it has one."""
+    both_ways = links.union(links.select("parent", "node"))
+    return (
+        _with_smallest(both_ways)
+        .where("parent > node")
+        .selectExpr("parent AS node", "least(node, smallest) AS parent")
+    )
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave each node its smallest parent, and link its other parents to that one."""
-    around = with_group_figures(links, "node", "parent", {"smallest": ("min", "parent")})
-    return around.selectExpr("if(parent = smallest, node, parent) AS node", "smallest AS parent").distinct()
+    rewired = ("if(parent = smallest, node, parent) AS node", "smallest AS parent")
+    return _with_smallest(links).selectExpr(*rewired).distinct()
+
+
+def _with_smallest(links: DataFrame) -> DataFrame:
+    """Add each node's ``smallest`` parent. A hub's links are salted; one row per salt meets in a task."""
+    salted = links.selectExpr("*", f"pmod(xxhash64(parent), {SALTS}) AS salt")
+    minima = (
+        salted.groupBy("node", "salt")
+        .agg(F.expr("min(parent) AS smallest"))
+        .withColumn("smallest", F.expr("min(smallest) OVER (PARTITION BY node)"))
+    )
+    return salted.join(minima, ["node", "salt"]).drop("salt")
 
 
 def _only_stars(links: DataFrame) -> bool:
     """Whether no node has two parents, counting every parent as its own."""
     claims = links.union(links.select("parent", "parent"))
-    torn = claims.groupBy("node").agg(F.expr("min(parent) != max(parent) AS torn"))
-    return torn.where("torn").isEmpty()
+    return claims.groupBy("node").agg(F.expr("min(parent) != max(parent) AS torn")).where("torn").isEmpty()

@@ -15,7 +15,15 @@ def build_session(
 
     No result depends on these settings, so the library works in any other session too.
     """
-    chosen = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
+    chosen = {
+        "spark.ui.enabled": "false",
+        "spark.sql.session.timeZone": "UTC",
+        # One batch of the application uses more generated classes than the default of 100, so every
+        # batch would compile them all again.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        # Recording the Python line of each expression triples the calls to the JVM.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     if local_cores is not None:
         chosen |= {
             "spark.master": f"local[{local_cores}]",

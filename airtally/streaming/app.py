@@ -107,8 +107,9 @@ class RechargeApp:
 
     def _write_outputs(self, batch: DataFrame, change: Change) -> None:
         rejected = messages.rejects(batch).withColumn("arrival_day", bucket_of("broker_time", DAY))
-        with cached(totals.minute_rollup(batch.where(messages.IS_ORDER))) as rollup:
-            orders = totals.rollup_as_orders(rollup)
+        rollup = totals.rollup_as_orders(totals.minute_rollup(batch.where(messages.IS_ORDER)))
+        dictionary = build_dictionary(read_dictionary_lines(self._spark, self._dictionary))
+        with cached(with_province(rollup, dictionary)) as orders:
             run_together(
                 self._spark,
                 partial(self.stores.quarantine.append, rejected, change),
@@ -119,7 +120,7 @@ class RechargeApp:
         self.stores.counters.add(totals.all_counters(orders), change)
 
     def _append_province_deltas(self, orders: DataFrame, change: Change) -> None:
-        rows = deltas.province_deltas(self._named(orders))
+        rows = deltas.province_deltas(orders)
         self.stores.province_deltas.append(rows.withColumn("batch_id", F.lit(change.number)), change)
 
     def _append_hourly_deltas(self, orders: DataFrame, change: Change) -> None:
@@ -128,8 +129,5 @@ class RechargeApp:
 
     def _update_ranking(self, orders: DataFrame, change: Change) -> None:
         running = self.stores.province_totals
-        running.merge(totals.province_days(self._named(orders)), totals.province_days, change)
+        running.merge(totals.province_days(orders), totals.province_days, change)
         self.stores.ranking.replace(top_province_days(running.read()), change)
-
-    def _named(self, orders: DataFrame) -> DataFrame:
-        return with_province(orders, build_dictionary(read_dictionary_lines(self._spark, self._dictionary)))
