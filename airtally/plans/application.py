@@ -6,11 +6,12 @@ from functools import reduce
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from airtally.jobs.migration import adopt_stores
 from airtally.operators import deltas
 from airtally.operators.common import add_up
 from airtally.operators.stored_results import counter_columns, counters_per_day
 from airtally.operators.totals import for_report
-from airtally.plans.inputs import Playback, dictionary, stored_counters
+from airtally.plans.inputs import Playback, dictionary
 from airtally.plans.sql import counters_of, statement, top_province_days_of
 from airtally.sinks.reports import ReportStores
 from airtally.sources.tables import read_table, table_path
@@ -81,8 +82,7 @@ def recharge_stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inherited counters after the application went on from the saved positions."""
     playback = Playback(spark, data_dir)
     app = _app(spark, data_dir, playback, ["counters"])
-    app.stores.offsets.upsert(read_table(spark, data_dir, "saved_offsets"))
-    app.stores.counters.open_with(stored_counters(spark, data_dir))
+    adopt_stores(spark, data_dir, app.stores, ["saved_offsets", "stored_counters"])
     return _play(app, playback).counters.read()
 
 
@@ -98,7 +98,7 @@ def offset_commit(spark: SparkSession, data_dir: str) -> DataFrame:
     saved = read_table(spark, data_dir, "saved_offsets")
     playback = Playback(spark, data_dir)
     app = _app(spark, data_dir, playback, outputs=[])
-    app.stores.offsets.upsert(saved)
+    adopt_stores(spark, data_dir, app.stores, ["saved_offsets"])
     return (
         _play(app, playback)
         .offsets.read()
@@ -125,8 +125,7 @@ def province_ranking_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten after the running totals were restored from the province log and the rest was read."""
     playback = Playback(spark, data_dir)
     app = _app(spark, data_dir, playback, ["province_deltas", "ranking"])
-    app.stores.offsets.upsert(read_table(spark, data_dir, "saved_offsets"))
-    app.stores.province_deltas.append(deltas.inherited(read_table(spark, data_dir, "province_deltas")))
+    adopt_stores(spark, data_dir, app.stores, ["saved_offsets", "province_deltas"])
     return _play(app, playback).ranking.read()
 
 

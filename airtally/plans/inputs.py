@@ -28,10 +28,6 @@ def named_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_province(landed_orders(spark, data_dir), dictionary(spark, data_dir))
 
 
-def stored_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "stored_counters").toDF("metric", "bucket", "value")
-
-
 def archive_files(spark: SparkSession, data_dir: str) -> str:
     """A folder that holds the stored archive lines as text files again."""
     folder = new_workspace(spark, "archive")

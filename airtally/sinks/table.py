@@ -34,6 +34,9 @@ class Change(NamedTuple):
     writer: str
     number: int = 0
 
+    def __str__(self) -> str:
+        return f"{self.writer}-{self.number}"
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -122,9 +125,8 @@ class Table:
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
-            return self._spark.range(0).selectExpr(*[f"NULL AS {name}" for name in self._schema.names]).to(
-                self._schema
-            ).limit(0)
+            nulls = self._spark.range(0).selectExpr(*[f"NULL AS {name}" for name in self._schema.names])
+            return nulls.to(self._schema).limit(0)
         reader = self._spark.read.schema(self._schema).option("basePath", self._data())
         return reader.parquet(*map(self._data, folders)).selectExpr(*self._schema.names)
 

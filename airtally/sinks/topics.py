@@ -48,9 +48,8 @@ class FolderPublisher:
 
     def publish(self, messages: DataFrame, change: Change) -> None:
         spark = messages.sparkSession
-        batch = f"{change.writer}-{change.number}"
         published = files.list_names(spark, self.path)
-        if batch in published:
+        if str(change) in published:
             return
         # Each task writes one partition. Offsets rise from batch to batch, with gaps in between.
         records = messages.coalesce(self.partitions).select(
@@ -62,7 +61,7 @@ class FolderPublisher:
         )
         draft = f"{self.path}/.{uuid.uuid4().hex}"
         records.write.option("maxRecordsPerFile", self.records_per_file).parquet(draft)
-        files.move(spark, draft, f"{self.path}/{batch}")
+        files.move(spark, draft, f"{self.path}/{change}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything that the topic holds now."""

@@ -1,5 +1,6 @@
 """A folder of JSON-lines files as a table whose schema is found from the data."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,20 +12,23 @@ from airtally.operators.messages import MESSAGE_FIELDS, parse_messages
 from airtally.session import session_settings
 from airtally.sources.text_files import read_lines
 
+# How a variant's types are read: a key with mixed types, or with nulls only, becomes text.
+_SQL_TYPES = {"OBJECT": "STRUCT", "VARIANT": "STRING", "VOID": "STRING"}
+_KEY_OR_TYPE = re.compile(r"(?:`[^`]*`)+:|\w+:|\w+")
+
 
 def read_json_archive(spark: SparkSession, folder: str) -> DataFrame:
     """One record per line that is not blank, with one column per top-level key.
 
     A line that is not exactly one JSON object is a record of nulls. The eight message fields are
     always there and always text, since gateways quote numbers only at times; other keys get the
-    types that Spark infers. A key that differs from an earlier one only in case gets a number, as
-    in ``ChargeFee_2``, because SQL could not tell the two apart.
+    types that their values have. A key that differs from an earlier one only in case gets a number,
+    as in ``ChargeFee_2``, because SQL could not tell the two apart.
     """
-    with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
-        found = spark.read.json(folder, recursiveFileLookup=True, mode="DROPMALFORMED", **STANDARD_JSON).schema
-    others = StructType([key for key in found if key.name not in MESSAGE_FIELDS])
+    lines = read_lines(spark, folder).where(r"line_text RLIKE r'[^ \t]'")
+    others = StructType([key for key in find_schema(lines) if key.name not in MESSAGE_FIELDS])
 
-    records = parse_messages(read_lines(spark, folder).where(r"line_text RLIKE r'[^ \t]'"), "line_text")
+    records = parse_messages(lines, "line_text")
     columns = [f"{column} AS {key}" for key, column in MESSAGE_FIELDS.items()]
     if others.fields:
         values = F.when(F.col("is_object"), F.from_json("line_text", others, STANDARD_JSON))
@@ -33,6 +37,19 @@ def read_json_archive(spark: SparkSession, folder: str) -> DataFrame:
     return records.selectExpr(*columns)
 
 
+def find_schema(lines: DataFrame) -> StructType:
+    """The keys and types of all JSON objects among the lines.
+
+    ``spark.read.json`` cannot do this: it fails if any one line repeats a key.
+    """
+    objects = lines.where(r"line_text RLIKE r'^\s*\{'")
+    with session_settings(lines.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        (found,) = objects.selectExpr("schema_of_variant_agg(try_parse_json(line_text))").first()
+    if not found.startswith("OBJECT"):
+        return StructType()
+    return StructType.fromDDL(_KEY_OR_TYPE.sub(lambda word: _SQL_TYPES.get(word[0], word[0]), found))
+
+
 def _with_unique_names(schema: StructType, reserved: Iterable[str]) -> StructType:
     taken = {name.lower() for name in reserved}
     fields = []

@@ -27,3 +27,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_stored_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inherited counters as (metric, bucket, value), like those of a ``CounterStore``."""
+    return read_table(spark, data_dir, "stored_counters").toDF("metric", "bucket", "value")

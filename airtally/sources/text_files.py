@@ -25,7 +25,7 @@ def read_dictionary_lines(spark: SparkSession, path: str) -> DataFrame:
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(SCHEMAS["province_lines"]).parquet(path)
     # Later lines win, and Spark only keeps their order if the file is read in one piece.
-    lines = r"split(regexp_replace(value, r'^﻿|\r?\n\z', ''), r'\r?\n')"
+    lines = r"split(regexp_replace(value, r'^\x{FEFF}|\r?\n\z', ''), r'\r?\n')"
     return (
         spark.read.text(path, wholetext=True)
         .selectExpr(f"posexplode({lines}) AS (place, line_text)")

@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airtally.functions.times import DAY, bucket_of
 from airtally.operators import deltas, messages, offsets, totals
-from airtally.operators.provinces import build_dictionary, with_province
+from airtally.operators.provinces import build_dictionary, warn_of_rejected_lines, with_province
 from airtally.operators.rankings import top_province_days
 from airtally.session import cached, run_together
 from airtally.settings import METRICS_GROUP
+from airtally.sinks.database import Database
 from airtally.sinks.reports import ReportStores
 from airtally.sinks.table import Change, Table
 from airtally.sources.text_files import read_dictionary_lines
@@ -46,6 +47,7 @@ class RechargeApp:
 
     Running totals live in the stores, not in Spark's state, so no order is ever too late and the
     cluster can be resized between runs. The ``dictionary`` file is read anew for every batch.
+    With a ``database``, each batch's deltas and top ten also go there, in one transaction.
     """
 
     def __init__(
@@ -55,6 +57,7 @@ class RechargeApp:
         output: str,
         group: str = METRICS_GROUP,
         outputs: Collection[str] = OUTPUTS,
+        database: Database | None = None,
     ):
         writers = {
             "counters": self._add_to_counters,
@@ -64,7 +67,10 @@ class RechargeApp:
         }
         if unknown := set(outputs) - set(writers):
             raise ValueError(f"unknown outputs {sorted(unknown)}; choose from {OUTPUTS}")
+        if database is not None and "ranking" not in outputs:
+            raise ValueError("a database needs the output 'ranking'")
         self._spark = spark
+        self._database = database
         self._dictionary = dictionary
         self._group = group
         self._writers = [writers[name] for name in outputs]
@@ -82,7 +88,7 @@ class RechargeApp:
         """
         opening = Table(self._spark, f"{run.checkpoint}/opening", "topic_partition string, next_offset bigint")
         if run.is_first(self._spark):
-            self._take_over(opening)
+            self._prepare_first_start(opening)
         positions = opening.read()
         records = offsets.unread(source.stream(self._spark, positions), positions)
         checked = messages.with_measures(messages.check_messages(messages.parse_messages(records)))
@@ -92,12 +98,13 @@ class RechargeApp:
             if after_outputs is not None:
                 after_outputs(change.number)
             reached = offsets.positions_after(batch).withColumn("group_id", F.lit(self._group))
-            self.stores.offsets.upsert(reached, change)
+            self.stores.offsets.append(reached, change)
 
         return run.each_batch(checked.selectExpr(*_BATCH_COLUMNS), process)
 
-    def _take_over(self, opening: Table) -> None:
-        """Pin the positions that this checkpoint starts from, and restore the running totals."""
+    def _prepare_first_start(self, opening: Table) -> None:
+        """Check the dictionary, pin the positions to start from, and restore the running totals."""
+        warn_of_rejected_lines(read_dictionary_lines(self._spark, self._dictionary))
         stores = self.stores
         if stores.offsets.folders():
             opening.replace(offsets.group_positions(stores.offsets.read(), self._group))
@@ -115,6 +122,9 @@ class RechargeApp:
                 partial(self.stores.quarantine.append, rejected, change),
                 *[partial(write, orders, change) for write in self._writers],
             )
+            if self._database is not None:
+                logs = deltas.province_deltas(orders), deltas.hourly_deltas(orders)
+                self._database.export(str(change), *logs, self.stores.ranking.read())
 
     def _add_to_counters(self, orders: DataFrame, change: Change) -> None:
         self.stores.counters.add(totals.all_counters(orders), change)

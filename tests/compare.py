@@ -25,14 +25,13 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(rows, key=lambda row: [(row[place] is not None, row[place]) for place in places])
 
 
-def assert_same_result(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_result(actual: pa.Table, expected: pa.Table) -> None:
     """Equal column names, types and rows, in any order; floats may differ in their last digits."""
-    table = actual.toArrow()
-    assert list(zip(table.schema.names, table.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
-    found, wanted = rows_of(table), rows_of(expected)
-    for row, other in zip(found, wanted):
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
+    assert actual.num_rows == expected.num_rows
+    for row, other in zip(rows_of(actual), rows_of(expected), strict=True):
         assert all(map(_same_value, row, other)), f"{row} should be {other}"
-    assert len(found) == len(wanted)
 
 
 def _same_value(value: object, other: object) -> bool:
