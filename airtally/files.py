@@ -1,15 +1,10 @@
 """File operations on any file system that Spark can reach (HDFS, object stores, local disk)."""
 
-from pyspark.sql import SparkSession
-
-
-def _java_class(spark: SparkSession, name: str):
-    return getattr(spark._jvm, name)
-
+import uuid
+from contextlib import closing
+from urllib.parse import unquote
 
-def _locate(spark: SparkSession, path: str):
-    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -17,6 +12,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    """The length in bytes of a file, named as ``DataFrame.inputFiles`` names it."""
+    system, location = _locate(spark, unquote(uri))
+    return system.getFileStatus(location).getLen()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
     system.mkdirs(location)
@@ -28,7 +29,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not system.exists(location):
         return []
     paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
-    # Joined in the JVM: fetching the entries one by one costs three round trips each.
+    # Joined in the JVM: fetching the entries one by one costs three calls each.
     listing = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
     names = (path.rpartition("/")[2] for path in listing.splitlines())
     return sorted(name for name in names if not name.startswith(("_", ".")))
@@ -47,21 +48,17 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small metadata file."""
     system, location = _locate(spark, path)
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small metadata file. Never replaces anything."""
-    system, location = _locate(spark, path)
-    stream = system.create(location, False)
-    try:
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small metadata file that readers see whole or not at all. Never replaces anything."""
+    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
+    system, location = _locate(spark, draft)
+    with closing(system.create(location, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
+    move(spark, draft, path)
 
 
 class OwnPaths:
@@ -71,11 +68,21 @@ class OwnPaths:
         self._spark = spark
         self._paths: set[str] = set()
 
-    def add(self, path: str) -> None:
-        self._paths.add(path)
+    def add(self, *paths: str) -> None:
+        self._paths.update(paths)
 
-    def remove_if_own(self, path: str) -> None:
+    def remove(self, path: str) -> None:
+        """Delete a path if it is one of these, and leave any other alone."""
         if path in self._paths:
             system, location = _locate(self._spark, path)
             system.delete(location, True)
             self._paths.remove(path)
+
+
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
+def _locate(spark: SparkSession, path: str):
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,4 +1,4 @@
-"""Money and ratios."""
+"""Money, ratios and other arithmetic."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 AMOUNT_TYPE = "decimal(18,2)"
 TOTAL_TYPE = "decimal(38,2)"
 
+# The low 33 bits of ``monotonically_increasing_id`` count the rows of a task.
+MOST_ROWS_IN_TASK = 2**33
+
 _DIGITS = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _ZERO = r"(?:0++\.?0*+|\.0++)"
 _NUMBER = rf"^ *[+-]?{_DIGITS}(?:[eE][+-]?0*[0-9]{{1,5}})? *\z"
@@ -36,6 +39,16 @@ def percent(part: str, whole: str) -> Column:
     return F.expr(f"((2000 * {part} + {whole}) div (2 * {whole})) / 10D")
 
 
+def round_down(number: str, step: int) -> Column:
+    """The greatest multiple of ``step`` that is not above a whole number, be it negative or not."""
+    return F.expr(f"{number} - pmod({number}, {step})")
+
+
+def row_in_task() -> Column:
+    """Numbers the rows of each task from 0, up to ``MOST_ROWS_IN_TASK``."""
+    return F.monotonically_increasing_id() % MOST_ROWS_IN_TASK
+
+
 def as_double(name: str) -> Column:
     """An exact total as the double that reports show, under the same name."""
     return F.expr(f"CAST({name} AS double) AS {name}")

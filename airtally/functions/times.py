@@ -1,8 +1,8 @@
 """Wall-clock times.
 
-Messages carry times without a zone, so all of this works on ``timestamp_ntz``. It avoids
-``date_format``, ``date_trunc`` and ``timestampdiff``, which go through the session's time zone
-and would be an hour off around its daylight-saving jumps.
+Messages carry times without a zone, so all of this works on ``timestamp_ntz`` and on plain numbers.
+It avoids ``date_format``, ``date_trunc`` and ``timestampdiff``, which go through the session's time
+zone and would be an hour off around its daylight-saving jumps.
 """
 
 from pyspark.sql import Column
@@ -11,58 +11,75 @@ from pyspark.sql import functions as F
 # How many leading characters of yyyyMMddHHmmssSSS name each reporting bucket.
 DAY, HOUR, MINUTE = 8, 10, 12
 
+MINUTES_PER_DAY = 1440
+MILLIS_PER_MINUTE = 60_000
+MILLIS_PER_DAY = MINUTES_PER_DAY * MILLIS_PER_MINUTE
 MICROS_PER_SECOND = 1_000_000
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
-def compact_time(text: str) -> Column:
-    """The time in the first 17 characters (yyyyMMddHHmmssSSS); null unless they form a real one."""
+def time_digits(text: str) -> Column:
+    """The first 17 characters (yyyyMMddHHmmssSSS) as a number; null unless all are ASCII digits."""
+    return F.expr(f"CASE WHEN {text} RLIKE '^[0-9]{{17}}' THEN bigint(left({text}, 17)) END")
+
+
+def millis_from_digits(digits: str) -> Column:
+    """Milliseconds since 1970 for a column of ``time_digits``; null unless they form a real time.
+
+    Every message passes through here twice, and arithmetic is several times faster than a date parser.
+    """
+    year = f"int({digits} div {10**13})"
+    month, day, hour, minute = (f"int({digits} div {10**places} % 100)" for places in (11, 9, 7, 5))
+    millis = f"{digits} % {10**5}"
+    first_of_month = f"make_date({year}, {month}, 1)"
+    days = f"bigint(unix_date({first_of_month}) + {day} - 1)"
     return F.expr(
         f"""
-        CASE WHEN {text} RLIKE '^(?!0000)[0-9]{{17}}' THEN try_cast(concat(
-            substr({text}, 1, 4), '-', substr({text}, 5, 2), '-', substr({text}, 7, 2), ' ',
-            substr({text}, 9, 2), ':', substr({text}, 11, 2), ':', substr({text}, 13, 2), '.',
-            substr({text}, 15, 3)) AS timestamp_ntz) END
+        CASE WHEN least({year}, {month}, {day}) = 0 OR {month} > 12
+                  OR {hour} > 23 OR {minute} > 59 OR {millis} >= {MILLIS_PER_MINUTE} THEN NULL
+             WHEN {day} <= day(last_day({first_of_month}))
+             THEN (({days} * 24 + {hour}) * 60 + {minute}) * {MILLIS_PER_MINUTE} + {millis}
+        END
         """
     )
 
 
-def bucket_start(bucket: str) -> Column:
-    """The time at which a day, hour or minute bucket begins."""
-    return compact_time(f"rpad({bucket}, 17, '0')")
+def time_from_millis(millis: str) -> Column:
+    """The time that lies so many milliseconds after the start of 1970."""
+    return time_from_micros(f"({millis}) * 1000")
 
 
-def bucket_of(time: str, length: int) -> Column:
-    """The ``DAY``, ``HOUR`` or ``MINUTE`` bucket that holds a time or date."""
-    return F.expr(f"left(translate(CAST({time} AS string), '- :', ''), {length})")
+def time_from_micros(micros: str | int) -> Column:
+    """The inverse of ``epoch_micros``."""
+    return F.expr(f"{_EPOCH} + {_MICROSECOND} * ({micros})")
 
 
-def millis_between(start: str, end: str) -> Column:
-    """Milliseconds from start to end, truncated toward zero."""
-    return F.expr(f"({end} - {start}) div INTERVAL '0.001' SECOND")
+def epoch_micros(time: str) -> Column:
+    """Microseconds since 1970 on the same wall clock."""
+    return F.expr(_micros(time))
 
 
-def seconds_between(start: str, end: str) -> Column:
-    """Seconds from start to end, truncated toward zero: -1.9 seconds give -1."""
-    return F.expr(f"({end} - {start}) div INTERVAL '1' SECOND")
+def slot_start(time: str, seconds: int) -> Column:
+    """A time rounded down to a multiple of ``seconds``."""
+    return F.expr(f"{time} - {_MICROSECOND} * pmod({_micros(time)}, {seconds * MICROS_PER_SECOND})")
 
 
-def _micros(time: str) -> str:
-    return f"(({time} - {_EPOCH}) div {_MICROSECOND})"
+def hour_start(time: str) -> Column:
+    """A time rounded down to the full hour. Grouping by it is cheaper than by the hour's text."""
+    return slot_start(time, 3600)
 
 
-def epoch_micros(time: str) -> Column:
-    """Microseconds since 1970 on the same wall clock."""
-    return F.expr(_micros(time))
+def bucket_start(bucket: str) -> Column:
+    """The time at which a real day, hour or minute bucket begins."""
+    return F.expr(f"to_timestamp_ntz(rpad({bucket}, {MINUTE}, '0'), 'yyyyMMddHHmm')")
 
 
-def time_at(micros: str | int) -> Column:
-    """The inverse of ``epoch_micros``."""
-    return F.expr(f"{_EPOCH} + {_MICROSECOND} * ({micros})")
+def bucket_of(time: str, length: int) -> Column:
+    """The ``DAY``, ``HOUR`` or ``MINUTE`` bucket that holds a time or date."""
+    return F.expr(f"left(translate(CAST({time} AS string), '- :', ''), {length})")
 
 
-def slot_start(time: str, seconds: int) -> Column:
-    """A time rounded down to a multiple of ``seconds``."""
-    return F.expr(f"{time} - {_MICROSECOND} * pmod({_micros(time)}, {seconds * MICROS_PER_SECOND})")
+def _micros(time: str) -> str:
+    return f"(({time} - {_EPOCH}) div {_MICROSECOND})"

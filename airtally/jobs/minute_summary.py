@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.numbers import TOTAL_TYPE
-from airtally.functions.times import DAY, time_at
+from airtally.functions.times import DAY, time_from_micros
 from airtally.operators.common import add_up
 from airtally.operators.messages import orders_in_fields
 from airtally.operators.totals import minute_rollup
 from airtally.sinks.table import Change, Table
 
-_SCHEMA = f"minute string, province_code string, succeeded int, orders bigint, fees {TOTAL_TYPE}, secs bigint, day string"
+_SCHEMA = f"""
+    minute string, province_code string, succeeded int, orders bigint, fees {TOTAL_TYPE}, secs bigint, day string"""
 _ARRIVALS = "arrivals"
 
 
@@ -25,10 +26,10 @@ class MinuteSummary:
 
         The end is saved with the merged rows, so increments neither overlap nor count twice.
         """
-        increment = notifications.where(F.col("arrived_at") <= time_at(end_micros))
+        increment = notifications.where(F.col("arrived_at") <= time_from_micros(end_micros))
         loaded = self._table.progress(_ARRIVALS)
         if loaded is not None:
-            increment = increment.where(F.col("arrived_at") > time_at(loaded))
+            increment = increment.where(F.col("arrived_at") > time_from_micros(loaded))
         rows = minute_rollup(orders_in_fields(increment)).selectExpr("*", f"left(minute, {DAY}) AS day")
         self._table.merge(rows, _per_cell, Change(_ARRIVALS, end_micros))
 

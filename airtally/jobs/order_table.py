@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.functions.numbers import AMOUNT_TYPE
-from airtally.operators.messages import check_messages, orders_in_fields, rejects
+from airtally.operators.messages import orders_in_fields, rejects_in_fields
 from airtally.session import run_together
 from airtally.sinks.table import Table
 from airtally.sources.tables import SCHEMAS
@@ -28,5 +28,5 @@ class OrderTable:
         run_together(
             notifications.sparkSession,
             partial(self.orders.replace, orders_in_fields(notifications)),
-            partial(self.quarantine.replace, rejects(check_messages(notifications)).hint("rebalance")),
+            partial(self.quarantine.replace, rejects_in_fields(notifications).hint("rebalance")),
         )

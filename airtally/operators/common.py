@@ -5,7 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally import files
+
 COPIES_PER_PIECE = 10_000
+# The most that a broadcast side may take up on disk.
+BROADCAST_BYTES = 4 * 2**20
+BROADCAST_FILES = 32
 
 
 def add_up(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
@@ -13,6 +18,19 @@ def add_up(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*[F.expr(f"sum({name}) AS {name}") for name in measures])
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether rows that were read from files, and not multiplied since, are proven few by the files' size."""
+    paths = rows.inputFiles()
+    if not 0 < len(paths) <= BROADCAST_FILES:
+        return False
+    return sum(files.size(rows.sparkSession, path) for path in paths) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join for broadcast if it ``is_small``. Otherwise Spark shuffles, and splits hot keys."""
+    return F.broadcast(rows) if is_small(rows) else rows
+
+
 def evaluated_once(rows: DataFrame, *names: str) -> DataFrame:
     """Keep later filters from recomputing expensive columns.
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.operators.common import add_up
+from airtally.operators.common import add_up, is_small
 from airtally.workspace import checkpointed, written
 
 BLOCK_BITS = 14
@@ -76,12 +76,12 @@ def clipped_baseline(orders: DataFrame, passes: int = CLIP_PASSES) -> DataFrame:
     """
     histogram = written(add_up(orders, ["province", "duration_ms"], "orders"))
     state = written(_describe(histogram.selectExpr("*", "orders AS kept", "0 AS rounds")))
+    # Every later state has the same provinces as the first, so one look at the size holds for all.
+    few_provinces = is_small(state)
     for _ in range(passes):
-        if state.where("drops").isEmpty():
-            break
         bounds = state.selectExpr("province", "low", "high", "rounds + int(drops) AS rounds")
-        kept = F.expr("if(duration_ms BETWEEN low AND high, orders, 0)")
-        state = written(_describe(histogram.join(bounds, "province").withColumn("kept", kept)))
+        bounded = histogram.join(F.broadcast(bounds) if few_provinces else bounds, "province")
+        state = checkpointed(_describe(bounded.selectExpr("*", "if(duration_ms BETWEEN low AND high, orders, 0) AS kept")))
     return state.drop("low", "high", "drops")
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.numbers import as_double, ratio
-from airtally.functions.times import bucket_start, slot_start
+from airtally.functions.numbers import as_double, ratio, round_down
+from airtally.functions.times import MILLIS_PER_MINUTE, bucket_start, time_from_millis
 from airtally.operators.common import add_up
 from airtally.operators.totals import hourly_failures, with_failed
 from airtally.workspace import checkpointed
@@ -13,7 +13,7 @@ MIN_FAILURES = 3
 # A stretch of time counts as an outage with enough failures that are at least half of its orders.
 MOSTLY_FAILED = f"failed >= {MIN_FAILURES} AND 2 * failed >= orders"
 
-OUTAGE_SLOT_SECONDS = 300
+OUTAGE_SLOT_MILLIS = 5 * MILLIS_PER_MINUTE
 BASELINE_HOURS = 168
 ALERT_SCORE = 3
 
@@ -48,19 +48,18 @@ def code_breakdown(orders: DataFrame) -> DataFrame:
 
 def outages(orders: DataFrame) -> DataFrame:
     """Each province's unbroken runs of five-minute slots in which most top-ups failed."""
-    length = f"INTERVAL '{OUTAGE_SLOT_SECONDS}' SECOND"
     slotted = with_failed(orders).withColumns(
-        {"slot": slot_start("request_time", OUTAGE_SLOT_SECONDS), "failed_fees": F.expr("fee - amount")}
+        {"slot": round_down("request_ms", OUTAGE_SLOT_MILLIS), "failed_fees": F.expr("fee - amount")}
     )
     bad_slots = add_up(slotted, ["province", "slot"], "orders", "failed", "failed_fees").where(MOSTLY_FAILED)
     # Going back one slot per earlier bad slot leads to the same time for all slots of one run.
-    run = f"slot - {length} * row_number() OVER (PARTITION BY province ORDER BY slot)"
+    run = f"slot - {OUTAGE_SLOT_MILLIS}L * row_number() OVER (PARTITION BY province ORDER BY slot)"
     return (
         bad_slots.withColumn("run", F.expr(run))
         .groupBy("province", "run")
         .agg(
-            F.expr("min(slot) AS start_time"),
-            F.expr(f"max(slot) + {length} AS end_time"),
+            time_from_millis("min(slot)").alias("start_time"),
+            time_from_millis(f"max(slot) + {OUTAGE_SLOT_MILLIS}").alias("end_time"),
             F.expr("sum(orders) AS orders"),
             F.expr("sum(failed) AS failed"),
             F.expr("double(sum(failed_fees)) AS failed_fees"),

@@ -1,68 +1,108 @@
-"""Strict reading of texts that should each be exactly one JSON object."""
+"""Strict reading of texts that should each be exactly one JSON object.
 
-from pyspark.sql import DataFrame
+``from_json`` stops at the brace that closes the first object and overlooks whatever follows, such
+as a second message glued on. So a fence, one more key, is put before a text's last brace. The
+parser only reaches it if that brace is the one that closes the object.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from airtally.functions.numbers import ratio
 from airtally.operators.common import evaluated_once
 from airtally.workspace import checkpointed
 
-STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Reader options for JSON as the standard has it: no extensions, and no limit on a value's length.
+STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
+}
 
-# A key that no message uses.
-FENCE = "fence_7f3a9c"
+# Keys that no message uses.
+_FENCE = "fence_7f3a9c"
+_BROKEN = "broken_7f3a9c"
 
+_SPACE = r"[ \t\r\n]*+"
 
-def with_json_object(rows: DataFrame, text: str, name: str, shape: StructType | MapType) -> DataFrame:
-    """Add column ``name``: the text read as ``shape``, or null unless it is one well-formed object.
 
-    ``from_json`` stops at the first closing brace and overlooks whatever follows, such as a second
-    message glued on. So the text is read as the first element of an array, and only counts if a
-    known fence comes right after it. A struct therefore gains a last field, ``FENCE``.
-    """
-    if isinstance(shape, StructType):
-        shape = StructType([*shape.fields, StructField(FENCE, StringType())])
-    fenced = F.expr(f"""concat('{{"{FENCE}":[', {text}, ',{{"{FENCE}":""}}]}}')""")
-    schema = StructType().add(FENCE, ArrayType(shape)).add("broken", StringType())
-    parsed = F.from_json(fenced, schema, STANDARD_JSON | {"columnNameOfCorruptRecord": "broken"})
-    values = f"{name}.{FENCE}"
-    alone = f"{name}.broken IS NULL AND get({values}, 1)['{FENCE}'] IS NOT NULL"
-    return evaluated_once(rows.withColumn(name, parsed), name).withColumn(
-        name, F.expr(f"CASE WHEN {alone} THEN get({values}, 0) END")
+def with_json_fields(rows: DataFrame, text: str, columns: Mapping[str, str]) -> DataFrame:
+    """Add ``is_object``, and the values of some top-level keys as text ``columns`` (key -> name)."""
+    parsed = _parse(_fenced(text), [StructField(key, StringType()) for key in [*columns, _FENCE]])
+    whole = f"CASE WHEN parsed.{_FENCE} IS NOT NULL AND parsed.{_BROKEN} IS NULL THEN parsed END"
+    names = ", ".join([*columns.values(), _FENCE, _BROKEN])
+    return (
+        rows.withColumn("parsed", parsed)
+        # As in ``evaluated_once``, the generator keeps later filters from parsing the text again.
+        .selectExpr("* EXCEPT (parsed)", f"inline(array({whole})) AS ({names})")
+        .selectExpr(f"* EXCEPT ({names})", f"{_FENCE} IS NOT NULL AS is_object", *columns.values())
     )
 
 
 def field_profile(lines: DataFrame) -> DataFrame:
     """Count the lines and files in which each top-level key occurs with each JSON type."""
-    # Values come back as text, in which "1" and 1 look alike, so every string first gets an s in front.
-    marked = r"""regexp_replace(line_text, r'"((?:[^"\\]++|\\.)*+"?)', '"s$1')"""
-    entries = (
-        with_json_object(lines, marked, "object", MapType(StringType(), StringType()))
-        .where("object IS NOT NULL")
-        .selectExpr("file_name", "reverse(map_keys(object)) AS keys", "reverse(map_values(object)) AS texts")
-        # The extra null key stands for the line itself, so that one pass also counts the lines.
-        .selectExpr("*", "posexplode(array_append(keys, CAST(NULL AS string))) AS (place, key)")
-        .where("key IS NULL OR array_position(keys, key) = place + 1")
-    )
-    typed = entries.selectExpr(
-        "file_name",
-        "substr(key, 2) AS field",
-        """CASE left(coalesce(get(texts, place), 'null'), 1)
-               WHEN 's' THEN 'string' WHEN 'n' THEN 'null' WHEN '{' THEN 'object' WHEN '[' THEN 'array'
-               WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number'
-           END AS json_type""",
-    )
-    per_file = typed.groupBy("field", "json_type", "file_name").count()
+    per_file = _typed_keys(lines).groupBy("key", "json_type", "file_name").count()
     counts = checkpointed(
-        per_file.groupBy("field", "json_type").agg(
+        per_file.groupBy("key", "json_type").agg(
             F.expr("sum(count) AS lines"), F.expr("count(*) AS files"), F.expr("min(file_name) AS first_file")
         )
     )
-    all_lines = counts.where("field IS NULL").agg(F.sum("lines")).scalar()
+    # Every object has the fence, so the same pass has counted the objects.
+    objects = counts.where(F.col("key") == _FENCE).agg(F.sum("lines")).scalar()
+    return (
+        counts.where(F.col("key") != _FENCE)
+        .withColumn("objects", objects)
+        .withColumn("share", ratio("lines", "objects"))
+        .selectExpr("substr(key, 2) AS field", "json_type", "lines", "share", "files", "first_file")
+    )
+
+
+def _typed_keys(lines: DataFrame) -> DataFrame:
+    """One row per object and distinct top-level ``key``, with the ``json_type`` of its last value.
+
+    Values come back as text, in which "1" and 1 look alike. So every string, keys included, first
+    gets an s in front, and then a value's first character tells its type.
+    """
+    marked = lines.selectExpr("file_name", r"""regexp_replace(line_text, r'"((?:[^"\\]++|\\.)*+"?)', '"s$1') AS text""")
+    wrapped = F.concat(F.lit('{"object":'), _fenced("text"), F.lit("}"))
+    parsed = _parse(wrapped, [StructField("object", MapType(StringType(), StringType()))])
     return (
-        counts.where("field IS NOT NULL")
-        .withColumn("all_lines", all_lines)
-        .withColumn("share", ratio("lines", "all_lines"))
-        .select("field", "json_type", "lines", "share", "files", "first_file")
+        evaluated_once(marked.withColumn("parsed", parsed), "parsed")
+        .where(f"parsed.{_BROKEN} IS NULL AND map_contains_key(parsed.object, '{_FENCE}')")
+        .selectExpr("file_name", "parsed.object", "map_keys(parsed.object) AS keys")
+        .selectExpr("*", "size(array_distinct(keys)) = size(keys) AS all_distinct")
+        .selectExpr("*", "posexplode(object) AS (place, key, value)")
+        .where("all_distinct OR NOT array_contains(slice(keys, place + 2, size(keys)), key)")
+        .selectExpr(
+            "file_name",
+            "key",
+            """CASE left(coalesce(value, 'null'), 1)
+                   WHEN 's' THEN 'string' WHEN 'n' THEN 'null' WHEN '{' THEN 'object' WHEN '[' THEN 'array'
+                   WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number'
+               END AS json_type""",
+        )
     )
+
+
+def _fenced(text: str) -> Column:
+    """The text with the fence as its last key; null if it does not end in a brace."""
+    fence = f'"{_FENCE}":""}}'
+    all_but_last_byte = f"string(substr(binary({text}), 1, octet_length({text}) - 1))"
+    return F.expr(
+        rf"""
+        CASE WHEN {text} RLIKE r'^{_SPACE}\{{{_SPACE}\}}{_SPACE}\z' THEN '{{{fence}'
+             WHEN endswith({text}, '}}') THEN concat({all_but_last_byte}, ',{fence}')
+             WHEN {text} RLIKE r'\}}{_SPACE}\z' THEN regexp_replace({text}, r'\}}{_SPACE}\z', ',{fence}')
+        END
+        """
+    )
+
+
+def _parse(text: Column, fields: list[StructField]) -> Column:
+    """The fields, and a last one that is null unless the parser met an error."""
+    schema = StructType([*fields, StructField(_BROKEN, StringType())])
+    return F.from_json(text, schema, STANDARD_JSON | {"columnNameOfCorruptRecord": _BROKEN})

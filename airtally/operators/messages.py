@@ -7,7 +7,6 @@ never fails a job, and a repeated one counts again.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from airtally.functions.numbers import parse_amount
 from airtally.functions.times import (
@@ -15,12 +14,13 @@ from airtally.functions.times import (
     HOUR,
     MINUTE,
     bucket_of,
-    compact_time,
-    millis_between,
-    seconds_between,
+    hour_start,
+    millis_from_digits,
+    time_digits,
+    time_from_millis,
 )
 from airtally.operators.common import evaluated_once
-from airtally.operators.json_objects import with_json_object
+from airtally.operators.json_objects import with_json_fields
 
 # The JSON keys of a message, spelled as the gateways spell them, and the columns they become.
 MESSAGE_FIELDS = {
@@ -47,69 +47,62 @@ IS_ORDER = "verdict = 'order'"
 IS_REJECT = f"verdict IN {REASONS}"
 _IS_COMPLETE = " AND ".join(f"{column} IS NOT NULL" for column in MESSAGE_FIELDS.values())
 
-_MESSAGE_SCHEMA = StructType([StructField(key, StringType()) for key in MESSAGE_FIELDS])
-
 
 def parse_messages(rows: DataFrame, text: str = "payload") -> DataFrame:
     """Add ``is_object`` and the eight fields, unchecked, from a column of JSON text."""
-    return with_json_object(rows, text, "message", _MESSAGE_SCHEMA).selectExpr(
-        "* EXCEPT (message)",
-        "message IS NOT NULL AS is_object",
-        *[f"message.{key} AS {column}" for key, column in MESSAGE_FIELDS.items()],
-    )
+    return with_json_fields(rows, text, MESSAGE_FIELDS)
 
 
 def check_messages(messages: DataFrame) -> DataFrame:
     """Add ``verdict``: 'order', 'other_service', or the first of the ``REASONS`` that applies.
 
-    Recharge messages also get ``request_time``, ``notify_time``, ``fee`` and ``succeeded``.
-    Messages that were landed as fields have no ``is_object`` and cannot be bad JSON.
+    Also adds the values that were checked, each null if it is invalid: ``fee``, and ``request_ms``
+    and ``notify_ms`` in milliseconds since 1970. Messages that were landed as fields have no
+    ``is_object`` and cannot be bad JSON.
     """
-    recharge = F.expr(IS_RECHARGE)
-    typed = {
-        "request_time": F.when(recharge, compact_time("request_id")),
-        "notify_time": F.when(recharge, compact_time("receive_notify_time")),
-        "fee": F.when(recharge, parse_amount("chargefee")),
+    digits = {"request_digits": time_digits("request_id"), "notify_digits": time_digits("receive_notify_time")}
+    values = {
+        "request_ms": millis_from_digits("request_digits"),
+        "notify_ms": millis_from_digits("notify_digits"),
+        "fee": parse_amount("chargefee"),
     }
     is_object = "is_object" if "is_object" in messages.columns else "true"
-    judged = messages.withColumns(typed).selectExpr(
-        "*",
-        f"CAST(bussiness_rst = '{SUCCESS_CODE}' AS int) AS succeeded",
-        f"""CASE WHEN NOT {is_object} THEN 'bad_json'
-                 WHEN NOT ({IS_RECHARGE}) THEN 'other_service'
-                 WHEN NOT ({_IS_COMPLETE}) THEN 'missing_field'
-                 WHEN request_time IS NULL OR notify_time IS NULL THEN 'bad_time'
-                 WHEN fee IS NULL THEN 'bad_amount'
-                 ELSE 'order'
-            END AS verdict""",
-    )
-    return evaluated_once(judged, *typed, "verdict")
+    verdict = f"""
+        CASE WHEN NOT {is_object} THEN 'bad_json'
+             WHEN NOT ({IS_RECHARGE}) THEN 'other_service'
+             WHEN NOT ({_IS_COMPLETE}) THEN 'missing_field'
+             WHEN request_ms IS NULL OR notify_ms IS NULL THEN 'bad_time'
+             WHEN fee IS NULL THEN 'bad_amount'
+             ELSE 'order'
+        END AS verdict"""
+    judged = messages.withColumns(digits).withColumns(values).selectExpr(f"* EXCEPT ({', '.join(digits)})", verdict)
+    return evaluated_once(judged, *values, "verdict")
 
 
 def accepted_orders(checked: DataFrame) -> DataFrame:
-    """The orders among checked messages, with their buckets and additive measures.
+    """The orders among checked messages, with their times, buckets and additive measures.
 
     Buckets come from the request's own time, so a late order lands where it belongs. The measures
-    are ``orders`` (always 1), ``succeeded``, ``amount`` (the fee of a success) and ``secs``.
+    are ``orders`` (always 1), ``succeeded``, ``amount`` (the fee of a success) and ``secs``, the
+    ``duration_ms`` in seconds, truncated toward zero.
     """
     return with_measures(checked.where(IS_ORDER))
 
 
 def with_measures(checked: DataFrame) -> DataFrame:
     """Add the columns of ``accepted_orders``. They mean nothing on rows that are no orders."""
+    is_success = f"bussiness_rst = '{SUCCESS_CODE}'"
     return checked.selectExpr(
         "*",
         f"left(request_id, {DAY}) AS day",
         f"left(request_id, {HOUR}) AS hour",
         f"left(request_id, {MINUTE}) AS minute",
         "1L AS orders",
-        "if(succeeded = 1, fee, 0) AS amount",
-    ).withColumns(
-        {
-            "secs": seconds_between("request_time", "notify_time"),
-            "duration_ms": millis_between("request_time", "notify_time"),
-        }
-    )
+        f"int({is_success}) AS succeeded",
+        f"if({is_success}, fee, 0) AS amount",
+        "notify_ms - request_ms AS duration_ms",
+        "(notify_ms - request_ms) div 1000 AS secs",
+    ).withColumns({"request_time": time_from_millis("request_ms"), "notify_time": time_from_millis("notify_ms")})
 
 
 def rejects(checked: DataFrame) -> DataFrame:
@@ -122,17 +115,23 @@ def orders_in_fields(messages: DataFrame) -> DataFrame:
     return accepted_orders(check_messages(messages.where(f"{_IS_COMPLETE} AND {IS_RECHARGE}")))
 
 
+def rejects_in_fields(messages: DataFrame) -> DataFrame:
+    """The rejects among messages that are already split into fields."""
+    return rejects(check_messages(messages.where(f"service_name IS NULL OR {IS_RECHARGE}")))
+
+
 def orders_in_json(rows: DataFrame, text: str = "payload") -> DataFrame:
     """The orders in a column of JSON text."""
-    # An order spells out its service or hides it behind \u escapes; nothing else needs parsing.
-    may_be_order = rf"contains(lower({text}), '{RECHARGE_SERVICE.lower()}') OR contains({text}, r'\u')"
+    # Payments, half of all messages, have no end time. An order names that key, or hides it behind escapes.
+    may_be_order = rf"contains({text}, 'receiveNotifyTime') OR contains({text}, r'\u')"
     return orders_in_fields(parse_messages(rows.where(may_be_order), text))
 
 
 def verdict_counts(checked: DataFrame) -> DataFrame:
     """Account for every topic record by topic, hour of arrival and verdict."""
-    return checked.groupBy("topic", bucket_of("broker_time", HOUR).alias("arrival_hour")).agg(
+    counts = checked.groupBy("topic", hour_start("broker_time").alias("arrival_hour")).agg(
         F.expr("count(*) AS records"),
         F.expr(f"count_if({IS_ORDER}) AS orders"),
         *[F.expr(f"count_if(verdict = '{name}') AS {name}") for name in ("other_service", *REASONS)],
     )
+    return counts.withColumn("arrival_hour", bucket_of("arrival_hour", HOUR))

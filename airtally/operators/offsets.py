@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.times import slot_start
+from airtally.operators.common import broadcast_if_small
 from airtally.settings import BATCH_SECONDS, RECORDS_PER_PARTITION
 
-BLOCK_BITS = 18
+BLOCK_BITS = 16
 
 PARTITION = ["topic", "partition_no"]
 # The name under which the offset store keeps a partition's position.
@@ -28,7 +29,7 @@ def unread(records: DataFrame, positions: DataFrame) -> DataFrame:
     """The records at or after a reader's positions. A partition without position is all unread."""
     return (
         records.selectExpr("*", _TOPIC_PARTITION)
-        .join(positions, "topic_partition", "left")
+        .join(broadcast_if_small(positions), "topic_partition", "left")
         .where("next_offset IS NULL OR record_offset >= next_offset")
         .drop("topic_partition", "next_offset")
     )

@@ -5,6 +5,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.operators.common import broadcast_if_small
+
 # The name ("unknown") under which reports show every code that the dictionary lacks.
 UNKNOWN_PROVINCE = "未知"
 
@@ -41,13 +43,9 @@ def warn_of_rejected_lines(lines: DataFrame) -> None:
 
 
 def with_province(rows: DataFrame, dictionary: DataFrame, unknown: str = UNKNOWN_PROVINCE) -> DataFrame:
-    """Add ``province``, the name of ``province_code`` or else ``unknown``, and ``known``.
-
-    There is no broadcast hint on purpose. Spark broadcasts the dictionary as long as its size is
-    below ``spark.sql.autoBroadcastJoinThreshold``, and beyond that shuffles and splits hot codes.
-    """
+    """Add ``province``, the name of ``province_code`` or else ``unknown``, and ``known``."""
     names = dictionary.selectExpr("code AS province_code", "name AS province")
-    return rows.join(names, "province_code", "left").withColumns(
+    return rows.join(broadcast_if_small(names), "province_code", "left").withColumns(
         {"known": F.expr("province IS NOT NULL"), "province": F.coalesce("province", F.lit(unknown))}
     )
 

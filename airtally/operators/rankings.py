@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.numbers import percent, ratio
-from airtally.functions.times import HOUR, bucket_of, bucket_start
+from airtally.functions.times import HOUR, bucket_of, bucket_start, hour_start
 from airtally.operators.common import add_up
 from airtally.operators.totals import province_days, with_success_rate
 from airtally.workspace import checkpointed
@@ -62,7 +62,7 @@ def ranking_history(orders: DataFrame) -> DataFrame:
     grow, so a total that ten others beat in its own hour never makes the list later. Only the ten
     best of each hour are therefore carried forward, instead of every pair into every hour.
     """
-    arrivals = checkpointed(province_days(orders.withColumn("as_of", bucket_of("broker_time", HOUR)), "as_of"))
+    arrivals = checkpointed(province_days(orders.withColumn("as_of", hour_start("broker_time")), "as_of"))
     # One row per clock hour, whatever the traffic, so one task can number them.
     hours = (
         arrivals.select("as_of")
@@ -83,7 +83,8 @@ def ranking_history(orders: DataFrame) -> DataFrame:
         "province", "day", "orders", "succeeded", "explode(sequence(step, last_step)) AS step"
     )
     top = busiest(contenders, ties, within=["step"]).join(hours, "step")
-    return with_success_rate(top.select("as_of", "rank", "province", "day", "orders", "succeeded"))
+    as_of = bucket_of("as_of", HOUR).alias("as_of")
+    return with_success_rate(top.select(as_of, "rank", "province", "day", "orders", "succeeded"))
 
 
 def day_over_day(totals: DataFrame) -> DataFrame:

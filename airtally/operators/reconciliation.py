@@ -7,10 +7,8 @@ millions of times shrinks to one row per task before the shuffle, and pairs neve
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.numbers import parse_amount
 from airtally.functions.times import DAY
-from airtally.operators.common import evaluated_once
-from airtally.operators.messages import IS_ORDER, IS_PAYMENT, check_messages
+from airtally.operators.messages import IS_ORDER, IS_PAYMENT, check_messages, with_measures
 
 
 def duplicate_impact(orders: DataFrame) -> DataFrame:
@@ -32,15 +30,12 @@ def duplicate_impact(orders: DataFrame) -> DataFrame:
 
 def settle_payments(messages: DataFrame) -> DataFrame:
     """Per order id, what was paid, what was credited, and whether the two agree."""
-    priced = check_messages(messages.where("order_id IS NOT NULL")).withColumn(
-        "paid", F.when(F.expr(IS_PAYMENT), parse_amount("chargefee"))
-    )
     ids = (
-        evaluated_once(priced, "paid")
-        .where(f"{IS_ORDER} OR paid IS NOT NULL")
+        with_measures(check_messages(messages.where("order_id IS NOT NULL")))
+        .where(f"{IS_ORDER} OR ({IS_PAYMENT} AND fee IS NOT NULL)")
         .groupBy("order_id")
         .agg(
-            F.expr("max(paid) AS paid"),
+            F.expr(f"max(if({IS_ORDER}, NULL, fee)) AS paid"),
             F.expr(f"max(if({IS_ORDER} AND succeeded = 1, fee, NULL)) AS credited"),
             F.expr(f"bool_or({IS_ORDER}) AS answered"),
         )

@@ -6,18 +6,23 @@ Windows here run over totals within a day, so their size is fixed by the calenda
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.numbers import as_double, ratio
-from airtally.functions.times import HOUR, MINUTE, bucket_of, bucket_start, epoch_micros, time_at
+from airtally.functions.numbers import as_double, ratio, round_down
+from airtally.functions.times import (
+    HOUR,
+    MILLIS_PER_DAY,
+    MILLIS_PER_MINUTE,
+    MINUTE,
+    MINUTES_PER_DAY,
+    bucket_of,
+    bucket_start,
+    time_from_millis,
+)
 from airtally.operators.common import add_up
 from airtally.operators.totals import hourly_successes, minute_orders
-from airtally.workspace import checkpointed
-
-MINUTES_PER_DAY = 1440
-MICROS_PER_MINUTE = 60_000_000
-MICROS_PER_DAY = MINUTES_PER_DAY * MICROS_PER_MINUTE
+from airtally.workspace import checkpointed, written
 
 # Orders that seem to last longer than a day, or no time at all, come from wrong clocks.
-HAS_PLAUSIBLE_DURATION = f"duration_ms BETWEEN 1 AND {MICROS_PER_DAY // 1000}"
+HAS_PLAUSIBLE_DURATION = f"duration_ms BETWEEN 1 AND {MILLIS_PER_DAY}"
 
 # The columns of the lateness report and the greatest lag, in minutes, that each one counts.
 LATENESS_LIMITS = {"within_minute": 1, "within_10_minutes": 10, "within_hour": 60, "within_day": 1440}
@@ -77,40 +82,49 @@ def peak_concurrency(orders: DataFrame) -> DataFrame:
     The number in flight is a running sum of starts and ends. It is taken within each minute and
     raised by what the day's earlier minutes left open, so no task sees more than 60,000 instants.
     """
-    steps = checkpointed(_flight_steps(orders))
-    carried = add_up(steps, ["minute"], "step").selectExpr(
-        "minute",
-        f"sum(step) OVER (PARTITION BY floor(minute / {MINUTES_PER_DAY}) ORDER BY minute) - step AS carried",
+    steps = written(_flight_steps(orders))
+    carried = (
+        add_up(steps, ["minute"], "step")
+        .withColumn("midnight", round_down("minute", MILLIS_PER_DAY))
+        .selectExpr("minute", "sum(step) OVER (PARTITION BY midnight ORDER BY minute) - step AS carried")
+    )
+    levels = steps.selectExpr("*", "sum(step) OVER (PARTITION BY minute ORDER BY instant) AS level")
+    minutes = (
+        _peaks(levels.where("started > 0"), "minute")
+        .join(carried, "minute")
+        .withColumns({"level": F.expr("carried + level"), "hour": round_down("minute", 60 * MILLIS_PER_MINUTE)})
     )
-    levels = (
-        steps.join(carried, "minute")
-        .selectExpr("*", "carried + sum(step) OVER (PARTITION BY minute ORDER BY instant) AS level")
-        .where("started > 0")
-        .withColumn("time", time_at("instant"))
+    return (
+        _peaks(minutes, "hour")
+        .withColumns({"hour": time_from_millis("hour"), "peak_time": time_from_millis("instant")})
+        .select(bucket_of("hour", HOUR).alias("hour"), "started", F.col("level").alias("peak"), "peak_time")
     )
-    return levels.groupBy(bucket_of("time", HOUR).alias("hour")).agg(
-        F.expr("sum(started) AS started"),
-        F.expr("max(level) AS peak"),
-        F.expr("min_by(time, struct(-level, time)) AS peak_time"),
+
+
+def _peaks(levels: DataFrame, period: str) -> DataFrame:
+    """Per period: all orders started, the highest level, and the first instant with that level."""
+    return (
+        levels.selectExpr("*", f"max(level) OVER (PARTITION BY {period}) AS highest")
+        .groupBy(period)
+        .agg(
+            F.expr("sum(started) AS started"),
+            F.expr("max(level) AS level"),
+            F.expr("min(instant) FILTER (WHERE level = highest) AS instant"),
+        )
     )
 
 
 def _flight_steps(orders: DataFrame) -> DataFrame:
-    """Per instant: the orders that start, and the net change of the number in flight.
+    """Per instant, in milliseconds: the orders that start, and the net change of the number in flight.
 
     An order that lasts until midnight or beyond is entered again at midnight. Every day can then
     be summed from zero, without the days before it.
     """
-    flights = (
-        orders.where(HAS_PLAUSIBLE_DURATION)
-        .select(epoch_micros("request_time").alias("begins"), epoch_micros("notify_time").alias("ends"))
-        .selectExpr("*", f"ends - pmod(ends, {MICROS_PER_DAY}) AS midnight")
-    )
+    flights = orders.where(HAS_PLAUSIBLE_DURATION).withColumn("midnight", round_down("notify_ms", MILLIS_PER_DAY))
     changes = flights.selectExpr(
-        """stack(3, begins, 1, 1,
-                    ends, -1, 0,
-                    if(begins < midnight, midnight, NULL), 1, 0) AS (instant, step, started)"""
-    )
-    return add_up(changes.where("instant IS NOT NULL"), ["instant"], "step", "started").selectExpr(
-        "*", f"(instant - pmod(instant, {MICROS_PER_MINUTE})) div {MICROS_PER_MINUTE} AS minute"
+        """stack(3, request_ms, 1, 1,
+                    notify_ms, -1, 0,
+                    if(request_ms < midnight, midnight, NULL), 1, 0) AS (instant, step, started)"""
     )
+    steps = add_up(changes.where("instant IS NOT NULL"), ["instant"], "step", "started")
+    return steps.withColumn("minute", round_down("instant", MILLIS_PER_MINUTE))

@@ -66,9 +66,9 @@ ARCHIVE_DAILY_BACKFILL_SQL = statement("""
 
 
 def archive_replay(spark: SparkSession, data_dir: str, topic: str = "recharge") -> DataFrame:
-    """What a topic holds after the archived files were replayed into it, with two stops on the way."""
+    """What a topic holds after the archived files were replayed into it, with a stop midway."""
     cores = spark.sparkContext.defaultParallelism
-    playback = Playback(spark, data_dir, "archive_lines", instalments=3)
+    playback = Playback(spark, data_dir, "archive_lines")
     target = FolderPublisher(playback.output, topic, partitions=cores)
     limit = RateLimit(REPLAY_LINES_PER_SECOND_AND_CORE * cores, files_per_batch=cores)
     playback.play(lambda run: start_replay(spark, playback.inbox, target, limit, run))

@@ -7,7 +7,7 @@ from airtally.operators import messages, provinces
 from airtally.plans.inputs import Playback, dictionary, landed_orders
 from airtally.plans.sql import statement
 from airtally.sources.tables import read_table
-from airtally.streaming import landing
+from airtally.streaming.landing import DeadLetters, LandedOrders
 from airtally.workspace import new_workspace
 
 
@@ -41,8 +41,7 @@ RECHARGE_ORDERS_SQL = statement("""
 def topic_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed order table that a stream of the topics lands."""
     playback = Playback(spark, data_dir)
-    playback.play(lambda run: landing.start_orders(playback.topics.stream(spark), playback.output, run))
-    return landing.read_orders(spark, playback.output)
+    return playback.result_of(LandedOrders(spark, playback.output))
 
 
 TOPIC_ORDERS_SQL = statement("""
@@ -55,8 +54,7 @@ TOPIC_ORDERS_SQL = statement("""
 def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine that a stream of the topics fills: every bad record with its raw text and reason."""
     playback = Playback(spark, data_dir)
-    playback.play(lambda run: landing.start_dead_letters(playback.topics.stream(spark), playback.output, run))
-    return landing.read_dead_letters(spark, playback.output)
+    return playback.result_of(DeadLetters(spark, playback.output))
 
 
 DEAD_LETTERS_SQL = statement("""

@@ -3,14 +3,13 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from airtally.operators.messages import orders_in_fields
 from airtally.operators.provinces import build_dictionary, with_province
 from airtally.sources.deliveries import Deliveries, deliver_lines, deliver_records
 from airtally.sources.tables import read_table
 from airtally.sources.topics import FolderTopics
-from airtally.streaming.run import Run
+from airtally.streaming.run import Run, Streams, TopicJob, wait_for
 from airtally.workspace import new_workspace
 
 
@@ -44,6 +43,7 @@ class Playback:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, table: str = "topic_records", instalments: int = 2):
+        self._spark = spark
         folder = new_workspace(spark, table)
         deliver = deliver_records if table == "topic_records" else deliver_lines
         self.deliveries: Deliveries = deliver(read_table(spark, data_dir, table), folder, instalments)
@@ -52,8 +52,12 @@ class Playback:
         self.run = Run(f"{folder}/checkpoint", catch_up=True)
         self.output = f"{folder}/output"
 
-    def play(self, start: Callable[[Run], StreamingQuery | list[StreamingQuery]]) -> None:
+    def play(self, start: Callable[[Run], Streams]) -> None:
         for _ in self.deliveries:
-            started = start(self.run)
-            for stream in started if isinstance(started, list) else [started]:
-                stream.awaitTermination()
+            wait_for(start(self.run))
+
+    def result_of(self, job: TopicJob) -> DataFrame:
+        """Play the topics through a job and read what it has written."""
+        records = self.topics.stream(self._spark)
+        self.play(lambda run: job.start(records, run))
+        return job.read()

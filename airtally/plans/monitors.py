@@ -23,8 +23,7 @@ def order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     playback = Playback(spark, data_dir)
     status = OrderStatus(spark, playback.output)
     status.load_history(landed_orders(spark, data_dir))
-    playback.play(lambda run: status.start(playback.topics.stream(spark), run))
-    return status.read()
+    return playback.result_of(status)
 
 
 ORDER_STATUS_UPSERT_SQL = statement("""
@@ -40,9 +39,7 @@ ORDER_STATUS_UPSERT_SQL = statement("""
 def stream_dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals in which each resent notification counts only as it first arrived."""
     playback = Playback(spark, data_dir)
-    days = UniqueDailyTotals(spark, playback.output)
-    playback.play(lambda run: days.start(playback.topics.stream(spark), run))
-    return for_report(days.read())
+    return for_report(playback.result_of(UniqueDailyTotals(spark, playback.output)))
 
 
 STREAM_DEDUP_ORDERS_SQL = statement("""
@@ -57,9 +54,7 @@ STREAM_DEDUP_ORDERS_SQL = statement("""
 def stream_closed_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final figures of every minute that a ten-minute lateness limit has closed."""
     playback = Playback(spark, data_dir)
-    minutes = ClosedMinutes(spark, playback.output)
-    playback.play(lambda run: minutes.start(playback.topics.stream(spark), run))
-    return for_report(minutes.read())
+    return for_report(playback.result_of(ClosedMinutes(spark, playback.output)))
 
 
 STREAM_CLOSED_MINUTES_SQL = statement("""
@@ -77,9 +72,7 @@ STREAM_CLOSED_MINUTES_SQL = statement("""
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute windows in which most of a province's top-ups failed."""
     playback = Playback(spark, data_dir)
-    alerts = FailureAlerts(spark, playback.output)
-    playback.play(lambda run: alerts.start(playback.topics.stream(spark), dictionary(spark, data_dir), run))
-    return alerts.read()
+    return playback.result_of(FailureAlerts(spark, playback.output, dictionary(spark, data_dir)))
 
 
 STREAM_FAILURE_ALERTS_SQL = statement("""
@@ -96,9 +89,7 @@ STREAM_FAILURE_ALERTS_SQL = statement("""
 def stream_retry_storms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions in which one order id sent three or more notifications in quick succession."""
     playback = Playback(spark, data_dir)
-    storms = RetryStorms(spark, playback.output)
-    playback.play(lambda run: storms.start(playback.topics.stream(spark), run))
-    return storms.read()
+    return playback.result_of(RetryStorms(spark, playback.output))
 
 
 STREAM_RETRY_STORMS_SQL = statement("""
@@ -119,9 +110,7 @@ STREAM_RETRY_STORMS_SQL = statement("""
 def stream_pay_notify_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment paired with each outcome that followed within 15 minutes, and the customer's wait."""
     playback = Playback(spark, data_dir)
-    waits = PaymentWaits(spark, playback.output)
-    playback.play(lambda run: waits.start(playback.topics.stream(spark), run))
-    return waits.read()
+    return playback.result_of(PaymentWaits(spark, playback.output))
 
 
 STREAM_PAY_NOTIFY_JOIN_SQL = statement(f"""
@@ -134,9 +123,7 @@ STREAM_PAY_NOTIFY_JOIN_SQL = statement(f"""
 def stream_unanswered_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments that got no top-up outcome within 15 minutes."""
     playback = Playback(spark, data_dir)
-    unanswered = UnansweredPayments(spark, playback.output)
-    playback.play(lambda run: unanswered.start(playback.topics.stream(spark), run))
-    return unanswered.read()
+    return playback.result_of(UnansweredPayments(spark, playback.output))
 
 
 STREAM_UNANSWERED_PAYMENTS_SQL = statement(f"""

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+ROWS_PER_TASK = 100_000
+
 
 def build_session(
     name: str = "airtally", local_cores: int | None = None, settings: Mapping[str, str] | None = None
@@ -64,6 +66,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def computed(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``cached``, but computed right away and handed on in only as many tasks as the rows need.
+
+    The totals of a live batch fit one task, so what is derived from them needs no further shuffle.
+    """
+    with cached(rows):
+        yield rows.coalesce(1 + rows.count() // ROWS_PER_TASK)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
     """Submit independent Spark actions side by side, wait for all, and raise the first failure."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

@@ -10,9 +10,9 @@ A table has one writer at a time; the slower of two fails instead of undoing the
 
 import json
 import uuid
-from collections import deque
-from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, field
+from collections import Counter, deque
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +23,9 @@ from airtally.session import cached
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# At one batch every ten seconds, both of these are an hour's worth.
+# At one batch every ten seconds, readers have an hour to finish, and small files last ten minutes.
 KEPT_VERSIONS = 360
-MOST_FOLDERS = 360
+MOST_FOLDERS = 60
 
 
 class Change(NamedTuple):
@@ -38,25 +38,32 @@ class Change(NamedTuple):
         return f"{self.writer}-{self.number}"
 
 
+class _Folder(NamedTuple):
+    name: str
+    part: str
+    compactions: int
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
-    parts: dict[str, list[str]] = field(default_factory=dict)
-    applied: dict[str, int] = field(default_factory=dict)
+    folders: Sequence[_Folder] = ()
+    applied: Mapping[str, int] = field(default_factory=dict)
 
     def includes(self, change: Change | None) -> bool:
-        return change is not None and self.applied.get(change.writer, change.number - 1) >= change.number
+        return change is not None and change.writer in self.applied and self.applied[change.writer] >= change.number
 
-    def folders(self, parts: Iterable[str] | None = None) -> list[str]:
-        return [folder for part in (self.parts if parts is None else parts) for folder in self.parts.get(part, [])]
+    def folders_of(self, parts: Collection[str] | None) -> list[_Folder]:
+        return [folder for folder in self.folders if parts is None or folder.part in parts]
 
 
 class Table:
     """A table at ``path``, optionally split into parts by one text column of plain values, such as days.
 
-    A part that has grown to more than ``most_folders`` folders is rewritten as one. Folders that
-    this object wrote are removed ``kept_versions`` writes after they left the table, which gives
-    running readers time to finish. Nothing that an earlier run wrote is ever removed.
+    More than ``most_folders`` folders of one part are compacted into one, and so are more than that
+    many compacted ones. Files therefore stay few, though no row is rewritten more than a few times.
+    Folders that this object wrote are removed ``kept_versions`` writes after they left the table.
+    Nothing that an earlier run wrote is ever removed.
     """
 
     def __init__(
@@ -75,111 +82,127 @@ class Table:
         self._most_folders = most_folders
         self._kept_versions = kept_versions
         self._own = files.OwnPaths(spark)
-        self._retired: deque[list[str]] = deque()
+        self._replaced: deque[tuple[int, Sequence[_Folder]]] = deque()
 
-    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The table, or some of its parts, as it is now. Later writes do not change the result."""
-        return self._scan(self._latest().folders(parts))
+        return self._scan(self._latest().folders_of(parts))
 
-    def folders(self) -> dict[str, list[str]]:
-        """The folders that make up each part now. A table that is not split has one part, ''."""
-        return self._latest().parts
+    def folders(self, parts: Collection[str] | None = None) -> list[str]:
+        """The paths of the Parquet folders that make up the table, or some of its parts, now."""
+        return [self._data(folder.name) for folder in self._latest().folders_of(parts)]
 
     def progress(self, writer: str) -> int | None:
         """The number of a writer's latest change."""
         return self._latest().applied.get(writer)
 
-    def parts_of(self, rows: DataFrame) -> list[str]:
+    def parts_of(self, rows: DataFrame) -> set[str]:
         """The parts that rows fall into."""
-        return [part for (part,) in rows.select(self._split_by).distinct().collect()]
+        return {part for (part,) in rows.selectExpr(self._split_by).distinct().collect()}
 
     def append(self, rows: DataFrame, change: Change | None = None) -> None:
         """Add rows and leave the stored ones as they are."""
-        self._write(self._latest(), rows, change, replaced=lambda written: ())
+        base = self._latest()
+        if not base.includes(change):
+            self._commit(base, self._write(rows), [], change)
 
     def replace(self, rows: DataFrame, change: Change | None = None) -> None:
         """Make rows the table's whole content."""
         base = self._latest()
-        self._write(base, rows, change, replaced=lambda written: base.parts)
+        if not base.includes(change):
+            self._commit(base, self._write(rows), base.folders, change)
 
-    def replace_parts(self, rows: DataFrame, change: Change | None = None) -> None:
+    def replace_parts(self, rows: DataFrame) -> None:
         """Make rows the content of the parts that they fall into, and keep the other parts."""
-        self._write(self._latest(), rows, change, replaced=lambda written: written)
+        base = self._latest()
+        new = self._write(rows)
+        self._commit(base, new, base.folders_of({folder.part for folder in new}))
 
-    def rewrite(self, transform: Transform, change: Change | None = None, parts: list[str] | None = None) -> None:
+    def rewrite(self, transform: Transform, change: Change | None = None, parts: Collection[str] | None = None) -> None:
         """Replace some parts, or all, by a function of their rows. Rows for other parts are appended."""
         base = self._latest()
-        rows = transform(self._scan(base.folders(parts)))
-        self._write(base, rows, change, replaced=lambda written: base.parts if parts is None else parts)
+        if not base.includes(change):
+            old = base.folders_of(parts)
+            self._commit(base, self._write(transform(self._scan(old))), old, change)
 
     def merge(self, rows: DataFrame, combine: Transform, change: Change | None = None) -> None:
         """Rewrite the parts that rows fall into, as ``combine`` of their stored and new rows together."""
-        if self._split_by is None or not self.folders():
-            self.rewrite(lambda stored: combine(stored.unionByName(rows)), change)
-            return
-        with cached(rows):
-            self.rewrite(lambda stored: combine(stored.unionByName(rows)), change, self.parts_of(rows))
+
+        def merged(stored: DataFrame) -> DataFrame:
+            return combine(stored.unionByName(rows))
+
+        if not self.folders():
+            self.append(combine(rows), change)
+        elif self._split_by is None:
+            self.rewrite(merged, change)
+        else:
+            with cached(rows):
+                self.rewrite(merged, change, self.parts_of(rows))
 
     def _compacted(self, rows: DataFrame) -> DataFrame:
-        return rows
+        return rows if self._split_by else rows.hint("rebalance")
 
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
         if not folders:
-            nulls = self._spark.range(0).selectExpr(*[f"NULL AS {name}" for name in self._schema.names])
-            return nulls.to(self._schema).limit(0)
+            nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in self._schema]
+            return self._spark.range(0).selectExpr(*nulls).limit(0)
         reader = self._spark.read.schema(self._schema).option("basePath", self._data())
-        return reader.parquet(*map(self._data, folders)).selectExpr(*self._schema.names)
+        return reader.parquet(*[self._data(folder.name) for folder in folders]).selectExpr(*self._schema.names)
 
-    def _write(
-        self, base: _Version, rows: DataFrame, change: Change | None, replaced: Callable[[dict], Iterable[str]]
-    ) -> None:
-        if base.includes(change):
-            return
-        written = self._write_folders(rows.to(self._schema))
-        dropped = list(replaced(written))
-        parts = {part: folders for part, folders in base.parts.items() if part not in dropped}
-        for part, folder in written.items():
-            parts[part] = [*parts.get(part, []), folder]
-        applied = base.applied | ({change.writer: change.number} if change else {})
-        self._publish(_Version(base.number + 1, parts, applied))
-        self._retire([self._version_file(base.number), *map(self._data, base.folders(dropped))])
-
-        crowded = [part for part, folders in parts.items() if len(folders) > self._most_folders]
-        if crowded:
-            self.rewrite(self._compacted, parts=crowded)
-
-    def _write_folders(self, rows: DataFrame) -> dict[str, str]:
-        """Write rows where no reader looks yet, and return the folder of each part."""
-        folder = f"write=w{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, compactions: int = 0) -> list[_Folder]:
+        """Write rows where no reader looks yet, with one folder for each part."""
+        rows = rows.to(self._schema)
+        root = f"write=w{uuid.uuid4().hex}"
         if self._split_by is None:
-            rows.write.parquet(self._data(folder))
-            written = {"": folder}
+            rows.write.parquet(self._data(root))
+            new = [_Folder(root, "", compactions)]
         else:
             # Rebalancing gathers small parts into few files and spreads a large one over many tasks.
-            rows.hint("rebalance", self._split_by).write.parquet(self._data(folder), partitionBy=self._split_by)
-            names = files.list_names(self._spark, self._data(folder))
-            written = {name.partition("=")[2]: f"{folder}/{name}" for name in names}
-        for path in written.values():
-            self._own.add(self._data(path))
-        return written
-
-    def _publish(self, version: _Version) -> None:
-        draft = f"{self._path}/versions/.{uuid.uuid4().hex}"
-        files.write_text(self._spark, draft, json.dumps(asdict(version)))
-        files.move(self._spark, draft, self._version_file(version.number))
-        self._own.add(self._version_file(version.number))
-
-    def _retire(self, paths: list[str]) -> None:
-        self._retired.append(paths)
-        while len(self._retired) > self._kept_versions:
-            for path in self._retired.popleft():
-                self._own.remove_if_own(path)
+            rows.hint("rebalance", self._split_by).write.parquet(self._data(root), partitionBy=self._split_by)
+            names = files.list_names(self._spark, self._data(root))
+            new = [_Folder(f"{root}/{name}", name.partition("=")[2], compactions) for name in names]
+        self._own.add(self._data(root), *[self._data(folder.name) for folder in new])
+        if not new:
+            self._own.remove(self._data(root))
+        return new
+
+    def _commit(
+        self, base: _Version, new: Sequence[_Folder], old: Sequence[_Folder], change: Change | None = None
+    ) -> None:
+        """Publish the version after ``base``, in which the ``new`` folders stand in for the ``old`` ones."""
+        folders = sorted({*base.folders, *new} - set(old))
+        applied = {**base.applied, change.writer: change.number} if change else base.applied
+        version_file = self._version_file(base.number + 1)
+        files.publish_text(self._spark, version_file, json.dumps({"folders": folders, "applied": applied}))
+        self._own.add(version_file)
+        self._replaced.append((base.number, old))
+        self._remove_expired()
+        self._compact_if_crowded(_Version(base.number + 1, folders, applied))
+
+    def _compact_if_crowded(self, version: _Version) -> None:
+        sizes = Counter((folder.part, folder.compactions) for folder in version.folders)
+        for (part, compactions), size in sizes.most_common(1):
+            if size > self._most_folders:
+                crowd = [folder for folder in version.folders_of([part]) if folder.compactions == compactions]
+                self._commit(version, self._write(self._compacted(self._scan(crowd)), compactions + 1), crowd)
+
+    def _remove_expired(self) -> None:
+        while len(self._replaced) > self._kept_versions:
+            number, folders = self._replaced.popleft()
+            self._own.remove(self._version_file(number))
+            for folder in folders:
+                self._own.remove(self._data(folder.name))
+                root = self._data(folder.name.partition("/")[0])
+                if not files.list_names(self._spark, root):
+                    self._own.remove(root)
 
     def _latest(self) -> _Version:
         names = files.list_names(self._spark, f"{self._path}/versions")
         if not names:
             return _Version()
-        return _Version(**json.loads(files.read_text(self._spark, f"{self._path}/versions/{names[-1]}")))
+        number = int(names[-1].removesuffix(".json"))
+        saved = json.loads(files.read_text(self._spark, self._version_file(number)))
+        return _Version(number, [_Folder(*folder) for folder in saved["folders"]], saved["applied"])
 
     def _version_file(self, number: int) -> str:
         return f"{self._path}/versions/{number:012d}.json"
@@ -192,8 +215,8 @@ class KeyedTable(Table):
     """A table with one row per key, for keys so scattered that a ``merge`` would rewrite all of it.
 
     An upsert only appends, so it costs what the new rows cost. ``combine`` folds the rows of each
-    key into one, whenever the table is read and for good when it is compacted. It must give the
-    same result however the rows are grouped and ordered.
+    key into one, whenever the table is read and for good when folders are compacted. It must give
+    the same result however the rows are grouped and ordered.
     """
 
     def __init__(
@@ -205,7 +228,7 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame, change: Change | None = None) -> None:
         self.append(self._combine(rows), change)
 
-    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
         return self._combine(super().read(parts))
 
     def _compacted(self, rows: DataFrame) -> DataFrame:

@@ -9,13 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally import files
+from airtally.functions.numbers import MOST_ROWS_IN_TASK, row_in_task
 from airtally.settings import RECORDS_PER_PARTITION
 from airtally.sinks.table import Change
 from airtally.sources.tables import SCHEMAS
 
-# The low bits of ``monotonically_increasing_id`` count the rows of a task.
-_ROWS_PER_TASK = 2**33
-
 
 class Publisher(Protocol):
     def publish(self, messages: DataFrame, change: Change) -> None:
@@ -55,7 +53,7 @@ class FolderPublisher:
         records = messages.coalesce(self.partitions).select(
             F.lit(self.topic).alias("topic"),
             F.spark_partition_id().cast("bigint").alias("partition_no"),
-            (len(published) * _ROWS_PER_TASK + F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("record_offset"),
+            (len(published) * MOST_ROWS_IN_TASK + row_in_task()).alias("record_offset"),
             F.localtimestamp().alias("broker_time"),
             "payload",
         )

@@ -7,21 +7,21 @@ from pyspark.sql import functions as F
 
 from airtally import files
 from airtally.functions.times import epoch_micros
+from airtally.settings import RECORDS_PER_PARTITION
 
 
 class Deliveries:
-    """Rows laid out as files that reach ``inbox`` one instalment at a time.
+    """Rows laid out as files that reach ``inbox`` one ``instalment`` at a time.
 
     An instalment may have any number of files, and writing them needs no shuffle. Iterating
     delivers the next one. An empty table counts as one empty instalment.
     """
 
-    def __init__(self, rows: DataFrame, instalment: Column, columns: list[str], file_format: str, folder: str):
-        self._spark = rows.sparkSession
+    def __init__(self, numbered: DataFrame, folder: str, file_format: str, **options: int):
+        self._spark = numbered.sparkSession
         self._waiting = f"{folder}/waiting"
         self.inbox = f"{folder}/inbox"
-        numbered = rows.select(*columns, instalment.alias("instalment"))
-        numbered.write.save(self._waiting, file_format, partitionBy="instalment")
+        numbered.write.save(self._waiting, file_format, partitionBy="instalment", **options)
         files.make_folder(self._spark, self.inbox)
 
     def __iter__(self) -> Iterator[int]:
@@ -46,9 +46,13 @@ def deliver_records(records: DataFrame, folder: str, count: int) -> Deliveries:
     instalment = F.lit(0)
     for cut in time_cuts(records, "broker_time", count)[:-1]:
         instalment += (epoch_micros("broker_time") > cut).cast("int")
-    return Deliveries(records, instalment, records.columns, "parquet", folder)
+    # Enough files for all cores, but none smaller than one partition's batch.
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    per_file = max(records.count() // (count * cores), RECORDS_PER_PARTITION)
+    return Deliveries(records.withColumn("instalment", instalment), folder, "parquet", maxRecordsPerFile=per_file)
 
 
 def deliver_lines(lines: DataFrame, folder: str, count: int) -> Deliveries:
     """Stored lines as text files in ``count`` instalments of about equal size."""
-    return Deliveries(lines, F.expr(f"pmod(xxhash64(file_name, line_no), {count})"), ["line_text"], "text", folder)
+    numbered = lines.selectExpr("line_text", f"pmod(xxhash64(file_name, line_no), {count}) AS instalment")
+    return Deliveries(numbered, folder, "text")

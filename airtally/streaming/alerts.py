@@ -11,9 +11,8 @@ from airtally.operators.failures import MOSTLY_FAILED
 from airtally.operators.messages import orders_in_json
 from airtally.operators.provinces import with_province
 from airtally.operators.totals import with_failed
-from airtally.session import session_settings
 from airtally.sinks.table import Change, Table
-from airtally.streaming.run import LARGE_STATE, Run
+from airtally.streaming.run import Run, large_state
 
 WINDOW = "5 minutes"
 SLIDE = "1 minute"
@@ -29,19 +28,20 @@ class FailureAlerts:
     Windows never close, so late successes can bring one below the limit and withdraw its alert.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, dictionary: DataFrame):
         self._table = Table(spark, path, _SCHEMA, "day")
+        self._dictionary = dictionary
 
-    def start(self, records: DataFrame, dictionary: DataFrame, run: Run) -> StreamingQuery:
-        orders = with_failed(with_province(orders_in_json(records), dictionary))
+    def start(self, records: DataFrame, run: Run) -> StreamingQuery:
+        orders = with_failed(with_province(orders_in_json(records), self._dictionary))
         windowed = orders.withColumn("window", F.window("request_time", WINDOW, SLIDE))
         windows = (
             add_up(windowed, ["province", "window"], "orders", "failed")
             .selectExpr("province", "window.start AS window_start", "orders", "failed")
             .withColumns({"failure_rate": ratio("failed", "orders"), "day": bucket_of("window_start", DAY)})
         )
-        with session_settings(records.sparkSession, LARGE_STATE):
-            return run.each_batch(windows, self._update, "update")
+        with large_state(records.sparkSession):
+            return run.each_update(windows, self._update)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("day")

@@ -11,7 +11,7 @@ from airtally.functions.times import DAY, bucket_of
 from airtally.operators import deltas, messages, offsets, totals
 from airtally.operators.provinces import build_dictionary, warn_of_rejected_lines, with_province
 from airtally.operators.rankings import top_province_days
-from airtally.session import cached, run_together
+from airtally.session import cached, computed, run_together
 from airtally.settings import METRICS_GROUP
 from airtally.sinks.database import Database
 from airtally.sinks.reports import ReportStores
@@ -75,6 +75,7 @@ class RechargeApp:
         self._group = group
         self._writers = [writers[name] for name in outputs]
         self._keeps_ranking = "ranking" in outputs
+        self._needs_names = self._keeps_ranking or "province_deltas" in outputs
         self.stores = ReportStores(spark, output)
 
     def start(
@@ -94,29 +95,40 @@ class RechargeApp:
         checked = messages.with_measures(messages.check_messages(messages.parse_messages(records)))
 
         def process(batch: DataFrame, change: Change) -> None:
-            self._write_outputs(batch, change)
-            if after_outputs is not None:
-                after_outputs(change.number)
-            reached = offsets.positions_after(batch).withColumn("group_id", F.lit(self._group))
-            self.stores.offsets.append(reached, change)
+            with cached(batch):
+                self._write_outputs(batch, change)
+                if after_outputs is not None:
+                    after_outputs(change.number)
+                reached = offsets.positions_after(batch).withColumn("group_id", F.lit(self._group))
+                self.stores.offsets.append(reached, change)
 
         return run.each_batch(checked.selectExpr(*_BATCH_COLUMNS), process)
 
     def _prepare_first_start(self, opening: Table) -> None:
         """Check the dictionary, pin the positions to start from, and restore the running totals."""
-        warn_of_rejected_lines(read_dictionary_lines(self._spark, self._dictionary))
-        stores = self.stores
-        if stores.offsets.folders():
-            opening.replace(offsets.group_positions(stores.offsets.read(), self._group))
-        if self._keeps_ranking and stores.province_deltas.folders():
-            stores.province_totals.replace(deltas.province_totals(stores.province_deltas.read()))
-            stores.ranking.replace(top_province_days(stores.province_totals.read()))
+        steps = []
+        if self._needs_names:
+            steps.append(partial(warn_of_rejected_lines, self._dictionary_lines()))
+        if self.stores.offsets.folders():
+            steps.append(partial(opening.replace, offsets.group_positions(self.stores.offsets.read(), self._group)))
+        if self._keeps_ranking and self.stores.province_deltas.folders():
+            steps.append(self._restore_ranking)
+        run_together(self._spark, *steps)
+
+    def _dictionary_lines(self) -> DataFrame:
+        return read_dictionary_lines(self._spark, self._dictionary)
+
+    def _restore_ranking(self) -> None:
+        running = self.stores.province_totals
+        running.replace(deltas.province_totals(self.stores.province_deltas.read()))
+        self.stores.ranking.replace(top_province_days(running.read()))
 
     def _write_outputs(self, batch: DataFrame, change: Change) -> None:
         rejected = messages.rejects(batch).withColumn("arrival_day", bucket_of("broker_time", DAY))
         rollup = totals.rollup_as_orders(totals.minute_rollup(batch.where(messages.IS_ORDER)))
-        dictionary = build_dictionary(read_dictionary_lines(self._spark, self._dictionary))
-        with cached(with_province(rollup, dictionary)) as orders:
+        if self._needs_names:
+            rollup = with_province(rollup, build_dictionary(self._dictionary_lines()))
+        with computed(rollup) as orders:
             run_together(
                 self._spark,
                 partial(self.stores.quarantine.append, rejected, change),

@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from airtally.functions.numbers import TOTAL_TYPE
-from airtally.functions.times import epoch_micros
 from airtally.operators.common import add_up
 from airtally.operators.messages import orders_in_json
-from airtally.streaming.landing import ORDER_COLUMNS
-from airtally.streaming.run import Run
+from airtally.streaming.landing import ORDER_COLUMNS, StreamedFolder
+from airtally.streaming.run import Run, small_state
 
 LATENESS_MINUTES = 10
 
@@ -23,13 +21,12 @@ class ClosedMinutes:
 
     Being on time is judged by the broker's clock before the watermark sees an order. So the verdict
     does not depend on batching, and a request dated 2037 cannot close every minute until then.
-    Late and future-dated orders go to a side table.
+    Late and future-dated orders go to the side table ``untimely``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, lateness_minutes: int = LATENESS_MINUTES):
-        self._spark = spark
-        self._minutes = f"{folder}/minutes"
-        self._untimely = f"{folder}/untimely"
+        self._minutes = StreamedFolder(spark, f"{folder}/minutes", _MINUTE_COLUMNS)
+        self.untimely = StreamedFolder(spark, f"{folder}/untimely", _UNTIMELY_COLUMNS)
         self._lateness = lateness_minutes
 
     def start(self, records: DataFrame, run: Run) -> list[StreamingQuery]:
@@ -39,21 +36,14 @@ class ClosedMinutes:
         windowed = (
             orders.where(on_time)
             # A watermark needs an instant; reading the wall clock as UTC gives one without any jumps.
-            .withColumn("event_time", F.timestamp_micros(epoch_micros("request_time")))
+            .withColumn("event_time", F.timestamp_millis("request_ms"))
             .withWatermark("event_time", f"{self._lateness} minutes")
             .withColumn("window", F.window("event_time", "1 minute"))
         )
         minutes = add_up(windowed, ["window", "minute"], "orders", "succeeded", "amount")
-        untimely = orders.where(f"NOT ({on_time})")
-        return [
-            run.branch("minutes").append_to_folder(minutes.to(StructType.fromDDL(_MINUTE_COLUMNS)), self._minutes),
-            run.branch("untimely").append_to_folder(
-                untimely.to(StructType.fromDDL(_UNTIMELY_COLUMNS)), self._untimely
-            ),
-        ]
+        with small_state(records.sparkSession):
+            closing = self._minutes.fill(minutes, run.branch("minutes"))
+        return [closing, self.untimely.fill(orders.where(f"NOT ({on_time})"), run.branch("untimely"))]
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(_MINUTE_COLUMNS).parquet(self._minutes)
-
-    def read_untimely(self) -> DataFrame:
-        return self._spark.read.schema(_UNTIMELY_COLUMNS).parquet(self._untimely)
+        return self._minutes.read()

@@ -8,9 +8,8 @@ from airtally.functions.numbers import TOTAL_TYPE
 from airtally.functions.times import DAY
 from airtally.operators.common import add_up
 from airtally.operators.messages import orders_in_json
-from airtally.session import session_settings
-from airtally.sinks.table import Table
-from airtally.streaming.run import LARGE_STATE, Run
+from airtally.sinks.table import Change, Table
+from airtally.streaming.run import Run, large_state
 
 
 def first_arrivals(orders: DataFrame) -> DataFrame:
@@ -41,12 +40,15 @@ class UniqueDailyTotals:
 
     def start(self, records: DataFrame, run: Run) -> StreamingQuery:
         firsts = first_arrivals(orders_in_json(records))
-        with session_settings(records.sparkSession, LARGE_STATE):
-            return run.each_batch(firsts, lambda rows, change: self._table.merge(rows, _per_day, change), "update")
+        with large_state(records.sparkSession):
+            return run.each_update(firsts, self._add)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def _add(self, firsts: DataFrame, change: Change) -> None:
+        self._table.merge(firsts, _per_day, change)
+
 
 def _per_day(rows: DataFrame) -> DataFrame:
     return add_up(rows, ["day"], "orders", "succeeded", "amount")

@@ -3,11 +3,12 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airtally.operators.common import add_up
 from airtally.operators.goods import parse_sales, rejected_sales, valid_sales
-from airtally.session import run_together
+from airtally.session import cached, run_together
 from airtally.sinks.counters import BALANCE, BALANCE_COLUMNS, OPENING
 from airtally.sinks.table import Change, KeyedTable, Table
 from airtally.streaming.run import Run
@@ -27,7 +28,8 @@ class GoodsRevenue:
         self._counters.upsert(balances.selectExpr("goods", "total AS opening", "0 AS added"), OPENING)
 
     def start(self, lines: DataFrame, run: Run) -> StreamingQuery:
-        sales = parse_sales(lines).selectExpr("* EXCEPT (line_text)", "if(money IS NULL, line_text, NULL) AS line_text")
+        # Only a rejected line still needs its text.
+        sales = parse_sales(lines).withColumn("line_text", F.expr("if(money IS NULL, line_text, NULL)"))
         return run.each_batch(sales, self._add)
 
     def read(self) -> DataFrame:
@@ -36,11 +38,12 @@ class GoodsRevenue:
 
     def _add(self, sales: DataFrame, change: Change) -> None:
         earned = valid_sales(sales).selectExpr("goods", "0D AS opening", "money AS added")
-        run_together(
-            sales.sparkSession,
-            partial(self._counters.upsert, earned, change),
-            partial(self.quarantine.append, rejected_sales(sales), change),
-        )
+        with cached(sales):
+            run_together(
+                sales.sparkSession,
+                partial(self._counters.upsert, earned, change),
+                partial(self.quarantine.append, rejected_sales(sales), change),
+            )
 
 
 def _per_goods(rows: DataFrame) -> DataFrame:
@@ -64,7 +67,7 @@ class HeavyGoods:
         summary = valid_sales(parse_sales(lines)).selectExpr(
             f"approx_top_k(goods, {listed}, {tracked}) AS top", "count(*) AS total_lines"
         )
-        return run.each_batch(summary, self._publish, "complete")
+        return run.each_update(summary, self._publish, "complete")
 
     def read(self) -> DataFrame:
         return self._table.read()

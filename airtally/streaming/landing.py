@@ -15,21 +15,37 @@ ORDER_COLUMNS = f"""
     minute string, succeeded int, fee {AMOUNT_TYPE}, amount {AMOUNT_TYPE}, secs bigint"""
 
 
-def start_orders(records: DataFrame, path: str, run: Run) -> StreamingQuery:
-    """Append every order once to a table split by request day; a late order goes to its own day."""
-    return run.append_to_folder(orders_in_json(records).to(StructType.fromDDL(ORDER_COLUMNS)), path, "day")
+class StreamedFolder:
+    """A Parquet folder that one stream appends to. Spark's file sink shows each batch exactly once."""
 
+    def __init__(self, spark: SparkSession, path: str, schema: str, *split_by: str):
+        self._spark = spark
+        self._path = path
+        self._schema = StructType.fromDDL(schema)
+        self._split_by = split_by
 
-def read_orders(spark: SparkSession, path: str) -> DataFrame:
-    schema = StructType.fromDDL(ORDER_COLUMNS)
-    return spark.read.schema(schema).parquet(path).to(schema)
+    def fill(self, rows: DataFrame, run: Run) -> StreamingQuery:
+        return run.writer(rows.to(self._schema)).partitionBy(*self._split_by).format("parquet").start(self._path)
 
+    def read(self) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(self._path).to(self._schema)
 
-def start_dead_letters(records: DataFrame, path: str, run: Run) -> StreamingQuery:
-    """Append every bad record once, with its position, its raw text and the reason."""
-    rejected = rejects(check_messages(parse_messages(records)))
-    return run.append_to_folder(rejected.to(StructType.fromDDL(DEAD_LETTER_COLUMNS)), path)
 
+class LandedOrders(StreamedFolder):
+    """Every order once, split by request day; a late order goes to its own day."""
 
-def read_dead_letters(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(DEAD_LETTER_COLUMNS).parquet(path)
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, ORDER_COLUMNS, "day")
+
+    def start(self, records: DataFrame, run: Run) -> StreamingQuery:
+        return self.fill(orders_in_json(records), run)
+
+
+class DeadLetters(StreamedFolder):
+    """Every bad record once, with its position, its raw text and the reason."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, DEAD_LETTER_COLUMNS)
+
+    def start(self, records: DataFrame, run: Run) -> StreamingQuery:
+        return self.fill(rejects(check_messages(parse_messages(records))), run)

@@ -12,8 +12,8 @@ from airtally.operators.messages import orders_in_json
 from airtally.operators.provinces import with_province
 from airtally.operators.rankings import top_province_days
 from airtally.sinks.counters import CounterStore
-from airtally.sinks.table import Table
-from airtally.streaming.run import Run
+from airtally.sinks.table import Change, Table
+from airtally.streaming.run import Run, small_state
 
 _METRICS = {"day": totals.daily_totals, "hour": totals.hourly_failures, "minute": totals.minute_orders}
 
@@ -21,10 +21,16 @@ _METRICS = {"day": totals.daily_totals, "hour": totals.hourly_failures, "minute"
 def start_counters(records: DataFrame, bucket: str, store: CounterStore, run: Run) -> StreamingQuery:
     """Keep the counters per 'day', 'hour' or 'minute' current. A batch upserts the buckets it touched."""
     running = _METRICS[bucket](orders_in_json(records))
-    return run.each_batch(totals.as_counters(running, totals.counters_by(bucket)), store.put, "update")
+    with small_state(records.sparkSession):
+        return run.each_update(totals.as_counters(running, totals.counters_by(bucket)), store.put)
 
 
 def start_ranking(records: DataFrame, dictionary: DataFrame, snapshot: Table, run: Run) -> StreamingQuery:
     """Replace ``snapshot`` by the ten busiest province-days after every batch."""
+
+    def publish(province_days: DataFrame, change: Change) -> None:
+        snapshot.replace(top_province_days(province_days), change)
+
     running = totals.province_days(with_province(orders_in_json(records), dictionary))
-    return run.each_batch(running, lambda rows, change: snapshot.replace(top_province_days(rows), change), "complete")
+    with small_state(records.sparkSession):
+        return run.each_update(running, publish, "complete")

@@ -15,15 +15,12 @@ _SCHEMA = f"""
     order_id string, request_id string, province_code string, succeeded int, fee {AMOUNT_TYPE},
     notify_time timestamp_ntz, messages bigint"""
 
-# The table is as large as the history, so it is compacted about once a day, not once an hour.
-_BATCHES_BETWEEN_COMPACTIONS = 8640
-
 
 class OrderStatus:
     """One row per order id: its latest notification, and how many there have been."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, _SCHEMA, _current, _BATCHES_BETWEEN_COMPACTIONS)
+        self._table = KeyedTable(spark, path, _SCHEMA, _current)
 
     def load_history(self, orders: DataFrame) -> None:
         """Fill the table from landed orders. Only the first call has an effect."""

@@ -8,37 +8,39 @@ have been counted into one row, so a busy id neither lands in one task nor meets
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airtally.functions.times import DAY, bucket_of, compact_time, millis_between, slot_start
+from airtally.functions.numbers import round_down
+from airtally.functions.times import DAY, MILLIS_PER_DAY, MILLIS_PER_MINUTE, bucket_of, time_from_millis
 from airtally.operators.common import add_up, repeat_rows
-from airtally.operators.messages import IS_ORDER, IS_PAYMENT, check_messages, parse_messages
+from airtally.operators.messages import IS_ORDER, IS_PAYMENT, check_messages, parse_messages, with_measures
 from airtally.session import cached, run_together
 from airtally.sinks.table import Change, Table
 from airtally.streaming.run import Run
 
-WAIT_SECONDS = 900
-_WAIT = f"INTERVAL '{WAIT_SECONDS}' SECOND"
+# Times in this module are milliseconds since 1970, until a result is shown.
+WAIT = 15 * MILLIS_PER_MINUTE
+
+_OUTCOME_COLUMNS = "request_id string, succeeded int"
+_PAIR_COLUMNS = f"order_id string, pay_time timestamp_ntz, {_OUTCOME_COLUMNS}, wait_ms bigint"
+_EVENT_COLUMNS = f"order_id string, time bigint, is_payment boolean, {_OUTCOME_COLUMNS}, copies bigint, day string"
+_ANSWER_COLUMNS = "order_id string, slot bigint, earliest bigint, latest bigint, day string"
+_PAYMENT_COLUMNS = "order_id string, time bigint, copies bigint, part string"
+_PENDING = "pending"
 
 
 def payment_events(records: DataFrame) -> DataFrame:
     """Every record with the ``time`` at which it was paid or answered; null if it is neither."""
-    paid = F.expr(f"{IS_PAYMENT} AND order_id IS NOT NULL")
-    time = F.when(F.expr(IS_ORDER), F.col("notify_time")).when(paid, compact_time("request_id"))
-    return (
-        check_messages(parse_messages(records))
-        .withColumn("time", time)
-        .selectExpr(
-            "broker_time",
-            "order_id",
-            "time",
-            f"NOT {IS_ORDER} AS is_payment",
-            f"if({IS_ORDER}, request_id, NULL) AS request_id",
-            f"if({IS_ORDER}, succeeded, NULL) AS succeeded",
-            "1L AS copies",
-        )
+    return with_measures(check_messages(parse_messages(records))).selectExpr(
+        "broker_time",
+        "order_id",
+        f"CASE WHEN {IS_ORDER} THEN notify_ms WHEN {IS_PAYMENT} AND order_id IS NOT NULL THEN request_ms END AS time",
+        f"NOT {IS_ORDER} AS is_payment",
+        f"if({IS_ORDER}, request_id, NULL) AS request_id",
+        f"if({IS_ORDER}, succeeded, NULL) AS succeeded",
+        "1L AS copies",
     )
 
 
@@ -46,49 +48,38 @@ class PaymentWaits:
     """Appends every pair of a payment and an outcome once, with the customer's wait."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        outcome = "request_id string, succeeded int"
-        self._pairs = Table(spark, f"{folder}/pairs", f"order_id string, pay_time timestamp_ntz, {outcome}, wait_ms bigint")
-        self._seen = Table(
-            spark,
-            f"{folder}/seen",
-            f"order_id string, time timestamp_ntz, is_payment boolean, {outcome}, copies bigint, day string",
-            "day",
-        )
+        self._pairs = Table(spark, f"{folder}/pairs", _PAIR_COLUMNS)
+        self._seen = Table(spark, f"{folder}/seen", _EVENT_COLUMNS, "day")
 
     def start(self, records: DataFrame, run: Run) -> StreamingQuery:
-        return run.each_batch(payment_events(records).drop("broker_time"), self._match)
+        return run.each_batch(payment_events(records).where("time IS NOT NULL").drop("broker_time"), self._match)
 
     def read(self) -> DataFrame:
         return self._pairs.read()
 
     def _match(self, events: DataFrame, change: Change) -> None:
-        keys = ["order_id", "time", "is_payment", "request_id", "succeeded"]
-        counted = add_up(events.where("time IS NOT NULL"), keys, "copies")
-        with cached(counted.withColumn("day", bucket_of("time", DAY))) as new:
-            old = self._seen.read(_days_within_reach(new))
+        with cached(add_up(events, ["order_id", "time", "is_payment", "request_id", "succeeded"], "copies")) as new:
+            old = self._seen.read(_days_within_reach(new)).drop("day")
             # A pair belongs to the batch that brings its later half. The pairs are written first,
             # so that a repeated batch never finds itself among the old events.
             found = _pairs(new, old.unionByName(new)).union(_pairs(old, new))
             self._pairs.append(repeat_rows(found, "pairs"), change)
-            self._seen.append(new, change)
+            self._seen.append(new.withColumn("day", _day_of("time")), change)
 
 
 def _pairs(with_payments: DataFrame, with_outcomes: DataFrame) -> DataFrame:
+    """The payments among some events, each with the outcomes among others that follow it in time."""
     payments = (
         with_payments.where("is_payment")
-        .select("order_id", F.col("time").alias("pay_time"), "copies", slot_start("time", WAIT_SECONDS).alias("own"))
-        .selectExpr("*", f"explode(array(own, own + {_WAIT})) AS slot")
-    )
-    outcomes = (
-        with_outcomes.where("NOT is_payment")
-        .withColumn("slot", slot_start("time", WAIT_SECONDS))
-        .withColumnRenamed("copies", "outcomes")
+        .withColumn("slot", round_down("time", WAIT))
+        .selectExpr("order_id", "time AS paid", "copies AS payments", f"explode(array(slot, slot + {WAIT})) AS slot")
     )
+    outcomes = with_outcomes.where("NOT is_payment").withColumn("slot", round_down("time", WAIT))
     return (
         payments.join(outcomes, ["order_id", "slot"])
-        .where(f"time BETWEEN pay_time AND pay_time + {_WAIT}")
-        .withColumn("wait_ms", millis_between("pay_time", "time"))
-        .selectExpr("order_id", "pay_time", "request_id", "succeeded", "wait_ms", "copies * outcomes AS pairs")
+        .withColumns({"pay_time": time_from_millis("paid"), "wait_ms": F.expr("time - paid")})
+        .where(f"wait_ms BETWEEN 0 AND {WAIT}")
+        .selectExpr("order_id", "pay_time", "request_id", "succeeded", "wait_ms", "payments * copies AS pairs")
     )
 
 
@@ -99,62 +90,58 @@ class UnansweredPayments:
     ``broker_time`` of any record, so a replay gives the same list as the live stream did.
     """
 
-    _PENDING = "pending"
-
     def __init__(self, spark: SparkSession, folder: str):
         self._clock = Table(spark, f"{folder}/clock", "broker_time timestamp_ntz")
-        self._answers = Table(
-            spark,
-            f"{folder}/answers",
-            "order_id string, slot timestamp_ntz, earliest timestamp_ntz, latest timestamp_ntz, day string",
-            "day",
-        )
-        self._open = Table(
-            spark,
-            f"{folder}/open",
-            "order_id string, pay_time timestamp_ntz, deadline timestamp_ntz, copies bigint, part string",
-            "part",
-        )
+        self._answers = Table(spark, f"{folder}/answers", _ANSWER_COLUMNS, "day")
+        self._open = Table(spark, f"{folder}/open", _PAYMENT_COLUMNS, "part")
 
     def start(self, records: DataFrame, run: Run) -> StreamingQuery:
         return run.each_batch(payment_events(records).drop("request_id", "succeeded"), self._update)
 
     def read(self) -> DataFrame:
-        return self._open.read().where(F.col("part") != self._PENDING).drop("part")
+        return _with_deadline(self._open.read().where(F.col("part") != _PENDING))
 
     def read_pending(self) -> DataFrame:
-        return self._open.read([self._PENDING]).drop("part")
+        return _with_deadline(self._open.read([_PENDING]))
 
     def _update(self, records: DataFrame, change: Change) -> None:
-        events = records.where("time IS NOT NULL")
-        answers = (
-            events.where("NOT is_payment")
-            .groupBy("order_id", slot_start("time", WAIT_SECONDS).alias("slot"))
-            .agg(F.expr("min(time) AS earliest"), F.expr("max(time) AS latest"))
-            .withColumn("day", bucket_of("slot", DAY))
-        )
-        run_together(
-            records.sparkSession,
-            partial(self._answers.append, answers, change),
-            partial(self._clock.merge, records.select("broker_time"), _latest_arrival, change),
-        )
-        days = _days_within_reach(events)
-        payments = events.where("is_payment").selectExpr("order_id", "time AS pay_time", "copies")
-
-        def settle(listed: DataFrame) -> DataFrame:
-            candidates = add_up(listed.select(payments.columns).union(payments), ["order_id", "pay_time"], "copies")
-            overdue = F.col("deadline") < self._clock.read().scalar()
-            return _without_answer(candidates, self._answers.read(days)).withColumn(
-                "part", F.when(overdue, bucket_of("pay_time", DAY)).otherwise(self._PENDING)
+        with cached(records):
+            events = records.where("time IS NOT NULL")
+            days = _days_within_reach(events)
+            run_together(
+                records.sparkSession,
+                partial(self._answers.append, _answers_per_slot(events), change),
+                partial(self._clock.merge, records.select("broker_time"), _latest_arrival, change),
             )
+            self._open.rewrite(partial(self._still_open, events, days), change, [_PENDING, *days])
+
+    def _still_open(self, events: DataFrame, days: list[str], listed: DataFrame) -> DataFrame:
+        """The listed and the new payments that have no answer, each in the part where it now belongs."""
+        columns = ["order_id", "time", "copies"]
+        payments = listed.select(columns).union(events.where("is_payment").select(columns))
+        unanswered = _without_answer(add_up(payments, ["order_id", "time"], "copies"), self._answers.read(days))
+        overdue = time_from_millis(f"time + {WAIT}") < self._clock.read().scalar()
+        return unanswered.withColumn("part", F.when(overdue, _day_of("time")).otherwise(_PENDING))
+
 
-        self._open.rewrite(settle, change, [self._PENDING, *days])
+def _with_deadline(payments: DataFrame) -> DataFrame:
+    pay_time, deadline = time_from_millis("time"), time_from_millis(f"time + {WAIT}")
+    return payments.select("order_id", pay_time.alias("pay_time"), deadline.alias("deadline"), "copies")
 
 
 def _latest_arrival(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("max(broker_time) AS broker_time")
 
 
+def _answers_per_slot(events: DataFrame) -> DataFrame:
+    return (
+        events.where("NOT is_payment")
+        .groupBy("order_id", round_down("time", WAIT).alias("slot"))
+        .agg(F.expr("min(time) AS earliest"), F.expr("max(time) AS latest"))
+        .withColumn("day", _day_of("slot"))
+    )
+
+
 def _without_answer(payments: DataFrame, answers: DataFrame) -> DataFrame:
     """Drop the answered payments without pairing them with single outcomes.
 
@@ -163,19 +150,24 @@ def _without_answer(payments: DataFrame, answers: DataFrame) -> DataFrame:
     """
     reach = (
         answers.selectExpr(
-            "order_id", f"stack(2, slot, latest, NULL, slot - {_WAIT}, NULL, earliest) AS (slot, own, next)"
+            "order_id", f"stack(2, slot, latest, NULL, slot - {WAIT}, NULL, earliest) AS (slot, own, next)"
         )
         .groupBy("order_id", "slot")
         .agg(F.expr("max(own) AS own"), F.expr("min(next) AS next"))
     )
     return (
-        payments.withColumns({"slot": slot_start("pay_time", WAIT_SECONDS), "deadline": F.expr(f"pay_time + {_WAIT}")})
+        payments.withColumn("slot", round_down("time", WAIT))
         .join(reach, ["order_id", "slot"], "left")
-        .where("(own >= pay_time OR next <= deadline) IS NOT TRUE")
+        .where(f"(own >= time OR next <= time + {WAIT}) IS NOT TRUE")
     )
 
 
+def _day_of(time: str) -> Column:
+    return bucket_of(f"date_from_unix_date(int(floor({time} / {MILLIS_PER_DAY})))", DAY)
+
+
 def _days_within_reach(events: DataFrame) -> list[str]:
     """The days on which a counterpart of one of these events can lie."""
-    edges = events.selectExpr(f"explode(array(date(time - {_WAIT}), date(time + {_WAIT}))) AS edge").distinct()
-    return [day for (day,) in edges.select(bucket_of("edge", DAY)).collect()]
+    edges = events.selectExpr(f"explode(array(time - {WAIT}, time + {WAIT})) AS edge")
+    midnights = edges.select(round_down("edge", MILLIS_PER_DAY).alias("midnight")).distinct()
+    return [day for (day,) in midnights.select(_day_of("midnight")).collect()]

@@ -4,9 +4,12 @@ import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airtally.sinks.table import Change
+from airtally import files
+from airtally.functions.numbers import row_in_task
+from airtally.sinks.table import Change, Table
 from airtally.sinks.topics import Publisher
 from airtally.sources.text_files import stream_lines
 from airtally.streaming.run import Run
@@ -14,19 +17,43 @@ from airtally.streaming.run import Run
 
 @dataclass(frozen=True)
 class RateLimit:
-    """At most ``files_per_batch`` files go out at once, and on average ``lines_per_second`` lines."""
+    """``files_per_batch`` files are read at once, and ``lines_per_second`` of their lines go out."""
 
     lines_per_second: float = 100
     files_per_batch: int = 1
 
+    def __post_init__(self) -> None:
+        if self.lines_per_second <= 0 or self.files_per_batch <= 0:
+            raise ValueError(f"a rate limit must be positive: {self}")
+
 
 def start_replay(spark: SparkSession, folder: str, target: Publisher, limit: RateLimit, run: Run) -> StreamingQuery:
-    """Publish each line of each file as one message, unchanged, even if it is empty or broken."""
+    """Publish each line of each file as one message, unchanged, even if it is empty or broken.
 
-    def publish(messages: DataFrame, change: Change) -> None:
-        due = time.monotonic() + messages.count() / limit.lines_per_second
-        target.publish(messages, change)
-        time.sleep(max(due - time.monotonic(), 0))
+    However large a file is, no more than one batch interval's worth of lines goes out at once. A
+    batch is cut into such portions in an outbox, so that a restart finds the very same portions
+    and goes on with the first that has no receipt.
+    """
+    outbox = Table(spark, f"{run.checkpoint}/outbox", "portion bigint, payload string", kept_versions=0)
+    portion_lines = int(limit.lines_per_second * run.batch_seconds)
 
-    lines = stream_lines(spark, folder, limit.files_per_batch)
-    return run.each_batch(lines.selectExpr("line_text AS payload"), publish)
+    def publish(messages: DataFrame, change: Change) -> None:
+        outbox.replace(_in_portions(messages, portion_lines), change)
+        waiting = outbox.read()
+        for number, lines in sorted(waiting.groupBy("portion").count().collect()):
+            portion = Change(str(change), number)
+            receipt = f"{run.checkpoint}/sent/{change}/{number}"
+            if not files.exists(spark, receipt):
+                due = time.monotonic() + lines / limit.lines_per_second
+                target.publish(waiting.where(F.col("portion") == number), portion)
+                files.make_folder(spark, receipt)
+                time.sleep(max(due - time.monotonic(), 0))
+
+    archived = stream_lines(spark, folder, limit.files_per_batch)
+    return run.each_batch(archived.selectExpr("line_text AS payload"), publish)
+
+
+def _in_portions(messages: DataFrame, size: int) -> DataFrame:
+    """Number portions of about ``size`` messages. Each takes the next lines of every task, so all share the work."""
+    per_task = max(size // max(messages.rdd.getNumPartitions(), 1), 1)
+    return messages.withColumn("row", row_in_task()).selectExpr(f"row div {per_task} AS portion", "payload")

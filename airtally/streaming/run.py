@@ -1,24 +1,26 @@
 """How a stream is run, and how its batches reach a sink exactly once."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from airtally import files
-from airtally.session import cached, session_settings
+from airtally.session import computed, session_settings
 from airtally.settings import BATCH_SECONDS
 from airtally.sinks.table import Change
 
-# For state that grows with the traffic: kept on disk, and only its changes go to the checkpoint.
-LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+BatchWriter = Callable[[DataFrame, Change], None]
+Streams = StreamingQuery | Sequence[StreamingQuery]
+
+CORES_PER_SMALL_STATE_PARTITION = 16
+
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -41,34 +43,77 @@ class Run:
         """Whether no stream has used this checkpoint yet."""
         return not files.exists(spark, f"{self.checkpoint}/metadata")
 
-    def append_to_folder(self, rows: DataFrame, path: str, *split_by: str) -> StreamingQuery:
-        """Append rows to a Parquet folder, in which Spark's file sink shows each batch exactly once."""
-        return self._writer(rows, "append").partitionBy(*split_by).format("parquet").start(path)
+    def writer(self, rows: DataFrame, mode: str = "append") -> DataStreamWriter:
+        """A writer for a stream with this checkpoint and pace."""
+        writer = rows.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
+        if self.catch_up:
+            return writer.trigger(availableNow=True)
+        return writer.trigger(processingTime=f"{round(self.batch_seconds * 1000)} milliseconds")
 
-    def each_batch(
-        self, rows: DataFrame, write: Callable[[DataFrame, Change], None], mode: str = "append"
-    ) -> StreamingQuery:
-        """Call ``write`` with every batch that has rows, and with the ``Change`` that names it.
+    def each_batch(self, rows: DataFrame, write: BatchWriter, mode: str = "append") -> StreamingQuery:
+        """Call ``write`` with every batch and with the ``Change`` that names it.
 
         After a crash Spark repeats the last batch under the same name, so tables that already have
         it skip it. The name includes the stream's id, because a new checkpoint counts from 0 again.
         """
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            spark = batch.sparkSession
-            stream_id = json.loads(files.read_text(spark, f"{self.checkpoint}/metadata"))["id"]
-            # The cache makes Spark read and parse the batch once, however many outputs use it. Counting
-            # it also lets a stateful stream save its state when every output skips the batch.
-            with cached(batch):
-                if batch.count():
-                    # A stateful stream turns adaptive execution off, but these are ordinary batch plans.
-                    with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}):
-                        write(batch, Change(stream_id, batch_id))
-
-        return self._writer(rows, mode).foreachBatch(write_batch).start()
-
-    def _writer(self, rows: DataFrame, mode: str) -> DataStreamWriter:
-        writer = rows.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
-        if self.catch_up:
-            return writer.trigger(availableNow=True)
-        return writer.trigger(processingTime=f"{round(self.batch_seconds * 1000)} milliseconds")
+            stream_id = json.loads(files.read_text(batch.sparkSession, f"{self.checkpoint}/metadata"))["id"]
+            write(batch, Change(stream_id, batch_id))
+
+        return self.writer(rows, mode).foreachBatch(write_batch).start()
+
+    def each_update(self, totals: DataFrame, write: BatchWriter, mode: str = "update") -> StreamingQuery:
+        """``each_batch`` for an aggregation: with the rows that changed, or in mode 'complete' with all."""
+
+        def write_totals(batch: DataFrame, change: Change) -> None:
+            # A stateful stream turns adaptive execution off, but ``write`` runs ordinary batch plans.
+            adaptive = session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"})
+            # Computing the batch saves the state: once, and even if every table then skips the batch.
+            with computed(batch) as rows, adaptive:
+                write(rows, change)
+
+        return self.each_batch(totals, write_totals, mode)
+
+
+class TopicJob(Protocol):
+    """A job that keeps a written result current from a stream of topic records."""
+
+    def start(self, records: DataFrame, run: Run) -> Streams:
+        """Start, or go on where the checkpoint of ``run`` stopped."""
+
+    def read(self) -> DataFrame:
+        """The result so far."""
+
+
+def wait_for(streams: Streams) -> None:
+    """Wait until a job's streams have ended. If one fails, stop the others and raise its error."""
+    running = list(streams) if isinstance(streams, Sequence) else [streams]
+    try:
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(1)]
+    finally:
+        for stream in running:
+            stream.stop()
+
+
+def small_state(spark: SparkSession) -> AbstractContextManager:
+    """Settings under which to start a stream whose state has a few rows per minute, whatever the traffic.
+
+    Every state partition writes files in every batch, so a handful of rows must not get thousands.
+    """
+    partitions = 1 + spark.sparkContext.defaultParallelism // CORES_PER_SMALL_STATE_PARTITION
+    return session_settings(spark, {"spark.sql.shuffle.partitions": str(max(partitions, 2))})
+
+
+def large_state(spark: SparkSession) -> AbstractContextManager:
+    """Settings for state that outgrows memory: it is kept on disk, and only its changes are checkpointed."""
+    return session_settings(
+        spark,
+        {
+            f"{_STATE_STORE}.providerClass": _ROCKSDB,
+            f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+            # Counting the keys for the progress report would cost one more lookup per write.
+            f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+        },
+    )

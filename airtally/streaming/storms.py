@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from airtally.functions.times import slot_start
 from airtally.operators.messages import orders_in_json
 from airtally.operators.totals import with_failed
+from airtally.session import cached
 from airtally.sinks.table import Change, Table
 from airtally.streaming.run import Run
 
@@ -52,7 +53,8 @@ class RetryStorms:
                 .where(f"state = 'open' OR {IS_STORM}")
             )
 
-        self._table.rewrite(extend, change, ["open"])
+        with cached(messages):
+            self._table.rewrite(extend, change, ["open"])
 
 
 def sessions(spans: DataFrame) -> DataFrame:
