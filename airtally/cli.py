@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airtally.jobs import archive
 from airtally.jobs.migration import adopt_stores
 from airtally.operators.deltas import compact_province_deltas
+from airtally.operators.provinces import build_dictionary
 from airtally.plans.catalog import QUERIES
 from airtally.plans.stores import report_database_export
 from airtally.session import build_session
@@ -18,15 +19,32 @@ from airtally.settings import BATCH_SECONDS, METRICS_GROUP, RECORDS_PER_PARTITIO
 from airtally.sinks.database import Database
 from airtally.sinks.reports import ReportStores
 from airtally.sinks.topics import FolderPublisher, KafkaPublisher
-from airtally.sources.text_files import stream_lines
-from airtally.sources.topics import FolderTopics, KafkaTopics
+from airtally.sources.text_files import read_dictionary_lines, stream_lines
+from airtally.sources.topics import FolderTopics, KafkaTopics, TopicSource
+from airtally.streaming.alerts import FailureAlerts
 from airtally.streaming.app import RechargeApp
+from airtally.streaming.closed_minutes import ClosedMinutes
+from airtally.streaming.dedup import UniqueDailyTotals
 from airtally.streaming.goods import GoodsRevenue
+from airtally.streaming.landing import DeadLetters, LandedOrders
+from airtally.streaming.order_status import OrderStatus
+from airtally.streaming.payments import PaymentWaits, UnansweredPayments
 from airtally.streaming.replay import RateLimit, start_replay
-from airtally.streaming.run import Run
+from airtally.streaming.run import Run, wait_for
+from airtally.streaming.storms import RetryStorms
 
 KAFKA_PREFIX = "kafka://"
 STORES = ("counters", "province_deltas", "hourly_deltas", "ranking", "quarantine", "offsets")
+TOPIC_JOBS = {
+    "orders": LandedOrders,
+    "dead_letters": DeadLetters,
+    "order_status": OrderStatus,
+    "unique_totals": UniqueDailyTotals,
+    "closed_minutes": ClosedMinutes,
+    "retry_storms": RetryStorms,
+    "payment_waits": PaymentWaits,
+    "unanswered_payments": UnansweredPayments,
+}
 
 _TOPIC_HELP = f"a folder, or {KAFKA_PREFIX}HOST:PORT[,HOST:PORT]/TOPIC"
 
@@ -38,13 +56,22 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the streaming application."""
-    if kafka := _kafka_address(options.source):
-        servers, topic = kafka
-        source = KafkaTopics(servers, {topic: options.partitions}, options.records_per_partition)
-    else:
-        source = FolderTopics(options.source, options.partitions, options.records_per_partition)
     app = RechargeApp(spark, options.dictionary, options.output, options.group, database=_database(options))
-    app.start(source, _run(options)).awaitTermination()
+    wait_for(app.start(_source(options), _run(options)))
+
+
+def watch(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep one of the further tables current from the topics."""
+    job = TOPIC_JOBS[options.job](spark, options.output)
+    wait_for(job.start(_source(options).stream(spark), _run(options)))
+    _deliver(job.read(), options)
+
+
+def alert(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep a table of the provinces and five-minute windows in which most top-ups fail."""
+    job = FailureAlerts(spark, options.output, build_dictionary(read_dictionary_lines(spark, options.dictionary)))
+    wait_for(job.start(_source(options).stream(spark), _run(options)))
+    _deliver(job.read(), options)
 
 
 def adopt(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -69,7 +96,7 @@ def replay(spark: SparkSession, options: argparse.Namespace) -> None:
     else:
         target = FolderPublisher(options.target, options.target.rstrip("/").rpartition("/")[2], options.partitions)
     limit = RateLimit(options.lines_per_second, options.files_per_batch)
-    start_replay(spark, options.archive, target, limit, _run(options)).awaitTermination()
+    wait_for(start_replay(spark, options.archive, target, limit, _run(options)))
 
 
 def goods(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -77,7 +104,7 @@ def goods(spark: SparkSession, options: argparse.Namespace) -> None:
     revenue = GoodsRevenue(spark, options.output)
     if options.balances:
         revenue.open_with(spark.read.parquet(options.balances))
-    revenue.start(stream_lines(spark, options.logs), _run(options)).awaitTermination()
+    wait_for(revenue.start(stream_lines(spark, options.logs), _run(options)))
     _deliver(revenue.read(), options)
 
 
@@ -115,7 +142,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(function: Callable, *groups: argparse.ArgumentParser, **places: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(function.__name__, help=function.__doc__, description=function.__doc__, parents=groups)
+        purpose = function.__doc__
+        added = commands.add_parser(function.__name__, help=purpose, description=purpose, parents=groups)
         added.set_defaults(command=function)
         for name, meaning in places.items():
             added.add_argument(name, help=meaning)
@@ -133,16 +161,23 @@ def _parser() -> argparse.ArgumentParser:
     topic = argparse.ArgumentParser(add_help=False)
     topic.add_argument("--partitions", type=int, default=1, help="the topic's number of partitions")
 
+    intake = argparse.ArgumentParser(add_help=False, parents=[pace, topic])
+    intake.add_argument("--records-per-partition", type=int, default=RECORDS_PER_PARTITION, help="cap per batch")
+
     login = argparse.ArgumentParser(add_help=False)
-    login.add_argument("--jdbc-properties", type=Path, metavar="FILE", help="a JSON object with user, password and so on")
+    login.add_argument("--jdbc-properties", type=Path, metavar="FILE", help="JSON with user, password and so on")
 
     stores, files, tables = "folder of the stores", "folder of JSON-lines files", "folder of Parquet tables"
 
-    added = command(stream, pace, topic, login, source=_TOPIC_HELP, dictionary="the province file", output=stores)
+    added = command(stream, intake, login, source=_TOPIC_HELP, dictionary="the province file", output=stores)
     added.add_argument("--group", default=METRICS_GROUP, help="the name under which positions are saved")
-    added.add_argument("--records-per-partition", type=int, default=RECORDS_PER_PARTITION, help="cap per batch")
     added.add_argument("--jdbc-url", help="also load each batch into this report database")
 
+    added = command(watch, intake, result, source=_TOPIC_HELP, output="folder of the table")
+    added.add_argument("job", choices=TOPIC_JOBS)
+
+    command(alert, intake, result, source=_TOPIC_HELP, dictionary="the province file", output="folder of the table")
+
     added = command(replay, pace, topic, archive=files, target=_TOPIC_HELP)
     added.add_argument("--lines-per-second", type=float, default=RateLimit.lines_per_second)
     added.add_argument("--files-per-batch", type=int, default=RateLimit.files_per_batch)
@@ -172,6 +207,13 @@ def _kafka_address(location: str) -> tuple[str, str] | None:
     return servers, topic
 
 
+def _source(options: argparse.Namespace) -> TopicSource:
+    if kafka := _kafka_address(options.source):
+        servers, topic = kafka
+        return KafkaTopics(servers, {topic: options.partitions}, options.records_per_partition)
+    return FolderTopics(options.source, options.partitions, options.records_per_partition)
+
+
 def _run(options: argparse.Namespace) -> Run:
     return Run(options.checkpoint, options.batch_seconds, options.catch_up)
 
@@ -179,7 +221,8 @@ def _run(options: argparse.Namespace) -> Run:
 def _database(options: argparse.Namespace) -> Database | None:
     if options.jdbc_url is None:
         return None
-    return Database(options.jdbc_url, json.loads(options.jdbc_properties.read_text()) if options.jdbc_properties else {})
+    properties = json.loads(options.jdbc_properties.read_text()) if options.jdbc_properties else {}
+    return Database(options.jdbc_url, properties)
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:

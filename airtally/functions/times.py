@@ -19,28 +19,28 @@ MICROS_PER_SECOND = 1_000_000
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
+# yyyyMMddHHmmssSSS, with every field within its range. Only the length of the month is left to check.
+_DATE = "(?!0000)[0-9]{4}(?:0[1-9]|1[0-2])(?!00)[0-3][0-9]"
+_CLOCK = "(?:[01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]{4}"
+
 
 def time_digits(text: str) -> Column:
-    """The first 17 characters (yyyyMMddHHmmssSSS) as a number; null unless all are ASCII digits."""
-    return F.expr(f"CASE WHEN {text} RLIKE '^[0-9]{{17}}' THEN bigint(left({text}, 17)) END")
+    """The first 17 characters as a number; null unless they are ASCII digits that fit yyyyMMddHHmmssSSS."""
+    return F.expr(f"CASE WHEN {text} RLIKE '^{_DATE}{_CLOCK}' THEN bigint(left({text}, 17)) END")
 
 
 def millis_from_digits(digits: str) -> Column:
-    """Milliseconds since 1970 for a column of ``time_digits``; null unless they form a real time.
+    """Milliseconds since 1970 for a column of ``time_digits``; null if their month has no such day.
 
-    Every message passes through here twice, and arithmetic is several times faster than a date parser.
+    Every message passes through here twice, and arithmetic is faster than any of Spark's date parsers.
     """
-    year = f"int({digits} div {10**13})"
-    month, day, hour, minute = (f"int({digits} div {10**places} % 100)" for places in (11, 9, 7, 5))
-    millis = f"{digits} % {10**5}"
-    first_of_month = f"make_date({year}, {month}, 1)"
-    days = f"bigint(unix_date({first_of_month}) + {day} - 1)"
+    month, day, hour, minute = (f"({digits} div {10**places} % 100)" for places in (11, 9, 7, 5))
+    first_of_month = f"make_date(int({digits} div {10**13}), int({month}), 1)"
+    minutes = f"(((unix_date({first_of_month}) + {day} - 1) * 24 + {hour}) * 60 + {minute})"
     return F.expr(
         f"""
-        CASE WHEN least({year}, {month}, {day}) = 0 OR {month} > 12
-                  OR {hour} > 23 OR {minute} > 59 OR {millis} >= {MILLIS_PER_MINUTE} THEN NULL
-             WHEN {day} <= day(last_day({first_of_month}))
-             THEN (({days} * 24 + {hour}) * 60 + {minute}) * {MILLIS_PER_MINUTE} + {millis}
+        CASE WHEN {day} <= 28 OR {day} <= day(last_day({first_of_month}))
+             THEN {minutes} * {MILLIS_PER_MINUTE} + {digits} % {10**5}
         END
         """
     )

@@ -14,6 +14,9 @@ from airtally.sources.text_files import read_lines
 VIEW = "archive"
 REPORTED_PROVINCE = 311
 
+_DAILY_COLUMNS = f"day string, orders bigint, succeeded bigint, amount {TOTAL_TYPE}, secs bigint"
+_BAD_LINE_COLUMNS = "file_name string, line_text string, reason string, copies bigint"
+
 
 def run_sql(spark: SparkSession, folder: str, statement: str, view: str = VIEW, **values: object) -> DataFrame:
     """Offer the files as a temporary view and run a statement, with ``values`` for its ``:markers``."""
@@ -55,12 +58,8 @@ class DailyBackfill:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self.daily = Table(
-            spark, f"{folder}/daily", f"day string, orders bigint, succeeded bigint, amount {TOTAL_TYPE}, secs bigint", "day"
-        )
-        self.quarantine = Table(
-            spark, f"{folder}/quarantine", "file_name string, line_text string, reason string, copies bigint"
-        )
+        self.daily = Table(spark, f"{folder}/daily", _DAILY_COLUMNS, "day")
+        self.quarantine = Table(spark, f"{folder}/quarantine", _BAD_LINE_COLUMNS)
 
     def run(self, archive: str) -> None:
         """Replace the days that have an order in the files, which must hold all orders of those days."""

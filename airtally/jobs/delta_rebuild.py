@@ -14,13 +14,15 @@ from airtally.settings import BATCH_SECONDS
 from airtally.sinks.reports import HOURLY_DELTA_COLUMNS, PROVINCE_DELTA_COLUMNS
 from airtally.sinks.table import Table
 
+_BATCH_START = "batch_start timestamp_ntz"
+
 
 class RebuiltDeltas:
     """Both logs as a stream without backlog would have written them, each row with its ``batch_start``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.province = Table(spark, f"{folder}/province_deltas", f"batch_start timestamp_ntz, {PROVINCE_DELTA_COLUMNS}")
-        self.hourly = Table(spark, f"{folder}/hourly_deltas", f"batch_start timestamp_ntz, {HOURLY_DELTA_COLUMNS}")
+        self.province = Table(spark, f"{folder}/province_deltas", f"{_BATCH_START}, {PROVINCE_DELTA_COLUMNS}")
+        self.hourly = Table(spark, f"{folder}/hourly_deltas", f"{_BATCH_START}, {HOURLY_DELTA_COLUMNS}")
 
     def rebuild(self, records: DataFrame, dictionary: DataFrame, batch_seconds: int = BATCH_SECONDS) -> None:
         """Replace both logs. A late order falls in the batch of its arrival and the bucket of its request."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airtally.functions.numbers import TOTAL_TYPE
 from airtally.operators.common import add_up
 from airtally.operators.messages import orders_in_json
-from airtally.operators.offsets import furthest, positions_after, unread
+from airtally.operators.offsets import POSITION_COLUMNS, furthest, positions_after, unread
 from airtally.operators.totals import MEASURES, daily_totals, hourly_successes
 from airtally.sinks.counters import BALANCE, BALANCE_COLUMNS
 from airtally.sinks.table import Change, Table, Transform
@@ -26,7 +26,7 @@ class _TotalsFromTopics:
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, combine: Transform, split_by: str | None = None):
         self.table = Table(spark, f"{folder}/totals", schema, split_by)
-        self._positions = Table(spark, f"{folder}/positions", "update bigint, topic_partition string, next_offset bigint")
+        self._positions = Table(spark, f"{folder}/positions", f"update bigint, {POSITION_COLUMNS}")
         self._combine = combine
 
     def open_with(self, totals: DataFrame, positions: DataFrame | None = None) -> None:

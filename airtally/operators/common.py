@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally import files
@@ -31,14 +31,13 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
-def evaluated_once(rows: DataFrame, *names: str) -> DataFrame:
-    """Keep later filters from recomputing expensive columns.
+def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that later filters must not compute again.
 
     Catalyst pushes a filter below a projection by copying the column's expression into it, which
     would parse the same text once per condition. Nothing is pushed through a generator's output.
     """
-    listed = ", ".join(names)
-    return rows.selectExpr(f"* EXCEPT ({listed})", f"inline(array(struct({listed})))")
+    return rows.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))))
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from airtally.operators.common import add_up, is_small
 from airtally.workspace import checkpointed, written
 
-BLOCK_BITS = 14
+BLOCK_BITS = 10
 QUANTILE_ACCURACY = 2000
 CLIP_DEVIATIONS = 3
 CLIP_PASSES = 10
@@ -28,11 +28,8 @@ def exact_percentiles(
     """
     group = ", ".join(keys)
     places = {f"p{share}_ms": f"({share} * total + 99) div 100" for share in percents}
-    histogram = checkpointed(
-        add_up(orders, [*keys, "duration_ms"], "orders").selectExpr(
-            "*", f"shiftright(duration_ms, {BLOCK_BITS}) AS block"
-        )
-    )
+    counted = written(add_up(orders, [*keys, "duration_ms"], "orders"))
+    histogram = counted.selectExpr("*", f"shiftright(duration_ms, {BLOCK_BITS}) AS block")
     blocks = (
         histogram.groupBy(*keys, "block")
         .agg(F.expr("sum(orders) AS size"), F.expr("max(duration_ms) AS longest"))
@@ -79,9 +76,12 @@ def clipped_baseline(orders: DataFrame, passes: int = CLIP_PASSES) -> DataFrame:
     # Every later state has the same provinces as the first, so one look at the size holds for all.
     few_provinces = is_small(state)
     for _ in range(passes):
+        if state.where("drops").isEmpty():
+            break
         bounds = state.selectExpr("province", "low", "high", "rounds + int(drops) AS rounds")
         bounded = histogram.join(F.broadcast(bounds) if few_provinces else bounds, "province")
-        state = checkpointed(_describe(bounded.selectExpr("*", "if(duration_ms BETWEEN low AND high, orders, 0) AS kept")))
+        clipped = bounded.selectExpr("*", "if(duration_ms BETWEEN low AND high, orders, 0) AS kept")
+        state = checkpointed(_describe(clipped))
     return state.drop("low", "high", "drops")
 
 

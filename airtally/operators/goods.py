@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.numbers import as_double, parse_amount, ratio
-from airtally.operators.common import evaluated_once
+from airtally.operators.common import with_costly_columns
 from airtally.workspace import checkpointed
 
 # Places of the two tokens that matter in a line, counted from 0.
@@ -14,11 +14,12 @@ MONEY_TOKEN = 4
 
 def parse_sales(lines: DataFrame) -> DataFrame:
     """Add ``goods`` and ``money`` to log lines. Every single space separates; bad lines get no money."""
-    parsed = lines.selectExpr("*", f"split(line_text, ' ', {MONEY_TOKEN + 2}) AS tokens").withColumns(
-        {"goods": F.expr(f"get(tokens, {GOODS_TOKEN})"), "money": parse_amount(f"get(tokens, {MONEY_TOKEN})")}
-    )
-    sized = parsed.selectExpr("* EXCEPT (tokens)", f"size(tokens) <= {MONEY_TOKEN} AS is_short")
-    return evaluated_once(sized, "goods", "money", "is_short")
+    return with_costly_columns(
+        lines.selectExpr("*", f"split(line_text, ' ', {MONEY_TOKEN + 2}) AS tokens"),
+        goods=F.expr(f"get(tokens, {GOODS_TOKEN})"),
+        money=parse_amount(f"get(tokens, {MONEY_TOKEN})"),
+        is_short=F.expr(f"size(tokens) <= {MONEY_TOKEN}"),
+    ).drop("tokens")
 
 
 def valid_sales(sales: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from airtally.functions.numbers import ratio
-from airtally.operators.common import evaluated_once
+from airtally.operators.common import with_costly_columns
 from airtally.workspace import checkpointed
 
 # Reader options for JSON as the standard has it: no extensions, and no limit on a value's length.
@@ -28,6 +28,7 @@ _FENCE = "fence_7f3a9c"
 _BROKEN = "broken_7f3a9c"
 
 _SPACE = r"[ \t\r\n]*+"
+_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 
 
 def with_json_fields(rows: DataFrame, text: str, columns: Mapping[str, str]) -> DataFrame:
@@ -37,7 +38,7 @@ def with_json_fields(rows: DataFrame, text: str, columns: Mapping[str, str]) ->
     names = ", ".join([*columns.values(), _FENCE, _BROKEN])
     return (
         rows.withColumn("parsed", parsed)
-        # As in ``evaluated_once``, the generator keeps later filters from parsing the text again.
+        # As in ``with_costly_columns``, the generator keeps later filters from parsing the text again.
         .selectExpr("* EXCEPT (parsed)", f"inline(array({whole})) AS ({names})")
         .selectExpr(f"* EXCEPT ({names})", f"{_FENCE} IS NOT NULL AS is_object", *columns.values())
     )
@@ -67,11 +68,11 @@ def _typed_keys(lines: DataFrame) -> DataFrame:
     Values come back as text, in which "1" and 1 look alike. So every string, keys included, first
     gets an s in front, and then a value's first character tells its type.
     """
-    marked = lines.selectExpr("file_name", r"""regexp_replace(line_text, r'"((?:[^"\\]++|\\.)*+"?)', '"s$1') AS text""")
+    marked = lines.withColumn("text", F.regexp_replace("line_text", _STRING, '"s$1'))
     wrapped = F.concat(F.lit('{"object":'), _fenced("text"), F.lit("}"))
     parsed = _parse(wrapped, [StructField("object", MapType(StringType(), StringType()))])
     return (
-        evaluated_once(marked.withColumn("parsed", parsed), "parsed")
+        with_costly_columns(marked, parsed=parsed)
         .where(f"parsed.{_BROKEN} IS NULL AND map_contains_key(parsed.object, '{_FENCE}')")
         .selectExpr("file_name", "parsed.object", "map_keys(parsed.object) AS keys")
         .selectExpr("*", "size(array_distinct(keys)) = size(keys) AS all_distinct")

@@ -19,7 +19,7 @@ from airtally.functions.times import (
     time_digits,
     time_from_millis,
 )
-from airtally.operators.common import evaluated_once
+from airtally.operators.common import with_costly_columns
 from airtally.operators.json_objects import with_json_fields
 
 # The JSON keys of a message, spelled as the gateways spell them, and the columns they become.
@@ -61,11 +61,12 @@ def check_messages(messages: DataFrame) -> DataFrame:
     ``is_object`` and cannot be bad JSON.
     """
     digits = {"request_digits": time_digits("request_id"), "notify_digits": time_digits("receive_notify_time")}
-    values = {
-        "request_ms": millis_from_digits("request_digits"),
-        "notify_ms": millis_from_digits("notify_digits"),
-        "fee": parse_amount("chargefee"),
-    }
+    typed = with_costly_columns(
+        messages.withColumns(digits),
+        request_ms=millis_from_digits("request_digits"),
+        notify_ms=millis_from_digits("notify_digits"),
+        fee=parse_amount("chargefee"),
+    )
     is_object = "is_object" if "is_object" in messages.columns else "true"
     verdict = f"""
         CASE WHEN NOT {is_object} THEN 'bad_json'
@@ -75,8 +76,7 @@ def check_messages(messages: DataFrame) -> DataFrame:
              WHEN fee IS NULL THEN 'bad_amount'
              ELSE 'order'
         END AS verdict"""
-    judged = messages.withColumns(digits).withColumns(values).selectExpr(f"* EXCEPT ({', '.join(digits)})", verdict)
-    return evaluated_once(judged, *values, "verdict")
+    return typed.selectExpr(f"* EXCEPT ({', '.join(digits)})", verdict)
 
 
 def accepted_orders(checked: DataFrame) -> DataFrame:

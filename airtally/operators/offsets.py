@@ -16,6 +16,7 @@ from airtally.settings import BATCH_SECONDS, RECORDS_PER_PARTITION
 BLOCK_BITS = 16
 
 PARTITION = ["topic", "partition_no"]
+POSITION_COLUMNS = "topic_partition string, next_offset bigint"
 # The name under which the offset store keeps a partition's position.
 _TOPIC_PARTITION = "concat(topic, '-', partition_no) AS topic_partition"
 

@@ -25,7 +25,8 @@ def spike_causes(orders: DataFrame, causes: int = 5) -> DataFrame:
     of its own failures were to be expected (``surprise``). A null trait stands for any value.
     """
     banded = with_failed(orders).withColumn("fee_band", fee_band("fee"))
-    cells = checkpointed(add_up(banded, ["hour", *TRAITS], "orders", "failed").withColumn("start", bucket_start("hour")))
+    counted = add_up(banded, ["hour", *TRAITS], "orders", "failed")
+    cells = checkpointed(counted.withColumn("start", bucket_start("hour")))
     compared = (
         _spikes(add_up(cells, ["hour", "start"], "orders", "failed"))
         .selectExpr("*", f"explode(sequence(0, {BASELINE_DAYS})) AS days_back")
@@ -76,9 +77,10 @@ def _spikes(hours: DataFrame) -> DataFrame:
             "failed / orders AS failure_rate",
             "base_failed / base_orders AS usual_rate",
             "(failed + base_failed) / (orders + base_orders) AS pooled",
+            "sqrt(pooled * (1 - pooled) * (1 / orders + 1 / base_orders)) AS standard_error",
         )
         .where(f"failed >= {MIN_FAILURES} AND failure_rate >= {MIN_RISE} * usual_rate")
-        .where(f"failure_rate - usual_rate > {MIN_SCORE} * sqrt(pooled * (1 - pooled) * (1 / orders + 1 / base_orders))")
+        .where(f"failure_rate - usual_rate > {MIN_SCORE} * standard_error")
         .selectExpr(
             "hour",
             "start",

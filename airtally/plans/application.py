@@ -37,6 +37,7 @@ def recharge_stream_app(spark: SparkSession, data_dir: str) -> DataFrame:
     playback = Playback(spark, data_dir)
     stores = _play(_app(spark, data_dir, playback), playback)
     counters = stores.counters.read()
+    province_days = deltas.province_totals(stores.province_deltas.read())
 
     def output(name: str, rows: DataFrame, bucket: str, *columns: str) -> DataFrame:
         return rows.selectExpr(f"'{name}' AS output", f"{bucket} AS bucket", *columns)
@@ -46,7 +47,7 @@ def recharge_stream_app(spark: SparkSession, data_dir: str) -> DataFrame:
         output("minute", counter_columns(counters, "minute"), "minute", "orders"),
         output("hourly_failures", counter_columns(counters, "hour"), "hour", "failed AS orders"),
         output("hourly_success", deltas.hourly_totals(stores.hourly_deltas.read()), "hour", "orders", "amount"),
-        output("province_day", deltas.province_totals(stores.province_deltas.read()), "day", "province", "orders", "succeeded"),
+        output("province_day", province_days, "day", "province", "orders", "succeeded"),
         output("top10", stores.ranking.read(), "day", "province", "orders", "succeeded", "success_rate"),
     ).selectExpr(
         "output",
@@ -105,7 +106,10 @@ def offset_commit(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(saved.withColumnRenamed("next_offset", "before"), ["group_id", "topic_partition"], "left")
         .selectExpr(
             *saved.columns,
-            "CASE WHEN before IS NULL THEN 'inserted' WHEN before < next_offset THEN 'updated' ELSE 'kept' END AS change",
+            """CASE WHEN before IS NULL THEN 'inserted'
+                    WHEN before < next_offset THEN 'updated'
+                    ELSE 'kept'
+               END AS change""",
         )
     )
 

@@ -40,6 +40,11 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this session's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a ``with`` block and put the caller's back afterwards."""
@@ -76,9 +81,8 @@ def computed(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.coalesce(1 + rows.count() // ROWS_PER_TASK)
 
 
-def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
-    """Submit independent Spark actions side by side, wait for all, and raise the first failure."""
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Submit independent Spark actions side by side. Wait for all, then return their results or raise."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    for step in running:
-        step.result()
+    return [step.result() for step in running]

@@ -145,7 +145,8 @@ class Table:
     def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
         if not folders:
             nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in self._schema]
-            return self._spark.range(0).selectExpr(*nulls).limit(0)
+            # Written so that the optimizer sees that it is empty, and drops joins and unions with it.
+            return self._spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
         reader = self._spark.read.schema(self._schema).option("basePath", self._data())
         return reader.parquet(*[self._data(folder.name) for folder in folders]).selectExpr(*self._schema.names)
 

@@ -87,7 +87,7 @@ class RechargeApp:
         earliest records, and rebuilds the ranking from the province log. ``after_outputs`` is called
         with each batch's number between its outputs and the saving of its positions.
         """
-        opening = Table(self._spark, f"{run.checkpoint}/opening", "topic_partition string, next_offset bigint")
+        opening = Table(self._spark, f"{run.checkpoint}/opening", offsets.POSITION_COLUMNS)
         if run.is_first(self._spark):
             self._prepare_first_start(opening)
         positions = opening.read()
