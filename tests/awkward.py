@@ -82,7 +82,9 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
              chance.randrange(2), chance.choice(days))
             for _ in range(150)
         ],
-        hourly_deltas=[(chance.choice(days) + "23", chance.randrange(3), chance.randrange(-8, 80) / 8) for _ in range(40)],
+        hourly_deltas=[
+            (chance.choice(days) + "23", chance.randrange(3), chance.randrange(-8, 80) / 8) for _ in range(40)
+        ],
     )
 
 
@@ -90,7 +92,8 @@ def _messages(chance: random.Random, count: int) -> list[tuple[datetime, dict]]:
     messages = []
     for _ in range(count):
         hot = chance.random() < 1 / 3
-        sent = chance.choice(STARTS) + timedelta(minutes=chance.randrange(25), milliseconds=chance.choice([0, 0, 1, -1]))
+        sent = chance.choice(STARTS)
+        sent += timedelta(minutes=chance.randrange(25), milliseconds=chance.choice([0, 0, 1, -1]))
         time = chance.choice(WRONG_CLOCKS) if chance.random() < 0.03 else sent
         duration = chance.choice(DURATIONS_MS) if chance.random() < 0.5 else chance.randrange(200_000)
         fields = {
@@ -113,7 +116,8 @@ def _messages(chance: random.Random, count: int) -> list[tuple[datetime, dict]]:
 
 
 def _as_text(chance: random.Random, fields: dict) -> str:
-    text = json.dumps(fields | (chance.choice(EXTRA_KEYS) if chance.random() < 0.2 else {}), ensure_ascii=chance.random() < 0.5)
+    extra = chance.choice(EXTRA_KEYS) if chance.random() < 0.2 else {}
+    text = json.dumps(fields | extra, ensure_ascii=chance.random() < 0.5)
     if chance.random() < 0.8:
         return text
     return chance.choice([
@@ -142,8 +146,8 @@ def _topic_records(chance: random.Random, arrivals: list[tuple[datetime, str | N
 
 
 def _saved_offsets(chance: random.Random, topic_records: list[tuple]) -> list[tuple]:
-    malformed = ["", "-0", "top-ups-", "top-ups-00", "top-ups-x", "top-ups--1", "top-ups-0\n", "retired-3", "a-" + "1" * 19]
-    saved = {("metrics", name): 5 for name in malformed}
+    malformed = ["", "-0", "top-ups-", "top-ups-00", "top-ups-x", "top-ups--1", "top-ups-0\n", "a-" + "1" * 19]
+    saved = {("metrics", name): 5 for name in [*malformed, "retired-3"]}
     for group in ("metrics", "Metrics", "audit", "billing", "spare"):
         for topic, partition_no, offset, *_ in chance.sample(topic_records, 5):
             saved[group, f"{topic}-{partition_no}"] = offset + chance.choice([-1, 0, 0, 1])

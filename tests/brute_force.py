@@ -100,7 +100,8 @@ def duration_clipped_baseline(result: pa.Table, data_dir: str) -> None:
 def province_load_clusters(result: pa.Table, data_dir: str) -> None:
     orders = landed_orders(data_dir)
     days = {
-        key: np.bincount(group.str[8:].astype(int), minlength=24) for key, group in orders.groupby(["province", "day"]).hour
+        key: np.bincount(group.str[8:].astype(int), minlength=24)
+        for key, group in orders.groupby(["province", "day"]).hour
     }
     found = result.to_pandas()
     keys = list(zip(found.province, found.day, strict=True))
@@ -153,7 +154,8 @@ def _scored(result: pa.Table, data_dir: str) -> tuple[pd.DataFrame, pd.DataFrame
 
 def _area_under_roc(scores: pd.Series, labels: pd.Series) -> float:
     positives = labels.sum()
-    return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / (positives * (len(labels) - positives))
+    wins = scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2
+    return wins / (positives * (len(labels) - positives))
 
 
 def hourly_order_forecast(result: pa.Table, data_dir: str) -> None:

@@ -9,13 +9,19 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.operators.messages import orders_in_json
+from airtally.operators.messages import MESSAGE_FIELDS, orders_in_json
+from airtally.operators.provinces import build_dictionary
 from airtally.sources.tables import SCHEMAS
 from airtally.sources.topics import FolderTopics
 
 NOON = datetime(2024, 3, 11, 12)
 
-_ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "double": pa.float64(), "timestamp_ntz": pa.timestamp("us")}
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
 
 
 def at(**offset: float) -> datetime:
@@ -56,9 +62,9 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
-def records(spark: SparkSession, payloads: Iterable[str | None], first_offset: int = 0) -> DataFrame:
+def records(spark: SparkSession, payloads: Iterable[str | None]) -> DataFrame:
     """Payloads as the records of one partition."""
-    rows = [("top-ups", 0, offset, NOON, payload) for offset, payload in enumerate(payloads, first_offset)]
+    rows = [("top-ups", 0, offset, NOON, payload) for offset, payload in enumerate(payloads)]
     return frame(spark, SCHEMAS["topic_records"], rows)
 
 
@@ -67,6 +73,24 @@ def orders(spark: SparkSession, payloads: Iterable[str]) -> DataFrame:
     return orders_in_json(records(spark, payloads)).selectExpr("*", "province_code AS province")
 
 
+def notifications(spark: SparkSession, arrivals: Iterable[tuple[datetime, str]]) -> DataFrame:
+    """Payloads with their arrival times as landed rows, numbered from 0."""
+    rows = [
+        (number, arrived, *map(json.loads(payload).get, MESSAGE_FIELDS), None)
+        for number, (arrived, payload) in enumerate(arrivals)
+    ]
+    return frame(spark, SCHEMAS["notifications"], rows)
+
+
+def dictionary(spark: SparkSession, *lines: str) -> DataFrame:
+    return build_dictionary(frame(spark, SCHEMAS["province_lines"], enumerate(lines)))
+
+
+def fail(*arguments: object) -> None:
+    """Stands in for any step that a test wants to crash."""
+    raise RuntimeError("made-up failure")
+
+
 def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
     """A data folder with the given rows; all other tables are empty."""
     for name, schema in SCHEMAS.items():

@@ -25,6 +25,11 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(rows, key=lambda row: [(row[place] is not None, row[place]) for place in places])
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_result(actual: pa.Table, expected: pa.Table) -> None:
     """Equal column names, types and rows, in any order; floats may differ in their last digits."""
     assert actual.schema.names == expected.schema.names

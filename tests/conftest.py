@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from airtally.session import build_session
 from airtally.streaming.run import Run
 from tests.awkward import write_awkward_tables
-from tests.builders import Topic, write_tables
+from tests.builders import Topic, write_lines, write_tables
 
 pytest.register_assert_rewrite("tests.brute_force", "tests.compare")
 
@@ -44,6 +44,11 @@ def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def province_file(tmp_path: Path) -> str:
+    return write_lines(tmp_path / "provinces.txt", ["311 North"])
+
+
 @pytest.fixture
 def topic(tmp_path: Path) -> Topic:
     return Topic(tmp_path / "topic")

@@ -1,18 +1,45 @@
 """Every ready-made query against an independent statement of its result."""
 
+import re
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import SparkSession
 
 from airtally.plans.catalog import QUERIES, sql_of
 from tests import brute_force
-from tests.compare import assert_same_result, duckdb_table
+from tests.compare import assert_same_result, duckdb_table, plan_of
 
+SIDE_BY_SIDE = 5
+UNSCALABLE_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
 
-@pytest.mark.parametrize("data", ["sample_data", "awkward_data", "empty_data"])
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_gives_the_expected_result(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    result = QUERIES[name](spark, data_dir).toArrow()
+
+def check(spark: SparkSession, name: str, data_dir: str) -> None:
+    query = QUERIES[name](spark.newSession(), data_dir)
+    result = query.toArrow()
     if sql := sql_of(name):
         assert_same_result(result, duckdb_table(data_dir, sql))
     else:
         getattr(brute_force, name)(result, data_dir)
+    assert not re.search(UNSCALABLE_STEPS, plan_of(query))
+
+
+@pytest.fixture(scope="module")
+def checks(spark, request, empty_data) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected cases, running side by side: on small data one query leaves most cores idle."""
+    # PySpark prepares for ``foreachBatch`` on first use, which two threads must not do at once.
+    QUERIES["goods_revenue_merge"](spark, empty_data)
+    cases = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(SIDE_BY_SIDE)
+    yield {
+        (case["name"], case["data"]): pool.submit(check, spark, case["name"], request.getfixturevalue(case["data"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["sample_data", "awkward_data", "empty_data"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_gives_the_expected_result(checks, name, data):
+    checks[name, data].result()
