@@ -32,6 +32,7 @@ from airtally.streaming.payments import PaymentWaits, UnansweredPayments
 from airtally.streaming.replay import RateLimit, start_replay
 from airtally.streaming.run import Run, wait_for
 from airtally.streaming.storms import RetryStorms
+from airtally.workspace import written
 
 KAFKA_PREFIX = "kafka://"
 STORES = ("counters", "province_deltas", "hourly_deltas", "ranking", "quarantine", "offsets")
@@ -69,7 +70,9 @@ def watch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def alert(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a table of the provinces and five-minute windows in which most top-ups fail."""
-    job = FailureAlerts(spark, options.output, build_dictionary(read_dictionary_lines(spark, options.dictionary)))
+    # The windows are kept by name, so this stream holds on to a copy of the dictionary.
+    names = written(build_dictionary(read_dictionary_lines(spark, options.dictionary)))
+    job = FailureAlerts(spark, options.output, names)
     wait_for(job.start(_source(options).stream(spark), _run(options)))
     _deliver(job.read(), options)
 
@@ -92,7 +95,7 @@ def compact(spark: SparkSession, options: argparse.Namespace) -> None:
 def replay(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish archived files to a topic, line by line."""
     if kafka := _kafka_address(options.target):
-        target = KafkaPublisher(*kafka)
+        target = KafkaPublisher(*kafka, options.kafka_options)
     else:
         target = FolderPublisher(options.target, options.target.rstrip("/").rpartition("/")[2], options.partitions)
     limit = RateLimit(options.lines_per_second, options.files_per_batch)
@@ -160,12 +163,14 @@ def _parser() -> argparse.ArgumentParser:
 
     topic = argparse.ArgumentParser(add_help=False)
     topic.add_argument("--partitions", type=int, default=1, help="the topic's number of partitions")
+    topic.add_argument("--kafka-options", type=_json_file, default={}, metavar="FILE", help="JSON with further options")
 
     intake = argparse.ArgumentParser(add_help=False, parents=[pace, topic])
     intake.add_argument("--records-per-partition", type=int, default=RECORDS_PER_PARTITION, help="cap per batch")
+    intake.add_argument("--time-zone", default=KafkaTopics.time_zone, help="the gateways' zone, for Kafka's times")
 
     login = argparse.ArgumentParser(add_help=False)
-    login.add_argument("--jdbc-properties", type=Path, metavar="FILE", help="JSON with user, password and so on")
+    login.add_argument("--jdbc-properties", type=_json_file, default={}, metavar="FILE", help="JSON with the login")
 
     stores, files, tables = "folder of the stores", "folder of JSON-lines files", "folder of Parquet tables"
 
@@ -200,6 +205,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _json_file(path: str) -> dict[str, str]:
+    """Options come in a file, because they may hold passwords."""
+    return {key: str(value) for key, value in json.loads(Path(path).read_text()).items()}
+
+
 def _kafka_address(location: str) -> tuple[str, str] | None:
     if not location.startswith(KAFKA_PREFIX):
         return None
@@ -210,7 +220,8 @@ def _kafka_address(location: str) -> tuple[str, str] | None:
 def _source(options: argparse.Namespace) -> TopicSource:
     if kafka := _kafka_address(options.source):
         servers, topic = kafka
-        return KafkaTopics(servers, {topic: options.partitions}, options.records_per_partition)
+        partitions = {topic: options.partitions}
+        return KafkaTopics(servers, partitions, options.records_per_partition, options.time_zone, options.kafka_options)
     return FolderTopics(options.source, options.partitions, options.records_per_partition)
 
 
@@ -219,10 +230,7 @@ def _run(options: argparse.Namespace) -> Run:
 
 
 def _database(options: argparse.Namespace) -> Database | None:
-    if options.jdbc_url is None:
-        return None
-    properties = json.loads(options.jdbc_properties.read_text()) if options.jdbc_properties else {}
-    return Database(options.jdbc_url, properties)
+    return Database(options.jdbc_url, options.jdbc_properties) if options.jdbc_url else None
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:

@@ -41,11 +41,14 @@ def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
-    """Expand counted rows into single ones. A huge count is cut into pieces for many tasks."""
+    """Expand counted rows into single ones. Only a huge count is shuffled, in pieces for many tasks."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = rows.withColumn("done", F.expr(f"explode(sequence(0, {copies} - 1, {COPIES_PER_PIECE}))"))
-    return (
-        pieces.repartition(tasks, *pieces.columns)
-        .withColumn("copy", F.expr(f"explode(sequence(1, least({copies} - done, {COPIES_PER_PIECE})))"))
-        .drop(copies, "done", "copy")
+    pieces = (
+        rows.where(f"{copies} > {COPIES_PER_PIECE}")
+        .withColumn("done", F.expr(f"explode(sequence(0, {copies} - 1, {COPIES_PER_PIECE}))"))
+        .repartition(tasks, *rows.columns, "done")
+        .withColumn(copies, F.expr(f"least({copies} - done, {COPIES_PER_PIECE})"))
+        .drop("done")
     )
+    counted = rows.where(f"{copies} <= {COPIES_PER_PIECE}").union(pieces)
+    return counted.withColumn("copy", F.expr(f"explode(sequence(1, {copies}))")).drop(copies, "copy")

@@ -19,7 +19,6 @@ def build_session(
     """
     chosen = {
         "spark.ui.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
         # One batch of the application uses more generated classes than the default of 100, so every
         # batch would compile them all again.
         "spark.sql.codegen.cache.maxEntries": "2000",

@@ -1,12 +1,13 @@
 """Handing a stored table, whole and unchanged, to a job that watches a folder."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally import files
-from airtally.functions.times import epoch_micros
+from airtally.functions.times import epoch_micros, time_from_micros
 from airtally.settings import RECORDS_PER_PARTITION
 
 
@@ -33,22 +34,33 @@ class Deliveries:
             yield number
 
 
-def time_cuts(rows: DataFrame, time: str, count: int) -> list[int]:
-    """Inclusive ends, in ``epoch_micros``, of up to ``count`` periods with about equally many rows."""
-    micros = epoch_micros(time)
-    shares = [step / count for step in range(1, count + 1)]
-    quantiles, last = rows.agg(F.percentile_approx(micros, shares, 100), F.max(micros)).first()
-    return sorted({*quantiles[:-1], last}) if quantiles else []
+class Arrivals(NamedTuple):
+    """How many rows a table has, and the first and last of their times in ``epoch_micros``."""
+
+    rows: int
+    first: int | None
+    last: int | None
+
+    @classmethod
+    def of(cls, table: DataFrame, time: str) -> "Arrivals":
+        return cls(*table.agg(F.count("*"), epoch_micros(f"min({time})"), epoch_micros(f"max({time})")).first())
+
+    def period_ends(self, count: int) -> list[int]:
+        """The inclusive ends of up to ``count`` equally long periods that cover all rows."""
+        if not self.rows:
+            return []
+        return sorted({self.first + (self.last - self.first) * step // count for step in range(1, count + 1)})
 
 
 def deliver_records(records: DataFrame, folder: str, count: int) -> Deliveries:
     """Topic records in ``count`` instalments that follow each other in ``broker_time``."""
+    arrivals = Arrivals.of(records, "broker_time")
     instalment = F.lit(0)
-    for cut in time_cuts(records, "broker_time", count)[:-1]:
-        instalment += (epoch_micros("broker_time") > cut).cast("int")
+    for end in arrivals.period_ends(count)[:-1]:
+        instalment += (F.col("broker_time") > time_from_micros(end)).cast("int")
     # Enough files for all cores, but none smaller than one partition's batch.
     cores = records.sparkSession.sparkContext.defaultParallelism
-    per_file = max(records.count() // (count * cores), RECORDS_PER_PARTITION)
+    per_file = max(arrivals.rows // (count * cores), RECORDS_PER_PARTITION)
     return Deliveries(records.withColumn("instalment", instalment), folder, "parquet", maxRecordsPerFile=per_file)
 
 

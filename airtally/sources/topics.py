@@ -6,7 +6,9 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from airtally.functions.times import time_from_micros
 from airtally.settings import RECORDS_PER_PARTITION
 from airtally.sources.tables import SCHEMAS
 
@@ -25,11 +27,13 @@ class KafkaTopics:
 
     ``partitions`` gives each topic's number of partitions. Spark caps a batch as a whole and shares
     the cap out by backlog, so ``records_per_partition`` is an average; ``None`` lifts it.
+    ``time_zone`` is that of the gateways' clocks, so that arrivals can be compared with requests.
     """
 
     servers: str
     partitions: Mapping[str, int]
     records_per_partition: int | None = RECORDS_PER_PARTITION
+    time_zone: str = "UTC"
     extra_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def options(self, positions: Mapping[str, int]) -> dict[str, str]:
@@ -52,16 +56,18 @@ class KafkaTopics:
         if positions is not None:
             names = [f"{topic}-{number}" for topic, count in self.partitions.items() for number in range(count)]
             starts = dict(positions.where(positions.topic_partition.isin(names)).collect())
-        return from_kafka_rows(spark.readStream.format("kafka").options(**self.options(starts)).load())
+        rows = spark.readStream.format("kafka").options(**self.options(starts)).load()
+        return from_kafka_rows(rows, self.time_zone)
 
 
-def from_kafka_rows(rows: DataFrame) -> DataFrame:
+def from_kafka_rows(rows: DataFrame, time_zone: str) -> DataFrame:
     """Topic records from the rows of Spark's Kafka source. Message keys are not used."""
-    return rows.selectExpr(
+    broker_time = F.convert_timezone(F.lit("UTC"), F.lit(time_zone), time_from_micros("unix_micros(timestamp)"))
+    return rows.withColumn("broker_time", broker_time).selectExpr(
         "topic",
         "CAST(partition AS bigint) AS partition_no",
         "offset AS record_offset",
-        "CAST(timestamp AS timestamp_ntz) AS broker_time",
+        "broker_time",
         "CAST(value AS string) AS payload",
     )
 

@@ -67,6 +67,8 @@ class RechargeApp:
         }
         if unknown := set(outputs) - set(writers):
             raise ValueError(f"unknown outputs {sorted(unknown)}; choose from {OUTPUTS}")
+        if "ranking" in outputs and "province_deltas" not in outputs:
+            raise ValueError("the ranking needs the output 'province_deltas', from which it is restored")
         if database is not None and "ranking" not in outputs:
             raise ValueError("a database needs the output 'ranking'")
         self._spark = spark

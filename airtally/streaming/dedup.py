@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airtally.functions.numbers import TOTAL_TYPE
-from airtally.functions.times import DAY
+from airtally.functions.times import DAY, epoch_micros
 from airtally.operators.common import add_up
 from airtally.operators.messages import orders_in_json
 from airtally.sinks.table import Change, Table
 from airtally.streaming.run import Run, large_state
 
+_MEASURES = ("orders", "succeeded", "amount")
+
 
 def first_arrivals(orders: DataFrame) -> DataFrame:
     """Of streamed orders with one order id and request id, only the first; for update mode.
@@ -32,14 +34,33 @@ def first_arrivals(orders: DataFrame) -> DataFrame:
     )
 
 
+def unless_seen_within(orders: DataFrame, memory: str) -> DataFrame:
+    """Like ``first_arrivals``, but with bounded state: a copy that comes after ``memory`` counts again.
+
+    Of copies that differ and arrive in the same batch, any one is kept.
+    """
+    return (
+        orders.withColumn("arrival", F.timestamp_micros(epoch_micros("broker_time")))
+        .withWatermark("arrival", memory)
+        .select("order_id", "request_id", "arrival", "day", *_MEASURES)
+        .dropDuplicatesWithinWatermark(["order_id", "request_id"])
+        .select("day", *_MEASURES)
+    )
+
+
 class UniqueDailyTotals:
-    """Orders, successes and amount per day over ``first_arrivals``."""
+    """Orders, successes and amount per day, without copies.
+
+    Every order is remembered for good, unless a ``memory`` such as '2 days' is given.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, memory: str | None = None):
         self._table = Table(spark, path, f"day string, orders bigint, succeeded bigint, amount {TOTAL_TYPE}")
+        self._memory = memory
 
     def start(self, records: DataFrame, run: Run) -> StreamingQuery:
-        firsts = first_arrivals(orders_in_json(records))
+        orders = orders_in_json(records)
+        firsts = unless_seen_within(orders, self._memory) if self._memory else first_arrivals(orders)
         with large_state(records.sparkSession):
             return run.each_update(firsts, self._add)
 
@@ -51,4 +72,4 @@ class UniqueDailyTotals:
 
 
 def _per_day(rows: DataFrame) -> DataFrame:
-    return add_up(rows, ["day"], "orders", "succeeded", "amount")
+    return add_up(rows, ["day"], *_MEASURES)

@@ -62,17 +62,15 @@ class PaymentWaits:
             old = self._seen.read(_days_within_reach(new)).drop("day")
             # A pair belongs to the batch that brings its later half. The pairs are written first,
             # so that a repeated batch never finds itself among the old events.
-            found = _pairs(new, old.unionByName(new)).union(_pairs(old, new))
-            self._pairs.append(repeat_rows(found, "pairs"), change)
+            with cached(_pairs(new, old.unionByName(new)).union(_pairs(old, new))) as found:
+                self._pairs.append(repeat_rows(found, "pairs"), change)
             self._seen.append(new.withColumn("day", _day_of("time")), change)
 
 
 def _pairs(with_payments: DataFrame, with_outcomes: DataFrame) -> DataFrame:
     """The payments among some events, each with the outcomes among others that follow it in time."""
-    payments = (
-        with_payments.where("is_payment")
-        .withColumn("slot", round_down("time", WAIT))
-        .selectExpr("order_id", "time AS paid", "copies AS payments", f"explode(array(slot, slot + {WAIT})) AS slot")
+    payments = _in_both_slots(with_payments.where("is_payment")).selectExpr(
+        "order_id", "slot", "time AS paid", "copies AS payments"
     )
     outcomes = with_outcomes.where("NOT is_payment").withColumn("slot", round_down("time", WAIT))
     return (
@@ -145,20 +143,21 @@ def _answers_per_slot(events: DataFrame) -> DataFrame:
 def _without_answer(payments: DataFrame, answers: DataFrame) -> DataFrame:
     """Drop the answered payments without pairing them with single outcomes.
 
-    A payment's time runs through the rest of its own slot and the start of the next. It is answered
-    if the latest outcome of the former is not before it, or the earliest of the latter is in time.
+    A payment's time runs through the rest of its own slot and the start of the next. So if any
+    outcome of a slot is in time, then its earliest or its latest is.
     """
-    reach = (
-        answers.selectExpr(
-            "order_id", f"stack(2, slot, latest, NULL, slot - {WAIT}, NULL, earliest) AS (slot, own, next)"
-        )
-        .groupBy("order_id", "slot")
-        .agg(F.expr("max(own) AS own"), F.expr("min(next) AS next"))
+    answered = (
+        _in_both_slots(payments)
+        .join(answers, ["order_id", "slot"])
+        .where(f"latest >= time AND earliest <= time + {WAIT}")
     )
-    return (
-        payments.withColumn("slot", round_down("time", WAIT))
-        .join(reach, ["order_id", "slot"], "left")
-        .where(f"(own >= time OR next <= time + {WAIT}) IS NOT TRUE")
+    return payments.join(answered, ["order_id", "time"], "left_anti")
+
+
+def _in_both_slots(payments: DataFrame) -> DataFrame:
+    """Each payment twice, once with each ``slot`` in which its outcome can lie."""
+    return payments.withColumn("slot", round_down("time", WAIT)).withColumn(
+        "slot", F.expr(f"explode(array(slot, slot + {WAIT}))")
     )
 
 

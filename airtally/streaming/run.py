@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from airtally import files
-from airtally.session import computed, session_settings
+from airtally.session import computed, runs_on_one_machine, session_settings
 from airtally.settings import BATCH_SECONDS
 from airtally.sinks.table import Change
 
@@ -19,6 +19,13 @@ Streams = StreamingQuery | Sequence[StreamingQuery]
 
 CORES_PER_SMALL_STATE_PARTITION = 16
 
+# What is done with a batch gets as many tasks as its size needs. Spark would otherwise give every
+# cached result, and every step after a stateful stream, the cluster's full number of partitions.
+_SIZED_TO_THE_BATCH = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -59,7 +66,8 @@ class Run:
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             stream_id = json.loads(files.read_text(batch.sparkSession, f"{self.checkpoint}/metadata"))["id"]
-            write(batch, Change(stream_id, batch_id))
+            with session_settings(batch.sparkSession, _SIZED_TO_THE_BATCH):
+                write(batch, Change(stream_id, batch_id))
 
         return self.writer(rows, mode).foreachBatch(write_batch).start()
 
@@ -67,10 +75,8 @@ class Run:
         """``each_batch`` for an aggregation: with the rows that changed, or in mode 'complete' with all."""
 
         def write_totals(batch: DataFrame, change: Change) -> None:
-            # A stateful stream turns adaptive execution off, but ``write`` runs ordinary batch plans.
-            adaptive = session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"})
             # Computing the batch saves the state: once, and even if every table then skips the batch.
-            with computed(batch) as rows, adaptive:
+            with computed(batch) as rows:
                 write(rows, change)
 
         return self.each_batch(totals, write_totals, mode)
@@ -102,18 +108,18 @@ def small_state(spark: SparkSession) -> AbstractContextManager:
 
     Every state partition writes files in every batch, so a handful of rows must not get thousands.
     """
-    partitions = 1 + spark.sparkContext.defaultParallelism // CORES_PER_SMALL_STATE_PARTITION
-    return session_settings(spark, {"spark.sql.shuffle.partitions": str(max(partitions, 2))})
+    partitions = spark.sparkContext.defaultParallelism // CORES_PER_SMALL_STATE_PARTITION
+    return session_settings(spark, {_PARTITIONS: str(max(partitions, 2))})
 
 
 def large_state(spark: SparkSession) -> AbstractContextManager:
     """Settings for state that outgrows memory: it is kept on disk, and only its changes are checkpointed."""
-    return session_settings(
-        spark,
-        {
-            f"{_STATE_STORE}.providerClass": _ROCKSDB,
-            f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-            # Counting the keys for the progress report would cost one more lookup per write.
-            f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-        },
-    )
+    settings = {
+        f"{_STATE_STORE}.providerClass": _ROCKSDB,
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        # Counting the keys for the progress report would cost one more lookup per write.
+        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    }
+    if runs_on_one_machine(spark):
+        settings[_PARTITIONS] = spark.conf.get(_PARTITIONS, str(spark.sparkContext.defaultParallelism))
+    return session_settings(spark, settings)

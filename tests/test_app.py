@@ -101,6 +101,7 @@ def test_by_default_a_batch_comes_every_ten_seconds_with_ten_thousand_records_pe
     assert (Run("checkpoint").batch_seconds, FolderTopics("topic").records_per_partition) == (10, 10_000)
 
 
-def test_an_unknown_output_is_refused(spark, province_file, output):
-    with pytest.raises(ValueError, match="top10"):
-        RechargeApp(spark, province_file, output, outputs=["top10"])
+@pytest.mark.parametrize(("name", "complaint"), [("top10", "unknown"), ("ranking", "province_deltas")])
+def test_unknown_or_incomplete_outputs_are_refused(spark, province_file, output, name, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        RechargeApp(spark, province_file, output, outputs=[name])

@@ -1,5 +1,6 @@
 """The smaller streaming jobs, batch by batch, with a restart before each. Broken texts are made up."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -89,6 +90,14 @@ def test_only_the_first_copy_of_an_order_counts(spark, output, feed):
     assert rows_of(job.read()) == [("20240311", 2, 2, 25)]
 
 
+def test_with_a_limited_memory_a_much_later_copy_counts_again(spark, output, feed):
+    job = UniqueDailyTotals(spark, output, memory="1 day")
+    feed(job.start, order(), order())
+    feed(job.start, (at(hours=5), order()), (at(days=3), order("2", at(days=3))))
+    feed(job.start, (at(days=3), order()))
+    assert rows_of(job.read()) == [("20240311", 2, 2, 20), ("20240314", 1, 1, 10)]
+
+
 def test_an_older_notification_never_replaces_a_newer_one(spark, output, feed):
     job = OrderStatus(spark, output)
     for _ in range(2):
@@ -153,7 +162,8 @@ def test_a_shop_log_is_added_once_and_its_bad_lines_are_kept(spark, output, run,
     write_lines(logs / "monday.log", ["u t pen 1 2.5", "u t pen", "u t pen 1 free"])
     wait_for(revenue.start(stream_lines(spark, str(logs)), run))
     forget_last_commit(run)
-    write_lines(logs / "tuesday.log", ["u t pen 1 -1", "u t Pen 1 4 more"])
+    long_mislaid = write_lines(logs / "old.log", ["u t pen 1 -1", "u t Pen 1 4 more"])
+    os.utime(long_mislaid, (1, 1))
     wait_for(revenue.start(stream_lines(spark, str(logs)), run))
     assert rows_of(revenue.read()) == [("Pen", 4, 4), ("pen", 1.5, 1.5)]
     assert rows_of(revenue.quarantine.read()) == [

@@ -76,14 +76,14 @@ def test_kafka_partitions_without_a_saved_position_are_read_from_the_start():
     assert "maxOffsetsPerTrigger" not in options
 
 
-def test_kafka_rows_become_topic_records(spark):
+def test_kafka_rows_become_topic_records_on_the_clock_of_the_gateways(spark):
     rows = spark.sql(
         f"""SELECT binary('k') AS key, binary('充') AS value, 'top-ups' AS topic, 0 AS partition, 0L AS offset,
-                   TIMESTAMP '{NOON}' AS timestamp"""
+                   TIMESTAMP '{NOON}+08:00' AS timestamp"""
     )
-    expected = records(spark, ["充"])
-    assert from_kafka_rows(rows).dtypes == expected.dtypes
-    assert rows_of(from_kafka_rows(rows)) == rows_of(expected)
+    found, expected = from_kafka_rows(rows, "Asia/Shanghai"), records(spark, ["充"])
+    assert found.dtypes == expected.dtypes
+    assert rows_of(found) == rows_of(expected)
 
 
 def test_extra_kafka_options_are_passed_on_but_never_printed():
