@@ -222,7 +222,7 @@ def _source(options: argparse.Namespace) -> TopicSource:
         servers, topic = kafka
         partitions = {topic: options.partitions}
         return KafkaTopics(servers, partitions, options.records_per_partition, options.time_zone, options.kafka_options)
-    return FolderTopics(options.source, options.partitions, options.records_per_partition)
+    return FolderTopics.capped(options.source, options.partitions, options.records_per_partition)
 
 
 def _run(options: argparse.Namespace) -> Run:

@@ -13,6 +13,7 @@ DAY, HOUR, MINUTE = 8, 10, 12
 
 MINUTES_PER_DAY = 1440
 MILLIS_PER_MINUTE = 60_000
+MILLIS_PER_HOUR = 60 * MILLIS_PER_MINUTE
 MILLIS_PER_DAY = MINUTES_PER_DAY * MILLIS_PER_MINUTE
 MICROS_PER_SECOND = 1_000_000
 

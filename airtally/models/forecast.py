@@ -82,10 +82,12 @@ def _usual_counts(history: DataFrame) -> DataFrame:
 
 
 def _weekday_factors(history: DataFrame) -> DataFrame:
-    weekdays = history.groupBy(F.expr("weekday(date) AS weekday")).agg(
-        F.expr("sum(orders) AS total"), F.expr("count(DISTINCT date) AS dates")
-    )
-    average = "dates * sum(total) OVER () / sum(dates) OVER ()"
-    return weekdays.selectExpr(
-        "weekday", f"(total + {WEEKDAY_PRIOR_ORDERS}) / ({average} + {WEEKDAY_PRIOR_ORDERS}) AS factor"
+    """Each weekday's level against an average day. The median keeps one holiday from shifting it."""
+    weekdays = (
+        add_up(history, ["date"], "orders")
+        .groupBy(F.expr("weekday(date) AS weekday"))
+        .agg(F.expr("median(orders) AS typical"), F.expr("sum(orders) AS total"), F.expr("count(*) AS dates"))
+        .selectExpr("*", "sum(total) OVER () / sum(dates) OVER () AS average")
     )
+    prior = WEEKDAY_PRIOR_ORDERS
+    return weekdays.selectExpr("weekday", f"(dates * typical + {prior}) / (dates * average + {prior}) AS factor")

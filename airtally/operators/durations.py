@@ -91,6 +91,27 @@ def _describe(histogram: DataFrame) -> DataFrame:
     With n durations that add up to s, one stays if n * duration is within 3 * n * deviation of s.
     That test needs whole numbers only, so no rounding error drops a duration that lies on the limit.
     """
+    return (
+        _moments(histogram)
+        .selectExpr("*", f"{CLIP_DEVIATIONS} * n_times_deviation AS reach")
+        .selectExpr("*", "CAST(reach - reach % 1 AS decimal(30,0)) AS whole_reach")
+        .selectExpr("*", "s - whole_reach AS n_times_low", "s + whole_reach AS n_times_high")
+        .selectExpr(
+            "province",
+            "orders",
+            "n AS kept",
+            "rounds",
+            "double(s) / n AS mean_ms",
+            "n_times_deviation / n AS stddev_ms",
+            "greatest(shortest, (n_times_low + pmod(-n_times_low, n)) div n) AS low",
+            "least(longest, (n_times_high - pmod(n_times_high, n)) div n) AS high",
+            "low > shortest OR high < longest AS drops",
+        )
+    )
+
+
+def _moments(histogram: DataFrame) -> DataFrame:
+    """Per province, the number ``n`` of kept durations, their exact sum ``s``, range and spread."""
     exact = "CAST(duration_ms AS decimal(15,0))"
     sums = histogram.groupBy("province", "rounds").agg(
         F.expr("sum(orders) AS orders"),
@@ -103,19 +124,4 @@ def _describe(histogram: DataFrame) -> DataFrame:
     # n * squares - s * s, arranged so that the large terms cancel before they are multiplied by n.
     around_mean, rest = "(squares - (s div n) * (s + s % n))", "(s % n) * (s % n)"
     spread = f"coalesce(try_multiply(n, {around_mean}) - {rest}, n * double({around_mean}))"
-    whole_reach = "CAST(reach - reach % 1 AS decimal(30,0))"
-    return (
-        sums.selectExpr("*", f"sqrt({spread}) / n AS stddev_ms", f"{CLIP_DEVIATIONS} * sqrt({spread}) AS reach")
-        .selectExpr("*", f"s - {whole_reach} AS least", f"s + {whole_reach} AS most")
-        .selectExpr(
-            "province",
-            "orders",
-            "n AS kept",
-            "rounds",
-            "double(s) / n AS mean_ms",
-            "stddev_ms",
-            "greatest(shortest, (least + pmod(-least, n)) div n) AS low",
-            "least(longest, (most - pmod(most, n)) div n) AS high",
-            "low > shortest OR high < longest AS drops",
-        )
-    )
+    return sums.selectExpr("*", f"sqrt({spread}) AS n_times_deviation")

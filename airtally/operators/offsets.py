@@ -1,24 +1,14 @@
-"""Positions in the message topics: what is unread, where to start, and what is missing.
-
-One partition may hold a large part of all records, so nothing here orders a whole partition.
-Offsets are cut into blocks; records are ordered within a block, and blocks within a partition.
-"""
-
-from collections.abc import Sequence
+"""Readers' positions in the message topics: what is unread, and where to start."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.times import slot_start
 from airtally.operators.common import broadcast_if_small
-from airtally.settings import BATCH_SECONDS, RECORDS_PER_PARTITION
-
-BLOCK_BITS = 16
 
 PARTITION = ["topic", "partition_no"]
 POSITION_COLUMNS = "topic_partition string, next_offset bigint"
 # The name under which the offset store keeps a partition's position.
-_TOPIC_PARTITION = "concat(topic, '-', partition_no) AS topic_partition"
+TOPIC_PARTITION = "concat(topic, '-', partition_no) AS topic_partition"
 
 
 def group_positions(saved: DataFrame, group: str) -> DataFrame:
@@ -29,7 +19,7 @@ def group_positions(saved: DataFrame, group: str) -> DataFrame:
 def unread(records: DataFrame, positions: DataFrame) -> DataFrame:
     """The records at or after a reader's positions. A partition without position is all unread."""
     return (
-        records.selectExpr("*", _TOPIC_PARTITION)
+        records.selectExpr("*", TOPIC_PARTITION)
         .join(broadcast_if_small(positions), "topic_partition", "left")
         .where("next_offset IS NULL OR record_offset >= next_offset")
         .drop("topic_partition", "next_offset")
@@ -39,7 +29,7 @@ def unread(records: DataFrame, positions: DataFrame) -> DataFrame:
 def positions_after(records: DataFrame) -> DataFrame:
     """The positions of a reader that has consumed these records."""
     last = records.groupBy(*PARTITION).agg(F.expr("max(record_offset) + 1 AS next_offset"))
-    return last.selectExpr(_TOPIC_PARTITION, "next_offset")
+    return last.selectExpr(TOPIC_PARTITION, "next_offset")
 
 
 def furthest(positions: DataFrame) -> DataFrame:
@@ -72,123 +62,3 @@ def start_positions(saved: DataFrame, records: DataFrame) -> DataFrame:
            END AS status""",
         "if(first_offset IS NULL, NULL, greatest(first_offset, next_offset)) AS start_offset",
     )
-
-
-def backlog(saved: DataFrame, records: DataFrame, cap: int = RECORDS_PER_PARTITION) -> DataFrame:
-    """Per reader group and topic, the unread records and the batches of ``cap`` they will take.
-
-    Records are counted once per distinct saved position and never joined with the groups.
-    """
-    partitions = records.groupBy(*PARTITION).agg(
-        F.expr("count(*) AS all_records"), F.expr("min(broker_time) AS all_oldest")
-    )
-    # Every group gets the list of partitions, which is broker metadata and does not grow with traffic.
-    listed = partitions.agg(
-        F.expr(f"collect_list(struct(topic, {_TOPIC_PARTITION}, all_records, all_oldest))")
-    ).scalar()
-    readers = (
-        saved.select("group_id")
-        .distinct()
-        .withColumn("partitions", listed)
-        .selectExpr("group_id", "inline(partitions)")
-        .join(saved, ["group_id", "topic_partition"], "left")
-        .join(_remaining(saved, records), ["topic_partition", "next_offset"], "left")
-        .selectExpr(
-            "group_id",
-            "topic",
-            "if(next_offset IS NULL, all_records, records) AS records",
-            "if(next_offset IS NULL, all_oldest, oldest) AS oldest",
-        )
-    )
-    return readers.groupBy("group_id", "topic").agg(
-        F.expr("sum(records) AS unread"),
-        F.expr("count_if(records > 0) AS lagging_partitions"),
-        F.expr("max(records) AS worst_partition"),
-        F.expr(f"(max(records) + {cap - 1}) div {cap} AS batches"),
-        F.expr("min(oldest) AS oldest_unread"),
-    )
-
-
-def _remaining(saved: DataFrame, records: DataFrame) -> DataFrame:
-    """Per distinct saved position, the number of records from it on and their oldest arrival."""
-    position = ["topic_partition", "next_offset"]
-    block = ["topic_partition", "block"]
-    figures = [F.expr("sum(records) AS records"), F.expr("min(oldest) AS oldest")]
-    marks = saved.selectExpr(*position, f"shiftright(next_offset, {BLOCK_BITS}) AS block").distinct()
-    singles = records.selectExpr(
-        _TOPIC_PARTITION,
-        f"shiftright(record_offset, {BLOCK_BITS}) AS block",
-        "record_offset AS place",
-        "1L AS records",
-        "broker_time AS oldest",
-    )
-    in_own_block = _from_each_mark(
-        singles.join(marks, block, "left_semi"), marks.selectExpr("*", "next_offset AS place"), block
-    )
-    in_later_blocks = _from_each_mark(
-        singles.groupBy(*block).agg(*figures).selectExpr("*", "block AS place"),
-        marks.selectExpr("*", "block + 1 AS place"),
-        ["topic_partition"],
-    )
-    return in_own_block.union(in_later_blocks).groupBy(*position).agg(*figures)
-
-
-def _from_each_mark(counted: DataFrame, marks: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Give each mark the records of its group whose ``place`` is at least its own."""
-    onwards = f"OVER (PARTITION BY {', '.join(within)} ORDER BY place DESC)"
-    return (
-        counted.unionByName(marks, allowMissingColumns=True)
-        .selectExpr(
-            "topic_partition",
-            "next_offset",
-            f"coalesce(sum(records) {onwards}, 0) AS records",
-            f"min(oldest) {onwards} AS oldest",
-        )
-        .where("next_offset IS NOT NULL")
-    )
-
-
-def partition_health(records: DataFrame, batch_seconds: int = BATCH_SECONDS) -> DataFrame:
-    """Per partition, the gaps in its offsets and its most records in one batch interval."""
-    singles = records.selectExpr(
-        *PARTITION,
-        f"shiftright(record_offset, {BLOCK_BITS}) AS block",
-        "record_offset AS first_offset",
-        "record_offset AS last_offset",
-        "1L AS records",
-        "0L AS gaps",
-        "0L AS largest_gap",
-    )
-    spans = _join_spans(_join_spans(singles, [*PARTITION, "block"]), PARTITION)
-    peaks = (
-        records.groupBy(*PARTITION, slot_start("broker_time", batch_seconds))
-        .count()
-        .groupBy(*PARTITION)
-        .agg(F.expr("max(count) AS peak_records"))
-    )
-    return spans.join(peaks, PARTITION).selectExpr(
-        *PARTITION,
-        "records",
-        "first_offset",
-        "last_offset",
-        "gaps",
-        "last_offset - first_offset - (records - 1) AS missing",
-        "largest_gap",
-        "peak_records",
-    )
-
-
-def _join_spans(spans: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Combine each group's disjoint spans of offsets into one, adding the gaps between them."""
-    previous = f"lag(last_offset) OVER (PARTITION BY {', '.join(within)} ORDER BY first_offset)"
-    return (
-        spans.selectExpr("*", f"coalesce(first_offset - {previous} - 1, 0) AS gap")
-        .groupBy(*within)
-        .agg(
-            F.expr("min(first_offset) AS first_offset"),
-            F.expr("max(last_offset) AS last_offset"),
-            F.expr("sum(records) AS records"),
-            F.expr("sum(gaps) + count_if(gap > 0) AS gaps"),
-            F.expr("max(greatest(largest_gap, gap)) AS largest_gap"),
-        )
-    )

@@ -1,92 +1,112 @@
 """Sudden rises of the nationwide failure rate, and what explains each."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.numbers import fee_band
-from airtally.functions.times import bucket_start
+from airtally.functions.numbers import fee_band, round_down
+from airtally.functions.times import MILLIS_PER_DAY, MILLIS_PER_HOUR, MILLIS_PER_MINUTE, time_from_millis
 from airtally.operators.common import add_up
 from airtally.operators.totals import with_failed
 from airtally.workspace import checkpointed
 
 TRAITS = ("province", "fee_band", "bussiness_rst", "inter_fac_rst")
 
+SLOT_MILLIS = 15 * MILLIS_PER_MINUTE
 BASELINE_DAYS = 7
+# A slot is part of a spike with this many failures, this many times the usual failure rate, and a
+# rise of this many standard errors.
 MIN_FAILURES = 5
 MIN_RISE = 1.5
 MIN_SCORE = 4
 
+_SPIKE = ("start_time", "end_time", "failure_rate", "usual_rate")
+
 
 def spike_causes(orders: DataFrame, causes: int = 5) -> DataFrame:
-    """For each hour with a spike, the combinations of ``TRAITS`` that explain it best.
+    """For each spike, the combinations of ``TRAITS`` that explain it best. A null trait stands for any value.
 
-    A combination's ``excess`` is its failures beyond what the same hour of the days before leads
-    one to expect. It ranks high if that covers much of the hour's excess (``explained``) and if few
-    of its own failures were to be expected (``surprise``). A null trait stands for any value.
+    A combination's excess is its failures beyond what the same hours of the days before lead one to
+    expect. It ranks high if that covers much of the spike's excess (``explained``) and if few of its
+    own failures were to be expected (``surprise``). Of equally good ones the simpler comes first.
     """
-    banded = with_failed(orders).withColumn("fee_band", fee_band("fee"))
-    counted = add_up(banded, ["hour", *TRAITS], "orders", "failed")
-    cells = checkpointed(counted.withColumn("start", bucket_start("hour")))
-    compared = (
-        _spikes(add_up(cells, ["hour", "start"], "orders", "failed"))
-        .selectExpr("*", f"explode(sequence(0, {BASELINE_DAYS})) AS days_back")
-        .withColumn("start", F.expr("start - INTERVAL '1' DAY * days_back"))
-        .join(cells.where("failed > 0").drop("hour"), "start")
-    )
-    spike = ["hour", "failure_rate", "usual_rate", "hour_excess"]
-    subsets = [
-        [trait for place, trait in enumerate(TRAITS) if chosen >> place & 1] for chosen in range(1, 2 ** len(TRAITS))
-    ]
-    combinations = (
-        compared.groupingSets([spike + subset for subset in subsets], *spike, *TRAITS)
-        .agg(
-            F.expr("sum(if(days_back = 0, failed, 0)) AS failed"),
-            F.expr("sum(if(days_back = 0, 0, failed)) * max(scale) AS expected"),
-        )
-        .selectExpr("*", "failed - expected AS excess")
-        .where("excess > 0")
-        .selectExpr("*", "least(excess / hour_excess, 1) AS explained", "excess / failed AS surprise")
+    described = with_failed(orders).withColumns(
+        {"fee_band": fee_band("fee"), "slot": round_down("request_ms", SLOT_MILLIS)}
     )
+    counted = add_up(described, ["slot", *TRAITS], "orders", "failed")
+    cells = checkpointed(counted.withColumn("hour", round_down("slot", MILLIS_PER_HOUR)))
+    spikes = _as_spikes(_unusual_slots(add_up(cells, ["hour", "slot"], "orders", "failed")))
+
     open_traits = " + ".join(f"int({trait} IS NULL)" for trait in TRAITS)
     best_first = f"explained * surprise DESC, {open_traits} DESC, {', '.join(TRAITS)}"
-    return combinations.selectExpr(
-        "hour",
-        "failure_rate",
-        "usual_rate",
-        f"row_number() OVER (PARTITION BY hour ORDER BY {best_first}) AS rank",
-        *TRAITS,
-        "failed",
-        "expected",
-        "explained",
-        "surprise",
-    ).where(f"rank <= {causes}")
-
-
-def _spikes(hours: DataFrame) -> DataFrame:
-    """The hours whose failure rate is both far and significantly above the usual one.
-
-    Nights fail more than days, so an hour is compared with the same hour of the days before. The
+    return (
+        _candidate_causes(spikes, cells)
+        .selectExpr("*", "least((failed - expected) / excess, 1) AS explained", "1 - expected / failed AS surprise")
+        .selectExpr("*", f"row_number() OVER (PARTITION BY start_time ORDER BY {best_first}) AS rank")
+        .where(f"rank <= {causes}")
+        .select(*_SPIKE, "rank", *TRAITS, "failed", "expected", "explained", "surprise")
+    )
+
+
+def _unusual_slots(slots: DataFrame) -> DataFrame:
+    """The slots whose failure rate is both far and significantly above the usual one.
+
+    Nights fail more than days, so a slot is compared with the same hour of the days before. The
     test is that for two proportions, which does not trust a baseline of a few orders.
     """
-    before = f"""OVER (PARTITION BY hour(start) ORDER BY start RANGE BETWEEN
-                       INTERVAL '{BASELINE_DAYS}' DAY PRECEDING AND INTERVAL '1' DAY PRECEDING)"""
+    before = f"""OVER (PARTITION BY pmod(hour, {MILLIS_PER_DAY}) ORDER BY hour
+                       RANGE BETWEEN {BASELINE_DAYS * MILLIS_PER_DAY} PRECEDING AND {MILLIS_PER_DAY} PRECEDING)"""
     return (
-        hours.selectExpr("*", f"sum(orders) {before} AS base_orders", f"sum(failed) {before} AS base_failed")
+        slots.selectExpr("*", f"sum(orders) {before} AS base_orders", f"sum(failed) {before} AS base_failed")
         .selectExpr(
             "*",
-            "failed / orders AS failure_rate",
-            "base_failed / base_orders AS usual_rate",
+            "failed / orders AS rate",
+            "base_failed / base_orders AS base_rate",
             "(failed + base_failed) / (orders + base_orders) AS pooled",
             "sqrt(pooled * (1 - pooled) * (1 / orders + 1 / base_orders)) AS standard_error",
         )
-        .where(f"failed >= {MIN_FAILURES} AND failure_rate >= {MIN_RISE} * usual_rate")
-        .where(f"failure_rate - usual_rate > {MIN_SCORE} * standard_error")
+        .where(f"failed >= {MIN_FAILURES} AND rate >= {MIN_RISE} * base_rate")
+        .where(f"rate - base_rate > {MIN_SCORE} * standard_error")
+    )
+
+
+def _as_spikes(slots: DataFrame) -> DataFrame:
+    """Give each unusual slot the figures of its spike, the unbroken run of them that it is in.
+
+    A year has 35,000 slots and few are unusual, so one task can number them.
+    """
+    spike = "OVER (PARTITION BY run)"
+    return (
+        slots.selectExpr("*", f"slot - {SLOT_MILLIS}L * row_number() OVER (ORDER BY slot) AS run")
         .selectExpr(
             "hour",
-            "start",
-            "failure_rate",
-            "usual_rate",
-            "failed - orders * usual_rate AS hour_excess",
+            "slot AS spike_slot",
             "orders / base_orders AS scale",
+            f"min(slot) {spike} AS start_time",
+            f"max(slot) {spike} + {SLOT_MILLIS} AS end_time",
+            f"sum(failed) {spike} / sum(orders) {spike} AS failure_rate",
+            f"sum(orders * base_rate) {spike} / sum(orders) {spike} AS usual_rate",
+            f"sum(failed - orders * base_rate) {spike} AS excess",
+        )
+        .withColumns({name: time_from_millis(name) for name in ("start_time", "end_time")})
+    )
+
+
+def _candidate_causes(spikes: DataFrame, cells: DataFrame) -> DataFrame:
+    """Per spike, every combination of traits that ``failed`` more often than ``expected``."""
+    compared = (
+        spikes.selectExpr("*", f"explode(sequence(0L, {BASELINE_DAYS})) AS days_back")
+        .withColumn("hour", F.expr(f"hour - days_back * {MILLIS_PER_DAY}"))
+        .join(cells.where("failed > 0"), "hour")
+    )
+    spike = [*_SPIKE, "excess"]
+    subsets = [subset for size in range(1, len(TRAITS) + 1) for subset in combinations(TRAITS, size)]
+    return (
+        compared.groupingSets([[*spike, *subset] for subset in subsets], *spike, *TRAITS)
+        .agg(
+            F.expr("sum(if(slot = spike_slot, failed, 0)) AS failed"),
+            F.expr("sum(if(days_back > 0, failed * scale, 0)) AS expected"),
         )
+        .where("failed > expected")
     )

@@ -10,6 +10,7 @@ from airtally.functions.numbers import as_double, ratio, round_down
 from airtally.functions.times import (
     HOUR,
     MILLIS_PER_DAY,
+    MILLIS_PER_HOUR,
     MILLIS_PER_MINUTE,
     MINUTE,
     MINUTES_PER_DAY,
@@ -92,7 +93,7 @@ def peak_concurrency(orders: DataFrame) -> DataFrame:
     minutes = (
         _peaks(levels.where("started > 0"), "minute")
         .join(carried, "minute")
-        .withColumns({"level": F.expr("carried + level"), "hour": round_down("minute", 60 * MILLIS_PER_MINUTE)})
+        .withColumns({"level": F.expr("carried + level"), "hour": round_down("minute", MILLIS_PER_HOUR)})
     )
     return (
         _peaks(minutes, "hour")

@@ -11,7 +11,8 @@ from airtally.operators import deltas
 from airtally.operators.common import add_up
 from airtally.operators.stored_results import counter_columns, counters_per_day
 from airtally.operators.totals import for_report
-from airtally.plans.inputs import Playback, dictionary
+from airtally.plans.inputs import dictionary
+from airtally.plans.playback import Playback, TopicPlayback
 from airtally.plans.sql import counters_of, statement, top_province_days_of
 from airtally.sinks.reports import ReportStores
 from airtally.sources.tables import read_table, table_path
@@ -23,7 +24,7 @@ def _app(spark: SparkSession, data_dir: str, playback: Playback, outputs: Collec
     return RechargeApp(spark, table_path(data_dir, "province_lines"), playback.output, outputs=outputs)
 
 
-def _play(app: RechargeApp, playback: Playback) -> ReportStores:
+def _play(app: RechargeApp, playback: TopicPlayback) -> ReportStores:
     playback.play(lambda run: app.start(playback.topics, run))
     return app.stores
 
@@ -34,7 +35,7 @@ def _stacked(*parts: DataFrame) -> DataFrame:
 
 def recharge_stream_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final content of all the application's outputs, one below the other."""
-    playback = Playback(spark, data_dir)
+    playback = TopicPlayback(spark, data_dir)
     stores = _play(_app(spark, data_dir, playback), playback)
     counters = stores.counters.read()
     province_days = deltas.province_totals(stores.province_deltas.read())
@@ -81,7 +82,7 @@ RECHARGE_STREAM_APP_SQL = statement(f"""
 
 def recharge_stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inherited counters after the application went on from the saved positions."""
-    playback = Playback(spark, data_dir)
+    playback = TopicPlayback(spark, data_dir)
     app = _app(spark, data_dir, playback, ["counters"])
     adopt_stores(spark, data_dir, app.stores, ["saved_offsets", "stored_counters"])
     return _play(app, playback).counters.read()
@@ -97,7 +98,7 @@ RECHARGE_STREAM_RESUME_SQL = statement(f"""
 def offset_commit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offset store after the metrics group read its unread records, and what changed in it."""
     saved = read_table(spark, data_dir, "saved_offsets")
-    playback = Playback(spark, data_dir)
+    playback = TopicPlayback(spark, data_dir)
     app = _app(spark, data_dir, playback, outputs=[])
     adopt_stores(spark, data_dir, app.stores, ["saved_offsets"])
     return (
@@ -127,7 +128,7 @@ OFFSET_COMMIT_SQL = statement("""
 
 def province_ranking_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten after the running totals were restored from the province log and the rest was read."""
-    playback = Playback(spark, data_dir)
+    playback = TopicPlayback(spark, data_dir)
     app = _app(spark, data_dir, playback, ["province_deltas", "ranking"])
     adopt_stores(spark, data_dir, app.stores, ["saved_offsets", "province_deltas"])
     return _play(app, playback).ranking.read()
@@ -149,7 +150,7 @@ def recharge_stream_crash_recovery(spark: SparkSession, data_dir: str, crash_in_
         if batch_id == crash_in_batch:
             raise RuntimeError(alarm)
 
-    playback = Playback(spark, data_dir, instalments=3)
+    playback = TopicPlayback(spark, data_dir, batches=3)
     for _ in playback.deliveries:
         try:
             _app(spark, data_dir, playback).start(playback.topics, playback.run, crash).awaitTermination()
@@ -189,9 +190,9 @@ RECHARGE_STREAM_CRASH_RECOVERY_SQL = statement("""
 
 
 def _streamed_counters(spark: SparkSession, data_dir: str, bucket: str) -> DataFrame:
-    playback = Playback(spark, data_dir)
+    playback = TopicPlayback(spark, data_dir)
     store = ReportStores(spark, playback.output).counters
-    playback.play(lambda run: metrics.start_counters(playback.topics.stream(spark), bucket, store, run))
+    playback.play(lambda run: metrics.start_counters(playback.rows, bucket, store, run))
     return counter_columns(store.read(), bucket)
 
 
@@ -229,14 +230,14 @@ STREAM_HOURLY_FAILURES_SQL = statement("""
 
 def stream_province_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed province log added up: orders and successes per province and day."""
-    playback = Playback(spark, data_dir)
+    playback = TopicPlayback(spark, data_dir)
     stores = _play(_app(spark, data_dir, playback, ["province_deltas"]), playback)
     return deltas.province_totals(stores.province_deltas.read())
 
 
 def stream_hourly_success_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed hourly log added up: successful top-ups and their amount per hour."""
-    playback = Playback(spark, data_dir)
+    playback = TopicPlayback(spark, data_dir)
     stores = _play(_app(spark, data_dir, playback, ["hourly_deltas"]), playback)
     return for_report(deltas.hourly_totals(stores.hourly_deltas.read()))
 
@@ -254,10 +255,10 @@ SUMMED_HOURLY_LOG_SQL = statement("""
 
 def stream_province_day_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live snapshot of the ten busiest province-days, with their success rate."""
-    playback = Playback(spark, data_dir)
+    playback = TopicPlayback(spark, data_dir)
     snapshot = ReportStores(spark, playback.output).ranking
     names = dictionary(spark, data_dir)
-    playback.play(lambda run: metrics.start_ranking(playback.topics.stream(spark), names, snapshot, run))
+    playback.play(lambda run: metrics.start_ranking(playback.rows, names, snapshot, run))
     return snapshot.read()
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from airtally.jobs import archive
 from airtally.operators.json_objects import field_profile
 from airtally.operators.totals import for_report
-from airtally.plans.inputs import Playback, archive_files
+from airtally.plans.inputs import archive_files
+from airtally.plans.playback import LinePlayback
 from airtally.plans.sql import statement
 from airtally.sinks.topics import FolderPublisher
 from airtally.sources.tables import read_table
@@ -68,7 +69,7 @@ ARCHIVE_DAILY_BACKFILL_SQL = statement("""
 def archive_replay(spark: SparkSession, data_dir: str, topic: str = "recharge") -> DataFrame:
     """What a topic holds after the archived files were replayed into it, with a stop midway."""
     cores = spark.sparkContext.defaultParallelism
-    playback = Playback(spark, data_dir, "archive_lines")
+    playback = LinePlayback(spark, data_dir, "archive_lines")
     target = FolderPublisher(playback.output, topic, partitions=cores)
     limit = RateLimit(REPLAY_LINES_PER_SECOND_AND_CORE * cores, files_per_batch=cores)
     playback.play(lambda run: start_replay(spark, playback.inbox, target, limit, run))

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.operators import goods
 from airtally.operators.totals import for_report
-from airtally.plans.inputs import Playback
+from airtally.plans.playback import LinePlayback
 from airtally.plans.sql import statement
 from airtally.sources.tables import read_table
-from airtally.sources.text_files import stream_lines
 from airtally.streaming.goods import GoodsRevenue, HeavyGoods
 
 
@@ -23,11 +22,10 @@ GOODS_REVENUE_SQL = statement("""
 
 def goods_revenue_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored revenue counters after the shop log's files were added to them in two runs."""
-    playback = Playback(spark, data_dir, "goods_log")
+    playback = LinePlayback(spark, data_dir, "goods_log")
     revenue = GoodsRevenue(spark, playback.output)
     revenue.open_with(read_table(spark, data_dir, "goods_counters"))
-    playback.play(lambda run: revenue.start(stream_lines(spark, playback.inbox), run))
-    return revenue.read()
+    return playback.result_of(revenue)
 
 
 GOODS_REVENUE_MERGE_SQL = statement("""
@@ -51,7 +49,5 @@ GOODS_REVENUE_RANKING_SQL = statement("""
 
 def approx_heavy_goods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The goods on at least 1% of the streamed lines, found without a counter for every name."""
-    playback = Playback(spark, data_dir, "goods_log")
-    heavy = HeavyGoods(spark, playback.output)
-    playback.play(lambda run: heavy.start(stream_lines(spark, playback.inbox), run))
-    return heavy.read()
+    playback = LinePlayback(spark, data_dir, "goods_log")
+    return playback.result_of(HeavyGoods(spark, playback.output))

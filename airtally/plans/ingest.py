@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.jobs.order_table import OrderTable
 from airtally.operators import messages, provinces
-from airtally.plans.inputs import Playback, dictionary, landed_orders
+from airtally.plans.inputs import dictionary, landed_orders
+from airtally.plans.playback import TopicPlayback
 from airtally.plans.sql import statement
 from airtally.sources.tables import read_table
 from airtally.streaming.landing import DeadLetters, LandedOrders
@@ -40,7 +41,7 @@ RECHARGE_ORDERS_SQL = statement("""
 
 def topic_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed order table that a stream of the topics lands."""
-    playback = Playback(spark, data_dir)
+    playback = TopicPlayback(spark, data_dir)
     return playback.result_of(LandedOrders(spark, playback.output))
 
 
@@ -53,7 +54,7 @@ TOPIC_ORDERS_SQL = statement("""
 
 def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine that a stream of the topics fills: every bad record with its raw text and reason."""
-    playback = Playback(spark, data_dir)
+    playback = TopicPlayback(spark, data_dir)
     return playback.result_of(DeadLetters(spark, playback.output))
 
 

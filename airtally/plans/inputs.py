@@ -1,15 +1,10 @@
 """The inputs that the ready-made queries share."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.operators.messages import orders_in_fields
 from airtally.operators.provinces import build_dictionary, with_province
-from airtally.sources.deliveries import Deliveries, deliver_lines, deliver_records
 from airtally.sources.tables import read_table
-from airtally.sources.topics import FolderTopics
-from airtally.streaming.run import Run, Streams, TopicJob, wait_for
 from airtally.workspace import new_workspace
 
 
@@ -32,32 +27,3 @@ def archive_files(spark: SparkSession, data_dir: str) -> str:
     folder = new_workspace(spark, "archive")
     read_table(spark, data_dir, "archive_lines").select("line_text").write.text(folder)
     return folder
-
-
-class Playback:
-    """Plays a stored table, whole, through a streaming job that writes to ``output``.
-
-    The table reaches ``inbox`` in instalments, and the job is started anew from its checkpoint for
-    each. So every result has been through several batches and a restart. This is catching up on
-    history, not live intake, so batches are neither timed nor capped.
-    """
-
-    def __init__(self, spark: SparkSession, data_dir: str, table: str = "topic_records", instalments: int = 2):
-        self._spark = spark
-        folder = new_workspace(spark, table)
-        deliver = deliver_records if table == "topic_records" else deliver_lines
-        self.deliveries: Deliveries = deliver(read_table(spark, data_dir, table), folder, instalments)
-        self.inbox = self.deliveries.inbox
-        self.topics = FolderTopics(self.inbox, records_per_partition=None)
-        self.run = Run(f"{folder}/checkpoint", catch_up=True)
-        self.output = f"{folder}/output"
-
-    def play(self, start: Callable[[Run], Streams]) -> None:
-        for _ in self.deliveries:
-            wait_for(start(self.run))
-
-    def result_of(self, job: TopicJob) -> DataFrame:
-        """Play the topics through a job and read what it has written."""
-        records = self.topics.stream(self._spark)
-        self.play(lambda run: job.start(records, run))
-        return job.read()

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.operators.totals import for_report
-from airtally.plans.inputs import Playback, dictionary, landed_orders
+from airtally.plans.inputs import dictionary, landed_orders
+from airtally.plans.playback import TopicPlayback
 from airtally.plans.sql import statement
 from airtally.streaming.alerts import FailureAlerts
 from airtally.streaming.closed_minutes import ClosedMinutes
@@ -20,7 +21,7 @@ _PAYMENTS_SQL = """payments AS (
 
 def order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current row of every order id, from the landed history with the stream upserted into it."""
-    playback = Playback(spark, data_dir)
+    playback = TopicPlayback(spark, data_dir)
     status = OrderStatus(spark, playback.output)
     status.load_history(landed_orders(spark, data_dir))
     return playback.result_of(status)
@@ -38,7 +39,7 @@ ORDER_STATUS_UPSERT_SQL = statement("""
 
 def stream_dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals in which each resent notification counts only as it first arrived."""
-    playback = Playback(spark, data_dir)
+    playback = TopicPlayback(spark, data_dir, in_order=True)
     return for_report(playback.result_of(UniqueDailyTotals(spark, playback.output)))
 
 
@@ -53,7 +54,7 @@ STREAM_DEDUP_ORDERS_SQL = statement("""
 
 def stream_closed_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final figures of every minute that a ten-minute lateness limit has closed."""
-    playback = Playback(spark, data_dir)
+    playback = TopicPlayback(spark, data_dir, in_order=True)
     return for_report(playback.result_of(ClosedMinutes(spark, playback.output)))
 
 
@@ -71,7 +72,7 @@ STREAM_CLOSED_MINUTES_SQL = statement("""
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute windows in which most of a province's top-ups failed."""
-    playback = Playback(spark, data_dir)
+    playback = TopicPlayback(spark, data_dir)
     return playback.result_of(FailureAlerts(spark, playback.output, dictionary(spark, data_dir)))
 
 
@@ -88,7 +89,7 @@ STREAM_FAILURE_ALERTS_SQL = statement("""
 
 def stream_retry_storms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions in which one order id sent three or more notifications in quick succession."""
-    playback = Playback(spark, data_dir)
+    playback = TopicPlayback(spark, data_dir, in_order=True)
     return playback.result_of(RetryStorms(spark, playback.output))
 
 
@@ -109,7 +110,7 @@ STREAM_RETRY_STORMS_SQL = statement("""
 
 def stream_pay_notify_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment paired with each outcome that followed within 15 minutes, and the customer's wait."""
-    playback = Playback(spark, data_dir)
+    playback = TopicPlayback(spark, data_dir)
     return playback.result_of(PaymentWaits(spark, playback.output))
 
 
@@ -122,7 +123,7 @@ STREAM_PAY_NOTIFY_JOIN_SQL = statement(f"""
 
 def stream_unanswered_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments that got no top-up outcome within 15 minutes."""
-    playback = Playback(spark, data_dir)
+    playback = TopicPlayback(spark, data_dir)
     return playback.result_of(UnansweredPayments(spark, playback.output))
 
 

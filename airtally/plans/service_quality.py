@@ -80,7 +80,7 @@ FAILURE_RATE_ANOMALIES_SQL = statement("""
 
 
 def failure_spike_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hours with a sudden rise in failures, each with the five likeliest combinations of causes."""
+    """Sudden rises in the failure rate, each with the five likeliest combinations of causes."""
     return spikes.spike_causes(named_orders(spark, data_dir))
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.operators import offsets
+from airtally.operators import offsets, topic_health
 from airtally.sources.tables import read_table
 
 
@@ -39,7 +39,7 @@ START_OFFSETS_SQL = """
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reader group's backlog per topic, and the number of capped batches it needs to catch up."""
     saved = read_table(spark, data_dir, "saved_offsets")
-    return offsets.backlog(saved, read_table(spark, data_dir, "topic_records"))
+    return topic_health.backlog(saved, read_table(spark, data_dir, "topic_records"))
 
 
 CONSUMER_LAG_SQL = """
@@ -60,7 +60,7 @@ CONSUMER_LAG_SQL = """
 
 def partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic partition's missing offsets and its peak load per ten-second batch."""
-    return offsets.partition_health(read_table(spark, data_dir, "topic_records"))
+    return topic_health.partition_health(read_table(spark, data_dir, "topic_records"))
 
 
 PARTITION_HEALTH_SQL = """

@@ -4,5 +4,8 @@
 BATCH_SECONDS = 10
 RECORDS_PER_PARTITION = 10_000
 
+# The most records in one file of a topic that is a folder.
+RECORDS_PER_FILE = 10_000
+
 # The reader group under which the metrics job saves its positions.
 METRICS_GROUP = "metrics"

@@ -26,6 +26,7 @@ Transform = Callable[[DataFrame], DataFrame]
 # At one batch every ten seconds, readers have an hour to finish, and small files last ten minutes.
 KEPT_VERSIONS = 360
 MOST_FOLDERS = 60
+_BULK_TIER = 99
 
 
 class Change(NamedTuple):
@@ -39,9 +40,11 @@ class Change(NamedTuple):
 
 
 class _Folder(NamedTuple):
+    """Rows of one part. They start in ``tier`` 0 and rise by one whenever they are compacted."""
+
     name: str
     part: str
-    compactions: int
+    tier: int
 
 
 @dataclass(frozen=True)
@@ -97,7 +100,7 @@ class Table:
         return self._latest().applied.get(writer)
 
     def parts_of(self, rows: DataFrame) -> set[str]:
-        """The parts that rows fall into."""
+        """The parts that rows fall into. Parts are periods or states, so traffic does not add to them."""
         return {part for (part,) in rows.selectExpr(self._split_by).distinct().collect()}
 
     def append(self, rows: DataFrame, change: Change | None = None) -> None:
@@ -150,18 +153,18 @@ class Table:
         reader = self._spark.read.schema(self._schema).option("basePath", self._data())
         return reader.parquet(*[self._data(folder.name) for folder in folders]).selectExpr(*self._schema.names)
 
-    def _write(self, rows: DataFrame, compactions: int = 0) -> list[_Folder]:
+    def _write(self, rows: DataFrame, tier: int = 0) -> list[_Folder]:
         """Write rows where no reader looks yet, with one folder for each part."""
         rows = rows.to(self._schema)
         root = f"write=w{uuid.uuid4().hex}"
         if self._split_by is None:
             rows.write.parquet(self._data(root))
-            new = [_Folder(root, "", compactions)]
+            new = [_Folder(root, "", tier)]
         else:
             # Rebalancing gathers small parts into few files and spreads a large one over many tasks.
             rows.hint("rebalance", self._split_by).write.parquet(self._data(root), partitionBy=self._split_by)
             names = files.list_names(self._spark, self._data(root))
-            new = [_Folder(f"{root}/{name}", name.partition("=")[2], compactions) for name in names]
+            new = [_Folder(f"{root}/{name}", name.partition("=")[2], tier) for name in names]
         self._own.add(self._data(root), *[self._data(folder.name) for folder in new])
         if not new:
             self._own.remove(self._data(root))
@@ -181,11 +184,11 @@ class Table:
         self._compact_if_crowded(_Version(base.number + 1, folders, applied))
 
     def _compact_if_crowded(self, version: _Version) -> None:
-        sizes = Counter((folder.part, folder.compactions) for folder in version.folders)
-        for (part, compactions), size in sizes.most_common(1):
+        sizes = Counter((folder.part, folder.tier) for folder in version.folders)
+        for (part, tier), size in sizes.most_common(1):
             if size > self._most_folders:
-                crowd = [folder for folder in version.folders_of([part]) if folder.compactions == compactions]
-                self._commit(version, self._write(self._compacted(self._scan(crowd)), compactions + 1), crowd)
+                crowd = [folder for folder in version.folders_of([part]) if folder.tier == tier]
+                self._commit(version, self._write(self._compacted(self._scan(crowd)), tier + 1), crowd)
 
     def _remove_expired(self) -> None:
         while len(self._replaced) > self._kept_versions:
@@ -226,6 +229,12 @@ class KeyedTable(Table):
         super().__init__(spark, path, schema, most_folders=most_folders)
         self._combine = combine
 
+    def load(self, rows: DataFrame, change: Change) -> None:
+        """Upsert a bulk of rows, such as a history, that is too large to be compacted along with batches."""
+        base = self._latest()
+        if not base.includes(change):
+            self._commit(base, self._write(self._combine(rows), _BULK_TIER), [], change)
+
     def upsert(self, rows: DataFrame, change: Change | None = None) -> None:
         self.append(self._combine(rows), change)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from airtally import files
 from airtally.functions.numbers import MOST_ROWS_IN_TASK, row_in_task
-from airtally.settings import RECORDS_PER_PARTITION
+from airtally.settings import RECORDS_PER_FILE
 from airtally.sinks.table import Change
 from airtally.sources.tables import SCHEMAS
 
@@ -42,7 +42,6 @@ class FolderPublisher:
     path: str
     topic: str
     partitions: int = 1
-    records_per_file: int = RECORDS_PER_PARTITION
 
     def publish(self, messages: DataFrame, change: Change) -> None:
         spark = messages.sparkSession
@@ -58,7 +57,7 @@ class FolderPublisher:
             "payload",
         )
         draft = f"{self.path}/.{uuid.uuid4().hex}"
-        records.write.option("maxRecordsPerFile", self.records_per_file).parquet(draft)
+        records.write.option("maxRecordsPerFile", RECORDS_PER_FILE).parquet(draft)
         files.move(spark, draft, f"{self.path}/{change}")
 
     def read(self, spark: SparkSession) -> DataFrame:

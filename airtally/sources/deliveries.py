@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from airtally import files
 from airtally.functions.times import epoch_micros, time_from_micros
-from airtally.settings import RECORDS_PER_PARTITION
+from airtally.settings import RECORDS_PER_FILE
 
 
 class Deliveries:
@@ -58,9 +58,9 @@ def deliver_records(records: DataFrame, folder: str, count: int) -> Deliveries:
     instalment = F.lit(0)
     for end in arrivals.period_ends(count)[:-1]:
         instalment += (F.col("broker_time") > time_from_micros(end)).cast("int")
-    # Enough files for all cores, but none smaller than one partition's batch.
+    # Enough files for all cores, but none smaller than those of a live topic.
     cores = records.sparkSession.sparkContext.defaultParallelism
-    per_file = max(arrivals.rows // (count * cores), RECORDS_PER_PARTITION)
+    per_file = max(arrivals.rows // (count * cores), RECORDS_PER_FILE)
     return Deliveries(records.withColumn("instalment", instalment), folder, "parquet", maxRecordsPerFile=per_file)
 
 

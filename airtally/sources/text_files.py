@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airtally.sources.folders import folder_reader
 from airtally.sources.tables import SCHEMAS
 
 _LINE_COLUMNS = ("_metadata.file_name AS file_name", "value AS line_text")
@@ -13,12 +14,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """``read_lines`` as a stream, oldest files first. A file must be complete when it appears."""
-    # By default Spark would silently pass over a file that is a week older than the newest one read.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(folder, recursiveFileLookup=True).selectExpr(*_LINE_COLUMNS)
+    """``read_lines`` as a stream."""
+    return folder_reader(spark, files_per_batch).text(folder).selectExpr(*_LINE_COLUMNS)
 
 
 def read_dictionary_lines(spark: SparkSession, path: str) -> DataFrame:

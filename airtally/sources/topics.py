@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.times import time_from_micros
-from airtally.settings import RECORDS_PER_PARTITION
+from airtally.settings import RECORDS_PER_FILE, RECORDS_PER_PARTITION
+from airtally.sources.folders import folder_reader
 from airtally.sources.tables import SCHEMAS
 
 # Kafka's stand-in for the offset of the oldest record that a partition still holds.
@@ -74,20 +75,15 @@ def from_kafka_rows(rows: DataFrame, time_zone: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderTopics:
-    """Topics as a folder that receives Parquet files of records, at any depth.
-
-    A file is the smallest unit of a batch. The intake cap is therefore turned into a number of
-    files, which holds as long as no file has more than ``records_per_file`` records.
-    """
+    """Topics as a folder that receives Parquet files of records, at any depth. ``None`` lifts the cap."""
 
     path: str
-    partitions: int = 1
-    records_per_partition: int | None = RECORDS_PER_PARTITION
-    records_per_file: int = RECORDS_PER_PARTITION
+    files_per_batch: int | None = 1
+
+    @classmethod
+    def capped(cls, path: str, partitions: int, records_per_partition: int = RECORDS_PER_PARTITION) -> "FolderTopics":
+        """Turn an intake cap into whole files, which have at most ``RECORDS_PER_FILE`` records each."""
+        return cls(path, max(partitions * records_per_partition // RECORDS_PER_FILE, 1))
 
     def stream(self, spark: SparkSession, positions: DataFrame | None = None) -> DataFrame:
-        reader = spark.readStream.schema(SCHEMAS["topic_records"]).option("recursiveFileLookup", True)
-        if self.records_per_partition is not None:
-            files = self.records_per_partition * self.partitions // self.records_per_file
-            reader = reader.option("maxFilesPerTrigger", max(files, 1))
-        return reader.parquet(self.path)
+        return folder_reader(spark, self.files_per_batch).schema(SCHEMAS["topic_records"]).parquet(self.path)

@@ -25,7 +25,7 @@ class GoodsRevenue:
 
     def open_with(self, balances: DataFrame) -> None:
         """Take over (goods, total) rows of an earlier system. Only the first call has an effect."""
-        self._counters.upsert(balances.selectExpr("goods", "total AS opening", "0 AS added"), OPENING)
+        self._counters.load(balances.selectExpr("goods", "total AS opening", "0 AS added"), OPENING)
 
     def start(self, lines: DataFrame, run: Run) -> StreamingQuery:
         # Only a rejected line still needs its text.

@@ -24,7 +24,7 @@ class OrderStatus:
 
     def load_history(self, orders: DataFrame) -> None:
         """Fill the table from landed orders. Only the first call has an effect."""
-        self._table.upsert(_as_status(orders), Change("history"))
+        self._table.load(_as_status(orders), Change("history"))
 
     def start(self, records: DataFrame, run: Run) -> StreamingQuery:
         return run.each_batch(_as_status(orders_in_json(records)), self._table.upsert)

@@ -40,12 +40,13 @@ def start_replay(spark: SparkSession, folder: str, target: Publisher, limit: Rat
     def publish(messages: DataFrame, change: Change) -> None:
         outbox.replace(_in_portions(messages, portion_lines), change)
         waiting = outbox.read()
-        for number, lines in sorted(waiting.groupBy("portion").count().collect()):
-            portion = Change(str(change), number)
+        (portions,) = waiting.selectExpr("coalesce(max(portion) + 1, 0)").first()
+        for number in range(portions):
             receipt = f"{run.checkpoint}/sent/{change}/{number}"
             if not files.exists(spark, receipt):
-                due = time.monotonic() + lines / limit.lines_per_second
-                target.publish(waiting.where(F.col("portion") == number), portion)
+                portion = waiting.where(F.col("portion") == number)
+                due = time.monotonic() + portion.count() / limit.lines_per_second
+                target.publish(portion, Change(str(change), number))
                 files.make_folder(spark, receipt)
                 time.sleep(max(due - time.monotonic(), 0))
 

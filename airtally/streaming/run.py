@@ -82,10 +82,10 @@ class Run:
         return self.each_batch(totals, write_totals, mode)
 
 
-class TopicJob(Protocol):
-    """A job that keeps a written result current from a stream of topic records."""
+class StreamJob(Protocol):
+    """A job that keeps a written result current from a stream of records or lines."""
 
-    def start(self, records: DataFrame, run: Run) -> Streams:
+    def start(self, rows: DataFrame, run: Run, /) -> Streams:
         """Start, or go on where the checkpoint of ``run`` stopped."""
 
     def read(self) -> DataFrame:

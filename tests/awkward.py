@@ -2,6 +2,7 @@
 
 A third of its messages share an order id and a province. Times sit on and right beside the edges of
 minutes, slots, deadlines, midnight and a daylight-saving jump. Texts are corrupted on purpose.
+Every table is three files, with its rows in no useful order.
 """
 
 import json
@@ -59,6 +60,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     days = ["20240228", "20240229", "20240310", "20241301", "2024", ""]
     return write_tables(
         folder,
+        files=3,
         notifications=landed + chance.choices(landed, k=100),
         topic_records=topic_records,
         archive_lines=_in_files(chance, archived + BROKEN),

@@ -25,7 +25,7 @@ ENOUGH_FOR_A_FORECAST = 1000
 
 def landed_orders(data_dir: str) -> pd.DataFrame:
     columns = """record_id, order_id, province, province_code, day, hour, succeeded, duration_ms,
-        bussiness_rst, inter_fac_rst, fee::double AS fee"""
+        bussiness_rst, inter_fac_rst, fee::double AS fee, request_time"""
     return duckdb_table(data_dir, statement(f"SELECT {columns} FROM landed_orders")).to_pandas()
 
 
@@ -180,14 +180,23 @@ def failure_spike_causes(result: pa.Table, data_dir: str) -> None:
     digits = [str(int(max(fee, 0))) for fee in orders.fee]
     orders["fee_band"] = [int(text[0].ljust(len(text), "0")) for text in digits]
     for row in result.to_pylist():
-        in_hour = orders[orders.hour == row["hour"]]
-        matching = in_hour[in_hour.succeeded == 0]
-        assert row["failure_rate"] == pytest.approx(len(matching) / len(in_hour))
-        assert row["failure_rate"] >= 1.5 * row["usual_rate"]
+        orders["hit"] = orders.succeeded == 0
         for trait in TRAITS:
             if row[trait] is not None:
-                matching = matching[matching[trait] == row[trait]]
-        assert row["failed"] == len(matching) > row["expected"]
+                orders["hit"] &= orders[trait] == row[trait]
+        slots = pd.date_range(row["start_time"], row["end_time"], freq="15min", inclusive="left")
+        compared = [_slot_and_baseline(orders, slot) for slot in slots]
+        in_spike = pd.concat(now for now, _ in compared)
+        assert all(1 - now.succeeded.mean() >= 1.5 * (1 - before.succeeded.mean()) for now, before in compared)
+        assert row["failure_rate"] == pytest.approx(1 - in_spike.succeeded.mean())
+        assert row["expected"] == pytest.approx(sum(len(now) * before.hit.mean() for now, before in compared))
+        assert row["failed"] == in_spike.hit.sum() > row["expected"]
+
+
+def _slot_and_baseline(orders: pd.DataFrame, start: datetime) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """The orders of a quarter of an hour, and those of the same hour on the seven days before."""
+    in_slot = orders.request_time.between(start, start + timedelta(minutes=15), inclusive="left")
+    return orders[in_slot], orders[orders.hour.isin([f"{start - timedelta(days):%Y%m%d%H}" for days in range(1, 8)])]
 
 
 def _date(day: str) -> datetime:

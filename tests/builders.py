@@ -91,10 +91,13 @@ def fail(*arguments: object) -> None:
     raise RuntimeError("made-up failure")
 
 
-def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
-    """A data folder with the given rows; all other tables are empty."""
+def write_tables(folder: Path, files: int = 1, **tables: Iterable[Sequence]) -> str:
+    """A data folder with the given rows, dealt out over some files; all other tables are empty."""
     for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
+        table = arrow_table(schema, tables.get(name, []))
+        (folder / f"{name}.parquet").mkdir()
+        for number in range(files):
+            pq.write_table(table[number::files], folder / f"{name}.parquet/{number}.parquet")
     return str(folder)
 
 
@@ -110,7 +113,7 @@ class Topic:
     def __init__(self, folder: Path):
         folder.mkdir()
         self.folder = folder
-        self.source = FolderTopics(str(folder), records_per_partition=None)
+        self.source = FolderTopics(str(folder), files_per_batch=None)
         self._next_offset = 0
 
     def send(self, *messages: str | None | tuple[datetime, str]) -> None:

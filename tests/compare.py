@@ -4,6 +4,7 @@ import math
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from airtally.sources.tables import SCHEMAS, table_path
@@ -13,7 +14,7 @@ def duckdb_table(data_dir: str, sql: str) -> pa.Table:
     """Run a statement over the tables of a data folder."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(data_dir, name)}')")
+            connection.register(name, pq.read_table(table_path(data_dir, name)))
         return connection.sql(sql).to_arrow_table()
 
 

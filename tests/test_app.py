@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from airtally.settings import RECORDS_PER_FILE
 from airtally.sinks.database import HOURLY_LOG, PROVINCE_LOG, SNAPSHOT, embedded_database
 from airtally.sinks.reports import ReportStores
 from airtally.sources.topics import FolderTopics
@@ -59,13 +60,13 @@ def test_without_its_checkpoint_it_goes_on_from_the_saved_positions(spark, provi
     assert rows_of(app.stores.ranking.read()) == [(1, "North", "20240311", 3, 2, 2 / 3)]
 
 
-def test_the_intake_cap_cuts_a_backlog_into_batches(spark, province_file, output, topic, run):
+def test_a_batch_takes_ten_thousand_records_per_partition(spark, province_file, output, topic, run):
     for _ in range(3):
-        topic.send(order(), order())
-    capped = FolderTopics(str(topic.folder), partitions=2, records_per_partition=2, records_per_file=2)
+        topic.send(*[order()] * RECORDS_PER_FILE)
+    capped = FolderTopics.capped(str(topic.folder), partitions=2)
     app = RechargeApp(spark, province_file, output, outputs=["hourly_deltas"])
     wait_for(app.start(capped, run))
-    assert rows_of(app.stores.hourly_deltas.read().select("batch_id", "order_sum")) == [(0, 4), (1, 2)]
+    assert rows_of(app.stores.hourly_deltas.read().select("batch_id", "order_sum")) == [(0, 20_000), (1, 10_000)]
 
 
 def test_an_edited_dictionary_applies_from_the_next_batch(spark, province_file, output, topic, run, tmp_path):
@@ -97,8 +98,8 @@ def test_a_repeated_batch_reaches_the_database_once(spark, province_file, output
         assert rows_of(database.read(spark, SNAPSHOT)) == [("North", 2, 0.5, "20240311")]
 
 
-def test_by_default_a_batch_comes_every_ten_seconds_with_ten_thousand_records_per_partition():
-    assert (Run("checkpoint").batch_seconds, FolderTopics("topic").records_per_partition) == (10, 10_000)
+def test_by_default_a_stream_keeps_running_with_a_batch_every_ten_seconds():
+    assert Run("checkpoint") == Run("checkpoint", batch_seconds=10, catch_up=False)
 
 
 @pytest.mark.parametrize(("name", "complaint"), [("top10", "unknown"), ("ranking", "province_deltas")])

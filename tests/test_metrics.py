@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from airtally.operators import rankings, totals
+from airtally.operators.durations import clipped_baseline
 from airtally.operators.messages import orders_in_json
 from airtally.operators.provinces import with_province
 from tests.builders import at, dictionary, order, orders, payment, records
@@ -72,6 +73,13 @@ def test_money_adds_up_exactly(spark):
     assert str(total) == "0.20"
 
 
+def test_a_duration_exactly_three_deviations_out_is_kept(spark):
+    # One value beside nine equal ones lies exactly on the limit; beside ten it lies beyond.
+    traffic = [order(ms=ms, provinceCode=str(equal)) for equal in (9, 10) for ms in [7] * equal + [10**12 + 1]]
+    baseline = clipped_baseline(orders(spark, traffic))
+    assert rows_of(baseline.select("province", "orders", "kept")) == [("10", 11, 10), ("9", 10, 10)]
+
+
 def test_top_lists_never_sort_all_rows_in_one_place(spark):
     some = orders(spark, DAY)
     assert "TakeOrderedAndProject" in plan_of(rankings.top_provinces(some))

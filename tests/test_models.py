@@ -5,7 +5,7 @@ import pytest
 from airtally.models import outcomes
 from airtally.models.forecast import hourly_forecast
 from airtally.models.load_shapes import LoadShapes
-from airtally.operators.spikes import spike_causes
+from airtally.operators.spikes import TRAITS, spike_causes
 from tests.builders import at, order, orders
 from tests.compare import rows_of
 
@@ -60,8 +60,8 @@ def test_a_spike_is_traced_to_the_combination_that_caused_it(spark):
         for fee in ("10", "500")
         for n in range(10)
     ]
-    spike = [order(ok=False, provinceCode="2", chargefee="550")] * 40
+    spike = [order(time=at(minutes=minute), ok=False, provinceCode="2", chargefee="550") for minute in (14, 15)] * 20
     causes = spike_causes(orders(spark, steady + spike), causes=1)
-    assert rows_of(causes.select("hour", "province", "fee_band", "bussiness_rst", "inter_fac_rst", "failed")) == [
-        ("2024031112", "2", 500, None, None, 41)
+    assert rows_of(causes.select("start_time", "end_time", *TRAITS, "failed")) == [
+        (at(), at(minutes=30), "2", 500, None, None, 41)
     ]
