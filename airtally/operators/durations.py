@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from airtally.operators.common import add_up, is_small
 from airtally.workspace import checkpointed, written
 
-BLOCK_BITS = 10
+# The search for a percentile narrows from about an hour, to a second, to a millisecond.
+BLOCK_BITS = (22, 10, 0)
 QUANTILE_ACCURACY = 2000
 CLIP_DEVIATIONS = 3
 CLIP_PASSES = 10
@@ -23,34 +24,34 @@ def exact_percentiles(
 ) -> DataFrame:
     """Nearest-rank percentiles of ``duration_ms`` per group, without sorting any group in one task.
 
-    Durations are cut into blocks of ``2 ** BLOCK_BITS`` milliseconds. The block counts tell which
-    block holds each percentile, and only those blocks are sorted.
+    Counts per block of durations tell which block holds a percentile and at which ``place`` within
+    it. The search goes on inside that block with finer ones, so each step orders a few thousand rows.
     """
-    group = ", ".join(keys)
-    places = {f"p{share}_ms": f"({share} * total + 99) div 100" for share in percents}
-    counted = written(add_up(orders, [*keys, "duration_ms"], "orders"))
-    histogram = counted.selectExpr("*", f"shiftright(duration_ms, {BLOCK_BITS}) AS block")
-    blocks = (
-        histogram.groupBy(*keys, "block")
-        .agg(F.expr("sum(orders) AS size"), F.expr("max(duration_ms) AS longest"))
-        .selectExpr(
-            "*",
-            f"sum(size) OVER (PARTITION BY {group} ORDER BY block) - size AS below",
-            f"sum(size) OVER (PARTITION BY {group}) AS total",
-            f"sum(if(block < 0, size, 0)) OVER (PARTITION BY {group}) AS negative",
-            f"max(longest) OVER (PARTITION BY {group}) AS max_ms",
+    histogram = written(add_up(orders, [*keys, "duration_ms"], "orders"))
+    searches = (
+        histogram.groupBy(*keys)
+        .agg(
+            F.expr("sum(orders) AS orders"),
+            F.expr("sum(if(duration_ms < 0, orders, 0)) AS negative"),
+            F.expr("max(duration_ms) AS max_ms"),
         )
-        .where(" OR ".join(f"{place} BETWEEN below + 1 AND below + size" for place in places.values()))
-    )
-    ranked = histogram.join(blocks, [*keys, "block"]).selectExpr(
-        "*", f"below + sum(orders) OVER (PARTITION BY {group}, block ORDER BY duration_ms) AS reached"
-    )
-    return ranked.groupBy(*keys).agg(
-        F.expr("max(total) AS orders"),
-        F.expr("max(negative) AS negative"),
-        *[F.expr(f"min(if(reached >= {place}, duration_ms, NULL)) AS {name}") for name, place in places.items()],
-        F.expr("max(max_ms) AS max_ms"),
+        .withColumn("percentile", F.explode(F.lit(list(percents))))
+        .selectExpr("*", "(percentile * orders + 99) div 100 AS place", "0L AS found")
     )
+    in_order = f"OVER (PARTITION BY {', '.join(keys)}, found, percentile ORDER BY block)"
+    coarser = "0L"
+    for bits in BLOCK_BITS:
+        block = f"shiftright(duration_ms, {bits})"
+        blocks = histogram.selectExpr(*keys, f"{coarser} AS found", f"{block} AS block", "orders AS size")
+        searches = (
+            searches.join(add_up(blocks, [*keys, "found", "block"], "size") if bits else blocks, [*keys, "found"])
+            .withColumn("place", F.expr(f"place - (sum(size) {in_order} - size)"))
+            .where("place BETWEEN 1 AND size")
+            .selectExpr("* EXCEPT (found, block, size)", "block AS found")
+        )
+        coarser = block
+    percentiles = [F.expr(f"max(if(percentile = {share}, found, NULL)) AS p{share}_ms") for share in percents]
+    return searches.groupBy(*keys, "orders", "negative").agg(*percentiles, F.expr("max(max_ms) AS max_ms"))
 
 
 def approximate_quantiles(

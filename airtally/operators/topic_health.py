@@ -16,7 +16,7 @@ from airtally.operators.offsets import PARTITION, TOPIC_PARTITION
 from airtally.settings import BATCH_SECONDS, RECORDS_PER_PARTITION
 from airtally.workspace import checkpointed
 
-BLOCK_BITS = 16
+BLOCK_BITS = 14
 
 
 def backlog(saved: DataFrame, records: DataFrame, cap: int = RECORDS_PER_PARTITION) -> DataFrame:

@@ -5,18 +5,19 @@ from pathlib import Path
 
 import pytest
 
+from airtally.operators.messages import orders_in_json
 from airtally.sinks.counters import CounterStore
 from airtally.sinks.reports import ReportStores
 from airtally.sources.text_files import stream_lines
 from airtally.streaming import metrics
 from airtally.streaming.alerts import FailureAlerts
 from airtally.streaming.closed_minutes import ClosedMinutes
-from airtally.streaming.dedup import UniqueDailyTotals
+from airtally.streaming.dedup import UniqueDailyTotals, first_arrivals
 from airtally.streaming.goods import GoodsRevenue, HeavyGoods
 from airtally.streaming.landing import DeadLetters, LandedOrders
 from airtally.streaming.order_status import OrderStatus
 from airtally.streaming.payments import PaymentWaits, UnansweredPayments
-from airtally.streaming.run import Run, wait_for
+from airtally.streaming.run import Run, large_state, wait_for
 from airtally.streaming.storms import RetryStorms
 from tests.builders import NOON, at, compact, dictionary, order, orders, payment, write_lines
 from tests.compare import rows_of
@@ -90,6 +91,23 @@ def test_only_the_first_copy_of_an_order_counts(spark, output, feed):
     assert rows_of(job.read()) == [("20240311", 2, 2, 25)]
 
 
+def test_a_batch_whose_cached_rows_are_lost_with_an_executor_is_computed_alike(spark, feed):
+    counted = []
+
+    def lose_blocks_then_read(firsts, change):
+        for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
+            blocks.unpersist(True)
+        counted.append(rows_of(firsts.select("amount")))
+
+    def start(records, run):
+        with large_state(spark):
+            return run.each_update(first_arrivals(orders_in_json(records)), lose_blocks_then_read)
+
+    feed(start, order("1", chargefee="1"))
+    feed(start, order("1", chargefee="9"), order("2", chargefee="2"))
+    assert counted == [[(1,)], [(2,)]]
+
+
 def test_with_a_limited_memory_a_much_later_copy_counts_again(spark, output, feed):
     job = UniqueDailyTotals(spark, output, memory="1 day")
     feed(job.start, order(), order())
