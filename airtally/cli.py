@@ -8,6 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airtally import files
 from airtally.jobs import archive
 from airtally.jobs.migration import adopt_stores
 from airtally.operators.deltas import compact_province_deltas
@@ -84,12 +85,12 @@ def adopt(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def show(spark: SparkSession, options: argparse.Namespace) -> None:
     """Read one of the application's stores."""
-    _deliver(getattr(ReportStores(spark, options.output), options.store).read(), options)
+    _deliver(getattr(_existing_stores(spark, options), options.store).read(), options)
 
 
 def compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Shrink the stopped application's province log to one row per province and day."""
-    ReportStores(spark, options.output).province_deltas.rewrite(compact_province_deltas)
+    _existing_stores(spark, options).province_deltas.rewrite(compact_province_deltas)
 
 
 def replay(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -172,7 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     login = argparse.ArgumentParser(add_help=False)
     login.add_argument("--jdbc-properties", type=_json_file, default={}, metavar="FILE", help="JSON with the login")
 
-    stores, files, tables = "folder of the stores", "folder of JSON-lines files", "folder of Parquet tables"
+    stores, lines, tables = "folder of the stores", "folder of JSON-lines files", "folder of Parquet tables"
 
     added = command(stream, intake, login, source=_TOPIC_HELP, dictionary="the province file", output=stores)
     added.add_argument("--group", default=METRICS_GROUP, help="the name under which positions are saved")
@@ -183,7 +184,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(alert, intake, result, source=_TOPIC_HELP, dictionary="the province file", output="folder of the table")
 
-    added = command(replay, pace, topic, archive=files, target=_TOPIC_HELP)
+    added = command(replay, pace, topic, archive=lines, target=_TOPIC_HELP)
     added.add_argument("--lines-per-second", type=float, default=RateLimit.lines_per_second)
     added.add_argument("--files-per-batch", type=int, default=RateLimit.files_per_batch)
 
@@ -198,9 +199,9 @@ def _parser() -> argparse.ArgumentParser:
     command(adopt, data=tables, output=stores)
     command(show, result, output=stores).add_argument("store", choices=STORES)
     command(compact, output=stores)
-    command(backfill, result, archive=files, output="folder of the daily table")
-    command(report, result, archive=files).add_argument("--province-code", type=int, default=archive.REPORTED_PROVINCE)
-    command(sql, result, archive=files, statement="a Spark SQL statement")
+    command(backfill, result, archive=lines, output="folder of the daily table")
+    command(report, result, archive=lines).add_argument("--province-code", type=int, default=archive.REPORTED_PROVINCE)
+    command(sql, result, archive=lines, statement="a Spark SQL statement")
     command(export, login, data=tables, jdbc_url="the database", export_id="a name; a finished export is not repeated")
     return parser
 
@@ -225,6 +226,12 @@ def _source(options: argparse.Namespace) -> TopicSource:
     return FolderTopics.capped(options.source, options.partitions, options.records_per_partition)
 
 
+def _existing_stores(spark: SparkSession, options: argparse.Namespace) -> ReportStores:
+    if not files.exists(spark, options.output):
+        raise SystemExit(f"there are no stores at {options.output}")
+    return ReportStores(spark, options.output)
+
+
 def _run(options: argparse.Namespace) -> Run:
     return Run(options.checkpoint, options.batch_seconds, options.catch_up)
 

@@ -15,18 +15,22 @@ TOP = 10
 TOP_FEES = 5
 
 
-def busiest(
-    totals: DataFrame, ties: Sequence[str], within: Sequence[str] = (), count: int = TOP
-) -> DataFrame:
+def busiest(totals: DataFrame, ties: Sequence[str], within: Sequence[str] = (), count: int = TOP) -> DataFrame:
     """The ``count`` rows with most orders, overall or ``within`` each group, with their ``rank``.
 
     Either way Spark keeps only the best rows of each task before it brings them together.
     """
     order = [F.desc("orders"), *ties]
-    if not within:
-        totals = totals.orderBy(*order).limit(count)
-    rank = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
-    return totals.select(rank.alias("rank"), "*").where(f"rank <= {count}")
+    if within:
+        rank = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+        return totals.select(rank.alias("rank"), "*").where(f"rank <= {count}")
+    return (
+        totals.orderBy(*order)
+        .limit(count)
+        .selectExpr(f"sort_array(collect_list(struct(-orders, {', '.join(ties)}, struct(*) AS row))) AS top")
+        .selectExpr("posexplode(top) AS (place, entry)")
+        .selectExpr("place + 1 AS rank", "entry.row.*")
+    )
 
 
 def with_success_pct(totals: DataFrame) -> DataFrame:

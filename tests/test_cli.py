@@ -88,6 +88,11 @@ def test_a_data_folder_is_queried_and_exported(spark, command, result, tmp_path)
         assert rows_of(database.read(spark, PROVINCE_LOG)) == [delta]
 
 
+def test_a_mistyped_folder_is_not_taken_for_empty_stores(command, output):
+    with pytest.raises(SystemExit, match="no stores"):
+        command("show", output, "ranking")
+
+
 def test_the_help_describes_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])
