@@ -29,10 +29,11 @@ from airtally.streaming.dedup import UniqueDailyTotals
 from airtally.streaming.goods import GoodsRevenue
 from airtally.streaming.landing import DeadLetters, LandedOrders
 from airtally.streaming.order_status import OrderStatus
-from airtally.streaming.payments import PaymentWaits, UnansweredPayments
+from airtally.streaming.payment_waits import PaymentWaits
 from airtally.streaming.replay import RateLimit, start_replay
 from airtally.streaming.run import Run, wait_for
 from airtally.streaming.storms import RetryStorms
+from airtally.streaming.unanswered_payments import UnansweredPayments
 from airtally.workspace import written
 
 KAFKA_PREFIX = "kafka://"

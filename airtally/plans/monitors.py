@@ -10,8 +10,9 @@ from airtally.streaming.alerts import FailureAlerts
 from airtally.streaming.closed_minutes import ClosedMinutes
 from airtally.streaming.dedup import UniqueDailyTotals
 from airtally.streaming.order_status import OrderStatus
-from airtally.streaming.payments import PaymentWaits, UnansweredPayments
+from airtally.streaming.payment_waits import PaymentWaits
 from airtally.streaming.storms import RetryStorms
+from airtally.streaming.unanswered_payments import UnansweredPayments
 
 _PAYMENTS_SQL = """payments AS (
         SELECT order_id, request_time AS pay_time, request_time + INTERVAL 15 MINUTES AS deadline

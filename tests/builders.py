@@ -1,18 +1,21 @@
 """Small inputs for tests. Every message, name and broken text here is made up."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from airtally.operators.messages import MESSAGE_FIELDS, orders_in_json
 from airtally.operators.provinces import build_dictionary
 from airtally.sources.tables import SCHEMAS
 from airtally.sources.topics import FolderTopics
+from airtally.streaming.run import Run
 
 NOON = datetime(2024, 3, 11, 12)
 
@@ -107,6 +110,19 @@ def write_lines(path: Path, lines: Iterable[str]) -> str:
     return str(path)
 
 
+def live(run: Run) -> Run:
+    """The same checkpoint for a stream that keeps running and looks for records often."""
+    return Run(run.checkpoint, batch_seconds=0.1)
+
+
+@contextmanager
+def running(stream: StreamingQuery) -> Iterator[StreamingQuery]:
+    try:
+        yield stream
+    finally:
+        stream.stop()
+
+
 class Topic:
     """A topic folder that a test fills one file at a time."""
 
@@ -124,3 +140,10 @@ class Topic:
         pq.write_table(arrow_table(SCHEMAS["topic_records"], rows), draft)
         draft.rename(self.folder / f"{self._next_offset}.parquet")
         self._next_offset += len(rows)
+
+    def send_to(self, stream: StreamingQuery, *messages: str | None | tuple[datetime, str]) -> None:
+        """Send messages and wait until a running stream has processed them."""
+        self.send(*messages)
+        # The first call can be answered by a poll that began before the messages were sent.
+        stream.processAllAvailable()
+        stream.processAllAvailable()

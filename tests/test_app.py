@@ -1,7 +1,5 @@
 """The streaming application through stops, crashes and edits. Broken messages are made up for the tests."""
 
-from dataclasses import replace
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,7 +9,7 @@ from airtally.sinks.reports import ReportStores
 from airtally.sources.topics import FolderTopics
 from airtally.streaming.app import RechargeApp
 from airtally.streaming.run import Run, wait_for
-from tests.builders import at, fail, order, payment, write_lines
+from tests.builders import at, fail, live, order, payment, running, write_lines
 from tests.compare import rows_of
 
 
@@ -71,17 +69,10 @@ def test_a_batch_takes_ten_thousand_records_per_partition(spark, province_file,
 
 def test_an_edited_dictionary_applies_from_the_next_batch(spark, province_file, output, topic, run, tmp_path):
     app = RechargeApp(spark, province_file, output, outputs=["province_deltas"])
-    topic.send(order(), order(provinceCode="7"))
-    stream = app.start(topic.source, replace(run, batch_seconds=0.1, catch_up=False))
-    try:
-        stream.processAllAvailable()
+    with running(app.start(topic.source, live(run))) as stream:
+        topic.send_to(stream, order(), order(provinceCode="7"))
         write_lines(tmp_path / "provinces.txt", ["311 Renamed", "7 Added"])
-        topic.send(order(), order(provinceCode="7"))
-        # The first call can be answered by a poll that began before the messages were sent.
-        stream.processAllAvailable()
-        stream.processAllAvailable()
-    finally:
-        stream.stop()
+        topic.send_to(stream, order(), order(provinceCode="7"))
     logged = app.stores.province_deltas.read().select("batch_id", "province")
     assert rows_of(logged) == [(0, "North"), (0, "未知"), (1, "Added"), (1, "Renamed")]
 

@@ -16,10 +16,11 @@ from airtally.streaming.dedup import UniqueDailyTotals, first_arrivals
 from airtally.streaming.goods import GoodsRevenue, HeavyGoods
 from airtally.streaming.landing import DeadLetters, LandedOrders
 from airtally.streaming.order_status import OrderStatus
-from airtally.streaming.payments import PaymentWaits, UnansweredPayments
+from airtally.streaming.payment_waits import PaymentWaits
 from airtally.streaming.run import Run, large_state, wait_for
 from airtally.streaming.storms import RetryStorms
-from tests.builders import NOON, at, compact, dictionary, order, orders, payment, write_lines
+from airtally.streaming.unanswered_payments import UnansweredPayments
+from tests.builders import NOON, at, compact, dictionary, live, order, orders, payment, running, write_lines
 from tests.compare import rows_of
 
 
@@ -174,6 +175,31 @@ def test_a_payment_is_listed_after_its_deadline_until_a_late_answer_comes(spark,
     assert rows_of(job.read()) == [("a", NOON, at(minutes=15), 1)]
 
 
+def test_a_live_stream_holds_stragglers_back_and_pairs_them_once_later(spark, output, topic, run, feed):
+    job = PaymentWaits(spark, output)
+    later = at(days=1)
+    with running(job.start(topic.source.stream(spark), live(run))) as stream:
+        topic.send_to(stream, payment("late"))
+        arriving = order("late"), payment("timely", later), order("timely", later)
+        topic.send_to(stream, *[(later, message) for message in arriving])
+    assert rows_of(job.read().select("order_id")) == [("timely",)]
+
+    forget_last_commit(run)
+    for _ in range(2):
+        feed(job.start, "{bad", crash=True)
+    assert rows_of(job.read().select("order_id")) == [("late",), ("timely",)]
+
+
+def test_timely_events_leave_the_older_unanswered_payments_untouched(spark, output, feed):
+    job = UnansweredPayments(spark, output)
+    feed(job.start, payment("old"), (at(hours=2), payment("new", at(hours=2))), (at(hours=2, minutes=16), "{bad"))
+    assert job.read().count() == 2
+    (untouched,) = job.open.folders(["20240311"])
+    feed(job.start, (at(hours=2, minutes=17), order("new", at(hours=2), ms=600_000)))
+    assert rows_of(job.read().select("order_id")) == [("old",)]
+    assert job.open.folders(["20240311"]) == [untouched]
+
+
 def test_a_shop_log_is_added_once_and_its_bad_lines_are_kept(spark, output, run, tmp_path):
     logs = tmp_path / "logs"
     revenue = GoodsRevenue(spark, output)
