@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from airtally.operators.common import add_up, is_small
 from airtally.workspace import checkpointed, written
 
-# The search for a percentile narrows from about an hour, to a second, to a millisecond.
-BLOCK_BITS = (22, 10, 0)
+# Durations form blocks of about a second, and those form blocks of about an hour.
+BLOCK_BITS = (10, 12)
 QUANTILE_ACCURACY = 2000
 CLIP_DEVIATIONS = 3
 CLIP_PASSES = 10
@@ -27,31 +27,37 @@ def exact_percentiles(
     Counts per block of durations tell which block holds a percentile and at which ``place`` within
     it. The search goes on inside that block with finer ones, so each step orders a few thousand rows.
     """
-    histogram = written(add_up(orders, [*keys, "duration_ms"], "orders"))
+    names = {share: f"p{share}_ms" for share in percents} | {100: "max_ms"}
+    levels = _nested_blocks(orders, keys)
     searches = (
-        histogram.groupBy(*keys)
-        .agg(
-            F.expr("sum(orders) AS orders"),
-            F.expr("sum(if(duration_ms < 0, orders, 0)) AS negative"),
-            F.expr("max(duration_ms) AS max_ms"),
-        )
-        .withColumn("percentile", F.explode(F.lit(list(percents))))
-        .selectExpr("*", "(percentile * orders + 99) div 100 AS place", "0L AS found")
+        levels[0]
+        .groupBy(*keys, "parent")
+        .agg(F.expr("sum(size) AS orders"), F.expr("sum(if(block < 0, size, 0)) AS negative"))
+        .withColumn("percentile", F.explode(F.lit(list(names))))
+        .selectExpr("*", "(percentile * orders + 99) div 100 AS place")
     )
-    in_order = f"OVER (PARTITION BY {', '.join(keys)}, found, percentile ORDER BY block)"
-    coarser = "0L"
-    for bits in BLOCK_BITS:
-        block = f"shiftright(duration_ms, {bits})"
-        blocks = histogram.selectExpr(*keys, f"{coarser} AS found", f"{block} AS block", "orders AS size")
+    in_order = f"OVER (PARTITION BY {', '.join(keys)}, parent, percentile ORDER BY block)"
+    for blocks in levels:
         searches = (
-            searches.join(add_up(blocks, [*keys, "found", "block"], "size") if bits else blocks, [*keys, "found"])
+            # Blocks compress so well that Spark might take millions of them for few and broadcast them.
+            blocks.join(searches.hint("shuffle_hash"), [*keys, "parent"])
             .withColumn("place", F.expr(f"place - (sum(size) {in_order} - size)"))
             .where("place BETWEEN 1 AND size")
-            .selectExpr("* EXCEPT (found, block, size)", "block AS found")
+            .selectExpr("* EXCEPT (parent, block, size)", "block AS parent")
         )
-        coarser = block
-    percentiles = [F.expr(f"max(if(percentile = {share}, found, NULL)) AS p{share}_ms") for share in percents]
-    return searches.groupBy(*keys, "orders", "negative").agg(*percentiles, F.expr("max(max_ms) AS max_ms"))
+    found = [F.expr(f"max(if(percentile = {share}, parent, NULL)) AS {name}") for share, name in names.items()]
+    return searches.groupBy(*keys, "orders", "negative").agg(*found)
+
+
+def _nested_blocks(orders: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+    """Each group's blocks with their ``size`` and ``parent``, from the coarsest down to single durations."""
+    singles = orders.selectExpr(*keys, "duration_ms AS block", "orders AS size")
+    blocks = written(add_up(singles, [*keys, "block"], "size"))
+    finer = []
+    for bits in BLOCK_BITS:
+        finer.insert(0, blocks.withColumn("parent", F.shiftright("block", bits)))
+        blocks = checkpointed(add_up(finer[0], [*keys, "parent"], "size").withColumnRenamed("parent", "block"))
+    return [blocks.selectExpr("*", "0L AS parent"), *finer]
 
 
 def approximate_quantiles(

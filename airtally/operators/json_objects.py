@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from airtally.functions.numbers import ratio
-from airtally.operators.common import with_costly_columns
+from airtally.operators.common import add_up, with_costly_columns
 from airtally.workspace import checkpointed
 
 # Reader options for JSON as the standard has it: no extensions, and no limit on a value's length.
@@ -28,6 +28,7 @@ _FENCE = "fence_7f3a9c"
 _BROKEN = "broken_7f3a9c"
 
 _SPACE = r"[ \t\r\n]*+"
+_PLAIN_TEXT_VALUE = r'": ?"\w[\w .-]*+"'
 _STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 
 
@@ -44,9 +45,15 @@ def with_json_fields(rows: DataFrame, text: str, columns: Mapping[str, str]) ->
     )
 
 
+def outline(text: str) -> Column:
+    """JSON text with its plain string values emptied. Keys, types and errors stay, yet most lines become alike."""
+    return F.regexp_replace(text, _PLAIN_TEXT_VALUE, '":""').alias(text)
+
+
 def field_profile(lines: DataFrame) -> DataFrame:
     """Count the lines and files in which each top-level key occurs with each JSON type."""
-    per_file = _typed_keys(lines).groupBy("key", "json_type", "file_name").count()
+    outlines = lines.groupBy("file_name", outline("line_text")).count()
+    per_file = add_up(_typed_keys(outlines), ["key", "json_type", "file_name"], "count")
     counts = checkpointed(
         per_file.groupBy("key", "json_type").agg(
             F.expr("sum(count) AS lines"), F.expr("count(*) AS files"), F.expr("min(file_name) AS first_file")
@@ -74,12 +81,13 @@ def _typed_keys(lines: DataFrame) -> DataFrame:
     return (
         with_costly_columns(marked, parsed=parsed)
         .where(f"parsed.{_BROKEN} IS NULL AND map_contains_key(parsed.object, '{_FENCE}')")
-        .selectExpr("file_name", "parsed.object", "map_keys(parsed.object) AS keys")
+        .selectExpr("file_name", "count", "parsed.object", "map_keys(parsed.object) AS keys")
         .selectExpr("*", "size(array_distinct(keys)) = size(keys) AS all_distinct")
         .selectExpr("*", "posexplode(object) AS (place, key, value)")
         .where("all_distinct OR NOT array_contains(slice(keys, place + 2, size(keys)), key)")
         .selectExpr(
             "file_name",
+            "count",
             "key",
             """CASE left(coalesce(value, 'null'), 1)
                    WHEN 's' THEN 'string' WHEN 'n' THEN 'null' WHEN '{' THEN 'object' WHEN '[' THEN 'array'

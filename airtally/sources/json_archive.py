@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from airtally.operators.json_objects import STANDARD_JSON
+from airtally.operators.json_objects import STANDARD_JSON, outline
 from airtally.operators.messages import MESSAGE_FIELDS, parse_messages
 from airtally.session import session_settings
 from airtally.sources.text_files import read_lines
 
 # How a variant's types are read: a key with mixed types, or with nulls only, becomes text.
 _SQL_TYPES = {"OBJECT": "STRUCT", "VARIANT": "STRING", "VOID": "STRING"}
-_PLAIN_TEXT_VALUE = r'": ?"\w[\w .-]*+"'
 _KEY_OR_TYPE = re.compile(r"(?:`[^`]*`)+:|\w+:|\w+")
 
 
@@ -41,11 +40,9 @@ def read_json_archive(spark: SparkSession, folder: str) -> DataFrame:
 def find_schema(lines: DataFrame) -> StructType:
     """The keys and types of all JSON objects among the lines.
 
-    ``spark.read.json`` cannot do this: it fails if any one line repeats a key. With their plain text
-    values emptied most lines are alike, so few have to be parsed.
+    ``spark.read.json`` cannot do this: it fails if any one line repeats a key.
     """
-    emptied = F.regexp_replace("line_text", _PLAIN_TEXT_VALUE, '":""')
-    objects = lines.where(r"line_text RLIKE r'^\s*\{'").select(emptied.alias("line_text")).distinct()
+    objects = lines.where(r"line_text RLIKE r'^\s*\{'").select(outline("line_text")).distinct()
     with session_settings(lines.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
         (found,) = objects.selectExpr("schema_of_variant_agg(try_parse_json(line_text))").first()
     if not found.startswith("OBJECT"):

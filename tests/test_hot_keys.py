@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from airtally.operators.common import COPIES_PER_PIECE, repeat_rows
@@ -36,9 +37,10 @@ def test_a_ranking_with_mostly_equal_amounts_runs_on_across_tasks(spark):
     assert ranked == list(zip(range(1, 301), best_first, shares, strict=True))
 
 
-def test_percentiles_of_one_large_group_are_exact(spark):
+@pytest.mark.parametrize("step", [1, 100_003])
+def test_percentiles_of_one_large_group_are_exact(spark, step):
     durations = spark.range(100_001).selectExpr(
-        "'all' AS day", "1L AS orders", "if(id % 3 = 0, 7, id * id % 999983 - 5000) AS duration_ms"
+        "'all' AS day", "1L AS orders", f"if(id % 3 = 0, 7, (id * id % 999983 - 5000) * {step}) AS duration_ms"
     )
     ordered = np.sort(durations.toArrow()["duration_ms"])
     with session_settings(spark, MANY_TASKS):

@@ -2,10 +2,12 @@
 
 import json
 import random
+from collections import Counter
 
 from airtally.operators import messages, totals
+from airtally.operators.json_objects import field_profile
 from airtally.sources.tables import read_table
-from tests.builders import order, payment, records
+from tests.builders import frame, order, payment, records
 from tests.compare import plan_of, rows_of
 
 
@@ -24,7 +26,7 @@ def is_one_object(text: str) -> bool:
         return False
 
 
-def test_damaged_texts_are_objects_exactly_if_a_strict_parser_says_so(spark):
+def damaged_texts() -> list[str]:
     chance = random.Random(2)
     seeds = ['{"orderId":"1","a":{"b":[1,-2.5e3,null,true]},"c":"x\\"}\\u0041"}', " { } ", '{"orderId":"x","b":"c"}']
     pieces = ["", "", " ", "\n", "\t", "\x00", "\x0b", "\xa0", "NaN", "{}", *"{}[]\",:\\'0/#"]
@@ -35,10 +37,26 @@ def test_damaged_texts_are_objects_exactly_if_a_strict_parser_says_so(spark):
             place = chance.randrange(len(text) + 1)
             text = text[:place] + chance.choice(pieces) + text[place + chance.randrange(3) :]
         texts.append(text)
+    return texts
+
+
+def test_damaged_texts_are_objects_exactly_if_a_strict_parser_says_so(spark):
+    texts = damaged_texts()
     found = column(spark, texts, "is_object")
     assert [text for text, is_object in zip(texts, found, strict=True) if is_object != is_one_object(text)] == []
 
 
+def test_the_field_profile_of_damaged_texts_agrees_with_a_strict_parser(spark):
+    names = {str: "string", int: "number", float: "number", bool: "boolean", list: "array", dict: "object"}
+    texts = damaged_texts()
+    objects = [json.loads(text) for text in texts if is_one_object(text)]
+    expected = Counter((key, names.get(type(value), "null")) for found in objects for key, value in found.items())
+    profile = field_profile(frame(spark, "file_name string, line_text string", [("a.json", text) for text in texts]))
+    assert rows_of(profile.select("field", "json_type", "lines", "share")) == sorted(
+        (*field, lines, lines / len(objects)) for field, lines in expected.items()
+    )
+
+
 def test_any_value_is_read_as_text(spark):
     values = {
         '"  a\\u0041\\n"': "  aA\n",
