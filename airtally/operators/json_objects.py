@@ -45,15 +45,10 @@ def with_json_fields(rows: DataFrame, text: str, columns: Mapping[str, str]) ->
     )
 
 
-def outline(text: str) -> Column:
-    """JSON text with its plain string values emptied. Keys, types and errors stay, yet most lines become alike."""
-    return F.regexp_replace(text, _PLAIN_TEXT_VALUE, '":""').alias(text)
-
-
 def field_profile(lines: DataFrame) -> DataFrame:
     """Count the lines and files in which each top-level key occurs with each JSON type."""
-    outlines = lines.groupBy("file_name", outline("line_text")).count()
-    per_file = add_up(_typed_keys(outlines), ["key", "json_type", "file_name"], "count")
+    outlines = lines.groupBy("file_name", _outline("line_text")).count()
+    per_file = add_up(_typed_keys(outlines, "file_name", "count"), ["key", "json_type", "file_name"], "count")
     counts = checkpointed(
         per_file.groupBy("key", "json_type").agg(
             F.expr("sum(count) AS lines"), F.expr("count(*) AS files"), F.expr("min(file_name) AS first_file")
@@ -69,8 +64,32 @@ def field_profile(lines: DataFrame) -> DataFrame:
     )
 
 
-def _typed_keys(lines: DataFrame) -> DataFrame:
-    """One row per object and distinct top-level ``key``, with the ``json_type`` of its last value.
+def column_types(lines: DataFrame) -> DataFrame:
+    """Each top-level key with the SQL type that holds all its values. Mixed ones are text."""
+    sql_type = """
+        CASE WHEN json_type IN ('object', 'array') THEN 'variant'
+             WHEN json_type != 'number' THEN nullif(json_type, 'null')
+             WHEN value RLIKE '^-?[0-9]{1,18}$' THEN 'bigint'
+             WHEN value RLIKE '^-?[0-9]+$' THEN 'string'
+             ELSE 'double'
+        END"""
+    return (
+        _typed_keys(lines.select(_outline("line_text")).distinct())
+        .where(F.col("key") != _FENCE)
+        .groupBy(F.expr("substr(key, 2) AS field"))
+        .agg(F.expr(f"sort_array(collect_set({sql_type})) AS types"))
+        .selectExpr(
+            "field",
+            """CASE WHEN size(types) = 1 THEN types[0]
+                    WHEN types = array('bigint', 'double') THEN 'double'
+                    ELSE 'string'
+               END AS sql_type""",
+        )
+    )
+
+
+def _typed_keys(lines: DataFrame, *kept: str) -> DataFrame:
+    """One row per object and distinct top-level ``key``, with its last ``value`` and that one's ``json_type``.
 
     Values come back as text, in which "1" and 1 look alike. So every string, keys included, first
     gets an s in front, and then a value's first character tells its type.
@@ -81,14 +100,14 @@ def _typed_keys(lines: DataFrame) -> DataFrame:
     return (
         with_costly_columns(marked, parsed=parsed)
         .where(f"parsed.{_BROKEN} IS NULL AND map_contains_key(parsed.object, '{_FENCE}')")
-        .selectExpr("file_name", "count", "parsed.object", "map_keys(parsed.object) AS keys")
+        .selectExpr(*kept, "parsed.object", "map_keys(parsed.object) AS keys")
         .selectExpr("*", "size(array_distinct(keys)) = size(keys) AS all_distinct")
         .selectExpr("*", "posexplode(object) AS (place, key, value)")
         .where("all_distinct OR NOT array_contains(slice(keys, place + 2, size(keys)), key)")
         .selectExpr(
-            "file_name",
-            "count",
+            *kept,
             "key",
+            "value",
             """CASE left(coalesce(value, 'null'), 1)
                    WHEN 's' THEN 'string' WHEN 'n' THEN 'null' WHEN '{' THEN 'object' WHEN '[' THEN 'array'
                    WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number'
@@ -97,6 +116,11 @@ def _typed_keys(lines: DataFrame) -> DataFrame:
     )
 
 
+def _outline(text: str) -> Column:
+    """JSON text with its plain string values emptied. Keys, types and errors stay, yet most lines become alike."""
+    return F.regexp_replace(text, _PLAIN_TEXT_VALUE, '":""').alias(text)
+
+
 def _fenced(text: str) -> Column:
     """The text with the fence as its last key; null if it does not end in a brace."""
     fence = f'"{_FENCE}":""}}'

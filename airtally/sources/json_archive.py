@@ -1,63 +1,53 @@
 """A folder of JSON-lines files as a table whose schema is found from the data."""
 
-import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from airtally.operators.json_objects import STANDARD_JSON, outline
+from airtally.operators.json_objects import STANDARD_JSON, column_types
 from airtally.operators.messages import MESSAGE_FIELDS, parse_messages
-from airtally.session import session_settings
 from airtally.sources.text_files import read_lines
 
-# How a variant's types are read: a key with mixed types, or with nulls only, becomes text.
-_SQL_TYPES = {"OBJECT": "STRUCT", "VARIANT": "STRING", "VOID": "STRING"}
-_KEY_OR_TYPE = re.compile(r"(?:`[^`]*`)+:|\w+:|\w+")
-
 
 def read_json_archive(spark: SparkSession, folder: str) -> DataFrame:
     """One record per line that is not blank, with one column per top-level key.
 
     A line that is not exactly one JSON object is a record of nulls. The eight message fields are
-    always there and always text, since gateways quote numbers only at times; other keys get the
-    types that their values have. A key that differs from an earlier one only in case gets a number,
-    as in ``ChargeFee_2``, because SQL could not tell the two apart.
+    always there and always text, since gateways quote numbers only at times. Other keys get their
+    ``column_types``; nested values are variants, to be read as in ``relay:hops[0]::int``. A key that
+    differs from an earlier one only in case gets a number, as in ``ChargeFee_2``.
+
+    ``spark.read.json`` cannot do this: it fails if any one line repeats a key or varies its case.
     """
     lines = read_lines(spark, folder).where(r"line_text RLIKE r'[^ \t]'")
-    others = StructType([key for key in find_schema(lines) if key.name not in MESSAGE_FIELDS])
+    others = {key: kind for key, kind in sorted(column_types(lines).collect()) if key not in MESSAGE_FIELDS}
 
     records = parse_messages(lines, "line_text")
-    columns = [f"{column} AS {key}" for key, column in MESSAGE_FIELDS.items()]
-    if others.fields:
-        values = F.when(F.col("is_object"), F.from_json("line_text", others, STANDARD_JSON))
-        records = records.withColumn("others", values.cast(_with_unique_names(others, MESSAGE_FIELDS)))
-        columns.append("others.*")
-    return records.selectExpr(*columns)
+    if others:
+        # Parsed apart from the message fields, so that a statement that needs only those skips the rest.
+        texts = F.when(F.col("is_object"), F.from_json("line_text", _text_fields(others), STANDARD_JSON))
+        records = records.withColumn("others", texts.cast(_text_fields(f"_{place}" for place in range(len(others)))))
+    values = [_typed(f"others._{place}", kind) for place, kind in enumerate(others.values())]
+    return records.selectExpr(*MESSAGE_FIELDS.values(), *values).toDF(*_unique_names([*MESSAGE_FIELDS, *others]))
 
 
-def find_schema(lines: DataFrame) -> StructType:
-    """The keys and types of all JSON objects among the lines.
+def _text_fields(names: Iterable[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
 
-    ``spark.read.json`` cannot do this: it fails if any one line repeats a key.
-    """
-    objects = lines.where(r"line_text RLIKE r'^\s*\{'").select(outline("line_text")).distinct()
-    with session_settings(lines.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-        (found,) = objects.selectExpr("schema_of_variant_agg(try_parse_json(line_text))").first()
-    if not found.startswith("OBJECT"):
-        return StructType()
-    return StructType.fromDDL(_KEY_OR_TYPE.sub(lambda word: _SQL_TYPES.get(word[0], word[0]), found))
-
-
-def _with_unique_names(schema: StructType, reserved: Iterable[str]) -> StructType:
-    taken = {name.lower() for name in reserved}
-    fields = []
-    for key in schema:
-        name, number = key.name, 1
+
+def _typed(text: str, kind: str) -> str:
+    return f"try_parse_json({text})" if kind == "variant" else f"try_cast({text} AS {kind})"
+
+
+def _unique_names(keys: Iterable[str]) -> Iterator[str]:
+    """Names for the keys that SQL, which ignores case, can tell apart."""
+    taken = set()
+    for key in keys:
+        name, number = key, 1
         while name.lower() in taken:
             number += 1
-            name = f"{key.name}_{number}"
+            name = f"{key}_{number}"
         taken.add(name.lower())
-        fields.append(StructField(name, key.dataType))
-    return StructType(fields)
+        yield name

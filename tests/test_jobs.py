@@ -1,5 +1,6 @@
 """Batch jobs that are run again or stopped midway. Broken lines are made up for the tests."""
 
+import json
 from datetime import datetime, timedelta
 
 import pytest
@@ -38,7 +39,7 @@ def test_the_archive_view_has_a_typed_column_for_every_key(spark, tmp_path):
         " \t",
     ]
     path = write_lines(tmp_path / "archive.json", lines)
-    statement = "SELECT provinceCode, relay.hops[1], zone, cached, `a b`, ChargeFee_2, unset FROM archive"
+    statement = "SELECT provinceCode, relay:hops[1]::int, zone, cached, `a b`, ChargeFee_2, unset FROM archive"
     assert rows_of(archive.run_sql(spark, path, statement)) == [
         (None,) * 7,
         ("0311", None, "west", None, None, "7", None),
@@ -47,6 +48,18 @@ def test_the_archive_view_has_a_typed_column_for_every_key(spark, tmp_path):
     assert "cut" not in spark.table("archive").columns
 
 
+def test_no_single_line_breaks_the_archive_view(spark, tmp_path):
+    odd_keys = json.dumps({"orderId": "1", "a`b": 1, "a.b": 1.5, "": [], "id": 10**30, "\ud800": 1, "k": 1, "K": 2})
+    deep = '{"orderId": "2", "a.b": 2, "deep": ' + '{"a":' * 300 + "1" + "}" * 301
+    path = write_lines(tmp_path / "archive.json", [odd_keys, deep])
+    statement = "SELECT orderId, `a``b`, `a.b`, id, K, k_2, deep IS NULL FROM archive"
+    assert rows_of(archive.run_sql(spark, path, statement)) == [
+        ("1", 1, 1.5, str(10**30), 2, 1, True),
+        ("2", None, 2, None, None, None, False),
+    ]
+    assert len(spark.table("archive").collect()) == 2
+
+
 def test_increments_of_the_minute_summary_neither_overlap_nor_repeat(spark, output):
     landed = notifications(spark, [(NOON, order()), (at(days=2), order()), (at(days=3), order())])
     summary = MinuteSummary(spark, output)

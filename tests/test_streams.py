@@ -96,7 +96,9 @@ def test_a_batch_whose_cached_rows_are_lost_with_an_executor_is_computed_alike(s
     counted = []
 
     def lose_blocks_then_read(firsts, change):
-        for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
+        held = list(spark.sparkContext._jsc.getPersistentRDDs().values())
+        assert held
+        for blocks in held:
             blocks.unpersist(True)
         counted.append(rows_of(firsts.select("amount")))
 
