@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from airtally.operators.common import COPIES_PER_PIECE, repeat_rows
 from airtally.operators.durations import exact_percentiles
 from airtally.operators.goods import parse_sales, revenue_ranking
-from airtally.operators.linking import connected_components
+from airtally.operators.components import connected_components
 from airtally.session import session_settings
 from tests.builders import frame
 from tests.compare import rows_of
