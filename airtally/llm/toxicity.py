@@ -9,6 +9,7 @@ read across inserted punctuation and across the gaps of s p a c e d letters.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,10 @@ from airtally.llm.tokens import NO_LETTER_OR_DIGIT, Tokens, WordMemo, spaced_wor
 
 SENTENCE_END = r"[.!?]+\s+|\n"
 MIN_SPACED_LETTERS = 3
+# Before any training, a word is taken for an insult if toxic texts hold it this many times more often.
+TELLING_LIFT = 6.0
+# How much the disguised forms of an insult count together, against the insult itself.
+DISGUISE_WEIGHT = 0.3
 # A text is judged by this many of its worst words and by its length.
 WORST_WORDS = 3
 # Before any example: the weights of the worst words, of the log length, and the bias.
@@ -56,6 +61,13 @@ class ToxicityModel:
         return np.where(words.lengths > 0, chances, 0.0)
 
 
+class _Examples(NamedTuple):
+    """Words, the most telling first, and how many texts each stands for."""
+
+    words: pa.Array
+    votes: np.ndarray
+
+
 def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Fit on a balanced, bounded sample of the sentences or documents that ``labels`` (doc_id, toxic) mark.
 
@@ -98,8 +110,8 @@ def undisguised_words(texts: pa.Array) -> Tokens:
 def fit(texts: pa.Array, toxic: np.ndarray, training: Training = Training()) -> ToxicityModel:
     """Alternate between labelling sentences and training the machine on their worst words.
 
-    All sentences of a clean text are clean. Of a toxic text, the worst sentence is toxic, and so is
-    any other on the toxic side of the margin; the rest stay unlabelled.
+    All sentences of a clean text are clean. Of a toxic text, the worst sentence is toxic, and so are
+    the next few if the machine agrees; the rest stay unlabelled.
     """
     random = np.random.default_rng(0)
     split = pc.split_pattern_regex(texts, SENTENCE_END)
@@ -111,15 +123,15 @@ def fit(texts: pa.Array, toxic: np.ndarray, training: Training = Training()) ->
 
     clean = np.flatnonzero(in_clean)
     negatives = random.permutation(clean)[: training.clean_words_per_round]
-    machine, margins = None, _first_suspicions(words.vocabulary, in_toxic, in_clean)
+    machine, margins = None, _lifts(words.vocabulary, in_toxic, in_clean) - TELLING_LIFT
     for _ in range(training.rounds):
         witnesses = _witnesses(sentences, sentence_bounds, toxic, margins)
         negatives = np.union1d(negatives, clean[np.argsort(-margins[clean])[: training.clean_words_per_round]])
         negatives = negatives[np.argsort(-margins[negatives], kind="stable")]
         positives, votes = np.unique(witnesses, return_counts=True)
         order = np.argsort(-votes, kind="stable")
-        examples = (words.vocabulary.take(positives[order]), words.vocabulary.take(negatives))
-        machine = _fit_machine(*examples, np.append(votes[order], in_clean[negatives]), training)
+        insults = _Examples(words.vocabulary.take(positives[order]), votes[order])
+        machine = _fit_machine(insults, _Examples(words.vocabulary.take(negatives), in_clean[negatives]), training)
         margins = machine(words.vocabulary)
     return ToxicityModel(machine, fit_logistic(_evidence(words, margins), toxic, PRIOR_CALIBRATION, strength=1.0))
 
@@ -131,38 +143,52 @@ def _texts_per_word(words: Tokens, chosen: np.ndarray) -> np.ndarray:
     return np.bincount(pairs[run_bounds(pairs)[:-1]] % size, minlength=len(words.vocabulary))
 
 
-def _first_suspicions(vocabulary: pa.Array, in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
-    """Margins below zero that rank words by how much more often toxic texts hold some piece of them."""
+def _lifts(vocabulary: pa.Array, in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
+    """A first guess: how many times more often than clean texts the toxic ones hold each word, or a piece of it."""
     cells = SubsequenceKernel(lengths=(5, 6), max_gaps=0).features(vocabulary)
     toxic, clean = (np.bincount(cells.feature, texts[cells.word], 2**FEATURE_BITS) for texts in (in_toxic, in_clean))
     expected = in_toxic.sum() / in_clean.sum()
     lift = in_toxic / (in_clean * expected + 1)
     np.maximum.at(lift, cells.word, (toxic / (clean * expected + 1))[cells.feature])
-    return -1 / (1 + lift)
+    return lift
 
 
-def _highest(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of a ragged array that are not empty, and the place of the highest value in each."""
-    rows = np.flatnonzero(np.diff(bounds))
-    peaks = np.flatnonzero(values == np.repeat(np.maximum.reduceat(values, bounds[rows]), np.diff(bounds)[rows]))
-    return rows, peaks[np.searchsorted(peaks, bounds[rows])]
+def _ranks(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """Each value's place, from 0 for the highest, within its group. Groups must be sorted."""
+    ranks = np.empty(len(values), int)
+    ranks[np.lexsort((-values, groups))] = np.arange(len(values)) - np.searchsorted(groups, groups)
+    return ranks
 
 
 def _witnesses(sentences: Tokens, sentence_bounds: np.ndarray, toxic: np.ndarray, margins: np.ndarray) -> np.ndarray:
     """The worst word of each toxic sentence."""
-    worded, places = _highest(margins[sentences.ids], sentences.bounds)
-    worst, bounds = sentences.ids[places], np.searchsorted(worded, sentence_bounds)
-    labelled = margins[worst] > 0
-    labelled[_highest(margins[worst], bounds)[1]] = True
-    return worst[labelled & toxic[owners(bounds)]]
-
-
-def _fit_machine(positives: pa.Array, negatives: pa.Array, votes: np.ndarray, training: Training) -> KernelSum:
-    """Both lists begin with their weightiest words, which become the landmarks."""
-    landmarks = pa.concat_arrays([positives[: training.landmarks // 2], negatives])[: training.landmarks]
+    worded, values = np.flatnonzero(sentences.lengths), margins[sentences.ids]
+    starts, text = sentences.bounds[worded], owners(sentence_bounds)[worded]
+    highest = np.maximum.reduceat(values, starts)
+    peaks = np.flatnonzero(values == np.repeat(highest, sentences.lengths[worded]))
+    labelled = toxic[text] & (_ranks(highest, text) < np.where(highest > 0, WORST_WORDS, 1))
+    return sentences.ids[peaks[np.searchsorted(peaks, starts[labelled])]]
+
+
+def _disguised(insults: _Examples) -> _Examples:
+    """Each word that was seen more than once, with a foreign character put in at several places."""
+    words, votes = [], []
+    for word, own_votes in zip(insults.words.to_pylist(), insults.votes, strict=True):
+        places = range(1, len(word), 1 + len(word) // 8) if own_votes > 1 else ()
+        words += [f"{word[:place]}*{word[place:]}" for place in places]
+        votes += [DISGUISE_WEIGHT * (own_votes - 1) / len(places) for _ in places]
+    return _Examples(pa.array(words, insults.words.type), np.array(votes))
+
+
+def _fit_machine(insults: _Examples, clean: _Examples, training: Training) -> KernelSum:
+    """Up to half of the landmarks are the commonest insults, and the rest the clean words closest to them."""
+    commonest = _Examples(*(field[: training.landmarks // 2] for field in insults))
+    landmarks = pa.concat_arrays([commonest.words, clean.words])[: training.landmarks]
     basis = nystrom_basis(training.kernel, landmarks)
-    features = training.kernel.matrix(pa.concat_arrays([positives, negatives]), landmarks) @ basis
-    weights = fit_svm(features, np.repeat([1.0, -1.0], [len(positives), len(negatives)]), training.cost * votes)
+    words, votes = zip(insults, _disguised(commonest), clean, strict=True)
+    features = training.kernel.matrix(pa.concat_arrays(words), landmarks) @ basis
+    signs = np.repeat([1.0, 1.0, -1.0], list(map(len, words)))
+    weights = fit_svm(features, signs, training.cost * np.concatenate(votes))
     return KernelSum(training.kernel, landmarks, basis @ weights[:-1], weights[-1])
 
 
@@ -171,8 +197,7 @@ def _evidence(words: Tokens, margins: np.ndarray) -> np.ndarray:
     excess = np.minimum(margins[words.ids] + 1, 2)
     places = np.flatnonzero(excess > 0)
     text = np.searchsorted(words.bounds, places, "right") - 1
-    order = np.lexsort((-excess[places], text))
-    rank = np.arange(len(text)) - np.searchsorted(text, text)
-    worst = np.zeros((len(words.lengths), WORST_WORDS))
-    worst[text[rank < WORST_WORDS], rank[rank < WORST_WORDS]] = excess[places[order]][rank < WORST_WORDS]
+    rank = _ranks(excess[places], text)
+    worst, counted = np.zeros((len(words.lengths), WORST_WORDS)), rank < WORST_WORDS
+    worst[text[counted], rank[counted]] = excess[places[counted]]
     return np.column_stack([worst, np.log1p(words.lengths)])
