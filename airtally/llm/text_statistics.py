@@ -22,7 +22,6 @@ SHARES = {
     "capital_share": ("n_capitals", "word_chars"),
     "non_letter_share": ("n_non_letters", "word_chars"),
     "repeat_share": ("n_repeat_words", "n_words"),
-    "distinct_share": ("n_distinct_words", "n_words"),
     "dup_line_share": ("n_dup_lines", "n_lines"),
     "mean_word_length": ("word_chars", "n_words"),
     "words_per_line": ("n_words", "n_lines"),
@@ -56,9 +55,13 @@ def text_counts(text: Column) -> Column:
 
 
 def statistics_of(counts: Column) -> dict[str, Column]:
-    """The shares, each zero if it has nothing to divide by, and ``n_words``."""
+    """The shares, each zero if it has nothing to divide by, ``n_words`` and ``word_variety``.
+
+    The share of distinct words falls as a text grows, so variety compares their logarithms (Herdan's C).
+    """
     shares = {name: counts[part] / F.greatest(counts[whole], F.lit(1)) for name, (part, whole) in SHARES.items()}
-    return shares | {"n_words": counts["n_words"].cast("double")}
+    variety = F.log1p(counts["n_distinct_words"]) / F.log1p(F.greatest(counts["n_words"], F.lit(1)))
+    return shares | {"n_words": counts["n_words"].cast("double"), "word_variety": variety}
 
 
 def _repeated_words(words: Column) -> Column:

@@ -40,7 +40,7 @@ class Labeller:
 
 LABELLERS = (
     Labeller("repeat_share", bad=lambda share: share > 0.3, good=lambda share: share < 0.1),
-    Labeller("distinct_share", bad=lambda share: share < 0.2, good=lambda share: share > 0.5),
+    Labeller("word_variety", bad=lambda variety: variety < 0.7, good=lambda variety: variety > 0.85),
     Labeller("dup_line_share", bad=lambda share: share > 0.3, good=lambda share: share < 0.1),
     Labeller("symbol_share", bad=lambda share: share > 0.05, good=lambda share: share < 0.005),
     Labeller("non_letter_share", bad=lambda share: share > 0.1, good=lambda share: share < 0.07),
