@@ -20,7 +20,7 @@ _BAD_LINE_COLUMNS = "file_name string, line_text string, reason string, copies b
 
 def run_sql(spark: SparkSession, folder: str, statement: str, view: str = VIEW, **values: object) -> DataFrame:
     """Offer the files as a temporary view and run a statement, with ``values`` for its ``:markers``."""
-    read_json_archive(spark, folder).createOrReplaceTempView(view)
+    read_json_archive(spark, folder, statement).createOrReplaceTempView(view)
     return spark.sql(statement, values)
 
 

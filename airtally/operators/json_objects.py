@@ -5,7 +5,7 @@ as a second message glued on. So a fence, one more key, is put before a text's l
 parser only reaches it if that brace is the one that closes the object.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,15 +30,19 @@ _BROKEN = "broken_7f3a9c"
 _SPACE = r"[ \t\r\n]*+"
 _PLAIN_TEXT_VALUE = r'": ?"\w[\w .-]*+"'
 _STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+# How a number begins that has too many digits, or too large an exponent, to pass through a double unchanged.
+_BEYOND_DOUBLE = r"-?(?:[0-9.]{16}|[0-9.]++[eE][+-]?[0-9]{3})"
 
 
 def with_json_fields(rows: DataFrame, text: str, columns: Mapping[str, str]) -> DataFrame:
     """Add ``is_object``, and the values of some top-level keys as text ``columns`` (key -> name)."""
-    parsed = _parse(_fenced(text), [StructField(key, StringType()) for key in [*columns, _FENCE]])
+    parsed = _parse(_fenced("parsed"), [StructField(key, StringType()) for key in [*columns, _FENCE]])
     whole = f"CASE WHEN parsed.{_FENCE} IS NOT NULL AND parsed.{_BROKEN} IS NULL THEN parsed END"
     names = ", ".join([*columns.values(), _FENCE, _BROKEN])
     return (
-        rows.withColumn("parsed", parsed)
+        rows.withColumn("parsed", _with_exact_numbers(text, columns))
+        .withColumn("parsed", parsed)
         # As in ``with_costly_columns``, the generator keeps later filters from parsing the text again.
         .selectExpr("* EXCEPT (parsed)", f"inline(array({whole})) AS ({names})")
         .selectExpr(f"* EXCEPT ({names})", f"{_FENCE} IS NOT NULL AS is_object", *columns.values())
@@ -65,7 +69,7 @@ def field_profile(lines: DataFrame) -> DataFrame:
 
 
 def column_types(lines: DataFrame) -> DataFrame:
-    """Each top-level key with the SQL type that holds all its values. Mixed ones are text."""
+    """Each top-level key, its number of ``lines``, and the SQL type that holds all its values; text if mixed."""
     sql_type = """
         CASE WHEN json_type IN ('object', 'array') THEN 'variant'
              WHEN json_type != 'number' THEN nullif(json_type, 'null')
@@ -74,12 +78,13 @@ def column_types(lines: DataFrame) -> DataFrame:
              ELSE 'double'
         END"""
     return (
-        _typed_keys(lines.select(_outline("line_text")).distinct())
+        _typed_keys(lines.groupBy(_outline("line_text")).count(), "count")
         .where(F.col("key") != _FENCE)
         .groupBy(F.expr("substr(key, 2) AS field"))
-        .agg(F.expr(f"sort_array(collect_set({sql_type})) AS types"))
+        .agg(F.expr(f"sort_array(collect_set({sql_type})) AS types"), F.expr("sum(count) AS lines"))
         .selectExpr(
             "field",
+            "lines",
             """CASE WHEN size(types) = 1 THEN types[0]
                     WHEN types = array('bigint', 'double') THEN 'double'
                     ELSE 'string'
@@ -88,6 +93,32 @@ def column_types(lines: DataFrame) -> DataFrame:
     )
 
 
+def other_values(text: str, known: Collection[str]) -> Column:
+    """The top-level keys of a JSON object that are not ``known``, as a map to the text of their last value."""
+
+    def last_of_each(found: Column) -> Column:
+        def others(keys: Column, repeats: Column) -> Column:
+            def is_wanted(entry: Column, place: Column) -> Column:
+                returns = repeats & F.array_contains(F.slice(keys, place + 2, F.size(keys)), entry["key"])
+                return ~entry["key"].isin(*known) & ~returns
+
+            return F.map_from_entries(F.filter(F.map_entries(found), is_wanted))
+
+        all_keys = F.map_keys(found)
+        return F.zip_with(F.array(all_keys), F.array(F.size(F.array_distinct(all_keys)) < F.size(found)), others)[0]
+
+    # The arrays of one element only serve to compute each value once.
+    parsed = F.from_json(text, MapType(StringType(), StringType()), STANDARD_JSON)
+    return F.transform(F.array(parsed), last_of_each)[0]
+
+
+def _with_exact_numbers(text: str, keys: Iterable[str]) -> Column:
+    """JSON text in which the bare numbers of some keys are quoted if the parser would round them."""
+    key = rf'[{{,]{_SPACE}"(?:{"|".join(keys)})"{_SPACE}:{_SPACE}'
+    quoted = F.regexp_replace(text, rf"({key})(?={_BEYOND_DOUBLE})({_NUMBER})(?={_SPACE}[,}}])", '$1"$2"')
+    return F.when(F.col(text).rlike(f":{_SPACE}{_BEYOND_DOUBLE}"), quoted).otherwise(F.col(text))
+
+
 def _typed_keys(lines: DataFrame, *kept: str) -> DataFrame:
     """One row per object and distinct top-level ``key``, with its last ``value`` and that one's ``json_type``.
 

@@ -6,23 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from airtally.operators.json_objects import STANDARD_JSON, column_types
+from airtally.operators.json_objects import STANDARD_JSON, column_types, other_values
 from airtally.operators.messages import MESSAGE_FIELDS, parse_messages
 from airtally.sources.text_files import read_lines
 
+MOST_COLUMNS = 100
+REST = "other_keys"
 
-def read_json_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """One record per line that is not blank, with one column per top-level key.
+
+def read_json_archive(spark: SparkSession, folder: str, statement: str = "") -> DataFrame:
+    """One record per line that is not blank, with columns for its top-level keys.
 
     A line that is not exactly one JSON object is a record of nulls. The eight message fields are
     always there and always text, since gateways quote numbers only at times. Other keys get their
     ``column_types``; nested values are variants, to be read as in ``relay:hops[0]::int``. A key that
     differs from an earlier one only in case gets a number, as in ``ChargeFee_2``.
 
+    The data may hold any number of keys, so only ``MOST_COLUMNS`` get a column: those that a ``statement``
+    names, then the most frequent. All others are in the map ``other_keys``, as text.
+
     ``spark.read.json`` cannot do this: it fails if any one line repeats a key or varies its case.
     """
     lines = read_lines(spark, folder).where(r"line_text RLIKE r'[^ \t]'")
-    others = {key: kind for key, kind in sorted(column_types(lines).collect()) if key not in MESSAGE_FIELDS}
+    is_named = F.contains(F.lower(F.lit(statement.replace("``", "`"))), F.lower("field"))
+    # Short keys also occur inside the words of a statement, so longer ones come first.
+    by_need = (F.when(is_named, F.length("field")).desc_nulls_last(), F.desc("lines"), "field")
+    keys = column_types(lines).where(~F.col("field").isin(*MESSAGE_FIELDS))
+    others = dict(sorted(keys.orderBy(*by_need).limit(MOST_COLUMNS).select("field", "sql_type").collect()))
 
     records = parse_messages(lines, "line_text")
     if others:
@@ -30,7 +40,9 @@ def read_json_archive(spark: SparkSession, folder: str) -> DataFrame:
         texts = F.when(F.col("is_object"), F.from_json("line_text", _text_fields(others), STANDARD_JSON))
         records = records.withColumn("others", texts.cast(_text_fields(f"_{place}" for place in range(len(others)))))
     values = [_typed(f"others._{place}", kind) for place, kind in enumerate(others.values())]
-    return records.selectExpr(*MESSAGE_FIELDS.values(), *values).toDF(*_unique_names([*MESSAGE_FIELDS, *others]))
+    names = [*MESSAGE_FIELDS, *others]
+    records = records.withColumn("rest", F.when(F.col("is_object"), other_values("line_text", names)))
+    return records.selectExpr(*MESSAGE_FIELDS.values(), *values, "rest").toDF(*_unique_names([*names, REST]))
 
 
 def _text_fields(names: Iterable[str]) -> StructType:

@@ -3,6 +3,7 @@
 import json
 import random
 from collections import Counter
+from decimal import Decimal
 
 from airtally.operators import messages, totals
 from airtally.operators.json_objects import field_profile
@@ -70,6 +71,20 @@ def test_any_value_is_read_as_text(spark):
     assert column(spark, [f'{{"orderId": {value}}}' for value in values], "order_id") == list(values.values())
 
 
+def test_bare_decimals_keep_every_digit(spark):
+    fees = {
+        "1234567890123456.78": Decimal("1234567890123456.78"),
+        "9999999999999999.99": Decimal("9999999999999999.99"),
+        "0.00499999999999999999": Decimal("0.00"),
+        "1e400": None,
+    }
+    texts = [order(chargefee="?").replace('"?"', bare) for bare in fees]
+    assert column(spark, texts, "chargefee") == list(fees)
+    assert column(spark, texts, "fee") == list(fees.values())
+    malformed = ['{"chargefee": 01234567890123456.78}', '{"chargefee": 1234567890123456.}']
+    assert column(spark, malformed, "is_object") == [False, False]
+
+
 def test_only_the_last_exact_top_level_key_counts(spark):
     texts = ['{"orderId":"1","orderId":"2"}', '{"OrderId":"1"}', '{"a":{"orderId":"1"}}', '{"\\u006frderId":"1"}']
     assert column(spark, texts, "order_id") == ["2", None, None, "1"]
