@@ -1,6 +1,6 @@
 """Forecasting each province's orders per hour."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,8 @@ from airtally.functions.times import HOUR, bucket_of, bucket_start
 from airtally.operators.common import add_up
 from airtally.workspace import checkpointed
 
-HISTORY_DAYS = 28
+# A day of this age counts half as much as yesterday, one of thrice this age a tenth.
+HALF_WEIGHT_DAYS = 28
 # A province's own daily shape counts as much as the nationwide one once it has this many orders.
 SHAPE_PRIOR_ORDERS = 50
 # The same for a weekday's own level against that of an average day.
@@ -20,12 +21,12 @@ def hourly_forecast(orders: DataFrame, first_day: str, days: int = 3) -> DataFra
     """Forecast ``days`` days from ``first_day`` (yyyyMMdd) on, beside the ``actual`` orders.
 
     The forecast is the province's usual count in that hour of the day, times a nationwide factor
-    for the weekday. It uses only orders before ``first_day``, and covers every province with one.
+    for the weekday. It uses all orders before ``first_day``, recent ones most, and covers every province with one.
     """
     origin = datetime.strptime(first_day, "%Y%m%d")
     hours = checkpointed(add_up(orders, ["province", "hour"], "orders").withColumn("start", bucket_start("hour")))
     past = hours.where(f"start < TIMESTAMP_NTZ '{origin}'")
-    history = checkpointed(_regular_load(past.where(f"start >= TIMESTAMP_NTZ '{origin - timedelta(HISTORY_DAYS)}'")))
+    history = checkpointed(_regular_load(past, origin))
     grid = (
         past.select("province")
         .distinct()
@@ -46,31 +47,36 @@ def hourly_forecast(orders: DataFrame, first_day: str, days: int = 3) -> DataFra
     )
 
 
-def _regular_load(hours: DataFrame) -> DataFrame:
-    """Hourly counts on the days that were fully recorded, with rushes cut down to size.
+def _regular_load(hours: DataFrame, origin: datetime) -> DataFrame:
+    """Hourly counts with rushes cut down to size, the ``weight`` of their day, and the weight of all ``days``.
 
-    Late messages make the days before the recording began look like very quiet days, so days with
-    less than half the median traffic are no evidence. The windows here span four weeks at most.
+    Late messages and wrong clocks make days outside the recording look like very quiet ones. So a day with
+    under half the median traffic counts as only part of a day. That median weighs days by the root of their
+    traffic, so that neither many stray days nor one rush decides it. The windows span days, not orders.
     """
     dated = hours.selectExpr("province", "orders", "date(start) AS date", "hour(start) AS hour_of_day")
     recorded = (
         add_up(dated, ["date"], "orders")
-        .selectExpr("date", "orders >= median(orders) OVER () / 2 AS is_full")
-        .where("is_full")
-        .selectExpr("date", "count(*) OVER () AS days")
+        .selectExpr(
+            "date",
+            "least(1, 2 * orders / percentile(orders, 0.5, ceil(sqrt(orders))) OVER ()) AS fullness",
+            f"1 / (1 + pow(datediff(DATE '{origin.date()}', date) / {HALF_WEIGHT_DAYS}, 2)) AS weight",
+        )
+        .selectExpr("*", "sum(weight * fullness) OVER () AS days", "count_if(fullness = 1) OVER () AS full_days")
     )
     # Hours without orders have no row, so they are the missing tail of the sorted counts.
     counts = "sort_array(collect_list(orders) OVER (PARTITION BY province, hour_of_day), false)"
     return (
         dated.join(recorded, "date")
-        .selectExpr("*", f"coalesce(get({counts}, int(days div 2)), 0) AS typical")
+        .selectExpr("*", f"coalesce(get({counts}, int(full_days div 2)), 0) AS typical")
         .withColumn("orders", F.expr("least(orders, 1.5 * typical + 3 * sqrt(typical + 1))"))
     )
 
 
 def _usual_counts(history: DataFrame) -> DataFrame:
     """Per province and hour of the day, the orders of an average day; quiet provinces borrow a shape."""
-    cells = history.groupBy("province", "days").agg(
+    weighted = history.withColumn("orders", F.expr("orders * weight"))
+    cells = weighted.groupBy("province", "days").agg(
         F.expr(f"array({', '.join(f'sum(if(hour_of_day = {hour}, orders, 0))' for hour in range(24))}) AS counts"),
         F.expr("sum(orders) AS total"),
     )
@@ -84,7 +90,7 @@ def _usual_counts(history: DataFrame) -> DataFrame:
 def _weekday_factors(history: DataFrame) -> DataFrame:
     """Each weekday's level against an average day. The median keeps one holiday from shifting it."""
     weekdays = (
-        add_up(history, ["date"], "orders")
+        add_up(history.where("fullness = 1"), ["date"], "orders")
         .groupBy(F.expr("weekday(date) AS weekday"))
         .agg(F.expr("median(orders) AS typical"), F.expr("sum(orders) AS total"), F.expr("count(*) AS dates"))
         .selectExpr("*", "sum(total) OVER () / sum(dates) OVER () AS average")

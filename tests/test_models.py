@@ -42,6 +42,16 @@ def test_the_forecast_follows_the_daily_shape_and_not_a_rush_or_the_future(spark
     assert hours["2024031118"] == pytest.approx((0, 5), abs=1)
 
 
+def test_the_forecast_learns_from_old_orders_too_but_less(spark):
+    def traffic(code: str, ages: range) -> list[str]:
+        return [order(time=at(days=-age), provinceCode=code) for age in ages for _ in range(20)]
+
+    history = traffic("steady", range(1, 60)) + traffic("old", range(29, 60)) + traffic("new", range(1, 32))
+    noon = hourly_forecast(orders(spark, history), "20240311").where("hour = '2024031112'")
+    expected = dict(rows_of(noon.select("province", "forecast")))
+    assert 3 < expected["old"] < 10 < expected["new"] < expected["steady"] == pytest.approx(20, abs=1)
+
+
 def test_a_day_moves_to_the_cluster_that_it_resembles(spark, output):
     # Hours from noon. The last day is busiest in the afternoon, yet has more in common with the mornings.
     days = [[-1] * 9, [-1] * 9, [5] * 9, [5] * 9, [5] * 9, [5] * 9, [-1] * 4 + [0, 1, 2, 3, 4]]
