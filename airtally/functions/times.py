@@ -82,5 +82,10 @@ def bucket_of(time: str, length: int) -> Column:
     return F.expr(f"left(translate(CAST({time} AS string), '- :', ''), {length})")
 
 
+def bucket_of_millis(millis: str, length: int) -> Column:
+    """``bucket_of`` for milliseconds since 1970."""
+    return bucket_of(f"{_EPOCH} + {_MICROSECOND} * (({millis}) * 1000)", length)
+
+
 def _micros(time: str) -> str:
     return f"(({time} - {_EPOCH}) div {_MICROSECOND})"

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally import files
+from airtally.session import shuffle_tasks
 
 COPIES_PER_PIECE = 10_000
 # The most that a broadcast side may take up on disk.
@@ -42,11 +43,10 @@ def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Expand counted rows into single ones. Only a huge count is shuffled, in pieces for many tasks."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = (
         rows.where(f"{copies} > {COPIES_PER_PIECE}")
         .withColumn("done", F.expr(f"explode(sequence(0, {copies} - 1, {COPIES_PER_PIECE}))"))
-        .repartition(tasks, *rows.columns, "done")
+        .repartition(shuffle_tasks(rows), *rows.columns, "done")
         .withColumn(copies, F.expr(f"least({copies} - done, {COPIES_PER_PIECE})"))
         .drop("done")
     )

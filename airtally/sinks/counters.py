@@ -13,21 +13,21 @@ OPENING = Change("opening balances")
 BALANCE_COLUMNS = f"opening double, added {TOTAL_TYPE}"
 BALANCE = "opening + CAST(added AS double)"
 
-_MONTH = "if(bucket RLIKE '^[0-9]{6}', left(bucket, 6), 'other') AS month"
+_DAY = "if(bucket RLIKE '^[0-9]{8}', left(bucket, 8), 'other') AS day"
 
 
 class CounterStore:
-    """Counters as (metric, bucket, value) rows. An update rewrites only the months that it touches."""
+    """Counters as (metric, bucket, value) rows. An update rewrites only the days that it touches."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path, f"metric string, bucket string, {BALANCE_COLUMNS}, month string", "month")
+        self._table = Table(spark, path, f"metric string, bucket string, {BALANCE_COLUMNS}, day string", "day")
 
     def read(self) -> DataFrame:
         return self._table.read().selectExpr("metric", "bucket", f"{BALANCE} AS value")
 
     def open_with(self, balances: DataFrame) -> None:
         """Take over the counters of an earlier system. Only the first call has an effect."""
-        rows = balances.selectExpr("metric", "bucket", "value AS opening", "0 AS added", _MONTH)
+        rows = balances.selectExpr("metric", "bucket", "value AS opening", "0 AS added", _DAY)
         self._table.merge(rows, _sum_counters, OPENING)
 
     def add(self, increments: DataFrame, change: Change) -> None:
@@ -49,8 +49,8 @@ class CounterStore:
 
 
 def _as_stored(counters: DataFrame) -> DataFrame:
-    return counters.selectExpr("metric", "bucket", "0D AS opening", "value AS added", _MONTH)
+    return counters.selectExpr("metric", "bucket", "0D AS opening", "value AS added", _DAY)
 
 
 def _sum_counters(rows: DataFrame) -> DataFrame:
-    return add_up(rows, ["month", "metric", "bucket"], "opening", "added")
+    return add_up(rows, ["day", "metric", "bucket"], "opening", "added")

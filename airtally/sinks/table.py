@@ -87,6 +87,10 @@ class Table:
         self._own = files.OwnPaths(spark)
         self._replaced: deque[tuple[int, Sequence[_Folder]]] = deque()
 
+    @property
+    def columns(self) -> list[str]:
+        return self._schema.names
+
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The table, or some of its parts, as it is now. Later writes do not change the result."""
         return self._scan(self._latest().folders_of(parts))
@@ -125,8 +129,7 @@ class Table:
         """Replace some parts, or all, by a function of their rows. Rows for other parts are appended."""
         base = self._latest()
         if not base.includes(change):
-            old = base.folders_of(parts)
-            self._commit(base, self._write(transform(self._scan(old))), old, change)
+            self._rewrite(base, transform, change, parts)
 
     def merge(self, rows: DataFrame, combine: Transform, change: Change | None = None) -> None:
         """Rewrite the parts that rows fall into, as ``combine`` of their stored and new rows together."""
@@ -134,13 +137,20 @@ class Table:
         def merged(stored: DataFrame) -> DataFrame:
             return combine(stored.unionByName(rows))
 
-        if not self.folders():
-            self.append(combine(rows), change)
-        elif self._split_by is None:
-            self.rewrite(merged, change)
+        base = self._latest()
+        if base.includes(change):
+            return
+        if self._split_by is None or not base.folders:
+            self._rewrite(base, merged, change, None)
         else:
             with cached(rows):
-                self.rewrite(merged, change, self.parts_of(rows))
+                self._rewrite(base, merged, change, self.parts_of(rows))
+
+    def _rewrite(
+        self, base: _Version, transform: Transform, change: Change | None, parts: Collection[str] | None
+    ) -> None:
+        old = base.folders_of(parts)
+        self._commit(base, self._write(transform(self._scan(old))), old, change)
 
     def _compacted(self, rows: DataFrame) -> DataFrame:
         return rows if self._split_by else rows.hint("rebalance")

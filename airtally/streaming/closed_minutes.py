@@ -1,49 +1,70 @@
 """Final per-minute figures under a lateness limit, with state that stays bounded."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airtally.functions.numbers import TOTAL_TYPE
-from airtally.operators.common import add_up
+from airtally.functions.numbers import TOTAL_TYPE, round_down
+from airtally.functions.times import MILLIS_PER_MINUTE
 from airtally.operators.messages import orders_in_json
-from airtally.streaming.landing import ORDER_COLUMNS, StreamedFolder
-from airtally.streaming.run import Run, small_state
+from airtally.session import cached
+from airtally.sinks.table import Change, Table
+from airtally.streaming.landing import ORDER_COLUMNS
+from airtally.streaming.run import Run
 
 LATENESS_MINUTES = 10
 
-_MINUTE_COLUMNS = f"minute string, orders bigint, succeeded bigint, amount {TOTAL_TYPE}"
-_UNTIMELY_COLUMNS = f"{ORDER_COLUMNS}, broker_time timestamp_ntz"
+_MEASURES = ("orders", "succeeded", "amount")
+_MINUTE_COLUMNS = f"""
+    minute string, orders bigint, succeeded bigint, amount {TOTAL_TYPE}, request_ms bigint, state string"""
+_UNTIMELY_COLUMNS = f"{ORDER_COLUMNS}, broker_time timestamp_ntz, reason string"
 
 
 class ClosedMinutes:
     """Appends each minute once, when no order can still arrive on time for it, and then forgets it.
 
-    Being on time is judged by the broker's clock before the watermark sees an order. So the verdict
-    does not depend on batching, and a request dated 2037 cannot close every minute until then.
-    Late and future-dated orders go to the side table ``untimely``.
+    Only orders that are on time by the broker's clock close minutes, so a request dated 2037 cannot
+    close every minute until then. Every order that is not counted is in the side table ``untimely``, as
+    'late', as 'future', or as 'missed' if a lagging partition brought it after its minute had closed.
+    Spark's watermark would drop those without a trace, so the open minutes are one part of the table.
     """
 
     def __init__(self, spark: SparkSession, folder: str, lateness_minutes: int = LATENESS_MINUTES):
-        self._minutes = StreamedFolder(spark, f"{folder}/minutes", _MINUTE_COLUMNS)
-        self.untimely = StreamedFolder(spark, f"{folder}/untimely", _UNTIMELY_COLUMNS)
+        self.minutes = Table(spark, f"{folder}/minutes", _MINUTE_COLUMNS, "state")
+        self.untimely = Table(spark, f"{folder}/untimely", _UNTIMELY_COLUMNS)
         self._lateness = lateness_minutes
 
-    def start(self, records: DataFrame, run: Run) -> list[StreamingQuery]:
-        """Start two streams, one for each table. Records must come in order of ``broker_time``."""
-        orders = orders_in_json(records)
-        on_time = f"broker_time BETWEEN request_time AND request_time + INTERVAL '{self._lateness}' MINUTE"
-        windowed = (
-            orders.where(on_time)
-            # A watermark needs an instant; reading the wall clock as UTC gives one without any jumps.
-            .withColumn("event_time", F.timestamp_millis("request_ms"))
-            .withWatermark("event_time", f"{self._lateness} minutes")
-            .withColumn("window", F.window("event_time", "1 minute"))
-        )
-        minutes = add_up(windowed, ["window", "minute"], "orders", "succeeded", "amount")
-        with small_state(records.sparkSession):
-            closing = self._minutes.fill(minutes, run.branch("minutes"))
-        return [closing, self.untimely.fill(orders.where(f"NOT ({on_time})"), run.branch("untimely"))]
+    def start(self, records: DataFrame, run: Run) -> StreamingQuery:
+        """Start the stream. No order is 'missed' if batches follow each other in ``broker_time``."""
+        reason = f"""
+            CASE WHEN broker_time < request_time THEN 'future'
+                 WHEN broker_time > request_time + INTERVAL '{self._lateness}' MINUTE THEN 'late'
+            END AS reason"""
+        orders = orders_in_json(records).selectExpr("*", reason)
+        return run.each_batch(orders.select(*self.untimely.columns, "request_ms", "orders"), self._advance)
 
     def read(self) -> DataFrame:
-        return self._minutes.read()
+        return self.minutes.read(["closed"]).select("minute", *_MEASURES)
+
+    def _advance(self, orders: DataFrame, change: Change) -> None:
+        # An open minute keeps its latest request time, and the latest minute is always open.
+        (latest,) = self.minutes.read(["open"]).agg(F.max("request_ms")).first()
+        missed = F.when(self._is_closed(F.lit(latest)), "missed")
+        with cached(orders):
+            judged = orders.withColumn("reason", F.coalesce("reason", missed))
+            # The side table comes first: a repeated batch must judge by the minutes as they were.
+            self.untimely.append(judged.where("reason IS NOT NULL"), change)
+            counted = judged.where("reason IS NULL").select("minute", *_MEASURES, "request_ms")
+            self.minutes.rewrite(partial(self._closing, counted), change, ["open"])
+
+    def _closing(self, counted: DataFrame, still_open: DataFrame) -> DataFrame:
+        rows = still_open.drop("state").union(counted)
+        sums = [F.sum(name).alias(name) for name in _MEASURES]
+        minutes = rows.groupBy("minute").agg(*sums, F.max("request_ms").alias("request_ms"))
+        is_closed = self._is_closed(F.expr("max(request_ms) OVER ()"))
+        return minutes.withColumn("state", F.when(is_closed, "closed").otherwise("open"))
+
+    def _is_closed(self, latest_ms: Column) -> Column:
+        return round_down("request_ms", MILLIS_PER_MINUTE) + (1 + self._lateness) * MILLIS_PER_MINUTE <= latest_ms

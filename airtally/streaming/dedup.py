@@ -62,7 +62,7 @@ class UniqueDailyTotals:
         orders = orders_in_json(records)
         firsts = unless_seen_within(orders, self._memory) if self._memory else first_arrivals(orders)
         with large_state(records.sparkSession):
-            return run.each_update(firsts, self._add)
+            return run.each_update(firsts, self._add, shrink=_per_day)
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -6,9 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airtally.functions.numbers import AMOUNT_TYPE
 from airtally.operators.messages import orders_in_json
-from airtally.sinks.table import Change, KeyedTable
+from airtally.sinks.table import Change, Table
 from airtally.streaming.run import Run
 
+FOLD_ROWS = 2_000_000
+# Up to so many hashes of recent ids, of eight bytes each, are broadcast.
+BROADCAST_IDS = 2 * FOLD_ROWS
+
 # The current message is the greatest by these columns, so it does not matter when it arrives.
 _PRECEDENCE = ("notify_time", "succeeded", "request_id", "fee", "province_code")
 _SCHEMA = f"""
@@ -17,20 +21,49 @@ _SCHEMA = f"""
 
 
 class OrderStatus:
-    """One row per order id: its latest notification, and how many there have been."""
+    """One row per order id: its latest notification, and how many there have been.
+
+    The ``settled`` part has one row per id. A batch only appends to the ``recent`` part, which is folded in
+    once it has ``fold_rows``. Reading and folding shuffle no more of the settled rows than recent ones touch.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, _SCHEMA, _current)
+    def __init__(self, spark: SparkSession, path: str, fold_rows: int = FOLD_ROWS):
+        self.table = Table(spark, path, f"{_SCHEMA}, part string", "part")
+        self._fold_rows = fold_rows
 
     def load_history(self, orders: DataFrame) -> None:
         """Fill the table from landed orders. Only the first call has an effect."""
-        self._table.load(_as_status(orders), Change("history"))
+
+        def with_history(settled: DataFrame) -> DataFrame:
+            return _in_part(_current(settled.drop("part").unionByName(_as_status(orders))), "settled")
+
+        self.table.rewrite(with_history, Change("history"), ["settled"])
 
     def start(self, records: DataFrame, run: Run) -> StreamingQuery:
-        return run.each_batch(_as_status(orders_in_json(records)), self._table.upsert)
+        return run.each_batch(_as_status(orders_in_json(records)), self._upsert)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return _overlaid(self.table.read())
+
+    def _upsert(self, rows: DataFrame, change: Change) -> None:
+        self.table.append(_in_part(_current(rows), "recent"), change)
+        if self.table.read(["recent"]).count() >= self._fold_rows:
+            self.table.rewrite(lambda stored: _in_part(_overlaid(stored), "settled"))
+
+
+def _overlaid(stored: DataFrame) -> DataFrame:
+    """The settled rows with the recent ones worked in. Ids that only share a hash are combined in vain."""
+    keyed = stored.withColumn("id_hash", F.xxhash64("order_id"))
+    settled, recent = keyed.where("part = 'settled'"), keyed.where("part = 'recent'")
+    touched = recent.select("id_hash")
+    if touched.count() <= BROADCAST_IDS:
+        touched = F.broadcast(touched)
+    combined = _current(settled.join(touched, "id_hash", "left_semi").unionByName(recent))
+    return settled.join(touched, "id_hash", "left_anti").select(combined.columns).union(combined)
+
+
+def _in_part(rows: DataFrame, part: str) -> DataFrame:
+    return rows.withColumn("part", F.lit(part))
 
 
 def _as_status(orders: DataFrame) -> DataFrame:

@@ -2,30 +2,24 @@
 
 Either side may arrive first and any time later, so a stream-stream join could never drop state nor
 report a payment as unanswered, and it would send all of a busy order id to one task. What has been
-seen is kept in tables instead. Copies are counted into one row, joins go by order id and
-quarter-hour slot, and a batch reads only the stretches of time that it can reach.
+seen is kept in tables instead, split by hour. Copies are counted into one row, joins go by order id and
+quarter-hour slot, and a batch reads only the slots next to its own events, however late these are.
 
 Times are milliseconds since 1970, until a result is shown.
 """
 
-import time
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.numbers import round_down
-from airtally.functions.times import DAY, MILLIS_PER_DAY, MILLIS_PER_MINUTE, bucket_of, epoch_micros
+from airtally.functions.times import HOUR, MILLIS_PER_MINUTE, bucket_of_millis, epoch_micros
 from airtally.operators.messages import IS_ORDER, IS_PAYMENT, check_messages, parse_messages, with_measures
-from airtally.sinks.table import Change, Table
-from airtally.streaming.run import Run
+from airtally.sinks.table import Table
 
 # How long after a payment its outcome may follow.
 WAIT = 15 * MILLIS_PER_MINUTE
-# An event that arrives further than this from its own time is a straggler.
-TIMELY = 10 * MILLIS_PER_MINUTE
-# How long a live stream collects stragglers before it matches them.
-STRAGGLER_SECONDS = 600
 
 EVENT_KEYS = ("order_id", "time", "is_payment", "request_id", "succeeded")
 EVENT_COLUMNS = "order_id string, time bigint, is_payment boolean, request_id string, succeeded int, copies bigint"
@@ -33,8 +27,9 @@ EVENT_COLUMNS = "order_id string, time bigint, is_payment boolean, request_id st
 
 def payment_events(records: DataFrame) -> DataFrame:
     """Every record with the ``time`` at which it was paid or answered; null if it is neither."""
-    events = with_measures(check_messages(parse_messages(records))).selectExpr(
-        "broker_time",
+    checked = with_measures(check_messages(parse_messages(records)))
+    return checked.withColumn("arrival_micros", epoch_micros("broker_time")).selectExpr(
+        "arrival_micros",
         "order_id",
         f"CASE WHEN {IS_ORDER} THEN notify_ms WHEN {IS_PAYMENT} AND order_id IS NOT NULL THEN request_ms END AS time",
         f"NOT {IS_ORDER} AS is_payment",
@@ -42,9 +37,6 @@ def payment_events(records: DataFrame) -> DataFrame:
         f"if({IS_ORDER}, succeeded, NULL) AS succeeded",
         "1L AS copies",
     )
-    return events.withColumn("arrival_micros", epoch_micros("broker_time")).selectExpr(
-        "* EXCEPT (broker_time)", f"abs(arrival_micros div 1000 - time) <= {TIMELY} AS is_timely"
-    )
 
 
 def in_both_slots(payments: DataFrame) -> DataFrame:
@@ -53,56 +45,26 @@ def in_both_slots(payments: DataFrame) -> DataFrame:
     return in_own_slot.withColumn("slot", F.expr(f"explode(array(slot, slot + {WAIT}))"))
 
 
-def day_of(millis: str) -> Column:
-    return bucket_of(f"date_from_unix_date(int(floor({millis} / {MILLIS_PER_DAY})))", DAY)
-
-
-class Stragglers:
-    """Holds back untimely events, and releases them together every ``STRAGGLER_SECONDS``.
-
-    Under heavy traffic each batch has a few for every recent day. Matching them at once would make
-    each batch read all those days, though its timely events need less than an hour. The first batch
-    after a start, and every batch of a run that is catching up, holds nothing back.
-    """
-
-    def __init__(self, spark: SparkSession, run: Run):
-        self._held = Table(spark, f"{run.checkpoint}/stragglers", f"{EVENT_COLUMNS}, released_by string")
-        self._seconds = 0 if run.catch_up else STRAGGLER_SECONDS
-        self._next_release = time.monotonic()
-
-    def due(self, events: DataFrame, change: Change) -> DataFrame:
-        """A batch's timely events with the stragglers that it releases. A repeated batch gets the same."""
-        columns = [*EVENT_KEYS, "copies"]
-        untimely = events.where("NOT is_timely").selectExpr(*columns, "CAST(NULL AS string) AS released_by")
-
-        def release(held: DataFrame) -> DataFrame:
-            return held.where("released_by IS NULL").union(untimely).withColumn("released_by", F.lit(str(change)))
-
-        if time.monotonic() < self._next_release:
-            self._held.append(untimely, change)
-        else:
-            self._held.rewrite(release, change)
-            self._next_release = time.monotonic() + self._seconds
-        released = self._held.read().where(F.col("released_by") == str(change))
-        return events.where("is_timely").selectExpr(*columns).union(released.selectExpr(*columns))
+def hour_of(millis: str) -> Column:
+    return bucket_of_millis(millis, HOUR)
 
 
 class Reach(NamedTuple):
-    """The ``days``, and the span of whole slots, in which the counterparts of some events can lie."""
+    """The slots in which the counterparts of some events can lie, each with its hour."""
 
-    days: list[str]
-    start: int
-    end: int
+    hours: dict[int, str]
 
     @classmethod
     def of(cls, events: DataFrame) -> "Reach":
         slots = events.select(round_down("time", WAIT).alias("slot")).distinct()
-        near = slots.selectExpr(f"explode(array(slot - {WAIT}, slot + {WAIT})) AS slot")
-        span = near.withColumn("day", day_of("slot")).selectExpr(
-            "collect_set(day)", "coalesce(min(slot), 0)", f"coalesce(max(slot) + {WAIT}, 0)"
-        )
-        return cls(*span.first())
+        near = slots.selectExpr(f"explode(array(slot - {WAIT}, slot, slot + {WAIT})) AS slot")
+        return cls(dict(near.select("slot", hour_of("slot")).collect()))
+
+    def hours_before(self, millis: int) -> set[str]:
+        return {hour for slot, hour in self.hours.items() if slot < millis}
 
     def read(self, history: Table, column: str) -> DataFrame:
-        """The rows of a table split by day whose time ``column`` is in reach. Parquet skips older files."""
-        return history.read(self.days).where(f"{column} >= {self.start} AND {column} < {self.end}")
+        """The rows of a table split by hour whose time ``column`` is in reach."""
+        rows = history.read(set(self.hours.values()))
+        slots = ", ".join(map(str, self.hours)) or "NULL"
+        return rows.where(f"{column} - pmod({column}, {WAIT}) IN ({slots})")

@@ -1,7 +1,5 @@
 """How long customers wait between paying and the outcome of their top-up."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,21 +7,23 @@ from pyspark.sql.streaming import StreamingQuery
 from airtally.functions.numbers import round_down
 from airtally.functions.times import time_from_millis
 from airtally.operators.common import add_up, repeat_rows
-from airtally.session import cached
+from airtally.session import cached, shuffle_tasks
 from airtally.sinks.table import Change, Table
 from airtally.streaming.payment_events import (
     EVENT_COLUMNS,
     EVENT_KEYS,
     WAIT,
     Reach,
-    Stragglers,
-    day_of,
+    hour_of,
     in_both_slots,
     payment_events,
 )
 from airtally.streaming.run import Run
 
+PAIRS_PER_PIECE = 50_000
+
 _PAIR_COLUMNS = "order_id string, pay_time timestamp_ntz, request_id string, succeeded int, wait_ms bigint"
+_KEY = ["order_id", "slot", "is_new"]
 
 
 class PaymentWaits:
@@ -31,34 +31,47 @@ class PaymentWaits:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._pairs = Table(spark, f"{folder}/pairs", _PAIR_COLUMNS)
-        self._seen = Table(spark, f"{folder}/seen", f"{EVENT_COLUMNS}, day string", "day")
+        self._seen = Table(spark, f"{folder}/seen", f"{EVENT_COLUMNS}, hour string", "hour")
 
     def start(self, records: DataFrame, run: Run) -> StreamingQuery:
-        events = payment_events(records).where("time IS NOT NULL").drop("arrival_micros")
-        return run.each_batch(events, partial(self._match, Stragglers(records.sparkSession, run)))
+        return run.each_batch(payment_events(records).where("time IS NOT NULL").drop("arrival_micros"), self._match)
 
     def read(self) -> DataFrame:
         return self._pairs.read()
 
-    def _match(self, stragglers: Stragglers, events: DataFrame, change: Change) -> None:
-        with cached(add_up(events, [*EVENT_KEYS, "is_timely"], "copies")) as counted:
-            new = stragglers.due(counted, change)
-            old = Reach.of(new).read(self._seen, "time").drop("day")
-            # A pair belongs to the batch that brings its later half. The pairs are written first,
-            # so that a repeated batch never finds itself among the old events.
-            with cached(_pairs(new, old.unionByName(new)).union(_pairs(old, new))) as found:
-                self._pairs.append(repeat_rows(found, "pairs"), change)
-            self._seen.append(new.withColumn("day", day_of("time")), change)
-
-
-def _pairs(with_payments: DataFrame, with_outcomes: DataFrame) -> DataFrame:
-    """The payments among some events, each with the outcomes among others that follow it in time."""
-    payments = in_both_slots(with_payments.where("is_payment")).selectExpr(
-        "order_id", "slot", "time AS paid", "copies AS payments"
+    def _match(self, events: DataFrame, change: Change) -> None:
+        with cached(add_up(events, EVENT_KEYS, "copies")) as new:
+            old = Reach.of(new).read(self._seen, "time").drop("hour")
+            # The pairs are written first, so that a repeated batch never finds itself among the old events.
+            self._pairs.append(repeat_rows(new_pairs(old, new), "pairs"), change)
+            self._seen.append(new.withColumn("hour", hour_of("time")), change)
+
+
+def new_pairs(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Payments with the outcomes that follow in time, where at least one is new, and their number of ``pairs``.
+
+    The pairs of a busy id are far more than its events, which is all that Spark sees when it sizes
+    tasks. So its payments are dealt into pieces, each of which meets a copy of its outcomes.
+    """
+    events = old.selectExpr("*", "false AS is_new").unionByName(new.selectExpr("*", "true AS is_new"))
+    outcomes = events.where("NOT is_payment").withColumn("slot", round_down("time", WAIT))
+    # On a payment, ``is_new`` becomes the kind of outcome that it looks for.
+    sought = "explode(if(is_new, array(true, false), array(true))) AS is_new"
+    payments = in_both_slots(events.where("is_payment")).selectExpr(
+        "order_id", "slot", "time AS paid", "copies AS payments", sought
     )
-    outcomes = with_outcomes.where("NOT is_payment").withColumn("slot", round_down("time", WAIT))
+
+    sides = payments.selectExpr(*_KEY, "true AS pays").union(outcomes.selectExpr(*_KEY, "false"))
+    pieces = f"least(count_if(pays), ceil(count_if(pays) * count_if(NOT pays) / {PAIRS_PER_PIECE})) AS pieces"
+    busy = sides.groupBy(_KEY).agg(F.expr(pieces)).where("pieces > 1")
+
+    def dealt(rows: DataFrame, piece: str) -> DataFrame:
+        counted = rows.join(busy, _KEY, "left").fillna({"pieces": 1})
+        return counted.withColumn("piece", F.expr(piece)).repartition(shuffle_tasks(rows), *_KEY, "piece")
+
     return (
-        payments.join(outcomes, ["order_id", "slot"])
+        dealt(payments, "pmod(xxhash64(paid), pieces)")
+        .join(dealt(outcomes, "explode(sequence(0L, pieces - 1))"), [*_KEY, "piece"])
         .withColumns({"pay_time": time_from_millis("paid"), "wait_ms": F.expr("time - paid")})
         .where(f"wait_ms BETWEEN 0 AND {WAIT}")
         .selectExpr("order_id", "pay_time", "request_id", "succeeded", "wait_ms", "payments * copies AS pairs")

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from airtally import files
 from airtally.session import computed, runs_on_one_machine, session_settings
 from airtally.settings import BATCH_SECONDS
-from airtally.sinks.table import Change
+from airtally.sinks.table import Change, Transform
 
 BatchWriter = Callable[[DataFrame, Change], None]
 Streams = StreamingQuery | Sequence[StreamingQuery]
@@ -71,12 +71,17 @@ class Run:
 
         return self.writer(rows, mode).foreachBatch(write_batch).start()
 
-    def each_update(self, totals: DataFrame, write: BatchWriter, mode: str = "update") -> StreamingQuery:
-        """``each_batch`` for an aggregation: with the rows that changed, or in mode 'complete' with all."""
+    def each_update(
+        self, totals: DataFrame, write: BatchWriter, mode: str = "update", shrink: Transform = lambda rows: rows
+    ) -> StreamingQuery:
+        """``each_batch`` for an aggregation: with the rows that changed, or in mode 'complete' with all.
+
+        They are cached, so if they are many, ``shrink`` should add them up first.
+        """
 
         def write_totals(batch: DataFrame, change: Change) -> None:
             # Computing the batch saves the state: once, and even if every table then skips the batch.
-            with computed(batch) as rows:
+            with computed(shrink(batch)) as rows:
                 write(rows, change)
 
         return self.each_batch(totals, write_totals, mode)

@@ -12,7 +12,6 @@ from airtally.sinks.table import Change, Table
 from airtally.streaming.run import Run
 
 PAUSE_SECONDS = 300
-# How far one partition may lag behind the others without a session being closed too early.
 GRACE_SECONDS = 600
 IS_STORM = "messages >= 3"
 
@@ -26,11 +25,13 @@ class RetryStorms:
 
     Spark's ``session_window`` shows a session only after it has ended, which hides a storm while it
     rages. Here the open sessions are one part of the table, rewritten by every batch. Those that end
-    move to the other part, or are forgotten if they stayed small.
+    move to the other part, or are forgotten if they stayed small. One partition may lag behind the
+    others by ``grace_seconds`` without a session being ended too early.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, grace_seconds: int = GRACE_SECONDS):
         self._table = Table(spark, path, _SCHEMA, "state")
+        self._grace = grace_seconds
 
     def start(self, records: DataFrame, run: Run) -> StreamingQuery:
         """Start the stream. Records must come in order of ``broker_time``, give or take the grace."""
@@ -43,27 +44,24 @@ class RetryStorms:
         return self._table.read().where(IS_STORM).drop("state")
 
     def _advance(self, messages: DataFrame, change: Change) -> None:
-        quiet = f"INTERVAL '{PAUSE_SECONDS + GRACE_SECONDS}' SECOND"
+        quiet = f"INTERVAL '{PAUSE_SECONDS + self._grace}' SECOND"
+        spans = _per_slot(messages)
 
         def extend(still_open: DataFrame) -> DataFrame:
             return (
-                sessions(still_open.drop("state").unionByName(messages))
-                .withColumn("now", messages.agg(F.max("last_time")).scalar())
+                sessions(still_open.drop("state").unionByName(spans))
+                .withColumn("now", spans.agg(F.max("last_time")).scalar())
                 .selectExpr("*", f"if(last_time + {quiet} < now, 'closed', 'open') AS state")
                 .where(f"state = 'open' OR {IS_STORM}")
             )
 
-        with cached(messages):
+        with cached(spans):
             self._table.rewrite(extend, change, ["open"])
 
 
 def sessions(spans: DataFrame) -> DataFrame:
-    """Join each order id's spans of messages wherever no longer pause lies between them.
-
-    Spans that begin in the same slot of one pause's length always join. Adding them up first leaves
-    even the busiest id one row per slot for the window.
-    """
-    slots = _joined(spans.withColumn("slot", slot_start("first_time", PAUSE_SECONDS)), "slot")
+    """Join each order id's spans of messages wherever no longer pause lies between them."""
+    slots = _per_slot(spans)
     by_time = "PARTITION BY order_id ORDER BY first_time"
     last_seen = f"max(last_time) OVER ({by_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     numbered = slots.selectExpr(
@@ -72,6 +70,11 @@ def sessions(spans: DataFrame) -> DataFrame:
     return _joined(numbered, "session")
 
 
+def _per_slot(spans: DataFrame) -> DataFrame:
+    """Spans that begin in the same slot of one pause's length always join, which leaves a busy id few rows."""
+    return _joined(spans.withColumn("slot", slot_start("first_time", PAUSE_SECONDS)), "slot")
+
+
 def _joined(spans: DataFrame, by: str) -> DataFrame:
     return (
         spans.groupBy("order_id", by)

@@ -11,13 +11,13 @@ from airtally.functions.times import MILLIS_PER_HOUR, time_from_millis
 from airtally.operators.common import add_up
 from airtally.session import cached, run_together
 from airtally.sinks.table import Change, Table
-from airtally.streaming.payment_events import WAIT, Reach, Stragglers, day_of, in_both_slots, payment_events
+from airtally.streaming.payment_events import WAIT, Reach, hour_of, in_both_slots, payment_events
 from airtally.streaming.run import Run
 
-# An open payment stays in the part 'recent' this long, so that timely events never touch its day.
+# An open payment stays in the part 'recent' this long, so that timely events never touch its hour.
 RECENT = MILLIS_PER_HOUR
 
-_ANSWER_COLUMNS = "order_id string, slot bigint, earliest bigint, latest bigint, day string"
+_ANSWER_COLUMNS = "order_id string, slot bigint, earliest bigint, latest bigint, hour string"
 _PAYMENT_COLUMNS = "order_id string, time bigint, copies bigint, overdue boolean, part string"
 
 
@@ -30,11 +30,11 @@ class UnansweredPayments:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._clock = Table(spark, f"{folder}/clock", "arrival_micros bigint")
-        self._answers = Table(spark, f"{folder}/answers", _ANSWER_COLUMNS, "day")
+        self._answers = Table(spark, f"{folder}/answers", _ANSWER_COLUMNS, "hour")
         self.open = Table(spark, f"{folder}/open", _PAYMENT_COLUMNS, "part")
 
     def start(self, records: DataFrame, run: Run) -> StreamingQuery:
-        return run.each_batch(payment_events(records), partial(self._update, Stragglers(records.sparkSession, run)))
+        return run.each_batch(payment_events(records), self._update)
 
     def read(self) -> DataFrame:
         return _with_deadline(self.open.read().where("overdue"))
@@ -43,9 +43,9 @@ class UnansweredPayments:
         """The payments without an outcome that are still within their time."""
         return _with_deadline(self.open.read(["recent"]).where("NOT overdue"))
 
-    def _update(self, stragglers: Stragglers, records: DataFrame, change: Change) -> None:
+    def _update(self, records: DataFrame, change: Change) -> None:
         with cached(records):
-            events = stragglers.due(records, change)
+            events = records.where("time IS NOT NULL")
             now_micros, reach, _ = run_together(
                 records.sparkSession,
                 partial(self._advance_clock, records, change),
@@ -60,11 +60,11 @@ class UnansweredPayments:
                 return _without_answer(counted, reach.read(self._answers, "slot")).withColumns(
                     {
                         "overdue": F.expr(f"(time + {WAIT}) * 1000 < {now_micros}"),
-                        "part": F.when(F.col("time") < recent_from, day_of("time")).otherwise("recent"),
+                        "part": F.when(F.col("time") < recent_from, hour_of("time")).otherwise("recent"),
                     }
                 )
 
-            self.open.rewrite(still_open, change, ["recent", *(reach.days if reach.start < recent_from else [])])
+            self.open.rewrite(still_open, change, {"recent", *reach.hours_before(recent_from)})
 
     def _advance_clock(self, records: DataFrame, change: Change) -> int:
         def latest(arrivals: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def _answers_per_slot(events: DataFrame) -> DataFrame:
         events.where("NOT is_payment")
         .groupBy("order_id", round_down("time", WAIT).alias("slot"))
         .agg(F.expr("min(time) AS earliest"), F.expr("max(time) AS latest"))
-        .withColumn("day", day_of("slot"))
+        .withColumn("hour", hour_of("slot"))
     )
 
 

@@ -123,6 +123,12 @@ def running(stream: StreamingQuery) -> Iterator[StreamingQuery]:
         stream.stop()
 
 
+def catch_up(stream: StreamingQuery) -> None:
+    # The first call can be answered by a poll that began before the latest messages were sent.
+    stream.processAllAvailable()
+    stream.processAllAvailable()
+
+
 class Topic:
     """A topic folder that a test fills one file at a time."""
 
@@ -132,10 +138,10 @@ class Topic:
         self.source = FolderTopics(str(folder), files_per_batch=None)
         self._next_offset = 0
 
-    def send(self, *messages: str | None | tuple[datetime, str]) -> None:
+    def send(self, *messages: str | None | tuple[datetime, str], partition: int = 0) -> None:
         """Add one file. A message is a payload that arrives at noon, or an arrival time and a payload."""
         timed = [message if isinstance(message, tuple) else (NOON, message) for message in messages]
-        rows = [("top-ups", 0, offset, *message) for offset, message in enumerate(timed, self._next_offset)]
+        rows = [("top-ups", partition, offset, *message) for offset, message in enumerate(timed, self._next_offset)]
         draft = self.folder / ".draft"
         pq.write_table(arrow_table(SCHEMAS["topic_records"], rows), draft)
         draft.rename(self.folder / f"{self._next_offset}.parquet")
@@ -144,6 +150,4 @@ class Topic:
     def send_to(self, stream: StreamingQuery, *messages: str | None | tuple[datetime, str]) -> None:
         """Send messages and wait until a running stream has processed them."""
         self.send(*messages)
-        # The first call can be answered by a poll that began before the messages were sent.
-        stream.processAllAvailable()
-        stream.processAllAvailable()
+        catch_up(stream)

@@ -4,10 +4,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from airtally.operators.messages import orders_in_json
 from airtally.sinks.counters import CounterStore
 from airtally.sinks.reports import ReportStores
+from airtally.sinks.table import Table
 from airtally.sources.text_files import stream_lines
 from airtally.streaming import metrics
 from airtally.streaming.alerts import FailureAlerts
@@ -16,12 +18,26 @@ from airtally.streaming.dedup import UniqueDailyTotals, first_arrivals
 from airtally.streaming.goods import GoodsRevenue, HeavyGoods
 from airtally.streaming.landing import DeadLetters, LandedOrders
 from airtally.streaming.order_status import OrderStatus
+from airtally.streaming.payment_events import EVENT_COLUMNS, Reach, hour_of, payment_events
 from airtally.streaming.payment_waits import PaymentWaits
 from airtally.streaming.run import Run, large_state, wait_for
 from airtally.streaming.storms import RetryStorms
 from airtally.streaming.unanswered_payments import UnansweredPayments
-from tests.builders import NOON, at, compact, dictionary, live, order, orders, payment, running, write_lines
-from tests.compare import rows_of
+from tests.builders import (
+    NOON,
+    at,
+    catch_up,
+    compact,
+    dictionary,
+    live,
+    order,
+    orders,
+    payment,
+    records,
+    running,
+    write_lines,
+)
+from tests.compare import plan_of, rows_of
 
 
 def forget_last_commit(run: Run) -> None:
@@ -127,18 +143,36 @@ def test_an_older_notification_never_replaces_a_newer_one(spark, output, feed):
     assert rows_of(job.read().select("order_id", "succeeded", "messages")) == [("a", 0, 2), ("b", 1, 2)]
 
 
+def test_untouched_order_ids_are_not_shuffled_and_recent_ones_are_folded_in(spark, output, feed):
+    job = OrderStatus(spark, output, fold_rows=2)
+    job.load_history(orders(spark, [order("a"), order("b")]))
+    feed(job.start, order("a"))
+    untouched, _ = plan_of(job.read()).split("Aggregate", 1)
+    assert "BroadcastHashJoin" in untouched and "hashpartitioning" not in untouched
+    feed(job.start, order("c"), crash=True)
+    assert rows_of(job.read().select("order_id", "messages")) == [("a", 2), ("b", 1), ("c", 1)]
+    assert not job.table.folders(["recent"])
+
+
 def test_a_minute_is_published_once_when_it_closes_and_then_forgotten(spark, output, topic, run, feed):
     job = ClosedMinutes(spark, output)
     feed(job.start, order(), order("wrong clock", at(days=5000)), (at(minutes=10), order(time=at(minutes=10))))
     assert job.read().isEmpty()
 
     closing = at(minutes=11)
-    topic.send((at(minutes=10), order(ok=False)), (closing, order("late")), (closing, order(time=closing)))
-    streams = job.start(topic.source.stream(spark), run)
-    wait_for(streams)
+    arriving = (at(minutes=10), order(ok=False)), (closing, order("slow")), (closing, order(time=closing))
+    feed(job.start, *arriving, crash=True)
+    topic.send(order("lagging partition"))
+    stream = job.start(topic.source.stream(spark), run)
+    wait_for(stream)
     assert rows_of(job.read()) == [("202403111200", 2, 1, 10)]
-    assert rows_of(job.untimely.read().select("order_id")) == [("late",), ("wrong clock",)]
-    assert streams[0].lastProgress.stateOperators[0].numRowsTotal == 2
+    assert job.minutes.read(["open"]).count() == 2
+    assert rows_of(job.untimely.read().select("order_id", "reason")) == [
+        ("lagging partition", "missed"),
+        ("slow", "late"),
+        ("wrong clock", "future"),
+    ]
+    assert stream._jsq.explainInternal(False).count("from_json(") == 1
 
 
 def test_late_successes_withdraw_an_alert(spark, output, feed):
@@ -158,6 +192,13 @@ def test_a_storm_spans_batches_and_ends_after_more_than_five_minutes(spark, outp
     assert rows_of(job.read()) == [("1", NOON, at(minutes=10), 3, 1), ("1", at(hours=2), at(hours=2), 3, 0)]
 
 
+def test_a_longer_grace_waits_for_a_lagging_partition(spark, output, feed):
+    job = RetryStorms(spark, output, grace_seconds=7_200)
+    feed(job.start, order(), order(), (at(hours=1), order("other")))
+    feed(job.start, (at(minutes=1), order()))
+    assert rows_of(job.read()) == [("1", NOON, at(minutes=1), 3, 0)]
+
+
 def test_each_pair_is_appended_once_whichever_side_comes_first(spark, output, feed):
     job = PaymentWaits(spark, output)
     night = at(hours=11, minutes=50)
@@ -177,29 +218,48 @@ def test_a_payment_is_listed_after_its_deadline_until_a_late_answer_comes(spark,
     assert rows_of(job.read()) == [("a", NOON, at(minutes=15), 1)]
 
 
-def test_a_live_stream_holds_stragglers_back_and_pairs_them_once_later(spark, output, topic, run, feed):
-    job = PaymentWaits(spark, output)
-    later = at(days=1)
-    with running(job.start(topic.source.stream(spark), live(run))) as stream:
-        topic.send_to(stream, payment("late"))
-        arriving = order("late"), payment("timely", later), order("timely", later)
-        topic.send_to(stream, *[(later, message) for message in arriving])
-    assert rows_of(job.read().select("order_id")) == [("timely",)]
+def test_a_live_stream_takes_a_late_answer_in_the_batch_that_brings_it(spark, output, topic, run):
+    waits, unanswered = PaymentWaits(spark, f"{output}/waits"), UnansweredPayments(spark, f"{output}/unanswered")
+    with (
+        running(waits.start(topic.source.stream(spark), live(run.branch("waits")))) as pairing,
+        running(unanswered.start(topic.source.stream(spark), live(run.branch("unanswered")))) as listing,
+    ):
+        topic.send_to(listing, payment("late"), (at(minutes=15, seconds=1), "{bad"))
+        assert unanswered.read().count() == 1
+        topic.send_to(listing, (at(minutes=16), order("late")))
+        catch_up(pairing)
+    assert unanswered.read().isEmpty()
+    assert rows_of(waits.read().select("order_id", "wait_ms")) == [("late", 1000)]
 
-    forget_last_commit(run)
-    for _ in range(2):
-        feed(job.start, "{bad", crash=True)
-    assert rows_of(job.read().select("order_id")) == [("late",), ("timely",)]
+
+def test_a_batch_reads_only_the_hours_next_to_its_events(spark, output):
+    def events(*times):
+        return payment_events(records(spark, [payment(time=time) for time in times]))
+
+    history = Table(spark, output, f"{EVENT_COLUMNS}, hour string", "hour")
+    history.append(events(*[at(minutes=15 * slot) for slot in range(40)]).withColumn("hour", hour_of("time")))
+    in_reach = Reach.of(events(at(minutes=20), at(hours=9))).read(history, "time")
+    assert in_reach.count() == 6 and len(in_reach.inputFiles()) == 3
+
+
+def test_the_pairs_of_one_busy_id_are_made_by_several_tasks(spark, output, feed):
+    times = [at(milliseconds=step) for step in range(1_500)]
+    job = PaymentWaits(spark, output)
+    feed(job.start, *[payment("probe", time) for time in times], *[order("probe", time, ms=2_000) for time in times])
+    files = job.read().select(F.input_file_name().alias("file"))
+    per_task = [count for _, count in rows_of(files.groupBy("file").count())]
+    assert sum(per_task) == job.read().distinct().count() == 2_250_000
+    assert max(per_task) < 2_250_000 / 2
 
 
 def test_timely_events_leave_the_older_unanswered_payments_untouched(spark, output, feed):
     job = UnansweredPayments(spark, output)
     feed(job.start, payment("old"), (at(hours=2), payment("new", at(hours=2))), (at(hours=2, minutes=16), "{bad"))
     assert job.read().count() == 2
-    (untouched,) = job.open.folders(["20240311"])
+    (untouched,) = job.open.folders(["2024031112"])
     feed(job.start, (at(hours=2, minutes=17), order("new", at(hours=2), ms=600_000)))
     assert rows_of(job.read().select("order_id")) == [("old",)]
-    assert job.open.folders(["20240311"]) == [untouched]
+    assert job.open.folders(["2024031112"]) == [untouched]
 
 
 def test_a_shop_log_is_added_once_and_its_bad_lines_are_kept(spark, output, run, tmp_path):
