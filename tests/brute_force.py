@@ -4,6 +4,7 @@ Each takes the query's result and its data folder, and works from single orders.
 """
 
 import math
+from collections import Counter
 from datetime import datetime, timedelta
 from fractions import Fraction
 
@@ -179,18 +180,35 @@ def failure_spike_causes(result: pa.Table, data_dir: str) -> None:
     orders = landed_orders(data_dir)
     digits = [str(int(max(fee, 0))) for fee in orders.fee]
     orders["fee_band"] = [int(text[0].ljust(len(text), "0")) for text in digits]
+    reported = set()
     for row in result.to_pylist():
         orders["hit"] = orders.succeeded == 0
         for trait in TRAITS:
             if row[trait] is not None:
                 orders["hit"] &= orders[trait] == row[trait]
         slots = pd.date_range(row["start_time"], row["end_time"], freq="15min", inclusive="left")
+        reported.update(slots)
         compared = [_slot_and_baseline(orders, slot) for slot in slots]
         in_spike = pd.concat(now for now, _ in compared)
         assert all(1 - now.succeeded.mean() >= 1.5 * (1 - before.succeeded.mean()) for now, before in compared)
         assert row["failure_rate"] == pytest.approx(1 - in_spike.succeeded.mean())
         assert row["expected"] == pytest.approx(sum(len(now) * before.hit.mean() for now, before in compared))
         assert row["failed"] == in_spike.hit.sum() > row["expected"]
+    assert reported == _spike_slots(orders)
+
+
+def _spike_slots(orders: pd.DataFrame) -> set[datetime]:
+    """The quarters of an hour whose failure rate is far and significantly above their baseline's."""
+    times = orders.request_time[orders.succeeded == 0]
+    failures = Counter(time.replace(minute=time.minute // 15 * 15, second=0, microsecond=0) for time in times)
+    spikes = set()
+    for slot in (slot for slot, count in failures.items() if count >= 5):
+        now, before = (1 - part.succeeded for part in _slot_and_baseline(orders, slot))
+        if len(before):
+            error = pd.concat([now, before]).std(ddof=0) * np.sqrt(1 / len(now) + 1 / len(before))
+            if now.mean() >= 1.5 * before.mean() and now.mean() - before.mean() > 4 * error:
+                spikes.add(slot)
+    return spikes
 
 
 def _slot_and_baseline(orders: pd.DataFrame, start: datetime) -> tuple[pd.DataFrame, pd.DataFrame]:

@@ -1,11 +1,12 @@
 """Every ready-made query against an independent statement of its result."""
 
+import os
 import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from airtally.plans.catalog import QUERIES, sql_of
 from tests import brute_force
@@ -22,11 +23,29 @@ def check(spark: SparkSession, name: str, data_dir: str) -> None:
         assert_same_result(result, duckdb_table(data_dir, sql))
     else:
         getattr(brute_force, name)(result, data_dir)
-    assert not re.search(UNSCALABLE_STEPS, plan_of(query))
+    check_plan(query)
+
+
+def check_plan(rows: DataFrame) -> None:
+    assert not re.search(UNSCALABLE_STEPS, plan_of(rows))
+
+
+@pytest.fixture(scope="module")
+def checked_writes() -> Iterator[None]:
+    """Also check the plan of everything that jobs and streams write on the way to their result."""
+    create = DataFrameWriter.__init__
+
+    def checked(writer: DataFrameWriter, rows: DataFrame) -> None:
+        check_plan(rows)
+        create(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", checked)
+        yield
 
 
 @pytest.fixture(scope="module")
-def checks(spark, request, empty_data) -> Iterator[dict[tuple[str, str], Future]]:
+def checks(spark, request, empty_data, checked_writes) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected cases, running side by side: on small data one query leaves most cores idle."""
     # PySpark prepares for ``foreachBatch`` on first use, which two threads must not do at once.
     QUERIES["goods_revenue_merge"](spark, empty_data)
@@ -35,11 +54,13 @@ def checks(spark, request, empty_data) -> Iterator[dict[tuple[str, str], Future]
     yield {
         (case["name"], case["data"]): pool.submit(check, spark, case["name"], request.getfixturevalue(case["data"]))
         for case in cases
+        if case["data"] != "sample_data" or "TEST_DATA_DIR" in os.environ
     }
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("data", ["sample_data", "awkward_data", "empty_data"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_gives_the_expected_result(checks, name, data):
+def test_query_gives_the_expected_result(checks, request, name, data):
+    request.getfixturevalue(data)
     checks[name, data].result()
