@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airtally import files
 from airtally.jobs import archive
 from airtally.jobs.migration import adopt_stores
+from airtally.jobs.redrive import Redrive
 from airtally.operators.deltas import compact_province_deltas
 from airtally.operators.provinces import build_dictionary
 from airtally.plans.catalog import QUERIES
@@ -20,7 +21,7 @@ from airtally.settings import BATCH_SECONDS, METRICS_GROUP, RECORDS_PER_PARTITIO
 from airtally.sinks.database import Database
 from airtally.sinks.reports import ReportStores
 from airtally.sinks.topics import FolderPublisher, KafkaPublisher
-from airtally.sources.text_files import read_dictionary_lines, stream_lines
+from airtally.sources.text_files import read_dictionary_lines, read_lines, stream_lines
 from airtally.sources.topics import FolderTopics, KafkaTopics, TopicSource
 from airtally.streaming.alerts import FailureAlerts
 from airtally.streaming.app import RechargeApp
@@ -37,7 +38,7 @@ from airtally.streaming.unanswered_payments import UnansweredPayments
 from airtally.workspace import written
 
 KAFKA_PREFIX = "kafka://"
-STORES = ("counters", "province_deltas", "hourly_deltas", "ranking", "quarantine", "offsets")
+STORES = ("counters", "province_deltas", "hourly_deltas", "ranking", "batch_log", "quarantine", "offsets")
 TOPIC_JOBS = {
     "orders": LandedOrders,
     "dead_letters": DeadLetters,
@@ -59,14 +60,15 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the streaming application."""
-    app = RechargeApp(spark, options.dictionary, options.output, options.group, database=_database(options))
-    wait_for(app.start(_source(options), _run(options)))
+    settings = {"database": _database(options), "records_per_partition": options.records_per_partition}
+    app = RechargeApp(spark, options.dictionary, options.output, options.group, **settings)
+    wait_for(app.start(_source(spark, options), _run(options)))
 
 
 def watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep one of the further tables current from the topics."""
     job = TOPIC_JOBS[options.job](spark, options.output)
-    wait_for(job.start(_source(options).stream(spark), _run(options)))
+    wait_for(job.start(_source(spark, options).stream(spark), _run(options)))
     _deliver(job.read(), options)
 
 
@@ -75,7 +77,7 @@ def alert(spark: SparkSession, options: argparse.Namespace) -> None:
     # The windows are kept by name, so this stream holds on to a copy of the dictionary.
     names = written(build_dictionary(read_dictionary_lines(spark, options.dictionary)))
     job = FailureAlerts(spark, options.output, names)
-    wait_for(job.start(_source(options).stream(spark), _run(options)))
+    wait_for(job.start(_source(spark, options).stream(spark), _run(options)))
     _deliver(job.read(), options)
 
 
@@ -94,12 +96,19 @@ def compact(spark: SparkSession, options: argparse.Namespace) -> None:
     _existing_stores(spark, options).province_deltas.rewrite(compact_province_deltas)
 
 
+def redrive(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Restore the stopped application's cut-off dead letters from archived files, and land their orders."""
+    judged = Redrive(_existing_stores(spark, options)).run(read_lines(spark, options.archive))
+    _deliver(judged.groupBy("status").count(), options)
+
+
 def replay(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish archived files to a topic, line by line."""
     if kafka := _kafka_address(options.target):
         target = KafkaPublisher(*kafka, options.kafka_options)
     else:
-        target = FolderPublisher(options.target, options.target.rstrip("/").rpartition("/")[2], options.partitions)
+        partitions = options.partitions or spark.sparkContext.defaultParallelism
+        target = FolderPublisher(options.target, options.target.rstrip("/").rpartition("/")[2], partitions)
     limit = RateLimit(options.lines_per_second, options.files_per_batch)
     wait_for(start_replay(spark, options.archive, target, limit, _run(options)))
 
@@ -164,7 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     pace.add_argument("--catch-up", action="store_true", help="process what is waiting, then stop")
 
     topic = argparse.ArgumentParser(add_help=False)
-    topic.add_argument("--partitions", type=int, default=1, help="the topic's number of partitions")
+    topic.add_argument("--partitions", type=int, help="the topic's number of partitions; needed to read Kafka")
     topic.add_argument("--kafka-options", type=_json_file, default={}, metavar="FILE", help="JSON with further options")
 
     intake = argparse.ArgumentParser(add_help=False, parents=[pace, topic])
@@ -200,6 +209,7 @@ def _parser() -> argparse.ArgumentParser:
     command(adopt, data=tables, output=stores)
     command(show, result, output=stores).add_argument("store", choices=STORES)
     command(compact, output=stores)
+    command(redrive, result, output=stores, archive=lines)
     command(backfill, result, archive=lines, output="folder of the daily table")
     command(report, result, archive=lines).add_argument("--province-code", type=int, default=archive.REPORTED_PROVINCE)
     command(sql, result, archive=lines, statement="a Spark SQL statement")
@@ -219,12 +229,15 @@ def _kafka_address(location: str) -> tuple[str, str] | None:
     return servers, topic
 
 
-def _source(options: argparse.Namespace) -> TopicSource:
+def _source(spark: SparkSession, options: argparse.Namespace) -> TopicSource:
     if kafka := _kafka_address(options.source):
         servers, topic = kafka
+        if options.partitions is None:
+            raise SystemExit("--partitions is needed to read a Kafka topic")
         partitions = {topic: options.partitions}
         return KafkaTopics(servers, partitions, options.records_per_partition, options.time_zone, options.kafka_options)
-    return FolderTopics.capped(options.source, options.partitions, options.records_per_partition)
+    partitions = options.partitions or spark.sparkContext.defaultParallelism
+    return FolderTopics.capped(options.source, partitions, options.records_per_partition)
 
 
 def _existing_stores(spark: SparkSession, options: argparse.Namespace) -> ReportStores:

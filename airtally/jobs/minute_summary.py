@@ -1,13 +1,16 @@
 """The stored ``minute_rollup`` of the landed messages, kept up by increments."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.numbers import TOTAL_TYPE
-from airtally.functions.times import DAY, time_from_micros
+from airtally.functions.times import DAY, epoch_micros, time_from_micros
 from airtally.operators.common import add_up
 from airtally.operators.messages import orders_in_fields
 from airtally.operators.totals import minute_rollup
+from airtally.session import computed
 from airtally.sinks.table import Change, Table
 
 _SCHEMA = f"""
@@ -21,21 +24,34 @@ class MinuteSummary:
     def __init__(self, spark: SparkSession, path: str):
         self._table = Table(spark, path, _SCHEMA, "day")
 
-    def load_until(self, notifications: DataFrame, end_micros: int) -> None:
-        """Merge in the rows that arrived after the last load and not after ``end_micros``.
+    def load(self, notifications: DataFrame, ends: Sequence[int]) -> None:
+        """Merge in one increment for each of the ``ends`` in ``epoch_micros``: what arrived since the one before.
 
-        The end is saved with the merged rows, so increments neither overlap nor count twice.
+        The messages are read once for all increments, and need only be the files that are new. Each end is
+        saved with its merged rows, so increments neither overlap nor count twice.
         """
-        increment = notifications.where(F.col("arrived_at") <= time_from_micros(end_micros))
-        loaded = self._table.progress(_ARRIVALS)
+        arrival, loaded = F.col("arrived_at"), self._table.progress(_ARRIVALS)
+        due = sorted(end for end in ends if loaded is None or end > loaded)
+        if not due:
+            return
         if loaded is not None:
-            increment = increment.where(F.col("arrived_at") > time_from_micros(loaded))
-        rows = minute_rollup(orders_in_fields(increment)).selectExpr("*", f"left(minute, {DAY}) AS day")
-        self._table.merge(rows, _per_cell, Change(_ARRIVALS, end_micros))
+            notifications = notifications.where(arrival > time_from_micros(loaded))
+        increment = F.coalesce(*[F.when(arrival <= time_from_micros(end), end) for end in due])
+        orders = orders_in_fields(notifications.withColumn("increment", increment).where("increment IS NOT NULL"))
+        with computed(minute_rollup(orders, "increment").selectExpr("*", f"left(minute, {DAY}) AS day")) as rows:
+            for end in due:
+                own = rows.where(f"increment = {end}").drop("increment")
+                self._table.merge(own, _per_cell, Change(_ARRIVALS, end))
 
     def read(self) -> DataFrame:
         return self._table.read().drop("day")
 
 
+def equal_periods(notifications: DataFrame, count: int) -> list[int]:
+    """The inclusive ends of up to ``count`` equally long periods that cover all arrivals."""
+    first, last = notifications.agg(epoch_micros("min(arrived_at)"), epoch_micros("max(arrived_at)")).first()
+    return [] if first is None else sorted({first + (last - first) * step // count for step in range(1, count + 1)})
+
+
 def _per_cell(rows: DataFrame) -> DataFrame:
     return add_up(rows, ["day", "minute", "province_code", "succeeded"], "orders", "fees", "secs")

@@ -110,6 +110,11 @@ def rejects(checked: DataFrame) -> DataFrame:
     return checked.where(IS_REJECT).withColumnRenamed("verdict", "reason")
 
 
+def dead_letters_by_day(checked: DataFrame) -> DataFrame:
+    """The ``rejects`` among topic records, with the ``arrival_day`` by which the quarantine is split."""
+    return rejects(checked).withColumn("arrival_day", bucket_of("broker_time", DAY))
+
+
 def orders_in_fields(messages: DataFrame) -> DataFrame:
     """The orders among messages that are already split into fields."""
     return accepted_orders(check_messages(messages.where(f"{_IS_COMPLETE} AND {IS_RECHARGE}")))

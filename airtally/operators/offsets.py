@@ -6,9 +6,14 @@ from pyspark.sql import functions as F
 from airtally.operators.common import broadcast_if_small
 
 PARTITION = ["topic", "partition_no"]
+POSITION = [*PARTITION, "record_offset"]
 POSITION_COLUMNS = "topic_partition string, next_offset bigint"
 # The name under which the offset store keeps a partition's position.
 TOPIC_PARTITION = "concat(topic, '-', partition_no) AS topic_partition"
+RANGE_COLUMNS = """
+    topic string, partition_no bigint, from_offset bigint, until_offset bigint, records bigint, remaining bigint"""
+
+OFFSETS_PER_BLOCK = 2**17
 
 
 def group_positions(saved: DataFrame, group: str) -> DataFrame:
@@ -32,6 +37,37 @@ def positions_after(records: DataFrame) -> DataFrame:
     return last.selectExpr(TOPIC_PARTITION, "next_offset")
 
 
+def in_portions(records: DataFrame, size: int) -> DataFrame:
+    """Add ``portion``, from 0: each takes the next ``size`` records of every partition, with some ``remaining``.
+
+    Records are numbered within blocks of offsets, so that no task sorts a whole partition.
+    """
+    partition = f"PARTITION BY {', '.join(PARTITION)}"
+    blocked = records.selectExpr("*", f"record_offset div {OFFSETS_PER_BLOCK} AS block")
+    blocks = blocked.groupBy(*PARTITION, "block").count()
+    earlier, total = f"sum(count) OVER ({partition} ORDER BY block) - count", f"sum(count) OVER ({partition})"
+    return (
+        blocked.selectExpr("*", f"row_number() OVER ({partition}, block ORDER BY record_offset) - 1 AS place")
+        .join(blocks.selectExpr("*", f"{earlier} AS earlier", f"{total} AS total"), [*PARTITION, "block"])
+        .selectExpr("*", f"(earlier + place) div {size} AS portion")
+        .selectExpr(*records.columns, "portion", f"greatest(total - (portion + 1) * {size}, 0) AS remaining")
+    )
+
+
+def ranges_of(batch: DataFrame, *measures: str) -> DataFrame:
+    """What a batch takes from each partition, as ``RANGE_COLUMNS``, with any further aggregates."""
+    extent = ("min(record_offset) AS from_offset", "max(record_offset) + 1 AS until_offset")
+    counts = ("count(*) AS records", "max(remaining) AS remaining")
+    return batch.groupBy(*PARTITION).agg(*map(F.expr, (*extent, *counts, *measures)))
+
+
+def within(records: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The records from ``from_offset`` and before ``until_offset`` of their partition's range."""
+    limits = broadcast_if_small(ranges.select(*PARTITION, "from_offset", "until_offset"))
+    chosen = records.join(limits, PARTITION).where("record_offset >= from_offset AND record_offset < until_offset")
+    return chosen.select(records.columns)
+
+
 def furthest(positions: DataFrame) -> DataFrame:
     """Of several positions for one partition keep the highest, so that no offset goes down."""
     keys = [name for name in positions.columns if name != "next_offset"]

@@ -66,9 +66,9 @@ def for_report(totals: DataFrame, amount: str = "amount") -> DataFrame:
     return totals.withColumn(amount, as_double(amount))
 
 
-def minute_rollup(orders: DataFrame) -> DataFrame:
+def minute_rollup(orders: DataFrame, *also_by: str) -> DataFrame:
     """The finest summary, by minute, province code and outcome. Every metric follows from it."""
-    return orders.groupBy("minute", "province_code", "succeeded").agg(
+    return orders.groupBy(*also_by, "minute", "province_code", "succeeded").agg(
         F.expr("count(*) AS orders"), F.expr("sum(fee) AS fees"), F.expr("sum(secs) AS secs")
     )
 

@@ -1,30 +1,40 @@
 """The streaming application and its five metrics, each played over the stored topic records."""
 
+from bisect import bisect_right
 from collections.abc import Collection
 from functools import reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from airtally.functions.times import epoch_micros
 from airtally.jobs.migration import adopt_stores
 from airtally.operators import deltas
 from airtally.operators.common import add_up
+from airtally.operators.offsets import PARTITION
 from airtally.operators.stored_results import counter_columns, counters_per_day
 from airtally.operators.totals import for_report
 from airtally.plans.inputs import dictionary
-from airtally.plans.playback import Playback, TopicPlayback
+from airtally.plans.playback import BacklogPlayback, Playback, TopicPlayback
 from airtally.plans.sql import counters_of, statement, top_province_days_of
+from airtally.settings import METRICS_GROUP, RECORDS_PER_PARTITION
 from airtally.sinks.reports import ReportStores
 from airtally.sources.tables import read_table, table_path
 from airtally.streaming import metrics
 from airtally.streaming.app import OUTPUTS, RechargeApp
+from airtally.streaming.reader import GroupReader
+from airtally.streaming.run import Run
 
 
-def _app(spark: SparkSession, data_dir: str, playback: Playback, outputs: Collection[str] = OUTPUTS) -> RechargeApp:
-    return RechargeApp(spark, table_path(data_dir, "province_lines"), playback.output, outputs=outputs)
+def _app(
+    spark: SparkSession, data_dir: str, playback: Playback, outputs: Collection[str], cap: int | None = None
+) -> RechargeApp:
+    """Without a ``cap`` per partition, a batch is as large as the playback makes it."""
+    lines = table_path(data_dir, "province_lines")
+    return RechargeApp(spark, lines, playback.output, outputs=outputs, records_per_partition=cap)
 
 
-def _play(app: RechargeApp, playback: TopicPlayback) -> ReportStores:
+def _play(app: RechargeApp, playback: TopicPlayback | BacklogPlayback) -> ReportStores:
     playback.play(lambda run: app.start(playback.topics, run))
     return app.stores
 
@@ -36,7 +46,7 @@ def _stacked(*parts: DataFrame) -> DataFrame:
 def recharge_stream_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final content of all the application's outputs, one below the other."""
     playback = TopicPlayback(spark, data_dir)
-    stores = _play(_app(spark, data_dir, playback), playback)
+    stores = _play(_app(spark, data_dir, playback, OUTPUTS, RECORDS_PER_PARTITION), playback)
     counters = stores.counters.read()
     province_days = deltas.province_totals(stores.province_deltas.read())
 
@@ -95,15 +105,40 @@ RECHARGE_STREAM_RESUME_SQL = statement(f"""
 """)
 
 
+def recharge_stream_catch_up(
+    spark: SparkSession, data_dir: str, records_per_partition: int = RECORDS_PER_PARTITION
+) -> DataFrame:
+    """What each capped batch took from each partition while the application worked off its backlog."""
+    playback = BacklogPlayback(spark, data_dir)
+    app = _app(spark, data_dir, playback, ["counters", "batch_log"], records_per_partition)
+    adopt_stores(spark, data_dir, app.stores, ["saved_offsets"])
+    taken = ("from_offset", "until_offset", "records", "orders", "succeeded", "amount", "remaining")
+    return for_report(_play(app, playback).batch_log.read().selectExpr("batch_id + 1 AS batch_no", *PARTITION, *taken))
+
+
+RECHARGE_STREAM_CATCH_UP_SQL = statement("""
+    SELECT (place - 1) // 10000 + 1 AS batch_no, topic, partition_no, min(record_offset) AS from_offset,
+        max(record_offset) + 1 AS until_offset, count(*) AS records, count(*) FILTER (verdict = 'order') AS orders,
+        count(*) FILTER (verdict = 'order' AND u.succeeded = 1) AS succeeded,
+        coalesce(sum(u.amount) FILTER (verdict = 'order'), 0)::double AS amount, min(total - place) AS remaining
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY topic, partition_no ORDER BY record_offset) AS place,
+            count(*) OVER (PARTITION BY topic, partition_no) AS total
+        FROM unread) u
+    GROUP BY 1, 2, 3
+""")
+
+
 def offset_commit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offset store after the metrics group read its unread records, and what changed in it."""
     saved = read_table(spark, data_dir, "saved_offsets")
     playback = TopicPlayback(spark, data_dir)
-    app = _app(spark, data_dir, playback, outputs=[])
-    adopt_stores(spark, data_dir, app.stores, ["saved_offsets"])
+    stores = ReportStores(spark, playback.output)
+    adopt_stores(spark, data_dir, stores, ["saved_offsets"])
+    reader = GroupReader(stores, METRICS_GROUP, records_per_partition=None)
+    playback.play(lambda run: reader.start(spark, playback.topics, run))
     return (
-        _play(app, playback)
-        .offsets.read()
+        stores.offsets.read()
         .join(saved.withColumnRenamed("next_offset", "before"), ["group_id", "topic_partition"], "left")
         .selectExpr(
             *saved.columns,
@@ -143,21 +178,27 @@ PROVINCE_RANKING_RESTORE_SQL = statement(f"""
 
 
 def recharge_stream_crash_recovery(spark: SparkSession, data_dir: str, crash_in_batch: int = 1) -> DataFrame:
-    """A recovery drill: each day's figures from every store, after a crash before positions were saved."""
+    """A recovery drill: each day's figures from every store, after a crash before positions were saved.
+
+    The checkpoint is lost too, so the application restarts from its offset store. The cap is lowered
+    where a small table would otherwise fit into fewer than three batches.
+    """
     alarm = "recovery drill: stopping between a batch's outputs and its positions"
 
     def crash(batch_id: int) -> None:
         if batch_id == crash_in_batch:
             raise RuntimeError(alarm)
 
-    playback = TopicPlayback(spark, data_dir, batches=3)
-    for _ in playback.deliveries:
-        try:
-            _app(spark, data_dir, playback).start(playback.topics, playback.run, crash).awaitTermination()
-        except StreamingQueryException as failure:
-            if alarm not in str(failure):
-                raise
-            _app(spark, data_dir, playback).start(playback.topics, playback.run).awaitTermination()
+    sizes = read_table(spark, data_dir, "topic_records").groupBy(PARTITION).count()
+    (cap,) = sizes.selectExpr(f"least(ceil(max(count) / 3), {RECORDS_PER_PARTITION})").first()
+    playback = BacklogPlayback(spark, data_dir)
+    try:
+        _app(spark, data_dir, playback, OUTPUTS, cap).start(playback.topics, playback.run, crash).awaitTermination()
+    except StreamingQueryException as failure:
+        if alarm not in str(failure):
+            raise
+        restarted = playback.run.branch("after-crash")
+        _app(spark, data_dir, playback, OUTPUTS, cap).start(playback.topics, restarted).awaitTermination()
 
     stores = ReportStores(spark, playback.output)
     logged = _stacked(
@@ -263,3 +304,43 @@ def stream_province_day_top10(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_PROVINCE_DAY_TOP10_SQL = statement(top_province_days_of("streamed_orders"))
+
+
+def stream_dictionary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and successes per province and day, from one running stream whose dictionary was saved again and again.
+
+    Each of the ``province_versions`` takes over between two batches, when the stream has reached its time.
+    """
+    versions = read_table(spark, data_dir, "province_versions").withColumn("saved", epoch_micros("valid_from"))
+    saves = sorted(saved for (saved,) in versions.select("saved").distinct().collect())
+    contents = [read_table(spark, data_dir, "province_lines"), *(versions.where(f"saved = {time}") for time in saves)]
+    playback = TopicPlayback(spark, data_dir, in_order=True, cuts=saves)
+
+    def current_lines() -> DataFrame:
+        return contents[bisect_right(saves, playback.deliveries.latest_start)]
+
+    app = RechargeApp(spark, current_lines, playback.output, outputs=["province_deltas"], records_per_partition=None)
+    stream = app.start(playback.topics, Run(playback.run.checkpoint, batch_seconds=0.02))
+    try:
+        for _ in playback.deliveries:
+            # The first call can be answered by a poll that listed the inbox just before the delivery.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    return deltas.province_totals(app.stores.province_deltas.read()).drop("delta_rows")
+
+
+STREAM_DICTIONARY_REFRESH_SQL = statement("""
+    WITH names AS (
+        SELECT valid_from, regexp_extract(line_text, '^[^[:space:]]*') AS code,
+            arg_max(regexp_extract(line_text, '[[:space:]]([^[:space:]]*)', 1), line_no) AS name
+        FROM province_versions WHERE regexp_matches(line_text, '[[:space:]]') GROUP BY 1, 2
+    ), dated AS (
+        SELECT *, (SELECT max(valid_from) FROM province_versions WHERE valid_from <= broker_time) AS saved
+        FROM streamed_orders
+    )
+    SELECT CASE WHEN saved IS NULL THEN province ELSE coalesce(name, '未知') END AS province, day,
+        count(*) AS orders, sum(succeeded)::bigint AS succeeded
+    FROM dated LEFT JOIN names ON valid_from = saved AND code = province_code GROUP BY 1, 2
+""")

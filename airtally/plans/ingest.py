@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.jobs.order_table import OrderTable
+from airtally.jobs.redrive import Redrive
 from airtally.operators import messages, provinces
+from airtally.operators.offsets import POSITION
 from airtally.plans.inputs import dictionary, landed_orders
 from airtally.plans.playback import TopicPlayback
 from airtally.plans.sql import statement
+from airtally.sinks.reports import ReportStores
 from airtally.sources.tables import read_table
 from airtally.streaming.landing import DeadLetters, LandedOrders
 from airtally.workspace import new_workspace
@@ -64,6 +67,35 @@ DEAD_LETTERS_SQL = statement("""
 """)
 
 
+def dead_letter_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each dead letter when cut-off messages were restored from the archive and checked again."""
+    job = Redrive(ReportStores(spark, new_workspace(spark, "redrive")))
+    parsed = messages.parse_messages(read_table(spark, data_dir, "topic_records"))
+    job.quarantine.append(messages.dead_letters_by_day(messages.check_messages(parsed)))
+    judged = job.run(read_table(spark, data_dir, "archive_lines"))
+    recovered = [f"if(status = 'order', {name}, NULL) AS {name}" for name in ("order_id", "day", "amount")]
+    return judged.selectExpr(*POSITION, "reason", "candidates", "status", "restored", *recovered)
+
+
+DEAD_LETTER_REDRIVE_SQL = statement("""
+    WITH texts AS (
+        SELECT DISTINCT line_text, verdict AS judged, order_id, day, amount FROM archived WHERE is_object
+    ), matched AS (
+        SELECT topic, partition_no, record_offset, verdict AS reason, count(line_text) AS candidates,
+            CASE WHEN count(line_text) = 1 THEN min(line_text) END AS restored
+        FROM (SELECT * FROM streamed WHERE verdict NOT IN ('order', 'other_service'))
+        LEFT JOIN texts ON verdict = 'bad_json' AND starts_with(payload, '{') AND starts_with(line_text, payload)
+        GROUP BY 1, 2, 3, 4
+    )
+    SELECT topic, partition_no, record_offset, reason, candidates,
+        CASE WHEN candidates = 0 THEN 'unmatched' WHEN candidates > 1 THEN 'ambiguous'
+             WHEN t.judged IN ('order', 'other_service') THEN t.judged ELSE 'still_bad' END AS status,
+        restored, o.order_id, o.day, o.amount
+    FROM matched LEFT JOIN texts t ON t.line_text = restored
+        LEFT JOIN texts o ON o.line_text = restored AND o.judged = 'order'
+""")
+
+
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and hour of arrival, how many records were orders, other services or bad, and why."""
     parsed = messages.parse_messages(read_table(spark, data_dir, "topic_records"))

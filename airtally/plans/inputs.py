@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airtally.operators.messages import orders_in_fields
 from airtally.operators.provinces import build_dictionary, with_province
 from airtally.sources.tables import read_table
+from airtally.sources.text_files import write_lines
 from airtally.workspace import new_workspace
 
 
@@ -25,5 +26,5 @@ def named_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_files(spark: SparkSession, data_dir: str) -> str:
     """A folder that holds the stored archive lines as text files again."""
     folder = new_workspace(spark, "archive")
-    read_table(spark, data_dir, "archive_lines").select("line_text").write.text(folder)
+    write_lines(read_table(spark, data_dir, "archive_lines"), folder)
     return folder

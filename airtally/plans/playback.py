@@ -1,10 +1,11 @@
-"""Running a streaming job over a stored table: all of it, unchanged, and in several batches.
+"""Running a streaming job over a stored table: all of it, unchanged, in several batches and with a restart.
 
-This is catching up on history, not live intake, so batches are not timed, and their size follows
-the cluster instead of the intake cap.
+This is catching up on history, not live intake, so batches are not timed, and their size follows the cluster.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from airtally.streaming.run import Run, StreamJob, Streams, wait_for
 from airtally.workspace import new_workspace
 
 FILES_PER_CORE_AND_BATCH = 4
+RECORDS_PER_CORE_AND_BATCH = 250_000
 
 
 class Playback:
@@ -29,8 +31,9 @@ class Playback:
     deliveries: Iterable[int]
 
     def __init__(self, spark: SparkSession):
+        self._spark = spark
         self._folder = new_workspace(spark, "playback")
-        self._files_per_batch = FILES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
+        self._cores = spark.sparkContext.defaultParallelism
         self.run = Run(f"{self._folder}/checkpoint", catch_up=True)
         self.output = f"{self._folder}/output"
 
@@ -45,23 +48,43 @@ class Playback:
 
 
 class TopicPlayback(Playback):
-    """The stored topic records in at least ``batches`` batches, which also makes them a source, ``topics``.
+    """The stored topic records in at least two deliveries, which also makes them a source, ``topics``.
 
-    The table is streamed where it lies. It is only copied into instalments by time of arrival if it
-    has too few files for that many batches, or if the job needs its records ``in_order``.
+    The table is streamed where it lies: first one batch of its files, then all others. It is copied
+    into instalments only if it is a single file, or if the job needs its records ``in_order`` of arrival.
+    An instalment is one batch, and a new one also begins at each of the times ``cuts``, in ``epoch_micros``.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, batches: int = 2, in_order: bool = False):
+    def __init__(self, spark: SparkSession, data_dir: str, in_order: bool = False, cuts: Sequence[int] = ()):
         super().__init__(spark)
         records = read_table(spark, data_dir, "topic_records")
-        files_per_batch = min(len(records.inputFiles()) // batches, self._files_per_batch)
-        if in_order or files_per_batch == 0:
-            self.deliveries = deliver_records(records, self._folder, batches)
+        paths = sorted(records.inputFiles())
+        if in_order or len(paths) < 2:
+            self.deliveries = deliver_records(records, self._folder, RECORDS_PER_CORE_AND_BATCH * self._cores, cuts)
             self.topics = FolderTopics(self.deliveries.inbox, files_per_batch=None)
         else:
-            self.deliveries = [0]
-            self.topics = FolderTopics(table_path(data_dir, "topic_records"), files_per_batch)
-        self.rows = self.topics.stream(spark)
+            first = paths[: min(len(paths) // 2, FILES_PER_CORE_AND_BATCH * self._cores)]
+            self.topics = FolderTopics(table_path(data_dir, "topic_records"), files_per_batch=len(first))
+            self.deliveries = self._first_files_then_all([unquote(path.rpartition("/")[2]) for path in first])
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.topics.stream(self._spark)
+
+    def _first_files_then_all(self, names: Sequence[str]) -> Iterator[int]:
+        for number, visible in enumerate((names, None)):
+            self.topics = replace(self.topics, only_files=visible)
+            yield number
+
+
+class BacklogPlayback(Playback):
+    """The stored topic records where they lie, as ``topics`` on which all of them are waiting at once."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        super().__init__(spark)
+        self.deliveries = [0]
+        # A file stream takes a single file only through a pattern.
+        self.topics = FolderTopics(table_path(data_dir, "{topic_records}"), files_per_batch=None)
 
 
 class LinePlayback(Playback):
@@ -71,4 +94,4 @@ class LinePlayback(Playback):
         super().__init__(spark)
         self.deliveries = deliver_lines(read_table(spark, data_dir, table), self._folder, 2)
         self.inbox = self.deliveries.inbox
-        self.rows = stream_lines(spark, self.inbox, self._files_per_batch)
+        self.rows = stream_lines(spark, self.inbox, FILES_PER_CORE_AND_BATCH * self._cores)

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.jobs.distinct_orders import OrderIdSketches
-from airtally.jobs.minute_summary import MinuteSummary
+from airtally.jobs.minute_summary import MinuteSummary, equal_periods
 from airtally.operators import timeseries, totals
 from airtally.operators.stored_results import with_daily_ratios
 from airtally.plans.inputs import landed_orders, named_orders
 from airtally.plans.sql import counters_of, statement
 from airtally.sinks.counters import CounterStore
-from airtally.sources.deliveries import Arrivals
 from airtally.sources.tables import read_table
 from airtally.workspace import new_workspace
 
@@ -69,8 +68,7 @@ def minute_base_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summary by minute, province code and outcome, loaded in three increments of arrivals."""
     notifications = read_table(spark, data_dir, "notifications")
     summary = MinuteSummary(spark, new_workspace(spark, "minutes"))
-    for end in Arrivals.of(notifications, "arrived_at").period_ends(3):
-        summary.load_until(notifications, end)
+    summary.load(notifications, equal_periods(notifications, 3))
     return totals.for_report(summary.read(), "fees")
 
 

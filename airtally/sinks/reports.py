@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from airtally.functions.numbers import TOTAL_TYPE
-from airtally.operators.offsets import furthest
+from airtally.operators.offsets import RANGE_COLUMNS, furthest
 from airtally.sinks.counters import CounterStore
 from airtally.sinks.table import KeyedTable, Table
 from airtally.sources.tables import SCHEMAS
@@ -12,6 +12,7 @@ PROVINCE_DELTA_COLUMNS = "province string, num bigint, n bigint, times string, d
 HOURLY_DELTA_COLUMNS = f"times string, order_sum bigint, order_moneys {TOTAL_TYPE}, delta_rows bigint"
 PROVINCE_DAY_COLUMNS = "province string, day string, orders bigint, succeeded bigint"
 RANKING_COLUMNS = f"rank int, {PROVINCE_DAY_COLUMNS}, success_rate double"
+BATCH_LOG_COLUMNS = f"batch_id bigint, {RANGE_COLUMNS}, orders bigint, succeeded bigint, amount {TOTAL_TYPE}"
 DEAD_LETTER_COLUMNS = "topic string, partition_no bigint, record_offset bigint, payload string, reason string"
 
 
@@ -19,13 +20,17 @@ class ReportStores:
     """All stores under one folder. Readers open it the same way as the application that fills it."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        def table(name: str, schema: str, split_by: str | None = None) -> Table:
-            return Table(spark, f"{folder}/{name}", schema, split_by)
-
+        self._spark = spark
+        self._folder = folder
         self.counters = CounterStore(spark, f"{folder}/counters")
-        self.province_deltas = table("province_deltas", f"{PROVINCE_DELTA_COLUMNS}, batch_id bigint")
-        self.hourly_deltas = table("hourly_deltas", f"{HOURLY_DELTA_COLUMNS}, batch_id bigint")
-        self.province_totals = table("province_totals", PROVINCE_DAY_COLUMNS)
-        self.ranking = table("ranking", RANKING_COLUMNS)
-        self.quarantine = table("quarantine", f"{DEAD_LETTER_COLUMNS}, arrival_day string", "arrival_day")
+        self.province_deltas = self.table("province_deltas", f"{PROVINCE_DELTA_COLUMNS}, batch_id bigint")
+        self.hourly_deltas = self.table("hourly_deltas", f"{HOURLY_DELTA_COLUMNS}, batch_id bigint")
+        self.province_totals = self.table("province_totals", PROVINCE_DAY_COLUMNS)
+        self.ranking = self.table("ranking", RANKING_COLUMNS)
+        self.batch_log = self.table("batch_log", BATCH_LOG_COLUMNS)
+        self.quarantine = self.table("quarantine", f"{DEAD_LETTER_COLUMNS}, arrival_day string", "arrival_day")
         self.offsets = KeyedTable(spark, f"{folder}/offsets", SCHEMAS["saved_offsets"], furthest)
+
+    def table(self, name: str, schema: str, split_by: str | None = None) -> Table:
+        """A table in the same folder."""
+        return Table(self._spark, f"{self._folder}/{name}", schema, split_by)

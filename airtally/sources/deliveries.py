@@ -1,70 +1,73 @@
 """Handing a stored table, whole and unchanged, to a job that watches a folder."""
 
-from collections.abc import Iterator
-from typing import NamedTuple
+import math
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally import files
-from airtally.functions.times import epoch_micros, time_from_micros
+from airtally.functions.times import epoch_micros
 from airtally.settings import RECORDS_PER_FILE
+from airtally.sources.text_files import write_lines
+
+# Instalments are cut at approximate quantiles, which may be off by this share of an instalment.
+_QUANTILE_ERROR = 0.05
 
 
 class Deliveries:
-    """Rows laid out as files that reach ``inbox`` one ``instalment`` at a time.
+    """Folders ``instalment=<n>`` that move from ``waiting`` to ``inbox``, one for each step of an iteration.
 
-    An instalment may have any number of files, and writing them needs no shuffle. Iterating
-    delivers the next one. An empty table counts as one empty instalment.
+    An empty table counts as one empty instalment. For instalments by time, ``starts`` has the ``epoch_micros``
+    from which each runs, and ``latest_start`` that of the one delivered last.
     """
 
-    def __init__(self, numbered: DataFrame, folder: str, file_format: str, **options: int):
-        self._spark = numbered.sparkSession
-        self._waiting = f"{folder}/waiting"
+    def __init__(self, spark: SparkSession, folder: str, starts: Sequence[float] = ()):
+        self._spark = spark
+        self._starts = starts
+        self.latest_start = -math.inf
+        self.waiting = f"{folder}/waiting"
         self.inbox = f"{folder}/inbox"
-        numbered.write.save(self._waiting, file_format, partitionBy="instalment", **options)
-        files.make_folder(self._spark, self.inbox)
+        files.make_folder(spark, self.inbox)
 
     def __iter__(self) -> Iterator[int]:
-        names = files.list_names(self._spark, self._waiting)
-        if not names:
+        numbers = sorted(int(name.partition("=")[2]) for name in files.list_names(self._spark, self.waiting))
+        if not numbers:
             yield 0
-        for number, name in enumerate(sorted(names, key=lambda name: int(name.partition("=")[2]))):
-            files.move(self._spark, f"{self._waiting}/{name}", f"{self.inbox}/{name}")
+        for number in numbers:
+            if self._starts:
+                self.latest_start = self._starts[number]
+            files.move(self._spark, f"{self.waiting}/instalment={number}", f"{self.inbox}/instalment={number}")
             yield number
 
 
-class Arrivals(NamedTuple):
-    """How many rows a table has, and the first and last of their times in ``epoch_micros``."""
-
-    rows: int
-    first: int | None
-    last: int | None
-
-    @classmethod
-    def of(cls, table: DataFrame, time: str) -> "Arrivals":
-        return cls(*table.agg(F.count("*"), epoch_micros(f"min({time})"), epoch_micros(f"max({time})")).first())
+def deliver_records(records: DataFrame, folder: str, most: int, cuts: Sequence[int] = ()) -> Deliveries:
+    """Topic records in two or more instalments that follow each other in ``broker_time``, written without a shuffle.
 
-    def period_ends(self, count: int) -> list[int]:
-        """The inclusive ends of up to ``count`` equally long periods that cover all rows."""
-        if not self.rows:
-            return []
-        return sorted({self.first + (self.last - self.first) * step // count for step in range(1, count + 1)})
-
-
-def deliver_records(records: DataFrame, folder: str, count: int) -> Deliveries:
-    """Topic records in ``count`` instalments that follow each other in ``broker_time``."""
-    arrivals = Arrivals.of(records, "broker_time")
-    instalment = F.lit(0)
-    for end in arrivals.period_ends(count)[:-1]:
-        instalment += (F.col("broker_time") > time_from_micros(end)).cast("int")
+    Each has at ``most`` so many records, except that those of one instant stay together. None reaches across a cut.
+    """
+    spark, rows = records.sparkSession, records.count()
+    count = max(2, math.ceil(rows * (1 + 2 * _QUANTILE_ERROR) / most))
+    timed = records.withColumn("micros", epoch_micros("broker_time"))
+    shares = [step / count for step in range(1, count)]
+    (ends,) = timed.agg(F.percentile_approx("micros", shares, math.ceil(count / _QUANTILE_ERROR))).first()
+    starts = [-math.inf, *sorted({*(end + 1 for end in ends or [0]), *cuts})]
+
+    deliveries = Deliveries(spark, folder, starts)
+    numbered = Bucketizer(splits=[*starts, math.inf], inputCol="micros", outputCol="instalment").transform(timed)
     # Enough files for all cores, but none smaller than those of a live topic.
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    per_file = max(arrivals.rows // (count * cores), RECORDS_PER_FILE)
-    return Deliveries(records.withColumn("instalment", instalment), folder, "parquet", maxRecordsPerFile=per_file)
+    per_file = max(rows // (count * spark.sparkContext.defaultParallelism), RECORDS_PER_FILE)
+    numbered.select(*records.columns, F.col("instalment").cast("int")).write.save(
+        deliveries.waiting, "parquet", partitionBy="instalment", maxRecordsPerFile=per_file
+    )
+    return deliveries
 
 
 def deliver_lines(lines: DataFrame, folder: str, count: int) -> Deliveries:
     """Stored lines as text files in ``count`` instalments of about equal size."""
-    numbered = lines.selectExpr("line_text", f"pmod(xxhash64(file_name, line_no), {count}) AS instalment")
-    return Deliveries(numbered, folder, "text")
+    deliveries = Deliveries(lines.sparkSession, folder)
+    for number in range(count):
+        own = lines.where(f"pmod(xxhash64(file_name, line_no), {count}) = {number}")
+        write_lines(own, f"{deliveries.waiting}/instalment={number}")
+    return deliveries

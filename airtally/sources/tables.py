@@ -13,6 +13,7 @@ SCHEMAS = {
     "archive_lines": "file_name string, line_no bigint, line_text string",
     "goods_log": "file_name string, line_no bigint, line_text string",
     "province_lines": "line_no bigint, line_text string",
+    "province_versions": "valid_from timestamp_ntz, line_no bigint, line_text string",
     "saved_offsets": "group_id string, topic_partition string, next_offset bigint",
     "stored_counters": "hash_name string, hash_field string, total double",
     "goods_counters": "goods string, total double",

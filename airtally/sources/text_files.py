@@ -1,11 +1,14 @@
 """Text files: message archives, shop logs and the province dictionary."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from airtally.functions.numbers import row_in_task
 from airtally.sources.folders import folder_reader
 from airtally.sources.tables import SCHEMAS
 
 _LINE_COLUMNS = ("_metadata.file_name AS file_name", "value AS line_text")
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -13,6 +16,17 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(folder, recursiveFileLookup=True).selectExpr(*_LINE_COLUMNS)
 
 
+def write_lines(lines: DataFrame, folder: str) -> None:
+    """Write ``line_text`` so that ``read_lines`` gives it back unchanged.
+
+    Readers drop a byte order mark at the start of a file, so a first line that begins with one gets a second.
+    """
+    line = F.col("line_text")
+    is_at_risk = (F.col("row") == 0) & line.startswith(_BYTE_ORDER_MARK)
+    guarded = F.when(is_at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
+    lines.withColumn("row", row_in_task()).select(guarded).write.option("maxRecordsPerFile", 0).text(folder)
+
+
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """``read_lines`` as a stream."""
     return folder_reader(spark, files_per_batch).text(folder).selectExpr(*_LINE_COLUMNS)

@@ -1,14 +1,16 @@
 """Message topics as streams of (topic, partition_no, record_offset, broker_time, payload)."""
 
 import json
-from collections.abc import Mapping
+import re
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.times import time_from_micros
+from airtally.operators import offsets
 from airtally.settings import RECORDS_PER_FILE, RECORDS_PER_PARTITION
 from airtally.sources.folders import folder_reader
 from airtally.sources.tables import SCHEMAS
@@ -16,18 +18,23 @@ from airtally.sources.tables import SCHEMAS
 # Kafka's stand-in for the offset of the oldest record that a partition still holds.
 EARLIEST = -2
 
+_PARTITION_NUMBER = "0|[1-9][0-9]{0,5}"
+
 
 class TopicSource(Protocol):
     def stream(self, spark: SparkSession, positions: DataFrame | None = None) -> DataFrame:
         """Open the stream. A source that can seek may skip what lies before a reader's ``positions``."""
 
+    def read(self, spark: SparkSession, ranges: DataFrame) -> DataFrame:
+        """The records of one range of offsets in each of some partitions."""
+
 
 @dataclass(frozen=True)
 class KafkaTopics:
     """Topics on Kafka brokers. Needs Spark's ``spark-sql-kafka-0-10`` package.
 
-    ``partitions`` gives each topic's number of partitions. Spark caps a batch as a whole and shares
-    the cap out by backlog, so ``records_per_partition`` is an average; ``None`` lifts it.
+    ``partitions`` gives each topic's number of partitions; any further ones with a saved position are
+    added. Spark fetches ``records_per_partition`` for each on average, or with ``None`` all there is.
     ``time_zone`` is that of the gateways' clocks, so that arrivals can be compared with requests.
     """
 
@@ -39,9 +46,13 @@ class KafkaTopics:
 
     def options(self, positions: Mapping[str, int]) -> dict[str, str]:
         """Reader options for a start at ``positions``. An existing checkpoint takes precedence."""
+        counts = dict(self.partitions)
+        for topic, _, number in (name.rpartition("-") for name in positions):
+            if topic in counts and re.fullmatch(_PARTITION_NUMBER, number):
+                counts[topic] = max(counts[topic], int(number) + 1)
         starts = {
             topic: {str(number): positions.get(f"{topic}-{number}", EARLIEST) for number in range(count)}
-            for topic, count in self.partitions.items()
+            for topic, count in counts.items()
         }
         options = {
             "kafka.bootstrap.servers": self.servers,
@@ -49,17 +60,35 @@ class KafkaTopics:
             "startingOffsets": json.dumps(starts) if positions else "earliest",
         }
         if self.records_per_partition is not None:
-            options["maxOffsetsPerTrigger"] = str(self.records_per_partition * sum(self.partitions.values()))
+            options["maxOffsetsPerTrigger"] = str(self.records_per_partition * sum(counts.values()))
         return options | dict(self.extra_options)
 
     def stream(self, spark: SparkSession, positions: DataFrame | None = None) -> DataFrame:
         starts = {}
         if positions is not None:
-            names = [f"{topic}-{number}" for topic, count in self.partitions.items() for number in range(count)]
-            starts = dict(positions.where(positions.topic_partition.isin(names)).collect())
+            topic = F.regexp_extract("topic_partition", rf"(?s)^(.*)-(?:{_PARTITION_NUMBER})\z", 1)
+            starts = dict(positions.where(topic.isin(*self.partitions)).collect())
         rows = spark.readStream.format("kafka").options(**self.options(starts)).load()
         return from_kafka_rows(rows, self.time_zone)
 
+    def range_options(self, ranges: Iterable[Row]) -> dict[str, str]:
+        """Reader options for exactly these offset ranges."""
+        starts, ends = {}, {}
+        for row in ranges:
+            starts.setdefault(row.topic, {})[row.partition_no] = row.from_offset
+            ends.setdefault(row.topic, {})[row.partition_no] = row.until_offset
+        return {
+            "kafka.bootstrap.servers": self.servers,
+            "assign": json.dumps({topic: list(numbers) for topic, numbers in starts.items()}),
+            "startingOffsets": json.dumps(starts),
+            "endingOffsets": json.dumps(ends),
+            **self.extra_options,
+        }
+
+    def read(self, spark: SparkSession, ranges: DataFrame) -> DataFrame:
+        rows = spark.read.format("kafka").options(**self.range_options(ranges.collect())).load()
+        return from_kafka_rows(rows, self.time_zone)
+
 
 def from_kafka_rows(rows: DataFrame, time_zone: str) -> DataFrame:
     """Topic records from the rows of Spark's Kafka source. Message keys are not used."""
@@ -75,10 +104,15 @@ def from_kafka_rows(rows: DataFrame, time_zone: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderTopics:
-    """Topics as a folder that receives Parquet files of records, at any depth. ``None`` lifts the cap."""
+    """Topics as a folder that receives Parquet files of records, at any depth.
+
+    A stream takes ``files_per_batch`` at a time, or with ``None`` all there are.
+    With ``only_files`` it sees no files of other names.
+    """
 
     path: str
     files_per_batch: int | None = 1
+    only_files: Sequence[str] | None = None
 
     @classmethod
     def capped(cls, path: str, partitions: int, records_per_partition: int = RECORDS_PER_PARTITION) -> "FolderTopics":
@@ -86,4 +120,12 @@ class FolderTopics:
         return cls(path, max(partitions * records_per_partition // RECORDS_PER_FILE, 1))
 
     def stream(self, spark: SparkSession, positions: DataFrame | None = None) -> DataFrame:
-        return folder_reader(spark, self.files_per_batch).schema(SCHEMAS["topic_records"]).parquet(self.path)
+        reader = folder_reader(spark, self.files_per_batch).schema(SCHEMAS["topic_records"])
+        if self.only_files is not None:
+            names = ",".join(re.sub(r"\W", r"\\\g<0>", name) for name in self.only_files)
+            reader = reader.option("pathGlobFilter", f"{{{names}}}")
+        return reader.parquet(self.path)
+
+    def read(self, spark: SparkSession, ranges: DataFrame) -> DataFrame:
+        records = spark.read.schema(SCHEMAS["topic_records"]).parquet(self.path, recursiveFileLookup=True)
+        return offsets.within(records, ranges)

@@ -7,20 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airtally.functions.times import DAY, bucket_of
 from airtally.operators import deltas, messages, offsets, totals
 from airtally.operators.provinces import build_dictionary, warn_of_rejected_lines, with_province
 from airtally.operators.rankings import top_province_days
-from airtally.session import cached, computed, run_together
-from airtally.settings import METRICS_GROUP
+from airtally.session import computed, run_together
+from airtally.settings import METRICS_GROUP, RECORDS_PER_PARTITION
 from airtally.sinks.database import Database
 from airtally.sinks.reports import ReportStores
-from airtally.sinks.table import Change, Table
+from airtally.sinks.table import Change
 from airtally.sources.text_files import read_dictionary_lines
 from airtally.sources.topics import TopicSource
+from airtally.streaming.reader import GroupReader
 from airtally.streaming.run import Run
 
-OUTPUTS = ("counters", "province_deltas", "hourly_deltas", "ranking")
+OUTPUTS = ("counters", "province_deltas", "hourly_deltas", "ranking", "batch_log")
 
 # What a batch keeps of each record. Only a rejected one still needs its text.
 _BATCH_COLUMNS = (
@@ -43,21 +43,23 @@ class RechargeApp:
 
     Each batch is parsed once and shrunk to a ``minute_rollup``, from which all ``outputs`` are
     derived side by side. Bad messages go to the quarantine. The group's positions are saved last.
-    Every store remembers which batches it has, so a crash anywhere loses and doubles nothing.
+    Every store remembers which batches it has, so a crash anywhere loses and doubles nothing. A batch
+    has at most ``records_per_partition``, and the batch log tells what it took from each.
 
     Running totals live in the stores, not in Spark's state, so no order is ever too late and the
-    cluster can be resized between runs. The ``dictionary`` file is read anew for every batch.
-    With a ``database``, each batch's deltas and top ten also go there, in one transaction.
+    cluster can be resized between runs. The ``dictionary``, a file or a function that gives its lines, is
+    read anew for every batch. With a ``database``, each batch's deltas and top ten also go there, in one transaction.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        dictionary: str,
+        dictionary: str | Callable[[], DataFrame],
         output: str,
         group: str = METRICS_GROUP,
         outputs: Collection[str] = OUTPUTS,
         database: Database | None = None,
+        records_per_partition: int | None = RECORDS_PER_PARTITION,
     ):
         writers = {
             "counters": self._add_to_counters,
@@ -65,7 +67,7 @@ class RechargeApp:
             "hourly_deltas": self._append_hourly_deltas,
             "ranking": self._update_ranking,
         }
-        if unknown := set(outputs) - set(writers):
+        if unknown := set(outputs) - set(OUTPUTS):
             raise ValueError(f"unknown outputs {sorted(unknown)}; choose from {OUTPUTS}")
         if "ranking" in outputs and "province_deltas" not in outputs:
             raise ValueError("the ranking needs the output 'province_deltas', from which it is restored")
@@ -75,7 +77,9 @@ class RechargeApp:
         self._database = database
         self._dictionary = dictionary
         self._group = group
-        self._writers = [writers[name] for name in outputs]
+        self._cap = records_per_partition
+        self._writers = [write for name, write in writers.items() if name in outputs]
+        self._record_writers = [self._quarantine, *([self._log_batch] if "batch_log" in outputs else [])]
         self._keeps_ranking = "ranking" in outputs
         self._needs_names = self._keeps_ranking or "province_deltas" in outputs
         self.stores = ReportStores(spark, output)
@@ -85,39 +89,31 @@ class RechargeApp:
     ) -> StreamingQuery:
         """Start the stream, or go on where the checkpoint of ``run`` stopped.
 
-        With a new checkpoint it begins at the group's positions in the offset store, or at the
-        earliest records, and rebuilds the ranking from the province log. ``after_outputs`` is called
-        with each batch's number between its outputs and the saving of its positions.
+        With a new checkpoint it finishes the batch that a crash may have interrupted, rebuilds the
+        ranking from the province log, and begins at the group's positions in the offset store. ``after_outputs``
+        is called with each batch's number between its outputs and the saving of its positions.
         """
-        opening = Table(self._spark, f"{run.checkpoint}/opening", offsets.POSITION_COLUMNS)
-        if run.is_first(self._spark):
-            self._prepare_first_start(opening)
-        positions = opening.read()
-        records = offsets.unread(source.stream(self._spark, positions), positions)
-        checked = messages.with_measures(messages.check_messages(messages.parse_messages(records)))
-
-        def process(batch: DataFrame, change: Change) -> None:
-            with cached(batch):
-                self._write_outputs(batch, change)
-                if after_outputs is not None:
-                    after_outputs(change.number)
-                reached = offsets.positions_after(batch).withColumn("group_id", F.lit(self._group))
-                self.stores.offsets.append(reached, change)
-
-        return run.each_batch(checked.selectExpr(*_BATCH_COLUMNS), process)
-
-    def _prepare_first_start(self, opening: Table) -> None:
-        """Check the dictionary, pin the positions to start from, and restore the running totals."""
+
+        def write(batch: DataFrame, change: Change) -> None:
+            self._write_outputs(batch, change)
+            if after_outputs is not None:
+                after_outputs(change.number)
+
+        reader = GroupReader(self.stores, self._group, self._cap, _checked, write)
+        return reader.start(self._spark, source, run, self._prepare_first_start)
+
+    def _prepare_first_start(self) -> None:
+        """Check the dictionary and restore the running totals."""
         steps = []
         if self._needs_names:
             steps.append(partial(warn_of_rejected_lines, self._dictionary_lines()))
-        if self.stores.offsets.folders():
-            steps.append(partial(opening.replace, offsets.group_positions(self.stores.offsets.read(), self._group)))
         if self._keeps_ranking and self.stores.province_deltas.folders():
             steps.append(self._restore_ranking)
         run_together(self._spark, *steps)
 
     def _dictionary_lines(self) -> DataFrame:
+        if callable(self._dictionary):
+            return self._dictionary()
         return read_dictionary_lines(self._spark, self._dictionary)
 
     def _restore_ranking(self) -> None:
@@ -126,20 +122,32 @@ class RechargeApp:
         self.stores.ranking.replace(top_province_days(running.read()))
 
     def _write_outputs(self, batch: DataFrame, change: Change) -> None:
-        rejected = messages.rejects(batch).withColumn("arrival_day", bucket_of("broker_time", DAY))
         rollup = totals.rollup_as_orders(totals.minute_rollup(batch.where(messages.IS_ORDER)))
         if self._needs_names:
             rollup = with_province(rollup, build_dictionary(self._dictionary_lines()))
         with computed(rollup) as orders:
             run_together(
                 self._spark,
-                partial(self.stores.quarantine.append, rejected, change),
+                *[partial(write, batch, change) for write in self._record_writers],
                 *[partial(write, orders, change) for write in self._writers],
             )
             if self._database is not None:
                 logs = deltas.province_deltas(orders), deltas.hourly_deltas(orders)
                 self._database.export(str(change), *logs, self.stores.ranking.read())
 
+    def _quarantine(self, batch: DataFrame, change: Change) -> None:
+        self.stores.quarantine.append(messages.dead_letters_by_day(batch), change)
+
+    def _log_batch(self, batch: DataFrame, change: Change) -> None:
+        success = f"{messages.IS_ORDER} AND succeeded = 1"
+        measures = (
+            f"count_if({messages.IS_ORDER}) AS orders",
+            f"count_if({success}) AS succeeded",
+            f"sum(if({success}, fee, 0)) AS amount",
+        )
+        rows = offsets.ranges_of(batch, *measures)
+        self.stores.batch_log.append(rows.withColumn("batch_id", F.lit(change.number)), change)
+
     def _add_to_counters(self, orders: DataFrame, change: Change) -> None:
         self.stores.counters.add(totals.all_counters(orders), change)
 
@@ -155,3 +163,8 @@ class RechargeApp:
         running = self.stores.province_totals
         running.merge(totals.province_days(orders), totals.province_days, change)
         self.stores.ranking.replace(top_province_days(running.read()), change)
+
+
+def _checked(records: DataFrame) -> DataFrame:
+    checked = messages.check_messages(messages.parse_messages(records))
+    return messages.with_measures(checked).selectExpr(*_BATCH_COLUMNS)

@@ -2,9 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airtally.files import OwnPaths
 from airtally.session import runs_on_one_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -31,6 +34,17 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A ``new_workspace`` that is removed at the end of a ``with`` block."""
+    own, folder = OwnPaths(spark), new_workspace(spark, purpose)
+    own.add(folder)
+    try:
+        yield folder
+    finally:
+        own.remove(folder)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, for a plan that reads them several times."""
     shared_folder(rows.sparkSession)

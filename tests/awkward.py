@@ -66,6 +66,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         archive_lines=_in_files(chance, archived + BROKEN),
         goods_log=_in_files(chance, _sales(chance, 900)),
         province_lines=list(enumerate(PROVINCE_LINES))[::-1],
+        province_versions=_dictionary_saves(topic_records),
         saved_offsets=_saved_offsets(chance, topic_records),
         stored_counters=[
             (name, day + rest, float(chance.randrange(4)))
@@ -157,6 +158,18 @@ def _saved_offsets(chance: random.Random, topic_records: list[tuple]) -> list[tu
     return [(*key, offset) for key, offset in saved.items()]
 
 
+def _dictionary_saves(topic_records: list[tuple]) -> list[tuple]:
+    """Saves at the very moment of some records, one of an empty file, and one after the last record."""
+    times = sorted(arrived for *_, arrived, _ in topic_records)
+    saves = {
+        times[len(times) // 4]: [*PROVINCE_LINES, "311 Renamed"],
+        times[len(times) // 2]: [""],
+        times[len(times) // 2] + timedelta(hours=3): PROVINCE_LINES[::-1],
+        times[-1] + timedelta(seconds=1): ["311 Never"],
+    }
+    return [(time, *line) for time, lines in saves.items() for line in enumerate(lines)]
+
+
 def _sales(chance: random.Random, count: int) -> list[str]:
     lines = ["", "a b c d", "a b  1 5", "a\tb\tc\t1\t5", "a  b c 2 9", "a b c 1 5 more tokens"]
     for _ in range(count):

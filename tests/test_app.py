@@ -3,11 +3,10 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from airtally.settings import RECORDS_PER_FILE
 from airtally.sinks.database import HOURLY_LOG, PROVINCE_LOG, SNAPSHOT, embedded_database
 from airtally.sinks.reports import ReportStores
-from airtally.sources.topics import FolderTopics
 from airtally.streaming.app import RechargeApp
+from airtally.streaming.reader import GroupReader
 from airtally.streaming.run import Run, wait_for
 from tests.builders import at, fail, live, order, payment, running, write_lines
 from tests.compare import rows_of
@@ -17,8 +16,11 @@ def daily_orders(stores: ReportStores) -> list[tuple]:
     return rows_of(stores.counters.read().where("metric = 'up_orders'").drop("metric"))
 
 
+@pytest.mark.parametrize("checkpoint", ["kept", "lost"])
 @pytest.mark.parametrize(("store", "write"), [("counters", "add"), ("ranking", "replace"), ("offsets", "append")])
-def test_a_crash_at_any_store_loses_and_doubles_nothing(spark, province_file, output, topic, run, store, write):
+def test_a_crash_at_any_store_loses_and_doubles_nothing(
+    spark, province_file, output, topic, run, store, write, checkpoint
+):
     topic.send(order(), order(ok=False), payment())
     wait_for(RechargeApp(spark, province_file, output).start(topic.source, run))
 
@@ -30,7 +32,8 @@ def test_a_crash_at_any_store_loses_and_doubles_nothing(spark, province_file, ou
     stores = ReportStores(spark, output)
     assert rows_of(stores.offsets.read()) == [("metrics", "top-ups-0", 3)]
 
-    wait_for(RechargeApp(spark, province_file, output).start(topic.source, run))
+    restarted = run if checkpoint == "kept" else run.branch("new")
+    wait_for(RechargeApp(spark, province_file, output).start(topic.source, restarted))
     assert daily_orders(stores) == [("20240131", 1), ("20240311", 3)]
     assert rows_of(stores.province_deltas.read().select("batch_id", "province", "num", "n")) == [
         (0, "North", 2, 1),
@@ -59,12 +62,39 @@ def test_without_its_checkpoint_it_goes_on_from_the_saved_positions(spark, provi
 
 
 def test_a_batch_takes_ten_thousand_records_per_partition(spark, province_file, output, topic, run):
-    for _ in range(3):
-        topic.send(*[order()] * RECORDS_PER_FILE)
-    capped = FolderTopics.capped(str(topic.folder), partitions=2)
+    topic.send(*[order()] * 30_000)
+    topic.send(*[order(time=at(hours=1))] * 10_001, partition=1)
     app = RechargeApp(spark, province_file, output, outputs=["hourly_deltas"])
-    wait_for(app.start(capped, run))
-    assert rows_of(app.stores.hourly_deltas.read().select("batch_id", "order_sum")) == [(0, 20_000), (1, 10_000)]
+    wait_for(app.start(topic.source, run))
+    assert rows_of(app.stores.hourly_deltas.read().select("times", "batch_id", "order_sum")) == [
+        *[("2024031112", batch_id, 10_000) for batch_id in range(3)],
+        ("2024031113", 0, 10_000),
+        ("2024031113", 1, 1),
+    ]
+
+
+@pytest.mark.parametrize("checkpoint", ["kept", "lost"])
+def test_the_batch_log_goes_on_after_a_crash_within_a_backlog(spark, province_file, output, topic, run, checkpoint):
+    app = RechargeApp(spark, province_file, output, outputs=["counters", "batch_log"], records_per_partition=2)
+    topic.send(order(), None, order(), order(ok=False), order())
+    with pytest.raises(StreamingQueryException, match="made-up failure"):
+        wait_for(app.start(topic.source, run, after_outputs=lambda batch_id: batch_id == 1 and fail()))
+    wait_for(app.start(topic.source, run if checkpoint == "kept" else run.branch("new")))
+    assert rows_of(app.stores.batch_log.read().drop("topic", "partition_no")) == [
+        (0, 0, 2, 2, 3, 1, 1, 10),
+        (1, 2, 4, 2, 1, 2, 1, 10),
+        (2, 4, 5, 1, 0, 1, 1, 10),
+    ]
+    assert daily_orders(app.stores) == [("20240311", 4)]
+
+
+def test_a_reader_that_only_saves_positions_reads_no_payload(spark, output, topic, run):
+    topic.send(order(), None)
+    stores = ReportStores(spark, output)
+    stream = GroupReader(stores, "a/b", records_per_partition=None).start(spark, topic.source, run)
+    wait_for(stream)
+    assert "record_offset" in (plan := stream._jsq.explainInternal(False)) and "payload" not in plan
+    assert rows_of(stores.offsets.read()) == [("a/b", "top-ups-0", 2)]
 
 
 def test_an_edited_dictionary_applies_from_the_next_batch(spark, province_file, output, topic, run, tmp_path):

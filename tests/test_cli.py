@@ -1,4 +1,4 @@
-"""The commands, from files to saved results. The broken line is made up for the tests."""
+"""The commands, from files to saved results. The broken line and the address are made up for the tests."""
 
 import itertools
 
@@ -52,6 +52,7 @@ def test_replayed_files_are_streamed_into_adopted_stores(command, result, catch_
     assert result("show", stores, "ranking") == [(1, "North", "20240311", 10, 5, 0.5)]
     assert result("show", stores, "province_deltas") == [("North", 10, 5, "20240311", 2, None)]
     assert result("show", stores, "offsets") == [("metrics", "top-ups-0", 5)]
+    assert result("redrive", stores, archive) == [("unmatched", 1)]
 
 
 def test_further_tables_are_kept_from_a_topic(result, catch_up, topic, province_file, tmp_path):
@@ -93,6 +94,11 @@ def test_a_mistyped_folder_is_not_taken_for_empty_stores(command, output):
         command("show", output, "ranking")
 
 
+def test_kafka_is_not_read_without_its_number_of_partitions(command, catch_up, province_file, output):
+    with pytest.raises(SystemExit, match="--partitions"):
+        command("stream", "kafka://broker.test:9092/top-ups", province_file, output, *catch_up("stream"))
+
+
 def test_the_help_describes_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])

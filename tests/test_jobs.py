@@ -9,8 +9,25 @@ from airtally.jobs import archive
 from airtally.jobs.distinct_orders import SKETCH_BITS, OrderIdSketches
 from airtally.jobs.minute_summary import MinuteSummary
 from airtally.jobs.order_table import OrderTable
+from airtally.jobs.redrive import Redrive
 from airtally.jobs.restatement import DailyStatement, HourlyStatement
-from tests.builders import NOON, at, fail, frame, notifications, order, orders, payment, records, write_lines
+from airtally.operators.messages import check_messages, dead_letters_by_day, parse_messages
+from airtally.plans.archive import archive_daily_backfill, archive_replay, archive_sql_report
+from airtally.sinks.reports import ReportStores
+from airtally.sources.json_archive import MOST_COLUMNS
+from tests.builders import (
+    NOON,
+    at,
+    fail,
+    frame,
+    notifications,
+    order,
+    orders,
+    payment,
+    records,
+    write_lines,
+    write_tables,
+)
 from tests.compare import rows_of
 
 
@@ -60,12 +77,62 @@ def test_no_single_line_breaks_the_archive_view(spark, tmp_path):
     assert len(spark.table("archive").collect()) == 2
 
 
-def test_increments_of_the_minute_summary_neither_overlap_nor_repeat(spark, output):
-    landed = notifications(spark, [(NOON, order()), (at(days=2), order()), (at(days=3), order())])
+def test_the_archive_view_stays_narrow_with_very_many_keys_and_reaches_each(spark, tmp_path):
+    one_offs = [json.dumps({"zone": 1, **{f"key_{line}_{n}": n for n in range(10)}}) for line in range(10_000)]
+    path = write_lines(tmp_path / "archive.json", [*one_offs, '{"twice": 1, "twice": [2]}'])
+    statement = "SELECT max(key_9999_7), sum(zone), sum(size(other_keys)), max(other_keys['tw' || 'ice']) FROM archive"
+    assert rows_of(archive.run_sql(spark, path, statement)) == [(7, 10_000, 100_002 - MOST_COLUMNS, "[2]")]
+    assert len(spark.table("archive").columns) == 8 + MOST_COLUMNS + 1
+
+
+def test_lines_that_begin_with_a_byte_order_mark_keep_it(spark, tmp_path):
+    marked = [f"\ufeff{order(str(number))}" for number in range(8)]
+    data_dir = write_tables(tmp_path, 3, archive_lines=[("a.json", *line) for line in enumerate(marked)])
+    assert rows_of(archive_replay(spark, data_dir)) == [("recharge", line) for line in marked]
+    assert rows_of(archive_sql_report(spark, data_dir))[0] == ("by_service", None, 8)
+    assert archive_daily_backfill(spark, data_dir).isEmpty()
+
+
+def test_a_redrive_lands_each_restored_order_once_and_keeps_the_other_letters(spark, output, monkeypatch):
+    monkeypatch.setattr("airtally.operators.prefixes.ROWS_PER_BLOCK", 2)
+    whole = [order("充1"), order("22"), order("23"), order("4", chargefee="x"), payment("5")]
+    lines = frame(spark, "line_text string", zip([*whole, whole[0], whole[0] + "}"]))
+    cut_off = [whole[0][:-9], whole[0][:-9], whole[1][:50], whole[3][:-1], whole[4][:-1], "{", "{lost", None]
+    job = Redrive(ReportStores(spark, output))
+    job.quarantine.append(dead_letters_by_day(check_messages(parse_messages(records(spark, cut_off)))))
+    with monkeypatch.context() as stopped, pytest.raises(RuntimeError, match="made-up failure"):
+        stopped.setattr(job.quarantine, "rewrite", fail)
+        job.run(lines)
+    assert [row[1:] for row in rows_of(job.run(lines).select("record_offset", "candidates", "status"))] == [
+        *[(1, "order")] * 2,
+        (2, "ambiguous"),
+        (1, "still_bad"),
+        (1, "other_service"),
+        (5, "ambiguous"),
+        *[(0, "unmatched")] * 2,
+    ]
+    assert rows_of(job.orders.read(["20240311"]).select("record_offset", "order_id")) == [(0, "充1"), (1, "充1")]
+    left = rows_of(job.quarantine.read().select("record_offset", "payload"))
+    assert left == [(offset, cut_off[offset]) for offset in (2, 3, 5, 6, 7)]
+
+
+def test_increments_of_the_minute_summary_neither_overlap_nor_repeat_and_take_one_pass(spark, output):
+    def micros(*times: datetime) -> list[int]:
+        return [(time - datetime(1970, 1, 1)) // timedelta(microseconds=1) for time in times]
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    rows_read = spark.sparkContext.accumulator(0)
+    landed = notifications(spark, [(at(days=day), order()) for day in (0, 2, 3, 4)])
     summary = MinuteSummary(spark, output)
-    for end in NOON, at(days=2), at(days=2), NOON:
-        summary.load_until(landed, (end - datetime(1970, 1, 1)) // timedelta(microseconds=1))
-    assert rows_of(summary.read()) == [("202403111200", "311", 1, 2, 20, 2)]
+    summary.load(landed.mapInArrow(counting, landed.schema), micros(NOON, at(days=1), at(days=2)))
+    assert rows_read.value == 4
+    for end in at(days=2), at(days=3), at(days=3), NOON:
+        summary.load(landed, micros(end))
+    assert rows_of(summary.read()) == [("202403111200", "311", 1, 3, 30, 3)]
 
 
 def test_a_restatement_rewrites_only_touched_days_and_survives_a_stop(spark, output, monkeypatch):

@@ -3,34 +3,59 @@
 import pytest
 
 from airtally.plans.application import recharge_stream_crash_recovery
+from airtally.plans.catalog import QUERIES, sql_of
 from airtally.plans.playback import TopicPlayback
 from airtally.sources.tables import table_path
 from airtally.streaming.app import RechargeApp
 from tests.builders import at, order, write_tables
-from tests.compare import rows_of
+from tests.compare import assert_same_result, duckdb_table, rows_of
 
 RECORDS = [("top-ups", 0, offset, at(minutes=offset), order()) for offset in range(6)]
 
 
+def played(playback: TopicPlayback) -> list[list[list[int]]]:
+    """For each start of a stream, the offsets in each of its batches."""
+    starts = []
+
+    def note(batch, change):
+        starts[-1].append([offset for (offset,) in rows_of(batch.select("record_offset"))])
+
+    def start(run):
+        starts.append([])
+        return run.each_batch(playback.rows, note)
+
+    playback.play(start)
+    return starts
+
+
 @pytest.mark.parametrize(
     ("files", "in_order", "in_place", "expected"),
     [
+        (1, False, False, [[0, 1, 2], [3, 4, 5]]),
         (2, False, True, [[0, 2, 4], [1, 3, 5]]),
+        (3, False, True, [[0, 3], [1, 2, 4, 5]]),
         (2, True, False, [[0, 1, 2], [3, 4, 5]]),
-        (1, False, False, [[0, 1, 2], [3, 4, 5]]),
     ],
 )
-def test_a_table_is_only_copied_if_it_must_be_split_or_ordered(spark, tmp_path, files, in_order, in_place, expected):
+def test_any_table_gives_a_restart_and_is_only_copied_if_it_must(spark, tmp_path, files, in_order, in_place, expected):
     data_dir = write_tables(tmp_path, files, topic_records=RECORDS)
     playback = TopicPlayback(spark, data_dir, in_order=in_order)
-    batches = []
+    assert [sorted(sum(batches, [])) for batches in played(playback)] == expected
+    assert (playback.topics.path == table_path(data_dir, "topic_records")) == in_place
 
-    def note(batch, change):
-        batches.append([offset for (offset,) in rows_of(batch.select("record_offset"))])
 
-    playback.play(lambda run: run.each_batch(playback.rows, note))
-    assert (playback.topics.path == table_path(data_dir, "topic_records")) == in_place
-    assert (sorted(batches) if in_place else batches) == expected
+def test_records_in_order_come_in_bounded_batches_however_they_bunch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("airtally.plans.playback.RECORDS_PER_CORE_AND_BATCH", 50)
+    bunched = [("top-ups", 0, offset, at(microseconds=offset**4), None) for offset in range(1_000)]
+    batches = sum(played(TopicPlayback(spark, write_tables(tmp_path, 3, topic_records=bunched), in_order=True)), [])
+    assert sum(batches, []) == list(range(1_000))
+    assert max(map(len, batches)) <= 50 * spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("name", ["stream_dedup_orders", "stream_closed_minutes", "stream_retry_storms"])
+def test_jobs_that_need_order_give_the_same_over_many_batches(spark, sample_data, monkeypatch, name):
+    monkeypatch.setattr("airtally.plans.playback.RECORDS_PER_CORE_AND_BATCH", 250)
+    assert_same_result(QUERIES[name](spark, sample_data).toArrow(), duckdb_table(sample_data, sql_of(name)))
 
 
 def test_the_recovery_drill_really_crashes_once(spark, tmp_path, monkeypatch):
@@ -43,5 +68,5 @@ def test_the_recovery_drill_really_crashes_once(spark, tmp_path, monkeypatch):
 
     monkeypatch.setattr(RechargeApp, "start", noted_start)
     figures = recharge_stream_crash_recovery(spark, write_tables(tmp_path, topic_records=RECORDS))
-    assert [stream.exception() is not None for stream in streams] == [False, True, False, False]
+    assert [stream.exception() is not None for stream in streams] == [True, False]
     assert rows_of(figures) == [("20240311", 6, 60, 6, 0, 6, 6, 60)]

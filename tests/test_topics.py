@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import Row
 
 from airtally.sinks.topics import FolderPublisher, KafkaPublisher
 from airtally.sources.topics import EARLIEST, KafkaTopics, from_kafka_rows
@@ -76,6 +77,20 @@ def test_kafka_partitions_without_a_saved_position_are_read_from_the_start():
     assert "maxOffsetsPerTrigger" not in options
 
 
+def test_kafka_resumes_every_partition_that_the_offset_store_holds():
+    saved = {"top-ups-0": 5, "top-ups-2": 7, "top-ups-03": 1, "top-ups-relay-9": 1}
+    options = KafkaTopics("broker.test:9092", {"top-ups": 1}).options(saved)
+    assert json.loads(options["startingOffsets"]) == {"top-ups": {"0": 5, "1": EARLIEST, "2": 7}}
+    assert options["maxOffsetsPerTrigger"] == "30000"
+
+
+def test_an_interrupted_batch_is_fetched_from_kafka_by_its_ranges():
+    ranges = [Row(topic="top-ups", partition_no=1, from_offset=5, until_offset=9)]
+    options = KafkaTopics("broker.test:9092", {"top-ups": 2}).range_options(ranges)
+    chosen = [json.loads(options[name])["top-ups"] for name in ("assign", "startingOffsets", "endingOffsets")]
+    assert chosen == [[1], {"1": 5}, {"1": 9}]
+
+
 def test_kafka_rows_become_topic_records_on_the_clock_of_the_gateways(spark):
     rows = spark.sql(
         f"""SELECT binary('k') AS key, binary('充') AS value, 'top-ups' AS topic, 0 AS partition, 0L AS offset,
