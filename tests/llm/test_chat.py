@@ -60,7 +60,8 @@ def test_any_rows_are_read_back_exactly(spark):
         conv_id, turn = chance.choice([None, *range(150)]), chance.choice([None, -300, *range(0, 600, 40)])
         return conv_id, turn, chance.choice([*ROLES.values(), "assistant", text()]), text()
 
-    rows = [row() for _ in range(2_000)] + [(-1, 0, "assistant", "[/ANS] é" * 100_000), *[(-2, 0, "user", "same")] * 600]
+    rows = [row() for _ in range(2_000)]
+    rows += [(-1, 0, "assistant", "[/ANS] é" * 100_000), *[(-2, 0, "user", "same")] * 600]
     digests = chat_digests(frame(spark, TURNS, rows))
     assert {found[0]: found[1:5] for found in rows_of(digests)} == plain_digests(rows)
     assert not re.search("Python|Arrow", plan_of(digests))

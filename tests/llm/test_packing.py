@@ -21,7 +21,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_are_those_of_the_library_on_whole_texts(tokenizer_dir, name):
     chance = random.Random(6)
-    pieces = [*"   \n\n\t\r.,.'é充😀7<\x00\x1c\x85\xa0 　—", "the", "'s", "'ll", "Word", "...", "<|endoftext|>"]
+    pieces = [*"   \n\n\t\r.,.'é充😀7<\x00\x1c\x85\xa0\u2003\u3000—"]
+    pieces += ["the", "'s", "'ll", "Word", "...", "<|endoftext|>"]
     encoder, library = TextEncoder(f"{tokenizer_dir}/{name}"), Tokenizer.from_file(f"{tokenizer_dir}/{name}")
     for _ in range(3):
         texts = ["".join(chance.choices(pieces, k=chance.randrange(25))) for _ in range(2_000)]

@@ -46,7 +46,8 @@ def test_held_out_toxicity_is_mostly_right(spark, sample_data, truth):
     assert len(result) == len(truth) and (result.held_out == (remainders(result, 3) == 1)).all()
     assert (result.predicted == (result.score >= 0.7)).all()
     held_out = result[result.held_out]
-    assert held_out.predicted[held_out.toxic == 1].mean() > 0.7 and held_out.predicted[held_out.toxic == 0].mean() < 0.03
+    assert held_out.predicted[held_out.toxic == 1].mean() > 0.7
+    assert held_out.predicted[held_out.toxic == 0].mean() < 0.03
 
 
 def test_personal_data_is_listed_by_kind_and_start(spark, sample_data, truth):
