@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,13 +52,20 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame) -> DataFrame:
+def written(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Like ``checkpointed``, but as Parquet: for large results and for loops.
 
     Parquet is compressed, lets readers skip columns, and tells the optimizer its true size,
     whereas a checkpoint inherits an estimate that every join in a loop multiplies.
     """
     spark = rows.sparkSession
-    path = new_workspace(spark, "step")
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else new_workspace(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``written`` whose tables are removed at the end of a ``with`` block."""
+    with scratch_folder(spark, purpose) as folder:
+        yield partial(written, folder=folder)
