@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 500_000
 RUNNING_BLOCK = 256
 
+# Stores rows in the shared folder and reads them back.
+Write = Callable[[DataFrame], DataFrame]
+
 
 def document_text() -> Column:
     """The ``text`` column, with null as the empty text."""
@@ -63,9 +66,10 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def broadcast_if_few(rows: DataFrame, measured_by: DataFrame | None = None) -> DataFrame:
-    """Mark a written table of narrow rows, or a grouping of one, for broadcast if its row count allows.
+def broadcast_if_few(rows: DataFrame, entries: Column | None = None) -> DataFrame:
+    """Mark a written table of narrow rows for broadcast if their number, or that of their ``entries``, allows.
 
-    Beyond that count Spark shuffles both sides of the join, and splits hot keys.
+    Beyond that Spark shuffles both sides of the join, and splits hot keys.
     """
-    return F.broadcast(rows) if (rows if measured_by is None else measured_by).count() <= BROADCAST_ROWS else rows
+    size = rows.count() if entries is None else rows.agg(F.sum(entries)).first()[0] or 0
+    return F.broadcast(rows) if size <= BROADCAST_ROWS else rows

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from airtally.llm import ngram_blocks as blocks
 from airtally.llm.batches import arrow_text
 from airtally.llm.ngram_blocks import Layout
+from airtally.session import shuffle_tasks
 from airtally.workspace import written
 
 
@@ -89,9 +90,9 @@ def _exploded(chunks: DataFrame, layout: Layout) -> DataFrame:
 def _count(chunks: DataFrame, settings: NgramSettings, min_count: int) -> tuple[NgramModel, DataFrame]:
     """The model of some chunks, not yet computed, and their n-grams. A plan that uses both shuffles them once."""
     words = chunks.agg(F.sum("n_words")).first()[0] or 0
-    tasks = int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(shuffle_tasks(chunks), math.ceil(words / settings.words_per_part))
     key_bits = min(63, math.ceil(math.log2(max(words, 2**24) / settings.confusion)))
-    layout = Layout(settings.order, key_bits, parts=max(tasks, math.ceil(words / settings.words_per_part)))
+    layout = Layout(settings.order, key_bits, parts)
 
     def add_counts(group: pa.Table) -> pa.Table:
         return blocks.add_counts(group, min_count)

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.llm import spans
-from airtally.llm.frames import broadcast_if_few, document_text, let, unused_name, with_fields
+from airtally.llm.frames import Write, broadcast_if_few, document_text, let, unused_name, with_fields
 from airtally.llm.identifiers import KINDS, Kind, find_identifiers
-from airtally.workspace import written
+from airtally.workspace import scratch_tables, written
 
 TERM_CHARACTERS = r"\p{L}\p{M}\p{N}"
 TERM = f"[{TERM_CHARACTERS}]+"
@@ -44,30 +44,9 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     An entity that every document holds carries no information, so nothing reveals it.
     """
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), document_text().alias("text"))
-    listed = texts.select("row", F.xxhash64("text").alias("text_hash"), F.inline_outer(_mentions(policy)))
-    mentions = written(listed.where("entity IS NOT NULL"))
-    together = written(
-        mentions.select("entity", F.explode("terms").alias("term"), "text_hash", "row")
-        .groupBy("entity", "term", "text_hash")
-        .agg(F.count_distinct("row").alias("rows"))
-        .groupBy("entity", "term")
-        .agg(F.sum("rows").alias("with_both"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= policy.min_texts)
-    )
-    entities = written(mentions.groupBy("entity").agg(F.count_distinct("row").alias("with_entity")))
-    terms = written(_terms_by_text(docs).groupBy("term").agg(F.count("*").alias("with_term")))
-
-    information = F.log(docs.count() / F.col("with_entity"))
-    mutual_information = information + F.log(F.col("with_both") / F.col("with_term"))
-    return written(
-        together.join(entities, "entity")
-        .join(terms, "term")
-        .select("term", F.try_divide(mutual_information, information).alias("disclosure"))
-        .where(F.col("disclosure") >= min(policy.generalise_at, policy.remove_at))
-        .groupBy("term")
-        .agg(F.max("disclosure").alias("disclosure"))
-    )
+    with scratch_tables(docs.sparkSession, "disclosure") as write:
+        highest = _disclosures(docs, policy, write).groupBy("term").agg(F.max("disclosure").alias("disclosure"))
+        return written(highest.where(F.col("disclosure") >= min(policy.generalise_at, policy.remove_at)))
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy(), terms: DataFrame | None = None) -> DataFrame:
@@ -77,19 +56,41 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), terms: DataFrame | None
     these documents, are treated wherever they occur. A null text has no spans and stays null.
     """
     terms = revealing_terms(docs, policy) if terms is None else terms
-    found = written(_terms_by_text(docs).join(broadcast_if_few(terms), "term").distinct())
+    found = _terms_by_text(docs).join(broadcast_if_few(terms), "term").distinct()
     key, disclosures = unused_name(docs, "text_hash"), unused_name(docs, "disclosures")
-    by_text = found.groupBy(F.col("text_hash").alias(key)).agg(
-        F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias(disclosures)
-    )
+    own_terms = F.map_from_entries(F.collect_list(F.struct("term", "disclosure")))
+    by_text = written(found.groupBy(F.col("text_hash").alias(key)).agg(own_terms.alias(disclosures)))
 
     def result(hidden: Column) -> Column:
         return F.struct(hidden.alias("spans"), spans.replace(F.col("text").cast("string"), hidden).alias("sanitised"))
 
-    joined = docs.join(broadcast_if_few(by_text, found), F.xxhash64(document_text()) == F.col(key), "left")
+    same_text = F.xxhash64(document_text()) == F.col(key)
+    joined = docs.join(broadcast_if_few(by_text, F.size(disclosures)), same_text, "left")
     return with_fields(joined, let(_spans_to_hide(F.col(disclosures), policy), result)).drop(key, disclosures)
 
 
+def _disclosures(docs: DataFrame, policy: Policy, write: Write) -> DataFrame:
+    """(term, disclosure) for each term and entity that occur together often enough."""
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), document_text().alias("text"))
+    listed = texts.select("row", F.xxhash64("text").alias("text_hash"), F.inline_outer(_mentions(policy)))
+    mentions = write(listed.where("entity IS NOT NULL"))
+    together = write(
+        mentions.select("entity", F.explode("terms").alias("term"), "text_hash", "row")
+        .groupBy("entity", "term", "text_hash")
+        .agg(F.count_distinct("row").alias("rows"))
+        .groupBy("entity", "term")
+        .agg(F.sum("rows").alias("with_both"), F.count("*").alias("texts"))
+        .where(F.col("texts") >= policy.min_texts)
+    )
+    entities = write(mentions.groupBy("entity").agg(F.count_distinct("row").alias("with_entity")))
+    terms = write(_terms_by_text(docs).groupBy("term").agg(F.count("*").alias("with_term")))
+
+    information = F.log(docs.count() / F.col("with_entity"))
+    mutual_information = information + F.log(F.col("with_both") / F.col("with_term"))
+    disclosure = F.try_divide(mutual_information, information).alias("disclosure")
+    return together.join(entities, "entity").join(terms, "term").select("term", disclosure)
+
+
 def _terms_by_text(docs: DataFrame) -> DataFrame:
     """(text_hash, term) for each distinct term of each document.
 
