@@ -27,6 +27,8 @@ from airtally.llm.tokens import NO_LETTER_OR_DIGIT, Tokens, WordMemo, spaced_wor
 
 SENTENCE_END = r"[.!?]+\s+|\n"
 MIN_SPACED_LETTERS = 3
+# A longer run of letters, as in a script without spaces, is read in pieces of this length.
+LONGEST_WORD = 32
 # Before any training, a word is taken for an insult if toxic texts hold it this many times more often.
 TELLING_LIFT = 6.0
 # How much the disguised forms of an insult count together, against the insult itself.
@@ -93,7 +95,9 @@ def undisguised_words(texts: pa.Array) -> Tokens:
     """Words in lower case with only their letters and digits. The first of a run of single ones stands for all."""
     written = spaced_words(texts)
     bare = pc.replace_substring_regex(pc.utf8_lower(written.vocabulary), NO_LETTER_OR_DIGIT, "")
-    words = written.rewritten(pa.ListArray.from_arrays(np.arange(len(bare) + 1), bare))
+    overlong = pc.greater(pc.utf8_length(bare), LONGEST_WORD)
+    pieces = pc.replace_substring_regex(bare.filter(overlong), f".{{{LONGEST_WORD}}}", r"\0 ")
+    words = written.rewritten(pc.split_pattern(pc.replace_with_mask(bare, overlong, pieces), " "))
 
     single = (pc.utf8_length(words.vocabulary).to_numpy() == 1)[words.ids]
     runs = run_bounds(single, owners(words.bounds))
