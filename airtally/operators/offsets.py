@@ -63,9 +63,17 @@ def ranges_of(batch: DataFrame, *measures: str) -> DataFrame:
 
 def within(records: DataFrame, ranges: DataFrame) -> DataFrame:
     """The records from ``from_offset`` and before ``until_offset`` of their partition's range."""
+    return _by_range(records, ranges, "record_offset >= from_offset AND record_offset < until_offset")
+
+
+def beyond(records: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The records that come after their partition's range. A partition without a range has none."""
+    return _by_range(records, ranges, "record_offset >= until_offset")
+
+
+def _by_range(records: DataFrame, ranges: DataFrame, condition: str) -> DataFrame:
     limits = broadcast_if_small(ranges.select(*PARTITION, "from_offset", "until_offset"))
-    chosen = records.join(limits, PARTITION).where("record_offset >= from_offset AND record_offset < until_offset")
-    return chosen.select(records.columns)
+    return records.join(limits, PARTITION).where(condition).select(records.columns)
 
 
 def furthest(positions: DataFrame) -> DataFrame:

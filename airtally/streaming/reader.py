@@ -1,6 +1,7 @@
 """Reading topics as a named group: in capped batches that count once, with or without Spark's checkpoint."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -16,20 +17,15 @@ from airtally.sources.topics import TopicSource
 from airtally.streaming.run import BatchWriter, Run
 from airtally.workspace import scratch_folder
 
-_JOURNAL_COLUMNS = f"writer string, number bigint, delivery string, portion bigint, {offsets.RANGE_COLUMNS}"
+_JOURNAL_COLUMNS = f"writer string, number bigint, delivery string, {offsets.RANGE_COLUMNS}"
 
 
 class _Batch(NamedTuple):
-    """A batch's name, and the portion of one of Spark's deliveries that it is."""
+    """A batch's name, and that of Spark's delivery from which it was cut."""
 
     writer: str
     number: int
     delivery: str
-    portion: int
-
-    @property
-    def change(self) -> Change:
-        return Change(self.writer, self.number)
 
 
 class GroupReader:
@@ -52,14 +48,15 @@ class GroupReader:
         prepare: Transform = lambda records: records.select(offsets.POSITION),
         write: BatchWriter = lambda batch, change: None,
     ):
+        if records_per_partition is not None and records_per_partition < 1:
+            raise ValueError(f"a batch must take at least one record per partition, not {records_per_partition}")
         self._offsets = stores.offsets
         self._journal = stores.table(f"journals/{quote(group, safe='')}", _JOURNAL_COLUMNS)
         self._group = group
         self._cap = records_per_partition
         self._prepare = prepare
         self._write = write
-        entry = self._journal.read().select(*_Batch._fields).first()
-        self._last = entry and _Batch(*entry)
+        self._last: _Batch | None = None
 
     def start(
         self, spark: SparkSession, source: TopicSource, run: Run, on_first_start: Callable[[], None] = lambda: None
@@ -68,50 +65,56 @@ class GroupReader:
 
         A partition without a position is read from its earliest record.
         """
+        if self._journal.folders():
+            self._last = _Batch(*self._journal.read().select(*_Batch._fields).first())
         opening = Table(spark, f"{run.checkpoint}/opening", offsets.POSITION_COLUMNS)
         if run.is_first(spark):
-            self._finish_last_batch(spark, source)
+            self._finish_last_batch(lambda ranges: self._prepare(source.read(spark, ranges)))
             on_first_start()
             if self._offsets.folders():
                 opening.replace(offsets.group_positions(self._offsets.read(), self._group))
         positions = opening.read()
         return run.each_batch(self._prepare(offsets.unread(source.stream(spark, positions), positions)), self._take)
 
-    def _finish_last_batch(self, spark: SparkSession, source: TopicSource) -> None:
+    def _finish_last_batch(self, records_within: Transform) -> None:
         if self._last and self._offsets.progress(self._last.writer) != self._last.number:
             ranges = self._journal.read()
-            again = self._prepare(source.read(spark, ranges))
-            with cached(again.join(ranges.select(*offsets.PARTITION, "remaining"), offsets.PARTITION)) as batch:
+            backlog = ranges.select(*offsets.PARTITION, "remaining")
+            with cached(records_within(ranges).join(backlog, offsets.PARTITION)) as batch:
+                self._process(batch)
+
+    def _take(self, records: DataFrame, delivery: Change) -> None:
+        if self._last and self._last.delivery == str(delivery):
+            self._finish_last_batch(partial(offsets.within, records))
+            records = offsets.beyond(records, self._journal.read())
+        with cached(records.withColumn("remaining", F.lit(0))) as whole:
+            # One row per partition.
+            ranges = offsets.ranges_of(whole).toArrow()
+            most = max(ranges["records"].to_pylist(), default=0)
+            if self._cap is not None and most > self._cap:
+                self._take_in_portions(whole.drop("remaining"), -(-most // self._cap), delivery)
+            elif most:
+                self._begin(records.sparkSession.createDataFrame(ranges), delivery)
+                self._process(whole)
+
+    def _take_in_portions(self, records: DataFrame, portions: int, delivery: Change) -> None:
+        spark, numbered = records.sparkSession, offsets.in_portions(records, self._cap)
+        with scratch_folder(spark, "portions") as folder:
+            numbered.write.parquet(folder, partitionBy="portion")
+            for portion in range(portions):
+                batch = spark.read.schema(numbered.drop("portion").schema).parquet(f"{folder}/portion={portion}")
+                self._begin(offsets.ranges_of(batch), delivery)
                 self._process(batch)
 
-    def _take(self, delivered: DataFrame, delivery: Change) -> None:
-        resumed = self._last.portion if self._last and self._last.delivery == str(delivery) else None
-        for portion, batch, ranges in self._portions(delivered, first=resumed or 0):
-            if portion != resumed:
-                writer, number = (self._last.writer, self._last.number + 1) if self._last else (delivery.writer, 0)
-                self._last = _Batch(writer, number, str(delivery), portion)
-                name = {field: F.lit(value) for field, value in self._last._asdict().items()}
-                self._journal.replace(ranges.withColumns(name))
-            self._process(batch)
-
-    def _portions(self, delivered: DataFrame, first: int) -> Iterator[tuple[int, DataFrame, DataFrame]]:
-        """The batches of a delivery, each with its number there and its ranges. An empty one has none."""
-        spark = delivered.sparkSession
-        with cached(delivered.withColumn("remaining", F.lit(0))) as whole, cached(offsets.ranges_of(whole)) as ranges:
-            most = ranges.agg(F.max("records")).first()[0]
-            if most is None:
-                return
-            if self._cap is None or most <= self._cap:
-                yield 0, whole, ranges
-                return
-            with scratch_folder(spark, "portions") as folder:
-                numbered = offsets.in_portions(whole.drop("remaining"), self._cap)
-                numbered.write.parquet(folder, partitionBy="portion")
-                for portion in range(first, -(-most // self._cap)):
-                    batch = spark.read.schema(numbered.drop("portion").schema).parquet(f"{folder}/portion={portion}")
-                    yield portion, batch, offsets.ranges_of(batch)
+    def _begin(self, ranges: DataFrame, delivery: Change) -> None:
+        """Name the next batch and put it into the journal. All are named after the group's very first stream."""
+        writer, number = (self._last.writer, self._last.number + 1) if self._last else (delivery.writer, 0)
+        self._last = _Batch(writer, number, str(delivery))
+        name = {field: F.lit(value) for field, value in self._last._asdict().items()}
+        self._journal.replace(ranges.withColumns(name).coalesce(1))
 
     def _process(self, batch: DataFrame) -> None:
-        self._write(batch, self._last.change)
+        change = Change(self._last.writer, self._last.number)
+        self._write(batch, change)
         reached = self._journal.read().selectExpr(offsets.TOPIC_PARTITION, "until_offset AS next_offset")
-        self._offsets.append(reached.withColumn("group_id", F.lit(self._group)), self._last.change)
+        self._offsets.append(reached.withColumn("group_id", F.lit(self._group)), change)

@@ -88,6 +88,19 @@ def test_the_batch_log_goes_on_after_a_crash_within_a_backlog(spark, province_fi
     assert daily_orders(app.stores) == [("20240311", 4)]
 
 
+def test_the_cap_may_change_between_a_crash_and_the_restart(spark, province_file, output, topic, run):
+    def app(cap: int) -> RechargeApp:
+        return RechargeApp(spark, province_file, output, outputs=["batch_log"], records_per_partition=cap)
+
+    topic.send(*[order()] * 7)
+    topic.send(order(), partition=1)
+    with pytest.raises(StreamingQueryException, match="made-up failure"):
+        wait_for(app(2).start(topic.source, run, after_outputs=lambda batch_id: batch_id == 1 and fail()))
+    wait_for(app(5).start(topic.source, run))
+    logged = app(5).stores.batch_log.read().select("batch_id", "from_offset", "until_offset")
+    assert rows_of(logged) == [(0, 0, 2), (0, 7, 8), (1, 2, 4), (2, 4, 7)]
+
+
 def test_a_reader_that_only_saves_positions_reads_no_payload(spark, output, topic, run):
     topic.send(order(), None)
     stores = ReportStores(spark, output)
