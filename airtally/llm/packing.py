@@ -22,7 +22,7 @@ from airtally.llm.tokens import text_portions
 from airtally.workspace import written
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-# A sequence's id is its shard's number, followed by this many bits.
+# A packer numbers its sequences from its shard's number, followed by this many bits.
 SEQUENCE_BITS = 32
 
 
@@ -51,15 +51,17 @@ def cut_pieces(docs: DataFrame, encoder: TextEncoder, capacity: int, end_id: int
     return docs.select(F.col("doc_id").cast("long"), arrow_text().alias("text")).mapInArrow(cut_all, PIECES)
 
 
-def pack(pieces: DataFrame, capacity: int, pieces_per_shard: int = 20_000) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, pieces_per_shard: int = 10_000) -> DataFrame:
     """Add to every piece, of 1 to ``capacity`` in ``length``, its ``sequence_id`` and its ``offset`` there.
 
-    Pieces are dealt evenly into shards that are packed independently, each wasting about one sequence. They
-    are numbered and written first, so that a task that is run again meets the same ones in the same order.
+    A piece that fills a sequence stays where it is. The others are dealt evenly into shards that are packed
+    independently, each wasting about one sequence. All are numbered and written first, so that a task that
+    is run again meets the same ones in the same order. Sequence ids are unique, but not consecutive.
     """
     rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), "length")
     stored = written(rows.withColumn("number", F.monotonically_increasing_id()))
-    shards = max(1, math.ceil(stored.count() / pieces_per_shard))
+    is_full = F.col("length").eqNullSafe(capacity)
+    shards = max(1, math.ceil(stored.where(~is_full).count() / pieces_per_shard))
 
     def place_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = packer = None
@@ -73,13 +75,15 @@ def pack(pieces: DataFrame, capacity: int, pieces_per_shard: int = 20_000) -> Da
             yield pa.record_batch({"row": batch["row"], "sequence_id": sequence_ids, "offset": offsets})
 
     placed = StructType([stored.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    return (
-        stored.withColumn("shard", F.pmod(F.hash("number"), F.lit(shards)))
+    packed = (
+        stored.where(~is_full)
+        .withColumn("shard", F.pmod(F.hash("number"), F.lit(shards)))
         .repartitionById(shards, "shard")
         .sortWithinPartitions("shard", F.desc("length"), "number")
         .mapInArrow(place_all, placed)
-        .select("row.*", "sequence_id", "offset")
+        .selectExpr("row.*", "2 * sequence_id + 1 AS sequence_id", "offset")
     )
+    return packed.union(stored.where(is_full).selectExpr("row.*", "2 * number", "0L"))
 
 
 def sequences(packed: DataFrame) -> DataFrame:
