@@ -1,14 +1,13 @@
 """Joining documents with all others of similar word shingles, and keeping one of each group.
 
 1. Texts with the same shingle set become one *node*, however many copies there are.
-2. Nodes that agree in a band of their MinHash signatures share a *bucket*.
-3. A node's *home* is the smallest node it shares a bucket with. Nodes of one home are compared there, once,
-   so a group of near copies is not compared again in each of its many buckets. Any other pair belongs to
-   the first band in which it agrees.
-4. Homes and buckets are cut into tiles of bounded size, in which signatures rule out hopeless pairs.
-5. Only the nodes that are left get their shingles, for an exact comparison in the same tiles.
-
-No step emits pairs. Counting every link of n near copies does take n * n comparisons, spread over many tasks.
+2. Nodes are gathered in ``buckets``, which are cut into tiles of bounded size.
+3. Inside a tile, MinHash signatures rule out hopeless pairs.
+4. Only the nodes that are left get their shingles, for an exact comparison in the same tiles.
+5. A large group is first compared with one of its nodes, the pivot. Jaccard distance is a metric, so all within
+   half the allowed distance of it, the *core*, are similar to each other without being compared.
+
+No step emits pairs. Nodes of a large group that are outside its core do meet all others, spread over many tasks.
 """
 
 from __future__ import annotations
@@ -17,26 +16,17 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.llm import minhash
+from airtally.llm import buckets, minhash
 from airtally.llm.batches import over_texts
-from airtally.llm.frames import broadcast_if_few
+from airtally.llm.buckets import BlockSize
+from airtally.llm.frames import Write, broadcast_if_few
 from airtally.llm.minhash import Similarity
-from airtally.llm.tiles import TILE, TileComparer
+from airtally.llm.tiles import PIVOT_BAND, VERIFIED, TileComparer
 from airtally.operators.components import connected_components
-from airtally.workspace import written
-
-HOME_BAND = -1
-
-
-@dataclass(frozen=True)
-class BlockSize:
-    """About the most that one side of a tile holds. It bounds a task's memory and changes no result."""
-
-    nodes: int = 512
-    shingles: int = 1_000_000
+from airtally.workspace import scratch_tables, written
 
 
 def similarity_classes(
@@ -47,28 +37,35 @@ def similarity_classes(
     A link joins two similar rows, copies and repeated rows included. A class is all that links
     connect, named by its smallest id. Null, empty and blank texts are copies of each other.
     """
-    rows, grouped = _join(docs, similarity, block)
-    return rows.join(broadcast_if_few(grouped), "digest", "left").select(
-        "identity.doc_id",
-        F.coalesce("first.doc_id", "identity.doc_id").alias("class_id"),
-        F.coalesce("class_size", F.lit(1)).alias("class_size"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-    )
+    with scratch_tables(docs.sparkSession, "similarity") as write:
+        rows, grouped = _Join(docs, similarity, block, write, core_threshold=(1 + similarity.threshold) / 2).run()
+        return written(
+            rows.join(broadcast_if_few(grouped), "digest", "left").select(
+                "identity.doc_id",
+                F.coalesce("first.doc_id", "identity.doc_id").alias("class_id"),
+                F.coalesce("class_size", F.lit(1)).alias("class_size"),
+                F.coalesce("n_links", F.lit(0)).alias("n_links"),
+            )
+        )
 
 
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block: BlockSize = BlockSize()
 ) -> DataFrame:
     """One unchanged row of each class: that with the smallest id, null coming last."""
-    rows, grouped = _join(docs, similarity, block)
-    affected = written(
-        rows.join(broadcast_if_few(grouped), "digest")
-        .groupBy("identity", F.expr("identity = first AS stays"))
-        .count()
-        .where("NOT stays OR count > 1")
-    )
+    with scratch_tables(docs.sparkSession, "similarity") as write:
+        # Links are not counted here, so no two nodes need to meet that the pivot already connects.
+        rows, grouped = _Join(docs, similarity, block, write, core_threshold=similarity.threshold).run()
+        affected = written(
+            rows.join(broadcast_if_few(grouped), "digest")
+            .groupBy("identity", F.expr("identity = first AS stays"))
+            .count()
+            .where("NOT stays OR count > 1")
+        )
     marked = docs.select(_identity().alias("identity"), F.struct("*").alias("row"))
     alone = marked.join(broadcast_if_few(affected), "identity", "left_anti")
+    if affected.where("stays").isEmpty():
+        return alone.select("row.*")
     repeated = marked.join(broadcast_if_few(affected.where("stays")), "identity", "left_semi")
     return alone.union(repeated.dropDuplicates(["identity"])).select("row.*")
 
@@ -79,20 +76,76 @@ def _identity() -> Column:
     return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
-def _join(docs: DataFrame, similarity: Similarity, block: BlockSize) -> tuple[DataFrame, DataFrame]:
-    """Every document's (identity, digest), and the class and links of each digest that is not alone."""
-    rows = written(docs.select(_identity().alias("identity"), F.inline(F.array(_sketch(similarity)))))
-    nodes = written(
-        rows.groupBy("digest", "size", "signature")
-        .agg(F.min("identity").alias("identity"), F.count("*").alias("copies"))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-    comparer = TileComparer(similarity)
-    tiled = _tiles(_bucket_members(nodes, similarity, block)).join(nodes.select("node", "signature"), "node")
-    hopeful = written(_by_tile(tiled).mapInArrow(comparer.keep_hopeful, tiled.schema))
-    with_sets = hopeful.join(_shingles_of(docs, nodes, hopeful, similarity), "node")
-    links = written(_by_tile(with_sets).mapInArrow(comparer.verify, "node bigint, parent bigint, links bigint"))
-    return rows.select("identity", "digest"), _classes(nodes, links)
+@dataclass(frozen=True)
+class _Join:
+    docs: DataFrame
+    similarity: Similarity
+    block: BlockSize
+    write: Write
+    core_threshold: float
+
+    def run(self) -> tuple[DataFrame, DataFrame]:
+        """Every document's (identity, digest), and the class and links of each digest that is not alone."""
+        rows = self.write(self.docs.select(_identity().alias("identity"), F.inline(F.array(_sketch(self.similarity)))))
+        nodes = self.write(
+            rows.groupBy("digest", "size", "signature")
+            .agg(F.min("identity").alias("identity"), F.count("*").alias("copies"))
+            .withColumn("node", F.monotonically_increasing_id())
+        )
+        return rows.select("identity", "digest"), self._classes(nodes, self._links(nodes))
+
+    def _links(self, nodes: DataFrame) -> DataFrame:
+        """(node, parent, links): a node's rows add up to its links, and their parents connect its class."""
+        members = buckets.band_members(nodes, self.similarity, self.block, self.write)
+        homes = buckets.homes_of(members, self.write)
+        large = homes.where("pivot IS NOT NULL")
+        housed = self.write(_among(nodes, homes))
+        hopeful = self._pruned(members.drop("company").unionByName(buckets.home_members(homes)), housed)
+        sets = self._shingles_of(housed.join(hopeful.select("node").union(large.select("node")), "node", "left_semi"))
+        verified = self._verified(hopeful, sets)
+        if large.isEmpty():
+            return verified
+
+        at_pivot = verified.where(F.col("band") == PIVOT_BAND)
+        cores = self.write(at_pivot.select("bucket", "node", "copies").distinct())
+        totals = self.write(cores.groupBy("bucket").agg(F.min("node").alias("parent"), F.sum("copies").alias("total")))
+        within = cores.join(totals, "bucket").selectExpr("node", "parent", "total - copies AS links")
+        around = self._verified(self._pruned(buckets.members_around(cores, large), housed), _among(sets, large))
+        return within.union(verified.where(F.col("band") != PIVOT_BAND).union(around).select(within.columns))
+
+    def _pruned(self, members: DataFrame, nodes: DataFrame) -> DataFrame:
+        tiled = buckets.in_tiles(members, self.write).join(nodes.select("node", "signature"), "node")
+        return self.write(buckets.by_tile(tiled).mapInArrow(self._comparer().keep_hopeful, tiled.schema))
+
+    def _verified(self, hopeful: DataFrame, sets: DataFrame) -> DataFrame:
+        return self.write(buckets.by_tile(hopeful.join(sets, "node")).mapInArrow(self._comparer().verify, VERIFIED))
+
+    def _comparer(self) -> TileComparer:
+        return TileComparer(self.similarity, self.core_threshold)
+
+    def _shingles_of(self, nodes: DataFrame) -> DataFrame:
+        """(node, copies, shingles) for some nodes, from a second reading of their texts."""
+        wanted = self.write(nodes.select("node", "identity", "copies"))
+        texts = self.docs.select(_identity().alias("identity"), "text").join(broadcast_if_few(wanted), "identity")
+        shingles = _shingles(self.similarity).alias("shingles")
+        return self.write(texts.dropDuplicates(["node"]).select("node", "copies", shingles))
+
+    def _classes(self, nodes: DataFrame, links: DataFrame) -> DataFrame:
+        """(digest, n_links, first, class_size) for the nodes with copies or links. ``first`` is an identity."""
+        roots = connected_components(links.where("node != parent").select("node", "parent"))
+        grouped = self.write(
+            nodes.select("node", "digest", "identity", "copies")
+            .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+            .where("copies > 1 OR links > 0")
+            .join(roots, "node", "left")
+            .selectExpr("*", "coalesce(parent, node) AS root", "copies - 1 + coalesce(links, 0) AS n_links")
+        )
+        classes = grouped.groupBy("root").agg(F.min("identity").alias("first"), F.sum("copies").alias("class_size"))
+        return self.write(grouped.join(self.write(classes), "root").select("digest", "n_links", "first", "class_size"))
+
+
+def _among(rows: DataFrame, homes: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_few(homes.select("node")), "node", "left_semi")
 
 
 def _sketch(similarity: Similarity) -> Column:
@@ -105,81 +158,8 @@ def _sketch(similarity: Similarity) -> Column:
     return over_texts(sketch, "digest binary, size bigint, signature binary")
 
 
-def _bucket_members(nodes: DataFrame, similarity: Similarity, block: BlockSize) -> DataFrame:
-    """(band, bucket, node, home, load) for buckets of several nodes. A load of 1 fills a block."""
-    width = similarity.band_width * minhash.MINHASH.itemsize
-    band = F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1)))
-    banded = nodes.select("node", "signature", band.alias("band")).selectExpr(
-        "band", f"xxhash64(band, substring(signature, band * {width} + 1, {width})) AS bucket", "node"
-    )
-    buckets = banded.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("nodes"))
-    shared = written(buckets.where("nodes > 1").select("bucket", "leader"))
-    load = F.greatest(F.lit(1 / block.nodes), F.least(F.col("size") / block.shingles, F.lit(1.0)))
-    return written(
-        banded.join(broadcast_if_few(shared), "bucket")
-        .join(nodes.select("node", load.alias("load")), "node")
-        .select("band", "bucket", "node", F.min("leader").over(Window.partitionBy("node")).alias("home"), "load")
-    )
-
-
-def _tiles(members: DataFrame) -> DataFrame:
-    """Deal each bucket's members into blocks, and give each a row for every tile of its block.
-
-    In a large bucket, the members of its main home get blocks of their own, which do not meet each other.
-    """
-    homes = members.selectExpr(f"{HOME_BAND} AS band", "home AS bucket", "node", "node AS home", "load").distinct()
-    members = members.unionByName(homes)
-    layouts = written(
-        members.groupBy("band", "bucket", "home")
-        .agg(F.sum("load").alias("load"))
-        .groupBy("band", "bucket")
-        .agg(F.expr("count(*) AS homes"), F.expr("sum(load) AS total"), F.expr("max(struct(load, home)) AS main"))
-        .where("homes > 1")
-        .selectExpr(
-            "band",
-            "bucket",
-            "if(total > 1, main.home, NULL) AS main_home",
-            "int(if(total > 1, ceil(main.load), 0)) AS main_blocks",
-            "int(ceil(total - main.load)) AS other_blocks",
-        )
-    )
-    block = "if(inside, other_blocks + pmod(hash(node), main_blocks), pmod(hash(node), other_blocks)) AS block"
-    partner = "explode(sequence(0, other_blocks + if(inside, 0, main_blocks) - 1)) AS partner"
-    return (
-        members.join(layouts, ["band", "bucket"])
-        .selectExpr("*", "home <=> main_home AS inside")
-        .selectExpr("band", "bucket", "node", "home", block, partner)
-        .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
-        .drop("partner")
-    )
-
-
-def _by_tile(rows: DataFrame) -> DataFrame:
-    """Tiles are few bytes but much work, so the number of tasks is not left to adaptive execution."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, *TILE).sortWithinPartitions(*TILE, "block")
-
-
-def _shingles_of(docs: DataFrame, nodes: DataFrame, hopeful: DataFrame, similarity: Similarity) -> DataFrame:
-    """(node, copies, shingles) for the nodes that pruning left, from a second reading of their texts."""
-
+def _shingles(similarity: Similarity) -> Column:
     def shingles(texts: pa.Array) -> pa.Array:
         return pa.array([hashes.tobytes() for hashes in minhash.shingle_sets(texts, similarity.shingle_words)])
 
-    wanted = written(nodes.select("node", "identity", "copies").join(hopeful, "node", "left_semi"))
-    texts = docs.select(_identity().alias("identity"), "text").join(broadcast_if_few(wanted), "identity")
-    return texts.dropDuplicates(["node"]).select("node", "copies", over_texts(shingles, "binary").alias("shingles"))
-
-
-def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """(digest, n_links, first, class_size) for the nodes with copies or links. ``first`` is an identity."""
-    roots = connected_components(links.where("node != parent").select("node", "parent"))
-    grouped = written(
-        nodes.select("node", "digest", "identity", "copies")
-        .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .where("copies > 1 OR links > 0")
-        .join(roots, "node", "left")
-        .selectExpr("*", "coalesce(parent, node) AS root", "copies - 1 + coalesce(links, 0) AS n_links")
-    )
-    classes = grouped.groupBy("root").agg(F.min("identity").alias("first"), F.sum("copies").alias("class_size"))
-    return written(grouped.join(written(classes), "root").select("digest", "n_links", "first", "class_size"))
+    return over_texts(shingles, "binary")

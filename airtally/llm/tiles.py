@@ -17,14 +17,23 @@ from airtally.llm.batches import whole_groups
 from airtally.llm.minhash import MINHASH, SHINGLE, BayesianPruning, Similarity
 
 TILE = ("band", "bucket", "low_block", "high_block")
+VERIFIED = "band int, bucket bigint, node bigint, copies bigint, parent bigint, links bigint"
+# Buckets that stem from no band of the signatures: a home, and a large home against its pivot.
+HOME_BAND = -1
+PIVOT_BAND = -2
+
 PAIRS_AT_ONCE = 200_000
 SHINGLES_PER_PRODUCT = 2_048
 
 
 class TileComparer:
-    """Both steps take rows sorted by tile and ``block``, with ``home`` and ``signature``."""
+    """Both steps take rows sorted by tile and ``block``, with ``team`` and ``signature``.
+
+    In the ``PIVOT_BAND``, a pair is similar only from the ``core_threshold`` on.
+    """
 
-    def __init__(self, similarity: Similarity):
+    def __init__(self, similarity: Similarity, core_threshold: float):
+        self._core_threshold = core_threshold
         self._similarity = similarity
         self._pruning = BayesianPruning(similarity)
 
@@ -41,22 +50,24 @@ class TileComparer:
         for rows in whole_groups(batches, *TILE):
             left, right = map(np.concatenate, zip(*self._hopeful_pairs(rows), strict=True))
             shingles, bounds = from_binary_rows(rows["shingles"], SHINGLE)
-            similar = _jaccard(shingles, bounds, left, right) >= self._similarity.threshold
+            needed = np.where(rows["band"].to_numpy() == PIVOT_BAND, self._core_threshold, self._similarity.threshold)
+            similar = _jaccard(shingles, bounds, left, right) >= needed[left]
             left, right = left[similar], right[similar]
 
             nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
             links = np.bincount(left, copies[right], len(rows)) + np.bincount(right, copies[left], len(rows))
             parents = nodes[_components(len(rows), left, right)]
-            yield pa.record_batch({"node": nodes, "parent": parents, "links": links.astype(np.int64)}).filter(links > 0)
+            kept = {name: rows[name] for name in ("band", "bucket", "node", "copies")}
+            yield pa.record_batch(kept | {"parent": parents, "links": links.astype(np.int64)}).filter(links > 0)
 
     def _hopeful_pairs(self, rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The pairs that survive pruning, among those that no other tile is in charge of."""
         minhashes = from_binary_rows(rows["signature"], MINHASH)[0].reshape(len(rows), -1)
-        band_of, home = rows["band"].to_numpy(), rows["home"].to_numpy()
+        band_of, team = rows["band"].to_numpy(), rows["team"].to_numpy()
         bands = minhashes.view(f"V{self._similarity.band_width * MINHASH.itemsize}").T[: max(band_of.max(), 0)]
         keys = [np.unique(band, return_inverse=True)[1] for band in bands]
         for left, right in _tile_pairs(rows):
-            mine = home[left] != home[right]
+            mine = team[left] != team[right]
             for band, key in enumerate(keys):
                 left, right = left[mine], right[mine]
                 mine = (key[left] != key[right]) | (band_of[left] <= band)

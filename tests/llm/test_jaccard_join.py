@@ -6,8 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from airtally.llm import frames, minhash
-from airtally.llm.jaccard_join import BlockSize, drop_near_duplicates, similarity_classes
+from airtally.llm import buckets, frames, minhash
+from airtally.llm.buckets import BlockSize
+from airtally.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from airtally.llm.minhash import BayesianPruning, Similarity
 from airtally.session import session_settings
 from tests.builders import frame
@@ -57,8 +58,22 @@ def test_tiny_tiles_and_shuffled_joins_give_the_same(spark, monkeypatch):
     monkeypatch.setattr(frames, "BROADCAST_ROWS", -1)
     settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": "50", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with session_settings(spark, settings):
-        found = rows_of(similarity_classes(documents(spark, texts), block=BlockSize(nodes=12, shingles=1_500)))
+        docs, tiny = documents(spark, texts), BlockSize(nodes=12, shingles=1_500)
+        found, kept = rows_of(similarity_classes(docs, block=tiny)), rows_of(drop_near_duplicates(docs, block=tiny))
     assert found == plain_classes(texts)
+    assert [doc_id for doc_id, _ in kept] == sorted({class_id for _, class_id, _, _ in found})
+
+
+def test_a_large_group_of_close_copies_takes_work_in_proportion_to_its_size(spark, monkeypatch):
+    def counted(rows):
+        tile_rows.append(rows.count())
+        return by_tile(rows)
+
+    tile_rows, by_tile, size = [], buckets.by_tile, 10_000
+    monkeypatch.setattr(buckets, "by_tile", counted)
+    found = similarity_classes(documents(spark, [f"{prose('template')} {number}" for number in range(size)]))
+    assert rows_of(found) == [(number, 0, size, size - 1) for number in range(size)]
+    assert sum(tile_rows) < 2.1 * size
 
 
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
