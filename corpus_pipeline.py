@@ -4,12 +4,17 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folde
 but the last return the columns they were given, whatever these are called, and no rows in give no rows out.
 """
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.llm import decontamination, jaccard_join, quality_rules, queries, sanitisation
+from airtally import files
+from airtally.llm import decontamination, jaccard_join, packing, quality_rules, queries, sanitisation
 from airtally.llm.tables import read_table
-from airtally.workspace import written
+from airtally.session import build_session
+from airtally.workspace import new_workspace
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +42,11 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each piece of a document, with its place in a sequence. A null text is only the end token."""
-    return queries.packing_plan(docs)
+    """One row for each piece of a document, with its token ids and its place in a sequence.
+
+    A null or empty text is only the end token.
+    """
+    return packing.pack(queries.token_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -50,9 +58,34 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder and read by the next."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each is written to ``output/<name>``, and read from there by the next.
+
+    A stage's folder appears only when it is complete, so a run that stopped goes on if it is given the
+    same ``output``. By default that is a new folder under ``spark.checkpoint.dir``.
+    """
+    output = output or new_workspace(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if not files.exists(spark, f"{output}/{name}"):
+            draft = f"{output}/draft-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(draft)
+            files.move(spark, draft, f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("corpus", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the result of each stage; finished stages are not run again")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
+    options = parser.parse_args()
+    spark = build_session("corpus-pipeline", options.local)
+    run(spark, options.corpus, options.output)
+    for name, _ in STAGES:
+        print(name, spark.read.parquet(f"{options.output}/{name}").count(), "rows")
+
+
+if __name__ == "__main__":
+    main()
