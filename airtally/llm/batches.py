@@ -1,14 +1,23 @@
 """Handing rows to vectorised Python code in pieces of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.llm.arrays import run_bounds
 from airtally.llm.frames import document_text
 from airtally.llm.tokens import text_portions
+from airtally.session import session_settings
+
+BATCH_BYTES = 3 * 2**20
+
+
+def small_batches(spark: SparkSession, size: int = BATCH_BYTES) -> AbstractContextManager:
+    """Settings under which Spark sends Python little at a time. Both sides hold several copies of a batch."""
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(size)})
 
 
 def arrow_text() -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.llm import buckets, minhash
-from airtally.llm.batches import over_texts
+from airtally.llm.batches import over_texts, small_batches
 from airtally.llm.buckets import BlockSize
 from airtally.llm.frames import Write, broadcast_if_few
 from airtally.llm.minhash import Similarity
@@ -37,7 +37,7 @@ def similarity_classes(
     A link joins two similar rows, copies and repeated rows included. A class is all that links
     connect, named by its smallest id. Null, empty and blank texts are copies of each other.
     """
-    with scratch_tables(docs.sparkSession, "similarity") as write:
+    with small_batches(docs.sparkSession), scratch_tables(docs.sparkSession, "similarity") as write:
         rows, grouped = _Join(docs, similarity, block, write, core_threshold=(1 + similarity.threshold) / 2).run()
         return written(
             rows.join(broadcast_if_few(grouped), "digest", "left").select(
@@ -53,7 +53,7 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block: BlockSize = BlockSize()
 ) -> DataFrame:
     """One unchanged row of each class: that with the smallest id, null coming last."""
-    with scratch_tables(docs.sparkSession, "similarity") as write:
+    with small_batches(docs.sparkSession), scratch_tables(docs.sparkSession, "similarity") as write:
         # Links are not counted here, so no two nodes need to meet that the pivot already connects.
         rows, grouped = _Join(docs, similarity, block, write, core_threshold=similarity.threshold).run()
         affected = written(

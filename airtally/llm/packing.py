@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airtally.llm.arrays import binary_rows, bounds_of, ranges
-from airtally.llm.batches import arrow_text
+from airtally.llm.batches import arrow_text, small_batches
 from airtally.llm.tokenizing import TextEncoder
 from airtally.llm.tokens import text_portions
 from airtally.workspace import written
@@ -59,7 +59,8 @@ def pack(pieces: DataFrame, capacity: int, pieces_per_shard: int = 10_000) -> Da
     is run again meets the same ones in the same order. Sequence ids are unique, but not consecutive.
     """
     rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), "length")
-    stored = written(rows.withColumn("number", F.monotonically_increasing_id()))
+    with small_batches(pieces.sparkSession):
+        stored = written(rows.withColumn("number", F.monotonically_increasing_id()))
     is_full = F.col("length").eqNullSafe(capacity)
     shards = max(1, math.ceil(stored.where(~is_full).count() / pieces_per_shard))
 

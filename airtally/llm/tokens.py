@@ -13,7 +13,7 @@ import xxhash
 from airtally.llm.arrays import bounds_of, portions, take_rows
 
 # Working arrays take some dozen times the size of the text that is processed at once.
-BYTES_AT_ONCE = 3 * 2**20
+BYTES_AT_ONCE = 2**20
 NO_LETTER_OR_DIGIT = r"[^\p{L}\p{M}\p{N}]+"
 
 
@@ -80,7 +80,7 @@ def text_portions(texts: pa.Array, budget: int = BYTES_AT_ONCE) -> Iterator[slic
 class WordMemo:
     """A function from distinct words to values that remembers its results, and starts afresh when full."""
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 32 * 2**20):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 16 * 2**20):
         self._compute = compute
         self._max_bytes = max_bytes
         self._words = self._values = None
@@ -89,7 +89,10 @@ class WordMemo:
         if self._words is None or self._words.nbytes + self._values.nbytes > self._max_bytes:
             self._words, self._values = words, self._compute(words)
             return self._values
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # The many known words are looked up among the few given ones, which keeps the hash table small.
+        asked_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])

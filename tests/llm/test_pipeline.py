@@ -6,7 +6,7 @@ import pytest
 import corpus_pipeline
 from airtally.llm.tables import read_table
 from airtally.workspace import written
-from tests.builders import arrow_table
+from tests.builders import arrow_table, fail
 from tests.compare import rows_of
 from tests.llm.corpus import junk, prose, with_clashing_columns
 
@@ -55,11 +55,20 @@ def test_each_stage_acts_on_its_cases_and_leaves_the_rest_alone(spark, planted,
 
     cleaned = f"{prose(8)} [EMAIL]"
     assert [row[:5] for row in rows_of(docs) if row not in before] == [(8, cleaned, None, "web", len(cleaned))]
-    pieces = ["doc_id", "piece", "ids_crc32"]
+    pieces = ["doc_id", "piece", "ids"]
     packed = rows_of(pack(spark, docs, planted).select(pieces))
     assert [row[0] for row in packed] == survivors[-1] + CLEAN
     assert rows_of(corpus_pipeline.run(spark, planted).select(pieces)) == packed
 
 
+def test_a_run_that_stopped_goes_on_with_the_stage_that_failed(spark, planted, output, monkeypatch):
+    first, _, third, *_ = corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, (third[0], fail)])
+    with pytest.raises(RuntimeError, match="made-up failure"):
+        corpus_pipeline.run(spark, planted, output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first[0], fail), third])
+    assert [row[0] for row in rows_of(corpus_pipeline.run(spark, planted, output))] == [None, 4, 4, 5, 6, 8, *CLEAN]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path, tokenizer_dir):
     assert corpus_pipeline.run(spark, corpus_folder(tmp_path, [], [])).isEmpty()
