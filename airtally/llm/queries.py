@@ -101,18 +101,17 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``packing_plan`` of all documents."""
-    return packing_plan(read_table(spark, data_dir, "documents"))
+    """Where each piece of each document goes in sequences of 1,024 tokens, with a checksum in place of its ids."""
+    return packing.pack(token_pieces(read_table(spark, data_dir, "documents")).drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece goes in sequences of 1,024 tokens, with a checksum in place of its ids.
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Documents as pieces of at most 1,024 token ``ids``, each with a checksum.
 
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
     encoder = TextEncoder(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    pieces = packing.cut_pieces(docs, encoder, SEQUENCE_TOKENS, END_ID)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return packing.cut_pieces(docs, encoder, SEQUENCE_TOKENS, END_ID).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def similarity_classes(spark: SparkSession, data_dir: str) -> DataFrame:

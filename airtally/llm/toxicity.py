@@ -41,15 +41,15 @@ PRIOR_CALIBRATION = np.array([3.0, 2.0, 1.0, 0.0, -3.5])
 
 @dataclass(frozen=True)
 class Training:
-    """The sample's bounds, and the machine's settings. Each round takes in the clean words that score highest."""
+    """The sample's bounds, and the machine's settings. Each pass takes in the clean words that score highest."""
 
     max_rows: int = 4_000
     max_bytes: int = 16 * 2**20
     kernel: SubsequenceKernel = SubsequenceKernel()
     landmarks: int = 768
     cost: float = 3.0
-    rounds: int = 5
-    clean_words_per_round: int = 1_000
+    passes: int = 5
+    clean_words_per_pass: int = 1_000
 
 
 @dataclass(frozen=True)
@@ -126,11 +126,11 @@ def fit(texts: pa.Array, toxic: np.ndarray, training: Training = Training()) ->
         return ToxicityModel(KernelSum(training.kernel, words.vocabulary[:0], np.zeros(0), -1.0), PRIOR_CALIBRATION)
 
     clean = np.flatnonzero(in_clean)
-    negatives = random.permutation(clean)[: training.clean_words_per_round]
+    negatives = random.permutation(clean)[: training.clean_words_per_pass]
     machine, margins = None, _lifts(words.vocabulary, in_toxic, in_clean) - TELLING_LIFT
-    for _ in range(training.rounds):
+    for _ in range(training.passes):
         witnesses = _witnesses(sentences, sentence_bounds, toxic, margins)
-        negatives = np.union1d(negatives, clean[np.argsort(-margins[clean])[: training.clean_words_per_round]])
+        negatives = np.union1d(negatives, clean[np.argsort(-margins[clean])[: training.clean_words_per_pass]])
         negatives = negatives[np.argsort(-margins[negatives], kind="stable")]
         positives, votes = np.unique(witnesses, return_counts=True)
         order = np.argsort(-votes, kind="stable")
