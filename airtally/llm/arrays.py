@@ -80,9 +80,12 @@ def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndar
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values, one to one."""
-    values = (values ^ (values >> np.uint64(30))) * MIX_MULTIPLIERS[0]
-    values = (values ^ (values >> np.uint64(27))) * MIX_MULTIPLIERS[1]
-    return values ^ (values >> np.uint64(31))
+    mixed = values >> np.uint64(30)
+    mixed ^= values
+    for multiplier, shift in zip(MIX_MULTIPLIERS, (27, 31), strict=True):
+        mixed *= multiplier
+        mixed ^= mixed >> np.uint64(shift)
+    return mixed
 
 
 def window_hashes(symbols: np.ndarray, width: int) -> np.ndarray:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from airtally.llm.arrays import bounds_of, look_up, owners, room, row_sums, run_bounds, window_hashes
+from airtally.llm.arrays import bounds_of, look_up, owners, portions, room, row_sums, run_bounds, window_hashes
 from airtally.llm.tokens import plain_words, string_hashes, text_portions
 
 CHUNKS = "doc_ids array<bigint>, n_words bigint, lengths binary, vocabulary binary, ids binary"
@@ -23,6 +23,7 @@ ANSWERS = "n int, part int, chunk bigint, counts binary"
 SCORES = "doc_id bigint, n_words bigint, log10_score double"
 
 COMPRESSION = "zstd"
+WORDS_AT_ONCE = 2**16
 
 
 @dataclass(frozen=True)
@@ -34,6 +35,15 @@ class Layout:
     parts: int
 
 
+@dataclass(frozen=True)
+class Backoff:
+    """How counts become scores. ``without_own`` takes each document's own n-grams out of the counts first."""
+
+    factor: float
+    total_words: int
+    without_own: bool
+
+
 def pack(numbers: np.ndarray) -> bytes:
     """Compress 64-bit numbers byte by byte, leaving out the high bytes that none of them uses."""
     numbers = numbers.astype("<u8")
@@ -88,9 +98,19 @@ class Chunk:
         self._spare_bits = np.uint64(64 - layout.key_bits)
 
     def ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where each n-gram begins, and its key. None reaches from one document into the next."""
-        starts = np.flatnonzero(room(self.bounds) >= n)
-        return starts, window_hashes(self._symbols, n)[starts] >> self._spare_bits
+        """Which words begin an n-gram, and the keys of those. None reaches from one document into the next."""
+        begins = room(self.bounds) >= n
+        return begins, window_hashes(self._symbols, n)[begins] >> self._spare_bits
+
+    def ranks(self, n: int) -> np.ndarray:
+        """For each word, the place of the n-gram that it begins among the sorted distinct keys, or -1."""
+        begins, keys = self.ngrams(n)
+        places = np.flatnonzero(begins).astype(np.int32)[np.argsort(keys)]
+        keys.sort()
+        ranks = np.full(len(begins), -1, np.int32)
+        ranks[places[:1]] = 0
+        ranks[places[1:]] = np.cumsum(keys[1:] != keys[:-1], dtype=np.int32)
+        return ranks
 
 
 def explode_chunks(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
@@ -136,30 +156,39 @@ def join_counts(blocks: pa.Table, partition: pa.Table) -> pa.Table:
     return blocks.select(["n", "part", "chunk"]).append_column("counts", pa.array(found, pa.binary()))
 
 
-def sum_scores(
-    encoded: pa.Table, answers: pa.Table, layout: Layout, total_words: int, backoff: float, without_own: bool
-) -> pa.Table:
-    """Each document's sum of log scores. Every length overrules the shorter one, or else backs off to it."""
+def sum_scores(encoded: pa.Table, answers: pa.Table, layout: Layout, backoff: Backoff) -> pa.Table:
+    """The sum of log scores for each document of a chunk."""
     (row,) = encoded.to_pylist()
-    chunk = Chunk(row, layout)
-    document, lengths = owners(chunk.bounds), np.diff(chunk.bounds)
-    blocks = answers.sort_by("part").to_pylist()
+    chunk, blocks = Chunk(row, layout), answers.sort_by("part").to_pylist()
+    lengths, ranks, counts = np.diff(chunk.bounds), [], []
+    for n in range(1, layout.order + 1):
+        ranks.append(chunk.ranks(n))
+        counts.append(np.concatenate([np.zeros(0), *(unpack(block["counts"]) for block in blocks if block["n"] == n)]))
+
+    sums = np.zeros(len(lengths))
+    for portion in portions(lengths, WORDS_AT_ONCE):
+        words, bounds = slice(chunk.bounds[portion.start], chunk.bounds[portion.stop]), bounds_of(lengths[portion])
+        sums[portion] = row_sums(_word_scores([own[words] for own in ranks], counts, bounds, backoff), bounds)
+    return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "n_words": lengths, "log10_score": sums})
 
+
+def _word_scores(ranks: list[np.ndarray], counts: list[np.ndarray], bounds: np.ndarray, backoff: Backoff) -> np.ndarray:
+    """Each word's log score. Every length of n-gram overrules the shorter one, or else backs off to it."""
+    document = owners(bounds)
     scores = shorter = None
-    for n in range(1, layout.order + 1):
-        starts, keys = chunk.ngrams(n)
-        rank = np.unique(keys, return_inverse=True)[1]
-        found = np.concatenate([np.zeros(0), *(unpack(block["counts"]) for block in blocks if block["n"] == n)])[rank]
-        if without_own:
-            _, same, own = np.unique(document[starts] * len(keys) + rank, return_inverse=True, return_counts=True)
+    for n, (rank, table) in enumerate(zip(ranks, counts, strict=True), start=1):
+        starts = np.flatnonzero(rank >= 0)
+        found = table[rank[starts]]
+        if backoff.without_own:
+            in_document = document[starts] * len(table) + rank[starts]
+            _, same, own = np.unique(in_document, return_inverse=True, return_counts=True)
             found = np.maximum(found - own[same], 0)
         if n == 1:
-            scores = np.log10((found + 1) / (total_words - without_own * lengths[document] + 1))
+            scores = np.log10((found + 1) / (backoff.total_words - backoff.without_own * np.diff(bounds)[document] + 1))
         else:
             seen = starts[found > 0]
-            scores[starts + n - 1] += math.log10(backoff)
+            scores[starts + n - 1] += math.log10(backoff.factor)
             scores[seen + n - 1] = np.log10(found[found > 0] / np.maximum(shorter[seen], found[found > 0]))
         shorter = np.zeros(len(document))
         shorter[starts] = found
-    doc_ids = pa.array(row["doc_ids"], pa.int64())
-    return pa.table({"doc_id": doc_ids, "n_words": lengths, "log10_score": row_sums(scores, chunk.bounds)})
+    return scores

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from airtally.llm import ngram_blocks as blocks
 from airtally.llm.batches import arrow_text
-from airtally.llm.ngram_blocks import Layout
+from airtally.llm.ngram_blocks import Backoff, Layout
 from airtally.session import shuffle_tasks
 from airtally.workspace import written
 
@@ -103,10 +103,10 @@ def _count(chunks: DataFrame, settings: NgramSettings, min_count: int) -> tuple[
 
 
 def _scores(chunks: DataFrame, ngrams: DataFrame, model: NgramModel, without_own: bool) -> DataFrame:
-    layout, total_words, backoff = model.layout, model.total_words, model.settings.backoff
+    layout, backoff = model.layout, Backoff(model.settings.backoff, model.total_words, without_own)
 
     def sum_scores(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        return blocks.sum_scores(chunk, answers, layout, total_words, backoff, without_own)
+        return blocks.sum_scores(chunk, answers, layout, backoff)
 
     joined = ngrams.groupBy("n", "part").cogroup(model.counts.groupBy("n", "part"))
     answers = joined.applyInArrow(blocks.join_counts, blocks.ANSWERS)
