@@ -6,24 +6,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.workspace import written
+from airtally.workspace import Write, written
 
 SALTS = 1024
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, write: Write = written) -> DataFrame:
     """From (node, parent) links, one row per ``node`` with the smallest of its component as ``parent``.
 
     Linked ids are mostly close in value, so sorted links have most components within one batch,
     where they are solved on the spot. The pieces of the others form a much smaller graph.
     """
-    pieces = written(_solve_batches(links.distinct().sort("parent", "node")).distinct())
+    pieces = write(_solve_batches(links.distinct().sort("parent", "node")).distinct())
     if _only_stars(pieces):
         return pieces
     ties = _with_smallest(pieces).where("parent != smallest").selectExpr("parent AS node", "smallest AS parent")
-    roots = _into_stars(written(ties.distinct())).toDF("parent", "root")
+    roots = _into_stars(write(ties.distinct()), write).toDF("parent", "root")
     joined = pieces.join(roots, "parent", "left")
-    return written(joined.selectExpr("node", "coalesce(root, parent) AS parent").distinct())
+    return write(joined.selectExpr("node", "coalesce(root, parent) AS parent").distinct())
 
 
 def _solve_batches(links: DataFrame) -> DataFrame:
@@ -48,14 +48,14 @@ def _solve_batches(links: DataFrame) -> DataFrame:
     return links.mapInArrow(solve, links.schema)
 
 
-def _into_stars(links: DataFrame) -> DataFrame:
+def _into_stars(links: DataFrame, write: Write) -> DataFrame:
     """Rewire links, each to a smaller parent, until every node points at the smallest it can reach.
 
     Large-star and small-star steps alternate (Kiveris et al., "Connected Components in MapReduce
     and Beyond", 2014). A pass about halves the longest chain, and never adds links.
     """
     while not _only_stars(links):
-        links = written(_small_star(_large_star(links)))
+        links = write(_small_star(_large_star(links)))
     return links
 
 

@@ -13,6 +13,9 @@ from airtally.session import runs_on_one_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Stores rows in the shared folder and reads them back, as ``written`` does.
+Write = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -65,7 +68,7 @@ def written(rows: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Write]:
     """A ``written`` whose tables are removed at the end of a ``with`` block."""
     with scratch_folder(spark, purpose) as folder:
         yield partial(written, folder=folder)
