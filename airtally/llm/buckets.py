@@ -15,13 +15,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.llm.frames import Write, broadcast_if_few
+from airtally.llm.frames import broadcast_if_few
 from airtally.llm.minhash import MINHASH, Similarity
 from airtally.llm.tiles import HOME_BAND, PIVOT_BAND, TILE
 from airtally.session import shuffle_tasks
+from airtally.workspace import Write
 
 # Node numbers are never negative, so this team is no node's own.
 _SHARED_TEAM = -1
+# Multiples of a power of two add up exactly, in any order.
+_LOAD_STEPS = 2**16
 
 
 @dataclass(frozen=True)
@@ -43,7 +46,8 @@ def band_members(nodes: DataFrame, similarity: Similarity, block: BlockSize, wri
     shared = write(buckets.where("nodes > 1"))
 
     own = Window.partitionBy("node")
-    load = F.greatest(F.lit(1 / block.nodes), F.least(F.col("size") / block.shingles, F.lit(1.0)))
+    share = F.greatest(F.lit(1 / block.nodes), F.least(F.col("size") / block.shingles, F.lit(1.0)))
+    load = F.ceil(share * _LOAD_STEPS) / _LOAD_STEPS
     return write(
         banded.join(broadcast_if_few(shared), "bucket")
         .join(nodes.select("node", load.alias("load")), "node")
@@ -110,4 +114,4 @@ def by_tile(rows: DataFrame) -> DataFrame:
     """Tiles are few bytes but much work, so adaptive execution must not merge them. A bucket's go to tasks in turn."""
     tasks = shuffle_tasks(rows)
     task = F.expr(f"int(pmod(hash(band, bucket) + high_block * (high_block + 1L) div 2 + low_block, {tasks}))")
-    return rows.repartitionById(tasks, task).sortWithinPartitions(*TILE, "block")
+    return rows.repartitionById(tasks, task).sortWithinPartitions(*TILE, "block", "node")

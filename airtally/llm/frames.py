@@ -5,12 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtally.workspace import Write
+
 BROADCAST_ROWS = 500_000
 RUNNING_BLOCK = 256
 
-# Stores rows in the shared folder and reads them back.
-Write = Callable[[DataFrame], DataFrame]
-
 
 def document_text() -> Column:
     """The ``text`` column, with null as the empty text."""
@@ -73,3 +72,16 @@ def broadcast_if_few(rows: DataFrame, entries: Column | None = None) -> DataFram
     """
     size = rows.count() if entries is None else rows.agg(F.sum(entries)).first()[0] or 0
     return F.broadcast(rows) if size <= BROADCAST_ROWS else rows
+
+
+def files_for(docs: DataFrame, documents_per_file: int = 250_000) -> int:
+    """In how many files to keep working tables about these documents. It grows with their number."""
+    return max(docs.sparkSession.sparkContext.defaultParallelism, docs.count() // documents_per_file)
+
+
+def in_files(write: Write, files: int) -> Write:
+    """Write narrow tables as so many even files, instead of a tiny one for every shuffle partition.
+
+    Rows are dealt out in sorted order, so a task that is run again must give exactly the same ones.
+    """
+    return lambda rows: write(rows.repartition(files))

@@ -12,8 +12,6 @@ No step emits pairs. Nodes of a large group that are outside its core do meet al
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -22,11 +20,13 @@ from pyspark.sql import functions as F
 from airtally.llm import buckets, minhash
 from airtally.llm.batches import over_texts, small_batches
 from airtally.llm.buckets import BlockSize
-from airtally.llm.frames import Write, broadcast_if_few
+from airtally.llm.frames import broadcast_if_few, files_for, in_files
 from airtally.llm.minhash import Similarity
 from airtally.llm.tiles import PIVOT_BAND, VERIFIED, TileComparer
 from airtally.operators.components import connected_components
-from airtally.workspace import scratch_tables, written
+from airtally.workspace import Write, scratch_tables, written
+
+SIGNATURES_PER_FILE = 25_000
 
 
 def similarity_classes(
@@ -38,9 +38,9 @@ def similarity_classes(
     connect, named by its smallest id. Null, empty and blank texts are copies of each other.
     """
     with small_batches(docs.sparkSession), scratch_tables(docs.sparkSession, "similarity") as write:
-        rows, grouped = _Join(docs, similarity, block, write, core_threshold=(1 + similarity.threshold) / 2).run()
-        return written(
-            rows.join(broadcast_if_few(grouped), "digest", "left").select(
+        join = _Join(docs, similarity, block, write, core_threshold=(1 + similarity.threshold) / 2)
+        return join.keep(
+            join.rows.join(broadcast_if_few(join.classes()), "digest", "left").select(
                 "identity.doc_id",
                 F.coalesce("first.doc_id", "identity.doc_id").alias("class_id"),
                 F.coalesce("class_size", F.lit(1)).alias("class_size"),
@@ -55,9 +55,9 @@ def drop_near_duplicates(
     """One unchanged row of each class: that with the smallest id, null coming last."""
     with small_batches(docs.sparkSession), scratch_tables(docs.sparkSession, "similarity") as write:
         # Links are not counted here, so no two nodes need to meet that the pivot already connects.
-        rows, grouped = _Join(docs, similarity, block, write, core_threshold=similarity.threshold).run()
-        affected = written(
-            rows.join(broadcast_if_few(grouped), "digest")
+        join = _Join(docs, similarity, block, write, core_threshold=similarity.threshold)
+        affected = join.keep(
+            join.rows.join(broadcast_if_few(join.classes()), "digest")
             .groupBy("identity", F.expr("identity = first AS stays"))
             .count()
             .where("NOT stays OR count > 1")
@@ -76,72 +76,71 @@ def _identity() -> Column:
     return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
-@dataclass(frozen=True)
 class _Join:
-    docs: DataFrame
-    similarity: Similarity
-    block: BlockSize
-    write: Write
-    core_threshold: float
-
-    def run(self) -> tuple[DataFrame, DataFrame]:
-        """Every document's (identity, digest), and the class and links of each digest that is not alone."""
-        rows = self.write(self.docs.select(_identity().alias("identity"), F.inline(F.array(_sketch(self.similarity)))))
-        nodes = self.write(
-            rows.groupBy("digest", "size", "signature")
+    """One run of the join. ``rows`` has every document's identity, and the digest of its shingle set."""
+
+    def __init__(self, docs: DataFrame, similarity: Similarity, block: BlockSize, write: Write, core_threshold: float):
+        self._docs = docs
+        self._similarity = similarity
+        self._block = block
+        self._comparer = TileComparer(similarity, core_threshold)
+        self.rows = write(docs.select(_identity().alias("identity"), F.inline(F.array(_sketch(similarity)))))
+        files, wide_files = files_for(self.rows), files_for(self.rows, SIGNATURES_PER_FILE)
+        self.keep = in_files(written, files)
+        self._write = in_files(write, files)
+        # One wide row per node is already spread evenly, and not worth another shuffle.
+        self._write_wide = lambda rows: write(rows.coalesce(wide_files))
+
+    def classes(self) -> DataFrame:
+        """(digest, n_links, first, class_size) for the nodes with copies or links. ``first`` is an identity."""
+        nodes = self._write_wide(
+            self.rows.groupBy("digest", "size", "signature")
             .agg(F.min("identity").alias("identity"), F.count("*").alias("copies"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        return rows.select("identity", "digest"), self._classes(nodes, self._links(nodes))
+        links = self._links(nodes)
+        roots = connected_components(links.where("node != parent").select("node", "parent"), self._write)
+        grouped = self._write(
+            nodes.select("node", "digest", "identity", "copies")
+            .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+            .where("copies > 1 OR links > 0")
+            .join(roots, "node", "left")
+            .selectExpr("*", "coalesce(parent, node) AS root", "copies - 1 + coalesce(links, 0) AS n_links")
+        )
+        totals = grouped.groupBy("root").agg(F.min("identity").alias("first"), F.sum("copies").alias("class_size"))
+        return self._write(grouped.join(self._write(totals), "root").select("digest", "n_links", "first", "class_size"))
 
     def _links(self, nodes: DataFrame) -> DataFrame:
         """(node, parent, links): a node's rows add up to its links, and their parents connect its class."""
-        members = buckets.band_members(nodes, self.similarity, self.block, self.write)
-        homes = buckets.homes_of(members, self.write)
+        members = buckets.band_members(nodes, self._similarity, self._block, self._write)
+        homes = buckets.homes_of(members, self._write)
         large = homes.where("pivot IS NOT NULL")
-        housed = self.write(_among(nodes, homes))
+        housed = self._write_wide(_among(nodes, homes))
         hopeful = self._pruned(members.drop("company").unionByName(buckets.home_members(homes)), housed)
         sets = self._shingles_of(housed.join(hopeful.select("node").union(large.select("node")), "node", "left_semi"))
         verified = self._verified(hopeful, sets)
         if large.isEmpty():
             return verified
 
-        at_pivot = verified.where(F.col("band") == PIVOT_BAND)
-        cores = self.write(at_pivot.select("bucket", "node", "copies").distinct())
-        totals = self.write(cores.groupBy("bucket").agg(F.min("node").alias("parent"), F.sum("copies").alias("total")))
+        cores = self._write(verified.where(F.col("band") == PIVOT_BAND).select("bucket", "node", "copies").distinct())
+        totals = self._write(cores.groupBy("bucket").agg(F.min("node").alias("parent"), F.sum("copies").alias("total")))
         within = cores.join(totals, "bucket").selectExpr("node", "parent", "total - copies AS links")
         around = self._verified(self._pruned(buckets.members_around(cores, large), housed), _among(sets, large))
         return within.union(verified.where(F.col("band") != PIVOT_BAND).union(around).select(within.columns))
 
     def _pruned(self, members: DataFrame, nodes: DataFrame) -> DataFrame:
-        tiled = buckets.in_tiles(members, self.write).join(nodes.select("node", "signature"), "node")
-        return self.write(buckets.by_tile(tiled).mapInArrow(self._comparer().keep_hopeful, tiled.schema))
+        tiled = buckets.in_tiles(members, self._write).join(nodes.select("node", "signature"), "node")
+        return self._write(buckets.by_tile(tiled).mapInArrow(self._comparer.keep_hopeful, tiled.schema))
 
     def _verified(self, hopeful: DataFrame, sets: DataFrame) -> DataFrame:
-        return self.write(buckets.by_tile(hopeful.join(sets, "node")).mapInArrow(self._comparer().verify, VERIFIED))
-
-    def _comparer(self) -> TileComparer:
-        return TileComparer(self.similarity, self.core_threshold)
+        return self._write(buckets.by_tile(hopeful.join(sets, "node")).mapInArrow(self._comparer.verify, VERIFIED))
 
     def _shingles_of(self, nodes: DataFrame) -> DataFrame:
         """(node, copies, shingles) for some nodes, from a second reading of their texts."""
-        wanted = self.write(nodes.select("node", "identity", "copies"))
-        texts = self.docs.select(_identity().alias("identity"), "text").join(broadcast_if_few(wanted), "identity")
-        shingles = _shingles(self.similarity).alias("shingles")
-        return self.write(texts.dropDuplicates(["node"]).select("node", "copies", shingles))
-
-    def _classes(self, nodes: DataFrame, links: DataFrame) -> DataFrame:
-        """(digest, n_links, first, class_size) for the nodes with copies or links. ``first`` is an identity."""
-        roots = connected_components(links.where("node != parent").select("node", "parent"))
-        grouped = self.write(
-            nodes.select("node", "digest", "identity", "copies")
-            .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-            .where("copies > 1 OR links > 0")
-            .join(roots, "node", "left")
-            .selectExpr("*", "coalesce(parent, node) AS root", "copies - 1 + coalesce(links, 0) AS n_links")
-        )
-        classes = grouped.groupBy("root").agg(F.min("identity").alias("first"), F.sum("copies").alias("class_size"))
-        return self.write(grouped.join(self.write(classes), "root").select("digest", "n_links", "first", "class_size"))
+        wanted = self._write(nodes.select("node", "identity", "copies"))
+        texts = self._docs.select(_identity().alias("identity"), "text").join(broadcast_if_few(wanted), "identity")
+        shingles = _shingles(self._similarity).alias("shingles")
+        return self._write_wide(texts.dropDuplicates(["node"]).select("node", "copies", shingles))
 
 
 def _among(rows: DataFrame, homes: DataFrame) -> DataFrame:
