@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.llm import spans
-from airtally.llm.frames import Write, broadcast_if_few, document_text, let, unused_name, with_fields
+from airtally.llm.frames import broadcast_if_few, document_text, files_for, in_files, let, unused_name, with_fields
 from airtally.llm.identifiers import KINDS, Kind, find_identifiers
-from airtally.workspace import scratch_tables, written
+from airtally.workspace import Write, scratch_tables, written
 
 TERM_CHARACTERS = r"\p{L}\p{M}\p{N}"
 TERM = f"[{TERM_CHARACTERS}]+"
@@ -44,9 +44,11 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     An entity that every document holds carries no information, so nothing reveals it.
     """
+    files, least = files_for(docs), min(policy.generalise_at, policy.remove_at)
     with scratch_tables(docs.sparkSession, "disclosure") as write:
-        highest = _disclosures(docs, policy, write).groupBy("term").agg(F.max("disclosure").alias("disclosure"))
-        return written(highest.where(F.col("disclosure") >= min(policy.generalise_at, policy.remove_at)))
+        mentions = write(_mentions_in(docs, policy))
+        telling = _disclosures(docs, mentions, policy, in_files(write, files)).where(F.col("disclosure") >= least)
+        return written(telling.groupBy("term").agg(F.max("disclosure").alias("disclosure")).coalesce(files))
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy(), terms: DataFrame | None = None) -> DataFrame:
@@ -59,7 +61,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), terms: DataFrame | None
     found = _terms_by_text(docs).join(broadcast_if_few(terms), "term").distinct()
     key, disclosures = unused_name(docs, "text_hash"), unused_name(docs, "disclosures")
     own_terms = F.map_from_entries(F.collect_list(F.struct("term", "disclosure")))
-    by_text = written(found.groupBy(F.col("text_hash").alias(key)).agg(own_terms.alias(disclosures)))
+    grouped = found.groupBy(F.col("text_hash").alias(key)).agg(own_terms.alias(disclosures))
+    by_text = written(grouped.coalesce(files_for(docs)))
 
     def result(hidden: Column) -> Column:
         return F.struct(hidden.alias("spans"), spans.replace(F.col("text").cast("string"), hidden).alias("sanitised"))
@@ -69,11 +72,15 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), terms: DataFrame | None
     return with_fields(joined, let(_spans_to_hide(F.col(disclosures), policy), result)).drop(key, disclosures)
 
 
-def _disclosures(docs: DataFrame, policy: Policy, write: Write) -> DataFrame:
-    """(term, disclosure) for each term and entity that occur together often enough."""
+def _mentions_in(docs: DataFrame, policy: Policy) -> DataFrame:
+    """(row, text_hash, entity, terms) for every mention of an entity, where ``row`` numbers the documents."""
     texts = docs.select(F.monotonically_increasing_id().alias("row"), document_text().alias("text"))
     listed = texts.select("row", F.xxhash64("text").alias("text_hash"), F.inline_outer(_mentions(policy)))
-    mentions = write(listed.where("entity IS NOT NULL"))
+    return listed.where("entity IS NOT NULL")
+
+
+def _disclosures(docs: DataFrame, mentions: DataFrame, policy: Policy, write: Write) -> DataFrame:
+    """(term, disclosure) for each term and entity that occur together often enough."""
     together = write(
         mentions.select("entity", F.explode("terms").alias("term"), "text_hash", "row")
         .groupBy("entity", "term", "text_hash")
@@ -83,7 +90,8 @@ def _disclosures(docs: DataFrame, policy: Policy, write: Write) -> DataFrame:
         .where(F.col("texts") >= policy.min_texts)
     )
     entities = write(mentions.groupBy("entity").agg(F.count_distinct("row").alias("with_entity")))
-    terms = write(_terms_by_text(docs).groupBy("term").agg(F.count("*").alias("with_term")))
+    vocabulary = _terms_by_text(docs).groupBy("term").agg(F.count("*").alias("with_term"))
+    terms = write(vocabulary.join(together.select("term").distinct(), "term"))
 
     information = F.log(docs.count() / F.col("with_entity"))
     mutual_information = information + F.log(F.col("with_both") / F.col("with_term"))
