@@ -83,14 +83,14 @@ class KernelSum:
     def __init__(self, kernel: SubsequenceKernel, landmarks: pa.Array, coefficients: np.ndarray, bias: float):
         cells = kernel.features(landmarks)
         self.kernel, self.bias = kernel, bias
-        self._features, self._weights = cells.feature, cells.value * coefficients[cells.word]
+        weights = np.bincount(cells.feature, cells.value * coefficients[cells.word], 2**FEATURE_BITS)
+        self._weights = weights.astype(np.float32)
 
     def __call__(self, words: pa.Array) -> np.ndarray:
-        weights = np.bincount(self._features, self._weights, 2**FEATURE_BITS).astype(np.float32)
         sums = np.full(len(words), self.bias)
         for portion in text_portions(words, WORD_BYTES_AT_ONCE):
             cells = self.kernel.features(words[portion])
-            sums[portion] += np.bincount(cells.word, cells.value * weights[cells.feature], len(sums[portion]))
+            sums[portion] += np.bincount(cells.word, cells.value * self._weights[cells.feature], len(sums[portion]))
         return sums
 
 
