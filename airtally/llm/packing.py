@@ -47,6 +47,7 @@ def cut_pieces(docs: DataFrame, encoder: TextEncoder, capacity: int, end_id: int
         for batch in batches:
             for portion in text_portions(batch["text"]):
                 yield cut(batch["doc_id"][portion], batch["text"][portion])
+        encoder.release()
 
     return docs.select(F.col("doc_id").cast("long"), arrow_text().alias("text")).mapInArrow(cut_all, PIECES)
 

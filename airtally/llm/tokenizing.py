@@ -49,6 +49,12 @@ class TextEncoder:
         ids, bounds = take_rows(*from_binary_rows(self._memo(words.dictionary), TOKEN_ID), words.indices.to_numpy())
         return ids, bounds[np.searchsorted(word_bounds, text_bounds)]
 
+    def release(self) -> None:
+        """Give back the memory of the tokenizer and its known words. Spark keeps idle workers alive."""
+        self._tokenizer = None
+        self._memo = WordMemo(self._encode_each)
+        pa.default_memory_pool().release_unused()
+
     def _word_bounds(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         """Places where the tokenizer is sure to split: before a word's space, and between a letter and . or ,"""
         before, after = data[:-1], data[1:]
