@@ -2,7 +2,7 @@
 
 import pytest
 
-from airtally.plans.application import recharge_stream_crash_recovery
+from airtally.plans.application import recharge_stream_catch_up, recharge_stream_crash_recovery
 from airtally.plans.catalog import QUERIES, sql_of
 from airtally.plans.playback import TopicPlayback
 from airtally.sources.tables import table_path
@@ -58,6 +58,13 @@ def test_jobs_that_need_order_give_the_same_over_many_batches(spark, sample_data
     assert_same_result(QUERIES[name](spark, sample_data).toArrow(), duckdb_table(sample_data, sql_of(name)))
 
 
+def test_a_backlog_is_worked_off_in_offset_order_across_blocks(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr("airtally.operators.offsets.OFFSETS_PER_BLOCK", 16)
+    expected = duckdb_table(awkward_data, sql_of("recharge_stream_catch_up").replace("// 10000", "// 70"))
+    assert max(expected["batch_no"].to_pylist()) > 2
+    assert_same_result(recharge_stream_catch_up(spark, awkward_data, records_per_partition=70).toArrow(), expected)
+
+
 def test_the_recovery_drill_really_crashes_once(spark, tmp_path, monkeypatch):
     streams = []
     start = RechargeApp.start

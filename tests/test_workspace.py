@@ -19,6 +19,14 @@ def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
     assert set(shared.glob("*/rdd-*")) > before
 
 
+def test_scratch_tables_are_removed_also_after_a_failure(spark):
+    shared = Path(spark.conf.get(workspace.SHARED_FOLDER_SETTING))
+    with pytest.raises(RuntimeError, match="made-up failure"), workspace.scratch_tables(spark, "trial") as write:
+        assert write(spark.range(3)).count() == 3 and any(shared.glob("trial-*"))
+        fail()
+    assert not any(shared.glob("trial-*"))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=workspace.SHARED_FOLDER_SETTING):
