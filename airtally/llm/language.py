@@ -96,15 +96,15 @@ def subword_buckets(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def mean_embeddings(embeddings: np.ndarray, words: Tokens) -> np.ndarray:
-    """The mean over all subwords of each text. One dimension at a time keeps the working arrays flat."""
-    buckets, bounds = subword_buckets(words.vocabulary)
-    buckets, ids = buckets.astype(np.intp), words.ids.astype(np.intp)
-
-    def per_text(per_word: np.ndarray) -> np.ndarray:
-        return row_sums(per_word.astype(float)[ids], words.bounds)
+    """For each text, the mean over its words of the mean over their subwords.
 
-    sums = [per_text(row_sums(dimension[buckets], bounds)) for dimension in embeddings]
-    return np.stack(sums, axis=1) / np.maximum(per_text(np.diff(bounds)), 1)[:, None]
+    In a mixed text, the language with the longer words thus has no advantage. Taking one dimension at
+    a time keeps the working arrays flat.
+    """
+    buckets, bounds = subword_buckets(words.vocabulary)
+    buckets, ids, sizes = buckets.astype(np.intp), words.ids.astype(np.intp), np.diff(bounds)
+    sums = [row_sums((row_sums(dimension[buckets], bounds) / sizes)[ids], words.bounds) for dimension in embeddings]
+    return np.stack(sums, axis=1) / np.maximum(words.lengths, 1)[:, None]
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
@@ -163,13 +163,14 @@ def _descend(
         batch = np.arange(EXAMPLES_PER_STEP) + step * EXAMPLES_PER_STEP
         ids, word_bounds = take_rows(examples.ids, examples.bounds, batch)
         buckets, bounds = take_rows(*vocabulary, ids)
-        sizes = np.diff(bounds[word_bounds])
-        means = np.add.reduceat(embeddings.take(buckets, axis=1), bounds[word_bounds[:-1]], axis=1) / sizes
+        sizes, word_sizes = np.diff(bounds[word_bounds]), np.diff(bounds)
+        shares = 1 / (np.repeat(word_sizes, word_sizes) * np.repeat(np.diff(word_bounds), sizes)).astype(np.float32)
+        means = np.add.reduceat(embeddings.take(buckets, axis=1) * shares, bounds[word_bounds[:-1]], axis=1)
 
         errors = softmax(means.T @ weights)
         errors[np.arange(len(batch)), classes[batch]] -= 1
         errors *= LEARNING_RATE * (1 - step / STEPS)
-        changes = np.repeat((weights @ errors.T / sizes).astype(np.float32), sizes, axis=1)
+        changes = np.repeat((weights @ errors.T).astype(np.float32), sizes, axis=1) * shares
         weights -= means @ errors / len(batch)
         for dimension, change in zip(embeddings, changes, strict=True):
             np.subtract.at(dimension, buckets, change)
