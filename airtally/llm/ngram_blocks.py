@@ -1,7 +1,7 @@
 """The task-side steps of n-gram scoring, on rows that each hold a block of n-grams.
 
-A row for every n-gram would shuffle ten times the corpus. Here a row holds the sorted keys that one chunk of
-documents has in one partition of a count table, which takes about four bytes for each.
+A row for every n-gram would shuffle some twenty times the stored corpus. Here a row holds the sorted keys
+that one chunk of documents has in one partition of a count table, which takes about four bytes for each.
 """
 
 from __future__ import annotations
