@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,10 @@ class Layout:
     key_bits: int
     parts: int
 
+    def width(self, span: int) -> int:
+        """How many keys lie in ``span`` parts side by side."""
+        return span * (2**self.key_bits // self.parts + 1)
+
 
 @dataclass(frozen=True)
 class Backoff:
@@ -113,45 +118,69 @@ class Chunk:
         return ranks
 
 
-def explode_chunks(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
-    """A chunk's distinct n-grams with their counts, as one row for each partition that it touches."""
-    edges = np.arange(layout.parts + 1, dtype=np.uint64) * np.uint64(2**layout.key_bits // layout.parts + 1)
+def explode_chunks(batches: Iterator[pa.RecordBatch], layout: Layout, span: int) -> Iterator[pa.RecordBatch]:
+    """A chunk's distinct n-grams with their counts, as one row for each run of ``span`` parts that it touches."""
     for batch in batches:
         for row in (batch[at : at + 1].to_pylist()[0] for at in range(len(batch))):
             chunk = Chunk(row, layout)
             for n in range(1, layout.order + 1):
-                keys, counts = np.unique(chunk.ngrams(n)[1], return_counts=True)
-                bounds = np.searchsorted(keys, edges)
-                parts = np.flatnonzero(np.diff(bounds))
-                blocks = [slice(bounds[part], bounds[part + 1]) for part in parts]
-                yield pa.record_batch(
-                    {
-                        "n": np.full(len(parts), n, np.int32),
-                        "part": parts.astype(np.int32),
-                        "chunk": np.full(len(parts), row["chunk"]),
-                        "keys": pa.array([pack_rising(keys[block]) for block in blocks], pa.binary()),
-                        "counts": pa.array([pack(counts[block]) for block in blocks], pa.binary()),
-                    }
-                )
+                yield _split(*np.unique(chunk.ngrams(n)[1], return_counts=True), n, row["chunk"], layout.width(span))
+
+
+def relay(blocks: pa.Table, layout: Layout, span: int) -> pa.Table:
+    """Merge several chunks' blocks for one range, and split them more finely, as if the ``relay`` were a chunk."""
+    n, number = blocks["n"][0].as_py(), blocks["relay"][0].as_py()
+    return pa.table(_split(*_merged(blocks), n, number, layout.width(span)))
 
 
 def add_counts(blocks: pa.Table, min_count: int) -> pa.Table:
     """One partition of a count table, from all chunks' blocks for it."""
-    keys = np.concatenate([unpack_rising(block) for block in blocks["keys"].to_pylist()])
-    counts = np.concatenate([unpack(block) for block in blocks["counts"].to_pylist()])
-    order = np.argsort(keys)
-    runs = run_bounds(keys[order])
-    keys, counts = keys[order[runs[:-1]]], row_sums(counts[order], runs)
+    keys, counts = _merged(blocks)
     kept = counts >= min_count
     packed = {"keys": [pack_rising(keys[kept])], "counts": [pack(counts[kept])]}
     return pa.table({"n": blocks["n"][:1], "part": blocks["part"][:1]} | packed)
 
 
 def join_counts(blocks: pa.Table, partition: pa.Table) -> pa.Table:
-    """The table's count for each n-gram of each block. The chunk knows their order, so no key travels back."""
+    """The table's count for each n-gram of each block."""
     keys = counts = np.zeros(0, np.uint64)
     for row in partition.to_pylist():
         keys, counts = unpack_rising(row["keys"]), unpack(row["counts"])
+    return _answered(blocks, keys, counts)
+
+
+def hand_back(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+    """The way back through a ``relay``: its answers, for each of the blocks that it merged."""
+    counts = np.concatenate([unpack(block) for block in answers.sort_by("part")["counts"].to_pylist()])
+    return _answered(blocks, _merged(blocks)[0], counts)
+
+
+def _split(keys: np.ndarray, counts: np.ndarray, n: int, chunk: int, width: int) -> pa.RecordBatch:
+    parts = keys // np.uint64(width)
+    bounds = run_bounds(parts)
+    blocks = [slice(*ends) for ends in pairwise(bounds)]
+    return pa.record_batch(
+        {
+            "n": np.full(len(blocks), n, np.int32),
+            "part": parts[bounds[:-1]].astype(np.int32),
+            "chunk": np.full(len(blocks), chunk),
+            "keys": pa.array([pack_rising(keys[block]) for block in blocks], pa.binary()),
+            "counts": pa.array([pack(counts[block]) for block in blocks], pa.binary()),
+        }
+    )
+
+
+def _merged(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys of some blocks, and their total counts."""
+    keys = np.concatenate([unpack_rising(block) for block in blocks["keys"].to_pylist()])
+    counts = np.concatenate([unpack(block) for block in blocks["counts"].to_pylist()])
+    order = np.argsort(keys)
+    runs = run_bounds(keys[order])
+    return keys[order[runs[:-1]]], row_sums(counts[order], runs)
+
+
+def _answered(blocks: pa.Table, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """A chunk knows the order of its n-grams, so only their counts travel back."""
     found = [pack(look_up(keys, counts, unpack_rising(block))) for block in blocks["keys"].to_pylist()]
     return blocks.select(["n", "part", "chunk"]).append_column("counts", pa.array(found, pa.binary()))
 

@@ -8,12 +8,16 @@ runs of letters and digits, in any case.
 The model is a table, partitioned by the hash of the n-grams, that grows with the corpus and is never in one
 place. Documents are exploded into n-grams, joined with it by partition, and summed. A chunk of
 documents asks for each n-gram only once, so no word or phrase is a hot key.
+
+A table of very many partitions would shred a chunk into blocks of a few n-grams each. Blocks then
+travel in steps: cut coarsely, merged with those of other chunks in a relay, and cut again.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,7 +34,8 @@ from airtally.workspace import written
 class NgramSettings:
     """``confusion`` is the chance that an n-gram shares its key with another; keys widen with the corpus to keep it.
 
-    ``chunk_bytes`` and ``words_per_part`` bound the memory of a task, and change no result.
+    ``chunk_bytes`` and ``words_per_part`` bound the memory of a task, and ``fan_out`` the number of blocks
+    into which one step cuts them. These three change no result.
     """
 
     order: int = 3
@@ -38,6 +43,11 @@ class NgramSettings:
     confusion: float = 1e-6
     chunk_bytes: int = 10 * 2**20
     words_per_part: int = 2_000_000
+    fan_out: int = 8_192
+
+    def __post_init__(self) -> None:
+        if self.order < 1 or self.fan_out < 2:
+            raise ValueError("order must be at least 1, and fan_out at least 2")
 
 
 @dataclass(frozen=True)
@@ -62,7 +72,7 @@ def score(docs: DataFrame, model: NgramModel) -> DataFrame:
     A text without words, such as a null one, has the sum 0 and a null perplexity.
     """
     chunks = _chunks(docs, model.settings)
-    return _scores(chunks, _exploded(chunks, model.layout), model, without_own=False)
+    return _scores(chunks, _exploded(chunks, model.layout, model.settings.fan_out), model, without_own=False)
 
 
 def score_against_others(docs: DataFrame, settings: NgramSettings = NgramSettings()) -> DataFrame:
@@ -83,11 +93,27 @@ def _chunks(docs: DataFrame, settings: NgramSettings) -> DataFrame:
     return written(encoded.withColumn("chunk", F.monotonically_increasing_id()))
 
 
-def _exploded(chunks: DataFrame, layout: Layout) -> DataFrame:
-    return chunks.mapInArrow(lambda batches: blocks.explode_chunks(batches, layout), blocks.NGRAMS)
+def _exploded(chunks: DataFrame, layout: Layout, fan_out: int) -> list[DataFrame]:
+    """The blocks of n-grams after each step of their way. In the last, ``part`` is that of the count table."""
+    spans = [1]
+    while spans[0] * fan_out < layout.parts:
+        spans.insert(0, spans[0] * fan_out)
+    steps = [chunks.mapInArrow(lambda batches: blocks.explode_chunks(batches, layout, spans[0]), blocks.NGRAMS)]
+    for span, finer_span in pairwise(spans):
+        # A range of so many parts is shared among as many relays, so each gets about the load of one part.
+        steps[-1] = steps[-1].withColumn("relay", F.expr(f"part * {span}L + pmod(xxhash64(chunk), {span})"))
+        steps.append(_relayed(steps[-1], layout, finer_span))
+    return steps
+
+
+def _relayed(ngrams: DataFrame, layout: Layout, span: int) -> DataFrame:
+    def relay(group: pa.Table) -> pa.Table:
+        return blocks.relay(group, layout, span)
+
+    return ngrams.groupBy("n", "relay").applyInArrow(relay, blocks.NGRAMS)
 
 
-def _count(chunks: DataFrame, settings: NgramSettings, min_count: int) -> tuple[NgramModel, DataFrame]:
+def _count(chunks: DataFrame, settings: NgramSettings, min_count: int) -> tuple[NgramModel, list[DataFrame]]:
     """The model of some chunks, not yet computed, and their n-grams. A plan that uses both shuffles them once."""
     words = chunks.agg(F.sum("n_words")).first()[0] or 0
     parts = max(shuffle_tasks(chunks), math.ceil(words / settings.words_per_part))
@@ -97,18 +123,21 @@ def _count(chunks: DataFrame, settings: NgramSettings, min_count: int) -> tuple[
     def add_counts(group: pa.Table) -> pa.Table:
         return blocks.add_counts(group, min_count)
 
-    ngrams = _exploded(chunks, layout)
-    counts = ngrams.groupBy("n", "part").applyInArrow(add_counts, blocks.COUNTS)
+    ngrams = _exploded(chunks, layout, settings.fan_out)
+    counts = ngrams[-1].groupBy("n", "part").applyInArrow(add_counts, blocks.COUNTS)
     return NgramModel(settings, layout, words, counts), ngrams
 
 
-def _scores(chunks: DataFrame, ngrams: DataFrame, model: NgramModel, without_own: bool) -> DataFrame:
+def _scores(chunks: DataFrame, ngrams: list[DataFrame], model: NgramModel, without_own: bool) -> DataFrame:
     layout, backoff = model.layout, Backoff(model.settings.backoff, model.total_words, without_own)
 
     def sum_scores(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         return blocks.sum_scores(chunk, answers, layout, backoff)
 
-    joined = ngrams.groupBy("n", "part").cogroup(model.counts.groupBy("n", "part"))
+    joined = ngrams[-1].groupBy("n", "part").cogroup(model.counts.groupBy("n", "part"))
     answers = joined.applyInArrow(blocks.join_counts, blocks.ANSWERS)
+    for coarser in reversed(ngrams[:-1]):
+        relayed = coarser.groupBy("n", "relay").cogroup(answers.groupBy("n", "chunk"))
+        answers = relayed.applyInArrow(blocks.hand_back, blocks.ANSWERS)
     scores = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(sum_scores, blocks.SCORES)
     return scores.withColumn("perplexity", F.expr("pow(10, -try_divide(log10_score, n_words))"))

@@ -44,10 +44,10 @@ def plain_score(text: str | None, counts: Counter, order: int) -> float:
     return sum(math.log10(backed_off(words[max(end - order, 0) : end])) for end in range(1, len(words) + 1))
 
 
-@pytest.mark.parametrize("order", [1, 3, 5])
-def test_each_document_is_scored_by_the_counts_of_all_others(spark, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 100), (3, 100), (5, 100), (3, 4), (3, 2)])
+def test_each_document_is_scored_by_the_counts_of_all_others(spark, order, fan_out):
     docs = with_clashing_columns(documents(spark, TEXTS))
-    scores = ngram_scoring.score_against_others(docs, NgramSettings(order, **SMALL_PIECES))
+    scores = ngram_scoring.score_against_others(docs, NgramSettings(order, fan_out=fan_out, **SMALL_PIECES))
     counts = ngram_counts(TEXTS, order)
     expected = [plain_score(text, counts - ngram_counts([text], order), order) for text in TEXTS]
     assert by_id(scores, "log10_score") == pytest.approx(expected)
@@ -55,7 +55,7 @@ def test_each_document_is_scored_by_the_counts_of_all_others(spark, order):
 
 @pytest.mark.parametrize("corpus", [TEXTS, []], ids=["trained", "untrained"])
 def test_a_model_of_one_corpus_scores_another(spark, corpus):
-    model = ngram_scoring.train(documents(spark, corpus), NgramSettings(**SMALL_PIECES))
+    model = ngram_scoring.train(documents(spark, corpus), NgramSettings(fan_out=3, **SMALL_PIECES))
     others = [prose("new", 30_000, SYLLABLES[:3]), "once only here", "never seen", ""]
     expected = [plain_score(text, ngram_counts(corpus, 3), 3) for text in others]
     assert by_id(ngram_scoring.score(documents(spark, others), model), "log10_score") == pytest.approx(expected)
