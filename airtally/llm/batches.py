@@ -20,6 +20,11 @@ def small_batches(spark: SparkSession, size: int = BATCH_BYTES) -> AbstractConte
     return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(size)})
 
 
+def share_heap() -> None:
+    """Let Arrow allocate where NumPy does in this worker, so that each can reuse what the other has freed."""
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
 def arrow_text() -> Column:
     """The text as Arrow needs it: never null, and with replacement characters for bytes that are not UTF-8."""
     return F.make_valid_utf8(document_text())
@@ -29,6 +34,7 @@ def over_texts(function: Callable[[pa.Array], pa.Array], result_type: str) -> Co
     """A column that a function computes from a few megabytes of whole texts at a time."""
 
     def apply(texts: pa.Array) -> pa.Array:
+        share_heap()
         return pa.concat_arrays([function(texts[portion]) for portion in text_portions(texts)])
 
     return F.arrow_udf(apply, result_type)(arrow_text())

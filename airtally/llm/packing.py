@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airtally.llm.arrays import binary_rows, bounds_of, ranges
-from airtally.llm.batches import arrow_text, small_batches
+from airtally.llm.batches import arrow_text, share_heap, small_batches
 from airtally.llm.tokenizing import TextEncoder
 from airtally.llm.tokens import text_portions
 from airtally.workspace import written
@@ -44,6 +44,7 @@ def cut_pieces(docs: DataFrame, encoder: TextEncoder, capacity: int, end_id: int
         return pa.record_batch(columns | {"length": stop - start, "ids": binary_rows(ids, bounds_of(stop - start))})
 
     def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        share_heap()
         for batch in batches:
             for portion in text_portions(batch["text"]):
                 yield cut(batch["doc_id"][portion], batch["text"][portion])
