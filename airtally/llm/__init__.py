@@ -1,12 +1,7 @@
 """Preparing text corpora for training language models.
 
 Operators take a DataFrame of documents with a ``text`` column, and an integer ``doc_id`` where they
-relate documents to each other. Unless an operator says otherwise:
-
-- a null text is an empty one, and texts are processed whole, however long;
-- every row is a document, also if it is repeated or its id is null or shared;
-- an operator that adds columns replaces those of the same name, and one that filters changes none;
-- no rows in give no rows out.
+relate documents to each other or to labels. ``queries`` applies each of them to a corpus folder.
 """
 
 import sys

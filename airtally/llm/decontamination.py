@@ -3,6 +3,10 @@
 An item that is cut into k + 1 pieces keeps one of them whole under k edits. Pieces are looked up
 exactly, and only the text around a hit is compared with the item. Words are runs of letters and
 digits, in any case.
+
+Every row is searched whole and by itself, so repeated rows fare alike and null ids do not matter; a null or
+empty text is clean. Only ``find_leaks`` replaces a column, ``leaks``. No documents give no rows, and no items
+no leaks.
 """
 
 from __future__ import annotations

@@ -8,6 +8,9 @@
    half the allowed distance of it, the *core*, are similar to each other without being compared.
 
 No step emits pairs. Nodes of a large group that are outside its core do meet all others, spread over many tasks.
+
+Texts are compared whole, and a pair exactly at the threshold is similar. Every row is a document, also if it is
+repeated or its id is null or shared. Other columns, whatever their names, play no part. No rows give none.
 """
 
 from __future__ import annotations

@@ -1,6 +1,9 @@
 """Language identification by averaged subword embeddings and a linear softmax.
 
 The model follows Joulin et al., "Bag of Tricks for Efficient Text Classification" (2017).
+
+Every row gets its own prediction, from its whole text alone, so repeated rows get the same and null ids do not
+matter. Columns named like the results are replaced, all others are kept, and no rows give none.
 """
 
 from __future__ import annotations

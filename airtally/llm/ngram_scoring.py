@@ -11,6 +11,9 @@ documents asks for each n-gram only once, so no word or phrase is a hot key.
 
 A table of very many partitions would shred a chunk into blocks of a few n-grams each. Blocks then
 travel in steps: cut coarsely, merged with those of other chunks in a relay, and cut again.
+
+Every row is a document, however long, also if it is repeated or has no id; a null text is empty. Only
+``doc_id`` and ``text`` are read, so other columns cannot clash, and no rows give none.
 """
 
 from __future__ import annotations

@@ -1,6 +1,10 @@
 """Packing documents into training sequences of a fixed capacity, cutting only those that exceed it.
 
 Places are chosen as in Csirik et al., "On the Sum-of-Squares Algorithm for Bin Packing" (2006).
+
+Every row is packed in full, however long, also if it is repeated or has no id; pieces of equal length go in the
+order of their rows. Only ``doc_id`` and ``text`` are read, so other columns cannot clash, and no rows give
+none.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from airtally.llm.arrays import binary_rows, bounds_of, ranges
 from airtally.llm.batches import arrow_text, share_heap, small_batches
 from airtally.llm.tokenizing import TextEncoder
 from airtally.llm.tokens import text_portions
+from airtally.session import shuffle_tasks
 from airtally.workspace import written
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -81,7 +86,7 @@ def pack(pieces: DataFrame, capacity: int, pieces_per_shard: int = 10_000) -> Da
     packed = (
         stored.where(~is_full)
         .withColumn("shard", F.pmod(F.hash("number"), F.lit(shards)))
-        .repartitionById(shards, "shard")
+        .repartitionById(min(shards, shuffle_tasks(stored)), "shard")
         .sortWithinPartitions("shard", F.desc("length"), "number")
         .mapInArrow(place_all, placed)
         .selectExpr("row.*", "2 * sequence_id + 1 AS sequence_id", "offset")

@@ -2,6 +2,9 @@
 
 The scorer sees hashed words and their shapes, which the heuristics do not, so it can also judge texts on
 which they abstain or disagree.
+
+Every row is scored from its whole text alone, so repeated rows score alike and null ids do not matter. Columns
+named like the results are replaced, all others are kept, and no rows give none.
 """
 
 from __future__ import annotations

@@ -1,4 +1,9 @@
-"""Filtering documents by two fixed rules and a learned, readable list of further ones. Runs inside the JVM."""
+"""Filtering documents by two fixed rules and a learned, readable list of further ones. Runs inside the JVM.
+
+Every row is judged by its whole text alone, so repeated rows fare alike and null ids do not matter. A value
+exactly at a threshold is not above it. Only ``judge`` replaces columns named like its results. No rows give
+none.
+"""
 
 import numpy as np
 from pyspark.sql import Column, DataFrame

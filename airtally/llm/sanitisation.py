@@ -5,6 +5,10 @@ and Batet, "C-sanitized: A Privacy Model for Document Redaction and Sanitization
 discloses the share PMI(c; t) / IC(c) of the information that an entity c carries. It is 1 if no
 document uses the term without the entity, and 0 if they are independent. All probabilities are
 shares of the corpus's documents.
+
+Texts are searched whole, and ids are not used. A repeated row counts as a document but not as another text, and
+is treated like its twin. Columns named like the results are replaced, all others are kept, and no rows give
+none.
 """
 
 from __future__ import annotations

@@ -4,6 +4,10 @@ A sentence is as toxic as its worst word, so the machine is trained as in Andrew
 Machines for Multiple-Instance Learning" (2002): no word of a clean sentence may score, and one word of
 a toxic sentence must. No list of insults is needed. The kernel tolerates inserted letters, and words are
 read across inserted punctuation and across the gaps of s p a c e d letters.
+
+Every row is scored from its whole text alone, so repeated rows score alike and null ids do not matter. Repeated
+labels count once, and contradicting ones both count. A column ``score`` is replaced, all others are kept, and
+no rows give none.
 """
 
 from __future__ import annotations

@@ -73,7 +73,7 @@ def test_every_document_can_be_put_together_from_tightly_packed_sequences(spark,
 
 def test_repeated_rows_are_spread_over_shards_and_keep_their_columns(spark):
     pieces = frame(spark, "length bigint, shard string, offset string", [(2, "mine", "old")] * 400)
-    packed = rows_of(packing.pack(pieces, 8, pieces_per_shard=100))
+    packed = rows_of(packing.pack(pieces, 8, pieces_per_shard=40))
     assert len(set(packed)) == 400 and {row[:2] for row in packed} == {(2, "mine")}
-    assert max(Counter(sequence // 2 >> packing.SEQUENCE_BITS for _, _, sequence, _ in packed).values()) < 150
+    assert max(Counter(sequence // 2 >> packing.SEQUENCE_BITS for _, _, sequence, _ in packed).values()) < 70
     assert packing.pack(pieces.limit(0), 8).isEmpty()
