@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from airtally.llm.arrays import binary_rows, bounds_of, from_binary_rows, take_rows
@@ -20,6 +21,9 @@ TOKEN_ID = np.dtype("<u4")
 BYTES_PER_CALL = 2**14
 # In UTF-8, every white-space character begins with one of these bytes.
 WHITE_SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+# Words that the byte-level split leaves whole, and spells as they are, but for this sign in place of the space.
+PLAIN_WORD = "^ [A-Za-z]+$"
+SPACE_SIGN = "Ġ"
 
 
 class TextEncoder:
@@ -37,7 +41,7 @@ class TextEncoder:
         token_leads = [token["content"].encode()[0] for token in settings["added_tokens"]]
         self._opens_word = ~np.isin(np.arange(256), WHITE_SPACE_LEADS + token_leads)
         self._tokenizer = None
-        self._memo = WordMemo(self._encode_each)
+        self._memo = WordMemo(self._encode_words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text, as a ragged array."""
@@ -52,7 +56,7 @@ class TextEncoder:
     def release(self) -> None:
         """Give back the memory of the tokenizer and its known words. Spark keeps idle workers alive."""
         self._tokenizer = None
-        self._memo = WordMemo(self._encode_each)
+        self._memo = WordMemo(self._encode_words)
         pa.default_memory_pool().release_unused()
 
     def _word_bounds(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
@@ -64,26 +68,41 @@ class TextEncoder:
         cuts[text_bounds] = True
         return np.flatnonzero(cuts)
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Plain words go straight to the tokenizer's model, which is three times as fast as the whole library."""
+        is_plain = pc.match_substring_regex(words, PLAIN_WORD).to_numpy(zero_copy_only=False)
+        tokenize = self._loaded().model.tokenize
+        spelled = pc.replace_substring(words.filter(is_plain), " ", SPACE_SIGN).to_numpy(zero_copy_only=False)
+        plain = _as_rows([[token.id for token in tokenize(word)] for word in spelled])
+        encoded = pa.concat_arrays([self._encode_each(words.filter(~is_plain)), plain])
+        return encoded.take(np.argsort(np.argsort(is_plain, kind="stable")))
+
     def _encode_each(self, texts: pa.Array) -> pa.Array:
+        encoded = [_as_rows([])]
+        for portion in text_portions(texts, BYTES_PER_CALL):
+            results = self._loaded().encode_batch_fast(texts[portion].to_pylist(), add_special_tokens=False)
+            encoded.append(_as_rows([result.ids for result in results]))
+        return pa.concat_arrays(encoded)
+
+    def _loaded(self) -> Tokenizer:
         if self._tokenizer is None:
             # Spark already runs one task on every core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             self._tokenizer = Tokenizer.from_str(self._definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
-        encoded = [pa.array([], pa.binary())]
-        for portion in text_portions(texts, BYTES_PER_CALL):
-            results = self._tokenizer.encode_batch_fast(texts[portion].to_pylist(), add_special_tokens=False)
-            ids = [result.ids for result in results]
-            encoded.append(binary_rows(np.fromiter(chain(*ids), TOKEN_ID), bounds_of(list(map(len, ids)))))
-        return pa.concat_arrays(encoded)
+        return self._tokenizer
+
+
+def _as_rows(ids: list[list[int]]) -> pa.Array:
+    return binary_rows(np.fromiter(chain.from_iterable(ids), TOKEN_ID), bounds_of(list(map(len, ids))))
 
 
 def _splits_into_words(settings: dict) -> bool:
-    """Whether the standard byte-level split comes first, and no added token reaches across its cuts."""
+    """Whether the standard byte-level split comes first, and no added token hides in a word or spans a cut."""
     split = settings["pre_tokenizer"] or {}
     plain_tokens = not any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"[\s.,]", token["content"])
+        token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"^\w|[\s.,]", token["content"])
         for token in settings["added_tokens"]
     )
     byte_level = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
