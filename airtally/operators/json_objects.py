@@ -114,11 +114,16 @@ def other_values(text: str, known: Collection[str]) -> Column:
 
 def _with_exact_numbers(text: str, keys: Iterable[str]) -> Column:
     """JSON text in which the bare numbers of some keys are quoted if the parser would round them."""
-    key = rf'[{{,]{_SPACE}"(?:{"|".join(keys)})"{_SPACE}:{_SPACE}'
+    key = rf'[{{,]{_SPACE}"(?:{"|".join(map(_any_spelling, keys))})"{_SPACE}:{_SPACE}'
     quoted = F.regexp_replace(text, rf"({key})(?={_BEYOND_DOUBLE})({_NUMBER})(?={_SPACE}[,}}])", '$1"$2"')
     return F.when(F.col(text).rlike(f":{_SPACE}{_BEYOND_DOUBLE}"), quoted).otherwise(F.col(text))
 
 
+def _any_spelling(key: str) -> str:
+    """A pattern for a key of ASCII letters and digits, any of which may be written as an escape."""
+    return "".join(rf"(?:{character}|\\u(?i:{ord(character):04x}))" for character in key)
+
+
 def _typed_keys(lines: DataFrame, *kept: str) -> DataFrame:
     """One row per object and distinct top-level ``key``, with its last ``value`` and that one's ``json_type``.
 

@@ -81,6 +81,8 @@ def test_bare_decimals_keep_every_digit(spark):
     texts = [order(chargefee="?").replace('"?"', bare) for bare in fees]
     assert column(spark, texts, "chargefee") == list(fees)
     assert column(spark, texts, "fee") == list(fees.values())
+    assert column(spark, [r'{"\u0063harge\u0066ee": 1e400}'], "chargefee") == ["1e400"]
+    assert column(spark, [r'{"\u006FrderId": 1e400}', r'{"\u006frderId": 1e400}'], "order_id") == ["1e400"] * 2
     malformed = ['{"chargefee": 01234567890123456.78}', '{"chargefee": 1234567890123456.}']
     assert column(spark, malformed, "is_object") == [False, False]
 
