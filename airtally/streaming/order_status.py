@@ -10,6 +10,7 @@ from airtally.sinks.table import Change, Table
 from airtally.streaming.run import Run
 
 FOLD_ROWS = 2_000_000
+FOLD_SHARE = 0.01
 # Up to so many hashes of recent ids, of eight bytes each, are broadcast.
 BROADCAST_IDS = 2 * FOLD_ROWS
 
@@ -24,12 +25,15 @@ class OrderStatus:
     """One row per order id: its latest notification, and how many there have been.
 
     The ``settled`` part has one row per id. A batch only appends to the ``recent`` part, which is folded in
-    once it has ``fold_rows``. Reading and folding shuffle no more of the settled rows than recent ones touch.
+    once it has ``fold_rows`` and also ``fold_share`` of the settled rows. A fold rewrites them all, so the share
+    keeps the cost of a message from growing with the history. Up to ``BROADCAST_IDS`` recent rows, reading and
+    folding shuffle only the settled rows that these touch.
     """
 
-    def __init__(self, spark: SparkSession, path: str, fold_rows: int = FOLD_ROWS):
+    def __init__(self, spark: SparkSession, path: str, fold_rows: int = FOLD_ROWS, fold_share: float = FOLD_SHARE):
         self.table = Table(spark, path, f"{_SCHEMA}, part string", "part")
         self._fold_rows = fold_rows
+        self._fold_share = fold_share
 
     def load_history(self, orders: DataFrame) -> None:
         """Fill the table from landed orders. Only the first call has an effect."""
@@ -45,10 +49,20 @@ class OrderStatus:
     def read(self) -> DataFrame:
         return _overlaid(self.table.read())
 
+    def fold(self) -> None:
+        """Work the recent rows into the settled ones now, for example before a series of large reads."""
+        self.table.rewrite(lambda stored: _in_part(_overlaid(stored), "settled"))
+
     def _upsert(self, rows: DataFrame, change: Change) -> None:
         self.table.append(_in_part(_current(rows), "recent"), change)
-        if self.table.read(["recent"]).count() >= self._fold_rows:
-            self.table.rewrite(lambda stored: _in_part(_overlaid(stored), "settled"))
+        if self._is_due(self.table.read(["recent"]).count()):
+            self.fold()
+
+    def _is_due(self, recent: int) -> bool:
+        """Settled rows never become fewer, so they are counted only when the recent ones reach the last mark."""
+        if recent >= self._fold_rows:
+            self._fold_rows = max(self._fold_rows, int(self._fold_share * self.table.read(["settled"]).count()))
+        return recent >= self._fold_rows
 
 
 def _overlaid(stored: DataFrame) -> DataFrame:

@@ -154,6 +154,19 @@ def test_untouched_order_ids_are_not_shuffled_and_recent_ones_are_folded_in(spar
     assert not job.table.folders(["recent"])
 
 
+def test_a_long_history_is_rewritten_only_for_its_share_of_recent_rows_or_on_request(spark, output, feed):
+    job = OrderStatus(spark, output, fold_rows=1, fold_share=0.25)
+    job.load_history(orders(spark, [order(str(number)) for number in range(12)]))
+    history = job.table.folders(["settled"])
+    feed(job.start, order("0"), order("new"))
+    assert job.table.folders(["settled"]) == history
+    job.fold()
+    assert job.table.read(["settled"]).count() == 13
+    feed(job.start, order("0"), order("1"), order("new"))
+    assert not job.table.folders(["recent"])
+    assert rows_of(job.read().where("messages > 1").select("order_id", "messages")) == [("0", 3), ("1", 2), ("new", 2)]
+
+
 def test_a_minute_is_published_once_when_it_closes_and_then_forgotten(spark, output, topic, run, feed):
     job = ClosedMinutes(spark, output)
     feed(job.start, order(), order("wrong clock", at(days=5000)), (at(minutes=10), order(time=at(minutes=10))))
