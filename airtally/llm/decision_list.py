@@ -6,8 +6,8 @@ Rules are grown and pruned as in Cohen, "Fast Effective Rule Induction" (1995).
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import TypeVar
 
@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 
 PRUNE_EVERY = 3
 MAX_CONDITIONS = 4
+# So many rules, each with another first condition, compete for every place in the list.
+OPENINGS = 8
+# A rule nearly covers an unwanted row if it would with each threshold moved by so many standard deviations.
+NEAR_MISS = 0.5
 
 Values = TypeVar("Values", np.ndarray, Column)
 
@@ -31,6 +35,9 @@ class Condition:
         value = statistics[self.statistic]
         return value > self.threshold if self.above else value <= self.threshold
 
+    def loosened(self, by: float) -> Condition:
+        return replace(self, threshold=self.threshold - by if self.above else self.threshold + by)
+
     def __str__(self) -> str:
         return f"{self.statistic} {'>' if self.above else '<='} {self.threshold:.4g}"
 
@@ -61,52 +68,72 @@ class DecisionList:
 def learn(
     statistics: Mapping[str, np.ndarray], wanted: np.ndarray, min_cover: int = 2, min_precision: float = 0.8
 ) -> DecisionList:
-    """Rules that pick out the wanted rows.
+    """Rules that pick out the wanted rows, the most clear-cut first.
 
-    Each is grown on two thirds of the rows that no earlier rule covers, and pruned on the other third.
-    Learning ends at a rule that covers fewer than ``min_cover`` wanted rows, or whose precision is below
-    ``min_precision`` on all of these rows or on that third.
+    Candidates are grown on two thirds of the rows that no earlier rule covers, and pruned on the other third.
+    Learning ends when none covers ``min_cover`` wanted rows for each of its conditions, with ``min_precision``
+    on all of these rows and on that third.
     """
     rules = []
-    while wanted.sum() >= min_cover:
-        pruning = np.zeros(len(wanted), bool)
-        for side in (wanted, ~wanted):
-            pruning[np.flatnonzero(side)[PRUNE_EVERY - 1 :: PRUNE_EVERY]] = True
-        conditions = _grow(_subset(statistics, ~pruning), wanted[~pruning])
-        if not conditions:
-            break
-        rule = _prune(conditions, _subset(statistics, pruning), wanted[pruning])
-        covered = rule.holds(statistics)
-        precise = all(wanted[rows].sum() >= min_precision * rows.sum() for rows in (covered, covered & pruning))
-        if wanted[covered].sum() < min_cover or not precise:
-            break
-        rules.append(rule)
-        statistics, wanted = _subset(statistics, ~covered), wanted[~covered]
+    while candidates := list(_candidates(statistics, wanted, min_cover, min_precision)):
+        rules.append(max(candidates, key=lambda rule: _clarity(rule, statistics, wanted)))
+        left = ~rules[-1].holds(statistics)
+        statistics, wanted = _subset(statistics, left), wanted[left]
     return DecisionList(tuple(rules))
 
 
+def _candidates(
+    statistics: Mapping[str, np.ndarray], wanted: np.ndarray, min_cover: int, min_precision: float
+) -> Iterator[Rule]:
+    """The condition with the highest gain often lumps several kinds of rows together, so others get their turn."""
+    pruning = np.zeros(len(wanted), bool)
+    for side in (wanted, ~wanted):
+        pruning[np.flatnonzero(side)[PRUNE_EVERY - 1 :: PRUNE_EVERY]] = True
+    growing, held_back = ((_subset(statistics, rows), wanted[rows]) for rows in (~pruning, pruning))
+    for opening in _gainful_conditions(*growing)[:OPENINGS]:
+        rule = _simplify(_prune(_grow(opening, *growing), *held_back), statistics, wanted, min_precision)
+        covered = rule.holds(statistics)
+        precise = all(_mostly(wanted[rows], min_precision) for rows in (covered, covered & pruning))
+        if precise and wanted[covered].sum() >= min_cover * len(rule.conditions):
+            yield rule
+
+
+def _clarity(rule: Rule, statistics: Mapping[str, np.ndarray], wanted: np.ndarray) -> float:
+    """Hits per expected mistake. Near misses count as mistakes, and so does each fitted threshold."""
+    loose = Rule(tuple(own.loosened(NEAR_MISS * statistics[own.statistic][~wanted].std()) for own in rule.conditions))
+    return wanted[rule.holds(statistics)].sum() / ((loose.holds(statistics) & ~wanted).sum() + len(rule.conditions))
+
+
+def _mostly(wanted: np.ndarray, share: float) -> bool:
+    return wanted.sum() >= share * len(wanted)
+
+
 def _subset(statistics: Mapping[str, np.ndarray], rows: np.ndarray) -> dict[str, np.ndarray]:
     return {name: values[rows] for name, values in statistics.items()}
 
 
-def _grow(statistics: Mapping[str, np.ndarray], wanted: np.ndarray) -> list[Condition]:
+def _grow(opening: Condition, statistics: Mapping[str, np.ndarray], wanted: np.ndarray) -> list[Condition]:
     """Add the condition with the highest information gain until only wanted rows are left."""
-    conditions = []
-    while not wanted.all() and len(conditions) < MAX_CONDITIONS:
-        offers = [offer for name, values in statistics.items() for offer in _best_cuts(name, values, wanted)]
-        if not offers:
-            break
-        _, condition = max(offers, key=lambda offer: offer[0])
-        conditions.append(condition)
-        covered = condition.holds(statistics)
+    conditions = [opening]
+    while len(conditions) < MAX_CONDITIONS:
+        covered = conditions[-1].holds(statistics)
         statistics, wanted = _subset(statistics, covered), wanted[covered]
+        if not (gainful := _gainful_conditions(statistics, wanted)):
+            break
+        conditions.append(gainful[0])
     return conditions
 
 
+def _gainful_conditions(statistics: Mapping[str, np.ndarray], wanted: np.ndarray) -> list[Condition]:
+    """The best first. There are none if all rows are wanted, or no row is."""
+    offers = [offer for name, values in statistics.items() for offer in _best_cuts(name, values, wanted)]
+    return [condition for _, condition in sorted(offers, key=lambda offer: offer[0], reverse=True)]
+
+
 def _best_cuts(name: str, values: np.ndarray, wanted: np.ndarray) -> list[tuple[tuple[float, float], Condition]]:
     """The best gainful threshold in each direction, rated by its gain and then by the gap around it."""
     levels, level = np.unique(values, return_inverse=True)
-    if len(levels) < 2:
+    if len(levels) < 2 or not wanted.any():
         return []
     rows_below, hits_below = np.bincount(level).cumsum()[:-1], np.bincount(level, wanted).cumsum()[:-1]
     sides = {False: (rows_below, hits_below), True: (len(wanted) - rows_below, wanted.sum() - hits_below)}
@@ -128,3 +155,12 @@ def _prune(conditions: list[Condition], statistics: Mapping[str, np.ndarray], wa
         return (hits.sum() + 1) / (len(hits) + 2)
 
     return max((Rule(tuple(conditions[: last + 1])) for last in range(len(conditions))), key=worth)
+
+
+def _simplify(rule: Rule, statistics: Mapping[str, np.ndarray], wanted: np.ndarray, min_precision: float) -> Rule:
+    """Drop each condition that keeps out mostly wanted rows, or none, once the others have had their say."""
+    for condition in rule.conditions:
+        rest = Rule(tuple(other for other in rule.conditions if other != condition))
+        if rest.conditions and _mostly(wanted[rest.holds(statistics) & ~condition.holds(statistics)], min_precision):
+            rule = rest
+    return rule

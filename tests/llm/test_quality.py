@@ -50,6 +50,23 @@ def test_sequential_covering_recovers_planted_rules_from_noisy_labels():
     assert (covered == truth)[2_000:].mean() > 0.98 and len(learned.rules) <= 5
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_few_labels_suffice_although_a_vague_statistic_lumps_two_kinds_together(seed):
+    chance = np.random.default_rng(seed)
+    kind = chance.choice(3, 5_000, p=[0.86, 0.07, 0.07])
+    shifts = {"first": 12 * (kind == 1), "second": 12 * (kind == 2), "shared": 3.5 * (kind > 0)}
+    statistics = {name: chance.normal(shift) for name, shift in shifts.items()}
+    learned = decision_list.learn({name: values[:300] for name, values in statistics.items()}, kind[:300] > 0)
+    covered = np.any([rule.holds(statistics) for rule in learned.rules], axis=0)
+    assert covered[kind > 0].all() and covered[kind == 0].mean() < 0.005
+
+
+@pytest.mark.filterwarnings("error")
+def test_rows_that_no_statistic_tells_apart_give_no_rules():
+    for wanted in np.arange(40) < 20, np.zeros(40, bool), np.ones(40, bool):
+        assert decision_list.learn({"flat": np.ones(40), "even": np.arange(40) % 2.0}, wanted) == DecisionList()
+
+
 def test_learned_rules_reject_unseen_junk_and_say_why(spark):
     labels = [(n, int(n % 5 > 0)) for n in range(300)] + [(0, 0), (1, None), (None, 0)]
     training = with_clashing_columns(documents(spark, TRAINING_TEXTS))
