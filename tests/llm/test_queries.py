@@ -82,7 +82,8 @@ def test_rules_count_exactly_and_agree_with_the_labels(spark, sample_data, truth
     result = truth.merge(queries.rule_verdicts(spark, sample_data).toPandas())
     assert list(result[list(COUNTS)].itertuples(index=False)) == list(map(plain_counts, truth.text))
     judged = result[~result.base_failed & result.quality.notna()]
-    assert not result.kept[result.base_failed].any() and (judged.kept == judged.quality).mean() > 0.98
+    assert not result.kept[result.base_failed].any()
+    assert judged.kept[judged.quality == 1].mean() > 0.995 and judged.kept[judged.quality == 0].mean() < 0.02
 
 
 def test_the_classifier_agrees_with_labels_that_it_never_saw(spark, sample_data, truth):
