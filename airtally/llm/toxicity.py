@@ -35,6 +35,9 @@ MIN_SPACED_LETTERS = 3
 LONGEST_WORD = 32
 # Before any training, a word is taken for an insult if toxic texts hold it this many times more often.
 TELLING_LIFT = 6.0
+# Up to so many sentences of a toxic text are taken for toxic, if their worst word lies above this margin.
+TOXIC_SENTENCES = 8
+SUSPECT_MARGIN = -0.5
 # How much the disguised forms of an insult count together, against the insult itself.
 DISGUISE_WEIGHT = 0.3
 # A text is judged by this many of its worst words and by its length.
@@ -119,7 +122,8 @@ def fit(texts: pa.Array, toxic: np.ndarray, training: Training = Training()) ->
     """Alternate between labelling sentences and training the machine on their worst words.
 
     All sentences of a clean text are clean. Of a toxic text, the worst sentence is toxic, and so are
-    the next few if the machine agrees; the rest stay unlabelled.
+    the next few if the machine suspects them; the rest stay unlabelled. Waiting until it is sure would
+    teach it only the spellings that it knows already.
     """
     random = np.random.default_rng(0)
     split = pc.split_pattern_regex(texts, SENTENCE_END)
@@ -174,7 +178,7 @@ def _witnesses(sentences: Tokens, sentence_bounds: np.ndarray, toxic: np.ndarray
     starts, text = sentences.bounds[worded], owners(sentence_bounds)[worded]
     highest = np.maximum.reduceat(values, starts)
     peaks = np.flatnonzero(values == np.repeat(highest, sentences.lengths[worded]))
-    labelled = toxic[text] & (_ranks(highest, text) < np.where(highest > 0, WORST_WORDS, 1))
+    labelled = toxic[text] & (_ranks(highest, text) < np.where(highest > SUSPECT_MARGIN, TOXIC_SENTENCES, 1))
     return sentences.ids[peaks[np.searchsorted(peaks, starts[labelled])]]
 
 
