@@ -2,7 +2,8 @@
 
 Turns are rows of (conv_id, turn, role, text). They are read by turn, then role, then text, nulls first.
 A null role or text is empty, a null ``conv_id`` is a conversation like any other, and a repeated row is a
-further turn. Long conversations are processed in blocks of turns, so that none has to fit one task.
+further turn. Long conversations are processed in blocks of turn numbers, so that none has to fit one task.
+Rows of a conversation that share a turn number are sorted by one task, on disk if they are many.
 
 Texts are never shortened. Other columns are not read, so they cannot clash, and no turns give no rows.
 """
