@@ -38,6 +38,10 @@ TELLING_LIFT = 6.0
 # Up to so many sentences of a toxic text are taken for toxic, if their worst word lies above this margin.
 TOXIC_SENTENCES = 8
 SUSPECT_MARGIN = -0.5
+# The labels bear a suspicion out if toxic texts hold the word this many times more often than clean ones.
+SUSPECT_LIFT = 3.0
+# Among many words some get there by chance, so a further word also needs this share of the highest lift in its text.
+SUSPECT_SHARE = 0.25
 # How much the disguised forms of an insult count together, against the insult itself.
 DISGUISE_WEIGHT = 0.3
 # A text is judged by this many of its worst words and by its length.
@@ -124,20 +128,26 @@ def fit(texts: pa.Array, toxic: np.ndarray, training: Training = Training()) ->
     All sentences of a clean text are clean. Of a toxic text, the worst sentence is toxic, and so are
     the next few if the machine suspects them; the rest stay unlabelled. Waiting until it is sure would
     teach it only the spellings that it knows already.
+
+    The machine also suspects harmless words that resemble an insult, and each one that it learned would
+    make it suspect more. So it never learns a word that clean texts hold nearly as often, and from further
+    sentences only a word that the labels speak for, whole or by a piece.
     """
     random = np.random.default_rng(0)
     split = pc.split_pattern_regex(texts, SENTENCE_END)
     sentences, sentence_bounds = undisguised_words(split.flatten()), bounds_of(pc.list_value_length(split).to_numpy())
     words = Tokens(sentences.vocabulary, sentences.ids, sentences.bounds[sentence_bounds])
     in_toxic, in_clean = _texts_per_word(words, toxic), _texts_per_word(words, ~toxic)
-    if not (in_toxic.any() and in_clean.any()):
+    harmless = in_toxic * in_clean.sum() <= SUSPECT_LIFT * in_clean * in_toxic.sum()
+    if harmless.all():
         return ToxicityModel(KernelSum(training.kernel, words.vocabulary[:0], np.zeros(0), -1.0), PRIOR_CALIBRATION)
 
     clean = np.flatnonzero(in_clean)
     negatives = random.permutation(clean)[: training.clean_words_per_pass]
-    machine, margins = None, _lifts(words.vocabulary, in_toxic, in_clean) - TELLING_LIFT
+    lifts = _lifts(words.vocabulary, in_toxic, in_clean)
+    machine, margins = None, lifts - TELLING_LIFT
     for _ in range(training.passes):
-        witnesses = _witnesses(sentences, sentence_bounds, toxic, margins)
+        witnesses = _witnesses(sentences, sentence_bounds, toxic, np.where(harmless, -np.inf, margins), lifts)
         negatives = np.union1d(negatives, clean[np.argsort(-margins[clean])[: training.clean_words_per_pass]])
         negatives = negatives[np.argsort(-margins[negatives], kind="stable")]
         positives, votes = np.unique(witnesses, return_counts=True)
@@ -172,14 +182,20 @@ def _ranks(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
     return ranks
 
 
-def _witnesses(sentences: Tokens, sentence_bounds: np.ndarray, toxic: np.ndarray, margins: np.ndarray) -> np.ndarray:
-    """The worst word of each toxic sentence."""
+def _witnesses(
+    sentences: Tokens, sentence_bounds: np.ndarray, toxic: np.ndarray, margins: np.ndarray, lifts: np.ndarray
+) -> np.ndarray:
+    """The worst word of each toxic sentence. A word whose margin is minus infinity is never taken."""
     worded, values = np.flatnonzero(sentences.lengths), margins[sentences.ids]
     starts, text = sentences.bounds[worded], owners(sentence_bounds)[worded]
     highest = np.maximum.reduceat(values, starts)
     peaks = np.flatnonzero(values == np.repeat(highest, sentences.lengths[worded]))
-    labelled = toxic[text] & (_ranks(highest, text) < np.where(highest > SUSPECT_MARGIN, TOXIC_SENTENCES, 1))
-    return sentences.ids[peaks[np.searchsorted(peaks, starts[labelled])]]
+    worst = sentences.ids[peaks[np.searchsorted(peaks, starts)]]
+    strongest = np.zeros(len(toxic))
+    np.maximum.at(strongest, text, lifts[worst])
+    borne_out = lifts[worst] > np.maximum(SUSPECT_LIFT, SUSPECT_SHARE * strongest[text])
+    allowed = np.where((highest > SUSPECT_MARGIN) & borne_out, TOXIC_SENTENCES, 1)
+    return worst[toxic[text] & np.isfinite(highest) & (_ranks(highest, text) < allowed)]
 
 
 def _disguised(insults: _Examples) -> _Examples:

@@ -11,7 +11,7 @@ import pytest
 from airtally.llm import toxicity
 from airtally.llm.subsequence_kernel import KernelSum, SubsequenceKernel, nystrom_basis
 from tests.builders import frame
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, SYLLABLES, by_id, documents, prose, with_clashing_columns
 
 INSULTS = ["idiot", "stupid", "worthless"]
 WORDS = ["idiot", "idxiot", "idiom", "banana", "aaaaaaa", "é充值", "no"]
@@ -70,6 +70,18 @@ def test_insults_at_the_end_of_a_very_long_text_count(spark, model):
     assert clean < 0.3 and toxic >= 0.7
 
 
+@pytest.mark.parametrize(("labelled", "harmless_words"), [(400, 80), (1000, 400)])
+def test_the_harmless_sentences_of_toxic_texts_teach_no_insults(spark, labelled, harmless_words):
+    # Made-up insults that differ from common words of the prose by one letter.
+    insults = [f"{stem}x{ending}" for stem in ("sel", "dor", "tan") for ending in SYLLABLES]
+    openings = [sentence(n, insults[n // 2 % len(insults)] if n % 2 else "") for n in range(labelled + 200)]
+    docs = documents(spark, [f"{opening} {prose(f'rest {n}', harmless_words)}" for n, opening in enumerate(openings)])
+    trained = toxicity.train(docs, frame(spark, LABELS, [(n, n % 2) for n in range(labelled)]))
+    unseen = by_id(toxicity.score(docs, trained), "score")[labelled:]
+    assert min(unseen[1::2]) >= 0.7 and max(unseen[::2]) < 0.3
+    assert trained.margins(pa.array(SYLLABLES)).max() < 0
+
+
 def test_odd_texts_get_low_scores(spark, model):
     scores = by_id(toxicity.score(documents(spark, ODD_TEXTS), model), "score")
     assert scores[:4] == [0] * 4 and all(0 <= score < 0.3 for score in scores)
@@ -80,3 +92,8 @@ def test_odd_texts_get_low_scores(spark, model):
 def test_without_examples_of_both_kinds_nothing_is_toxic(spark, labels):
     docs = documents(spark, ["you idiot"])
     assert by_id(toxicity.score(docs, toxicity.train(docs, frame(spark, LABELS, labels))), "score")[0] < 0.1
+
+
+def test_a_text_that_is_labelled_both_ways_teaches_no_insults(spark):
+    docs = documents(spark, ["you idiot"])
+    assert by_id(toxicity.score(docs, toxicity.train(docs, frame(spark, LABELS, [(0, 0), (0, 1)]))), "score")[0] < 0.1
