Read and pair the stored payment events once per batch

Symptom: stream_pay_notify_join read 3,657,670 rows for 518,003 records and ran the same stages several times in every batch.
Evidence: The plan scanned the stored events 12 times a batch: they fed both sides of the join, each side counted the busy order ids for itself, and looking for hugely repeated pairs ran all of that again.
Fix: Compute each step once and reuse it within the batch: one scan keeps the stored events that can pair, and one count finds the busy keys and tells whether any pair can be hugely repeated. Busy ids are split as before.
Effect: at 1 GB of input CPU 932 -> 576 s, shuffle 3.40 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 1.61 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 185 -> 69 MB; at 6 GB of input CPU 6602 -> 2269 s, shuffle 51.95 -> 10.60 GB, spill 0.00 -> 0.00 GB, read 44.87 -> 12.63 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 436 -> 72 MB; with hot keys, at 1 GB of input CPU 962 -> 574 s, shuffle 3.40 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 1.61 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 185 -> 69 MB.

@@ -41,14 +41,19 @@ def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))))
 
 
-def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
-    """Expand counted rows into single ones. Only a huge count is shuffled, in pieces for many tasks."""
-    pieces = (
-        rows.where(f"{copies} > {COPIES_PER_PIECE}")
-        .withColumn("done", F.expr(f"explode(sequence(0, {copies} - 1, {COPIES_PER_PIECE}))"))
-        .repartition(shuffle_tasks(rows), *rows.columns, "done")
-        .withColumn(copies, F.expr(f"least({copies} - done, {COPIES_PER_PIECE})"))
-        .drop("done")
-    )
-    counted = rows.where(f"{copies} <= {COPIES_PER_PIECE}").union(pieces)
-    return counted.withColumn("copy", F.expr(f"explode(sequence(1, {copies}))")).drop(copies, "copy")
+def repeat_rows(rows: DataFrame, copies: str, may_be_huge: bool = True) -> DataFrame:
+    """Expand counted rows into single ones. Only a huge count is shuffled, in pieces for many tasks.
+
+    Looking for those computes the rows a second time. A caller that knows of no count above
+    ``COPIES_PER_PIECE`` saves that by turning ``may_be_huge`` off; the result is the same either way.
+    """
+    if may_be_huge:
+        pieces = (
+            rows.where(f"{copies} > {COPIES_PER_PIECE}")
+            .withColumn("done", F.expr(f"explode(sequence(0, {copies} - 1, {COPIES_PER_PIECE}))"))
+            .repartition(shuffle_tasks(rows), *rows.columns, "done")
+            .withColumn(copies, F.expr(f"least({copies} - done, {COPIES_PER_PIECE})"))
+            .drop("done")
+        )
+        rows = rows.where(f"{copies} <= {COPIES_PER_PIECE}").union(pieces)
+    return rows.withColumn("copy", F.expr(f"explode(sequence(1, {copies}))")).drop(copies, "copy")

@@ -1,12 +1,12 @@
 """How long customers wait between paying and the outcome of their top-up."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airtally.functions.numbers import round_down
 from airtally.functions.times import time_from_millis
-from airtally.operators.common import add_up, repeat_rows
+from airtally.operators.common import COPIES_PER_PIECE, add_up, repeat_rows
 from airtally.session import cached, shuffle_tasks
 from airtally.sinks.table import Change, Table
 from airtally.streaming.payment_events import (
@@ -41,19 +41,56 @@ class PaymentWaits:
 
     def _match(self, events: DataFrame, change: Change) -> None:
         with cached(add_up(events, EVENT_KEYS, "copies")) as new:
-            old = Reach.of(new).read(self._seen, "time").drop("hour")
-            # The pairs are written first, so that a repeated batch never finds itself among the old events.
-            self._pairs.append(repeat_rows(new_pairs(old, new), "pairs"), change)
+            in_reach = Reach.of(new).read(self._seen, "time").drop("hour")
+            with cached(counterparts(in_reach, new)) as old, cached(busy_keys(old, new)) as busy:
+                # Counting also fills the caches, so the join is planned with the true number of busy keys.
+                may_be_huge = busy.where("many_copies").count() > 0
+                # The pairs are written first, so that a repeated batch never finds itself among the old events.
+                self._pairs.append(repeat_rows(new_pairs(old, new, busy), "pairs", may_be_huge), change)
             self._seen.append(new.withColumn("hour", hour_of("time")), change)
 
 
-def new_pairs(old: DataFrame, new: DataFrame) -> DataFrame:
+def counterparts(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The old events that a new one can pair with: of its order id, of the other kind, and in a slot that fits.
+
+    Their number follows the batch and its pairs, whereas the events in reach can be the whole history.
+    """
+    own_slot = new.withColumn("slot", round_down("time", WAIT))
+    slots = f"explode(array(slot, if(is_payment, slot + {WAIT}, slot - {WAIT}))) AS slot"
+    sought = own_slot.selectExpr("order_id", "NOT is_payment AS is_payment", slots)
+    return old.withColumn("slot", round_down("time", WAIT)).join(sought, sought.columns, "left_semi").drop("slot")
+
+
+def busy_keys(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The few join keys that need several ``pieces``, or where one pair may have too ``many_copies`` for a task."""
+
+    def pieces(which_payments: str, which_outcomes: str) -> Column:
+        payments, outcomes = f"count_if({which_payments})", f"count_if({which_outcomes})"
+        return F.expr(f"greatest(1, least({payments}, ceil({payments} * {outcomes} / {PAIRS_PER_PIECE})))")
+
+    # A payment counts in both of its slots, an outcome only in its own.
+    events = in_both_slots(_together(old, new)).where("is_payment OR slot <= time")
+    most_copies = "max(if(is_payment, copies, 0)) * max(if(is_payment, 0, copies))"
+    return (
+        events.groupBy("order_id", "slot")
+        .agg(
+            pieces("is_payment", "NOT is_payment AND is_new").alias("for_new"),
+            pieces("is_payment AND is_new", "NOT is_payment AND NOT is_new").alias("for_old"),
+            F.expr(f"{most_copies} > {COPIES_PER_PIECE} AS many_copies"),
+        )
+        .selectExpr("*", "stack(2, true, for_new, false, for_old) AS (is_new, pieces)")
+        .where("pieces > 1 OR many_copies")
+        .select(*_KEY, "pieces", "many_copies")
+    )
+
+
+def new_pairs(old: DataFrame, new: DataFrame, busy: DataFrame) -> DataFrame:
     """Payments with the outcomes that follow in time, where at least one is new, and their number of ``pairs``.
 
     The pairs of a busy id are far more than its events, which is all that Spark sees when it sizes
     tasks. So its payments are dealt into pieces, each of which meets a copy of its outcomes.
     """
-    events = old.selectExpr("*", "false AS is_new").unionByName(new.selectExpr("*", "true AS is_new"))
+    events = _together(old, new)
     outcomes = events.where("NOT is_payment").withColumn("slot", round_down("time", WAIT))
     # On a payment, ``is_new`` becomes the kind of outcome that it looks for.
     sought = "explode(if(is_new, array(true, false), array(true))) AS is_new"
@@ -61,10 +98,6 @@ def new_pairs(old: DataFrame, new: DataFrame) -> DataFrame:
         "order_id", "slot", "time AS paid", "copies AS payments", sought
     )
 
-    sides = payments.selectExpr(*_KEY, "true AS pays").union(outcomes.selectExpr(*_KEY, "false"))
-    pieces = f"least(count_if(pays), ceil(count_if(pays) * count_if(NOT pays) / {PAIRS_PER_PIECE})) AS pieces"
-    busy = sides.groupBy(_KEY).agg(F.expr(pieces)).where("pieces > 1")
-
     def dealt(rows: DataFrame, piece: str) -> DataFrame:
         counted = rows.join(busy, _KEY, "left").fillna({"pieces": 1})
         return counted.withColumn("piece", F.expr(piece)).repartition(shuffle_tasks(rows), *_KEY, "piece")
@@ -76,3 +109,7 @@ def new_pairs(old: DataFrame, new: DataFrame) -> DataFrame:
         .where(f"wait_ms BETWEEN 0 AND {WAIT}")
         .selectExpr("order_id", "pay_time", "request_id", "succeeded", "wait_ms", "payments * copies AS pairs")
     )
+
+
+def _together(old: DataFrame, new: DataFrame) -> DataFrame:
+    return new.selectExpr("*", "true AS is_new").unionByName(old.selectExpr("*", "false AS is_new"))

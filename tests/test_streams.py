@@ -1,11 +1,13 @@
 """The smaller streaming jobs, batch by batch, with a restart before each. Broken texts are made up."""
 
 import os
+import random
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from airtally.operators.common import COPIES_PER_PIECE
 from airtally.operators.messages import orders_in_json
 from airtally.sinks.counters import CounterStore
 from airtally.sinks.reports import ReportStores
@@ -19,7 +21,7 @@ from airtally.streaming.goods import GoodsRevenue, HeavyGoods
 from airtally.streaming.landing import DeadLetters, LandedOrders
 from airtally.streaming.order_status import OrderStatus
 from airtally.streaming.payment_events import EVENT_COLUMNS, Reach, hour_of, payment_events
-from airtally.streaming.payment_waits import PaymentWaits
+from airtally.streaming.payment_waits import PaymentWaits, counterparts
 from airtally.streaming.run import Run, large_state, wait_for
 from airtally.streaming.storms import RetryStorms
 from airtally.streaming.unanswered_payments import UnansweredPayments
@@ -265,6 +267,81 @@ def test_the_pairs_of_one_busy_id_are_made_by_several_tasks(spark, output, feed)
     assert max(per_task) < 2_250_000 / 2
 
 
+@pytest.mark.parametrize("payments_first", [True, False])
+def test_a_busy_id_is_split_whichever_side_came_in_an_earlier_batch(spark, output, feed, payments_first):
+    times = [at(milliseconds=step) for step in range(1_500)]
+    sides = [[payment("probe", time) for time in times], [order("probe", time, ms=2_000) for time in times]]
+    job = PaymentWaits(spark, output)
+    for messages in sides if payments_first else reversed(sides):
+        feed(job.start, *messages)
+    per_task = [count for _, count in rows_of(job.read().groupBy(F.input_file_name()).count())]
+    assert sum(per_task) == job.read().distinct().count() == 2_250_000
+    assert max(per_task) < 2_250_000 / 2
+
+
+def test_very_many_copies_of_one_pair_are_made_by_several_tasks(spark, output, feed):
+    job = PaymentWaits(spark, output)
+    feed(job.start, *[payment("resent")] * COPIES_PER_PIECE)
+    feed(job.start, *[order("resent")] * 30)
+    per_task = [count for _, count in rows_of(job.read().groupBy(F.input_file_name()).count())]
+    assert sum(per_task) == 30 * COPIES_PER_PIECE
+    assert max(per_task) < 15 * COPIES_PER_PIECE
+
+
+def test_a_batch_reads_the_earlier_events_once_and_pairs_them_once(spark, output, feed, monkeypatch):
+    job = PaymentWaits(spark, output)
+    feed(job.start, payment("a"), order("b"), payment("c"))
+    read, append, rows_read, plans = Reach.read, Table.append, spark.sparkContext.accumulator(0), []
+
+    @F.udf("boolean")
+    def count_row():
+        rows_read.add(1)
+        return True
+
+    def note_plan(table, rows, change):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        append(table, rows, change)
+
+    monkeypatch.setattr(Reach, "read", lambda *arguments: read(*arguments).where(count_row.asNondeterministic()()))
+    monkeypatch.setattr(Table, "append", note_plan)
+    feed(job.start, order("a"), payment("b"))
+    assert (rows_read.value, "".join(plans).count("Join Inner"), job.read().count()) == (3, 1, 2)
+
+
+def test_a_batch_keeps_only_the_earlier_events_that_it_can_pair_with(spark):
+    def events(*messages):
+        return payment_events(records(spark, messages))
+
+    quarter = 900_000
+    fitting = [order("a"), order("a", ms=quarter), payment("b"), payment("b", at(minutes=-1))]
+    others = [order("c"), payment("a"), order("a", ms=-1), order("a", ms=2 * quarter), payment("b", at(minutes=15))]
+    kept = counterparts(events(*fitting, *others), events(payment("a"), payment("a"), order("b")))
+    expected = events(*fitting)
+    assert rows_of(kept.select(expected.columns)) == rows_of(expected)
+
+
+def test_repeats_and_odd_messages_pair_as_if_all_had_come_at_once(spark, output, feed):
+    chance = random.Random(7)
+    ids, times = ["a", "A", "a ", "", None], [-900_000, -1, 0, 1, 899_999, 900_000, 900_001, 1_800_000]
+    paid = [(chance.choice(ids), chance.choice(times)) for _ in range(80)]
+    answered = [(chance.choice(ids), chance.choice(times), chance.random() < 0.5) for _ in range(80)]
+    messages = [payment(order_id, at(milliseconds=ms)) for order_id, ms in paid]
+    messages += [order(order_id, ms=ms, ok=ok) for order_id, ms, ok in answered]
+    chance.shuffle(messages)
+    # Broken messages, made up for the test. They form a batch without any event.
+    broken = [None, "", "{bad", order("a", chargefee="free"), order("a", requestId=None)]
+
+    job = PaymentWaits(spark, output)
+    for batch in (messages[0::3], broken, messages[1::3], messages[2::3]):
+        feed(job.start, *batch)
+    assert rows_of(job.read()) == sorted(
+        (order_id, at(milliseconds=start), compact(NOON), int(ok), end - start)
+        for order_id, start in paid
+        for other_id, end, ok in answered
+        if order_id is not None and order_id == other_id and 0 <= end - start <= 900_000
+    )
+
+
 def test_timely_events_leave_the_older_unanswered_payments_untouched(spark, output, feed):
     job = UnansweredPayments(spark, output)
     feed(job.start, payment("old"), (at(hours=2), payment("new", at(hours=2))), (at(hours=2, minutes=16), "{bad"))
