Search for chat markers only where one can begin

Symptom: The chat formatting query (op5) used 814 CPU seconds per GB of conversations, nearly all in the stage that renders them and reads them back.
Evidence: Escaping and unescaping tried all 13 control strings at every character, in up to three passes over each text. Their stage took 34 of the query's 37 JVM CPU seconds.
Fix: Test for a marker's first character before trying the markers, and skip the pattern for texts that cannot match. Texts with invalid UTF-8 still go through it, so they are repaired as before.
Effect: at 0.6 GB of input CPU 252 -> 170 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 933 -> 440 s, shuffle 0.90 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 59 -> 29 s, peak JVM execution memory of a task 139 -> 139 MB; with hot keys, at 0.6 GB of input CPU 249 -> 176 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -13,6 +13,7 @@ from __future__ import annotations
 import operator
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -72,10 +73,10 @@ class Template:
 
     def escape(self, text: Column) -> Column:
         r"""Put a backslash into each control string, and one more into what looks escaped: ``<\/s>``, ``<\\/s>``."""
-        return F.regexp_replace(text, self._first_characters(r"\\*+"), r"$1\\")
+        return _replaced(text, self._first_characters(r"\\*+"), r"$1\\", needs_one_of=self._initials)
 
     def unescape(self, text: Column) -> Column:
-        return F.regexp_replace(text, self._first_characters(r"\\++") + r"\\", "$1")
+        return _replaced(text, self._first_characters(r"\\++") + r"\\", "$1", needs_one_of="\\")
 
     def allows(self, state: Column, role: Column) -> Column:
         """Whether a role may speak in a state, which is null at the start."""
@@ -89,8 +90,15 @@ class Template:
         values = F.create_map(*(F.lit(item) for key, own in self.roles.items() for item in (key, getattr(own, name))))
         return F.coalesce(F.try_element_at(values, role), F.lit(otherwise))
 
+    @property
+    def _initials(self) -> str:
+        return "".join(sorted({one[0] for one in self.controls}))
+
     def _first_characters(self, between: str) -> str:
-        return "(" + "|".join(f"{_quoted(one[0])}(?={between}{_quoted(one[1:])})" for one in self.controls) + ")"
+        """A pattern for the first character of a control string. Other characters fail one test, not one for each."""
+        initial = "".join(map(_quoted, self._initials))
+        starts = "|".join(f"{_quoted(one[0])}(?={between}{_quoted(one[1:])})" for one in self.controls)
+        return f"([{initial}])(?<={starts})"
 
 
 INSTRUCT = Template(
@@ -189,6 +197,19 @@ def _quoted(literal: str) -> str:
     return rf"\Q{literal}\E"
 
 
+def _replaced(text: Column, pattern: str, replacement: str, needs_one_of: str) -> Column:
+    """``regexp_replace`` that passes over a text with none of the characters that a match needs.
+
+    Invalid UTF-8 is never passed over: replacing also repairs it, and positions in the text rely on that.
+    """
+
+    def replace(known: Column) -> Column:
+        may_change = reduce(operator.or_, map(known.contains, needs_one_of)) | ~F.is_valid_utf8(known)
+        return F.when(may_change, F.regexp_replace(known, pattern, replacement)).otherwise(known)
+
+    return let(text, replace)
+
+
 def _formatted(turns: DataFrame, template: Template, turns_per_block: int) -> DataFrame:
     role, last = F.col("role"), F.col("position") == F.col("total") - 1
     opening, separator, closing = template.unknown

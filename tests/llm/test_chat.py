@@ -6,6 +6,7 @@ from dataclasses import replace
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from airtally.llm import chat
 from airtally.llm.chat import INSTRUCT, Role, Template
@@ -67,6 +68,37 @@ def test_any_rows_are_read_back_exactly(spark):
     assert not re.search("Python|Arrow", plan_of(digests))
 
 
+def test_control_strings_are_sought_only_in_texts_and_at_characters_where_they_can_be(spark):
+    texts = spark.range(1).selectExpr("string(id) AS text")
+    for change in (INSTRUCT.escape, INSTRUCT.unescape):
+        plan = plan_of(texts.select(change(F.col("text"))))
+        assert re.search(r"CASE WHEN \(*Contains\(.* THEN regexp_replace", plan)
+        assert r"([\Q<\E\Q[\E])" in plan
+
+
+@pytest.mark.parametrize("initials", ["<<<<", "^]&-", "+-z7", "😀é\n "])
+def test_control_strings_are_escaped_whatever_they_begin_with(spark, initials):
+    begin, end, opening, closing = (initial + rest for initial, rest in zip(initials, ["B>", "E>", "U>", "/U>"]))
+    template = Template(begin, end, ("user",), {"user": Role(opening, closing, ())}, ("[R>", "[T>", "[/R>"))
+    expected = {text: text for text in (None, "", "plain", "\\", initials, "aB> a\\B>")}
+    for first, *rest in template.controls:
+        forms = ["😀" + (first + "\\" * count + "".join(rest)) * 2 for count in range(4)]
+        expected |= zip(forms, forms[1:])
+
+    texts = frame(spark, "text string", [(text,) for text in expected])
+    escaped = template.escape(F.col("text"))
+    found = rows_of(texts.select("text", escaped, template.unescape(escaped)))
+    assert set(found) == {(text, changed, text) for text, changed in expected.items()}
+
+
+def test_invalid_bytes_are_repaired_and_leave_the_loss_mask_in_place(spark):
+    # Corrupted on purpose for the test: "ok" and the first byte of a character of four.
+    turns = frame(spark, TURNS, [(1, 0, "user", "6F6BF0"), (1, 1, "assistant", "6F6BF0")])
+    rendered = chat.render(turns.withColumn("text", F.unhex("text").cast("string"))).first()
+    assert rendered.text == "<s>[INST]ok�[/INST][ANS]ok�[/ANS]</s>"
+    assert [rendered.text[start:end] for start, end in rendered.loss_spans] == ["ok�"]
+
+
 def test_a_long_conversation_comes_in_bounded_parts_that_add_up_to_the_whole(spark):
     turns = frame(spark, TURNS, [(1, min(at, 30), ROLES["ua"[at % 2]], str(at)) for at in range(50)])
     parts = chat.render(turns, turns_per_part=8).orderBy("position").collect()
